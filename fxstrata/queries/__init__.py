@@ -4,3 +4,24 @@ They wire the operators, models and jobs to the tables of a `Dataset`. The datas
 a job that writes is rehearsed in a scratch store on top of it. `sql` holds the same queries in
 DuckDB's SQL, as an independent statement of what they return.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fxstrata.queries import feed, layers, loading, markets, pricing, quality, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Query]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (layers, loading, feed, quality, pricing, markets, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }

@@ -1,7 +1,8 @@
 """The queries stated a second time, in DuckDB's SQL, over tables named as in a dataset.
 
 A file may start with `-- uses: a, b` to name other files, of this folder or of `parts`, that
-it reads as if they were tables.
+it reads as if they were tables. A part named `x_of` applies to any relation: `x_of_y` is that
+part with `y` as its `$source`.
 """
 
 from importlib.resources import files
@@ -26,11 +27,18 @@ def stated_queries() -> list[str]:
 def _collect(name: str, relations: dict[str, str]) -> None:
     if name in relations:
         return
-    source = files(__name__) / f"{name}.sql"
-    if not source.is_file():
-        source = files(__name__) / "parts" / f"{name}.sql"
-    text = source.read_text(encoding="utf-8")
+    text = _text(name)
     if text.startswith(_USES):
         for used in text.splitlines()[0].removeprefix(_USES).split(","):
             _collect(used.strip(), relations)
     relations[name] = text
+
+
+def _text(name: str) -> str:
+    for folder in (files(__name__), files(__name__) / "parts"):
+        if (folder / f"{name}.sql").is_file():
+            return (folder / f"{name}.sql").read_text(encoding="utf-8")
+    part, _, source = name.partition("_of_")
+    if not source:
+        raise KeyError(f"there is no SQL for {name}")
+    return _text(f"{part}_of").replace("$source", source)
