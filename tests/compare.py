@@ -37,10 +37,12 @@ def stated_result(name: str, folder: Path) -> pa.Table:
         return database.sql(duckdb_sql(name)).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, name: str, folder: Path) -> None:
+def assert_matches_sql(result: DataFrame, name: str, folder: Path) -> int:
+    """Returns the number of rows that were compared."""
     expected = stated_result(name, folder)
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
+    return expected.num_rows
 
 
 def _plain(value):

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fxstrata import RateStore, build_session
+from tests.awkward import awkward_tables
+from tests.builders import write_dataset
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -35,6 +37,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> RateStore:
     return RateStore(spark, str(tmp_path / "store"))

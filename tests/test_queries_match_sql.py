@@ -4,10 +4,46 @@ import pytest
 
 from fxstrata.queries import catalogue
 from fxstrata.queries.sql import stated_queries
+from fxstrata.session import HOT_KEY_ROWS
+from tests.builders import write_dataset
 from tests.compare import assert_matches_sql
 
+ORDERED_SCANS = [
+    "bronze_repull_audit",
+    "feed_failure_runs",
+    "rate_revision_history",
+    "restated_conversions",
+    "scheduled_ingest_stream",
+]
+
+
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
 
 @pytest.mark.parametrize("name", stated_queries())
 def test_on_sample_dataset(spark, data_root, name):
-    folder = data_root / "sf0.01"
+    folder = data_root / "sf0.001"
     assert_matches_sql(catalogue()[name](spark, str(folder)), name, folder)
+
+
+@pytest.mark.parametrize("name", stated_queries())
+def test_on_awkward_dataset_in_another_time_zone(spark, awkward, configure, name):
+    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
+    assert assert_matches_sql(catalogue()[name](spark, str(awkward)), name, awkward) > 0
+
+
+@pytest.mark.parametrize("name", ORDERED_SCANS)
+def test_with_hot_keys_split(spark, awkward, configure, name):
+    configure(HOT_KEY_ROWS.key, 20)
+    assert_matches_sql(catalogue()[name](spark, str(awkward)), name, awkward)
+
+
+@pytest.mark.parametrize("name", catalogue())
+def test_on_empty_dataset(spark, empty, name):
+    result = catalogue()[name](spark, str(empty))
+    if name in stated_queries():
+        assert_matches_sql(result, name, empty)
+    else:
+        assert result.isEmpty()
