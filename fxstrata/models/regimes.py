@@ -44,7 +44,7 @@ def volatility_regimes(silver: DataFrame) -> DataFrame:
     shock = F.max_by("move", F.when(F.col("devaluation"), F.abs("move")))
     loser = F.when(shock > 0, F.col("target_currency")).when(shock < 0, F.col("base_currency"))
     spells = (
-        histories.withColumn("turns", _turning_dates(F.col("rows")))
+        histories.withColumn("turns", turning_dates(F.col("rows")))
         .select(*PAIR, "turns", F.inline_outer("rows"))
         .groupBy(*PAIR, spell.alias("spell"))
         .agg(
@@ -107,7 +107,7 @@ def _weighed_moves(silver: DataFrame) -> DataFrame:
     )
 
 
-def _turning_dates(rows: Column) -> Column:
+def turning_dates(rows: Column) -> Column:
     """The first date of each spell after the calm one that a history is assumed to start in.
 
     With two regimes the best split needs one pass: evidence against the current regime piles

@@ -37,12 +37,20 @@ def smoothed_rate_and_risk(
 ) -> DataFrame:
     """Exponentially smoothed rate and volatility, each weighing the pair's whole history."""
     numbered = silver.withColumns(
-        {"row": F.row_number().over(pair_history()) - 1, "squared": F.pow(log_return(), 2)}
+        {
+            "row": F.row_number().over(pair_history()) - 1,
+            "unit": F.first("exchange_rate").over(pair_so_far()),
+            "squared": F.pow(log_return(), 2),
+        }
     )
-    rates = _smooth(numbered, "exchange_rate", "smoothed_rate", rate_weight, first_row=0)
-    risks = _smooth(rates, "squared", "variance", variance_weight, first_row=1)
-    return risks.select(
-        *RATE_KEY, "exchange_rate", "smoothed_rate", F.sqrt("variance").alias("smoothed_volatility")
+    # In units of the first rate, the scaled sums stay in range for rates of any magnitude.
+    relative = numbered.withColumn("relative", F.col("exchange_rate") / F.col("unit"))
+    levels = _smooth(relative, "relative", "level", rate_weight, first_row=0)
+    return _smooth(levels, "squared", "variance", variance_weight, first_row=1).select(
+        *RATE_KEY,
+        "exchange_rate",
+        (F.col("level") * F.col("unit")).alias("smoothed_rate"),
+        F.sqrt("variance").alias("smoothed_volatility"),
     )
 
 

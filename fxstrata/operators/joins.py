@@ -39,4 +39,4 @@ def as_of(requests: DataFrame, series: DataFrame, keys: list[str], date: str) ->
         .where(is_question)
         .select(*keys, "day", "in_force.*")
     )
-    return asked.join(answers, [*keys, "day"], "left").drop("day")
+    return lookup(asked, answers, [*keys, "day"]).drop("day")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fxstrata.schemas import INPUT_TABLES
+from fxstrata.sources.files import Location
 
 
 @dataclass(frozen=True)
@@ -17,6 +18,9 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        return Location(self.spark, self.path(table)).exists()
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
 
