@@ -13,14 +13,18 @@ JSON_TEXT = "binary"
 _LEADING_NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 
 
-def parse_json_as(text: Column, data_type: str) -> Column:
-    """`text` as `data_type`; null if it is broken, and null in each part that has another shape.
+def parse_document(text: Column) -> Column:
+    """`text` parsed for `extract`; null if it is not JSON.
 
     Spark's parser stops after the first complete value. Nesting the text in a wrapper makes it
     notice whatever trails that value.
     """
-    wrapped = F.concat(F.lit('[{"document":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].document", data_type)
+    return F.try_parse_json(F.concat(F.lit('[{"document":'), text, F.lit("}]")))
+
+
+def extract(document: Column, data_type: str, path: str = "") -> Column:
+    """A parsed document, or its part at `path`, as `data_type`; null where the shape differs."""
+    return F.try_variant_get(document, f"$[0].document{path}", data_type)
 
 
 def evaluated_once(value: Column) -> Column:
@@ -30,25 +34,22 @@ def evaluated_once(value: Column) -> Column:
 
 def rate_entries(raw_json: Column) -> Column:
     """A snapshot's `rates` as a map of code to raw value; null if there is no such object."""
-    return parse_json_as(raw_json, "struct<rates: map<string, variant>>")["rates"]
+    return extract(parse_document(raw_json), "map<string, variant>", ".rates")
+
+
+def json_number(value: Column) -> Column:
+    """A raw rate that is a JSON number, of any sign. No other value's JSON text reads as one."""
+    return F.to_json(value).try_cast("double")
 
 
 def rate_number(value: Column) -> Column:
     """The number a raw rate stands for: itself, 1 for `true`, or a string's leading number."""
-    text = value.try_cast(JSON_TEXT)
-    leading = F.regexp_extract(text.cast("string"), _LEADING_NUMBER, 1)
-    return (
-        F.when(text.isNotNull(), leading.try_cast("double"))
-        .when(F.schema_of_variant(value) != "BOOLEAN", value.try_cast("double"))
-        .when(value.try_cast("boolean"), 1.0)
+    leading = F.regexp_extract(value.try_cast(JSON_TEXT).cast("string"), _LEADING_NUMBER, 1)
+    return F.coalesce(
+        json_number(value), F.when(F.to_json(value) == "true", 1.0), leading.try_cast("double")
     )
 
 
-def json_number(value: Column) -> Column:
-    """A raw rate that is a JSON number, of any sign; null for every other value."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
-
-
 def valid_rates(entries: Column) -> Column:
     """The entries that stand for a number above zero, as a map of code to that number."""
     numbers = F.transform_values(entries, lambda _, value: rate_number(value))

@@ -42,6 +42,18 @@ def log_return(rate: str = "exchange_rate") -> Column:
     return F.log(F.col(rate) / previous(rate))
 
 
+def rounded(value: Column, places: int) -> Column:
+    """`value` rounded half away from zero, exactly as `round` does it but several times faster.
+
+    The built-in goes through decimal text, which only a value close to a half needs.
+    """
+    scaled = value * 10.0**places
+    nearest = F.rint(scaled)
+    is_clear = (F.abs(scaled - nearest) < 0.499) & (F.abs(scaled) < 1e12)
+    # Adding zero turns a negative zero into zero.
+    return F.when(is_clear, nearest / 10.0**places + 0.0).otherwise(F.round(value, places))
+
+
 def clipped(value: Column, limit: float) -> Column:
     """`value` held between -limit and limit; null stays null."""
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)

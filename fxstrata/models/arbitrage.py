@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxstrata.defaults import DEFAULT_BASE
+from fxstrata.models import kernels
+from fxstrata.models.daily_graphs import quotes_between_codes, solve_by_size
 from fxstrata.operators.crosses import TOLERANCE
 from fxstrata.operators.graphs import breadth_first, connected_components, two_way_links
 from fxstrata.schemas import RATE_KEY
 from fxstrata.sources.scratch import materialize
 
-_NO_LEGS = "array<struct<source: string, target: string, rate: double, inverted: boolean>>"
+_LEGS = "array<struct<source: string, target: string, rate: double, inverted: boolean>>"
 
 
 def arbitrage_cycles(silver: DataFrame, min_gain: float = TOLERANCE) -> DataFrame:
@@ -26,12 +28,10 @@ def arbitrage_cycles(silver: DataFrame, min_gain: float = TOLERANCE) -> DataFram
     `inverted` tells which conversions run against their quote. Nothing is missed: on a date
     without rows, no chain at all gains more than `min_gain` per conversion.
     """
-    quotes = materialize(
-        silver.where(F.col("base_currency") != F.col("target_currency")).select(
-            *RATE_KEY, F.col("exchange_rate").alias("rate")
-        )
-    )
-    routes = _routes_from_roots(two_way_links(quotes))
+    quotes = quotes_between_codes(silver)
+    log_value = F.aggregate("legs", F.lit(0.0), lambda total, leg: total + F.log(_applied(leg)))
+    forest = solve_by_size(quotes, _routes_in_one_task, _routes_across_tasks)
+    routes = materialize(forest.withColumn("log_value", log_value))
 
     def route_to(end: str) -> DataFrame:
         route = F.struct("log_value", "legs").alias(end)
@@ -55,33 +55,35 @@ def arbitrage_cycles(silver: DataFrame, min_gain: float = TOLERANCE) -> DataFram
         *RATE_KEY,
         F.size(legs).alias("conversions"),
         F.array_append(legs.source, legs[0].source).alias("currencies"),
-        F.transform(legs, lambda leg: _applied(leg.rate, leg.inverted)).alias("rates"),
+        F.transform(legs, _applied).alias("rates"),
         legs.inverted.alias("inverted"),
         gain.alias("gain_factor"),
         ((gain - 1) * 100).alias("gain_pct"),
     )
 
 
-def _routes_from_roots(links: DataFrame) -> DataFrame:
-    """Each code's `legs` from the root of its component, and the `log_value` they convert to.
+def _routes_in_one_task(quotes: DataFrame) -> DataFrame:
+    return (
+        two_way_links(quotes.repartition("date"))
+        .groupBy("date")
+        .applyInArrow(
+            lambda links: kernels.spanning_routes(links, DEFAULT_BASE),
+            f"date date, code string, legs {_LEGS}",
+        )
+    )
 
-    The root is USD where the component has it, which keeps routes and cycles short.
-    """
-    code = F.col("code")
+
+def _routes_across_tasks(quotes: DataFrame) -> DataFrame:
+    """Each code's `legs` from the root of its component: USD, or else its smallest code."""
+    links, code = two_way_links(quotes), F.col("code")
     roots = (
         connected_components(links, ["date"])
         .groupBy("date", "component")
         .agg(F.min_by(code, F.struct(code != DEFAULT_BASE, code)).alias("code"))
-        .withColumns({"log_value": F.lit(0.0), "legs": F.array().cast(_NO_LEGS)})
-    )
-    leg = _leg(*map(F.col, ("source", "target", "rate", "inverted")))
-    return breadth_first(
-        links,
-        roots,
-        ["date"],
-        log_value=F.col("log_value") + F.log(_applied(F.col("rate"), F.col("inverted"))),
-        legs=F.array_append("legs", leg),
+        .withColumn("legs", F.array().cast(_LEGS))
     )
+    onward = F.array_append("legs", F.struct("source", "target", "rate", "inverted"))
+    return breadth_first(links, roots, ["date"], legs=onward).select("date", "code", "legs")
 
 
 def _leg(source: Column, target: Column, rate: Column, inverted: Column) -> Column:
@@ -94,5 +96,5 @@ def _backwards(legs: Column) -> Column:
     return F.reverse(turned)
 
 
-def _applied(rate: Column, inverted: Column) -> Column:
-    return F.when(inverted, 1 / rate).otherwise(rate)
+def _applied(leg: Column) -> Column:
+    return F.when(leg.inverted, 1 / leg.rate).otherwise(leg.rate)

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from fxstrata.defaults import DEFAULT_BASE
 from fxstrata.models import kernels
+from fxstrata.models.daily_graphs import per_date, quotes_between_codes, solve_by_size
 from fxstrata.operators.graphs import breadth_first, two_way_links
-from fxstrata.schemas import RATE_KEY
-from fxstrata.session import TASK_SOLVER_QUOTES
 from fxstrata.sources.scratch import ScratchTable, materialize
 
 _NODE = ["date", "code"]
@@ -23,25 +22,13 @@ _NODE = ["date", "code"]
 
 def consistent_usd_values(silver: DataFrame) -> DataFrame:
     """`units_per_usd` of every code that some chain of one date's quotes links to USD."""
-    quotes = materialize(
-        silver.where(F.col("base_currency") != F.col("target_currency")).select(
-            *RATE_KEY, F.log("exchange_rate").alias("log_rate")
-        )
-    )
-    limit = TASK_SOLVER_QUOTES.get(silver.sparkSession)
-    large_dates = quotes.groupBy("date").count().where(F.col("count") > limit)
-    if large_dates.isEmpty():
-        values = _solve_in_tasks(quotes)
-    else:
-        values = _solve_in_tasks(quotes.join(_per_date(large_dates), "date", "left_anti"))
-        large = quotes.join(_per_date(large_dates), "date", "left_semi")
-        values = values.unionByName(_solve_across_tasks(large))
+    values = solve_by_size(quotes_between_codes(silver), _solve_in_one_task, _solve_across_tasks)
     return values.select(
         "date", F.col("code").alias("currency_code"), F.exp("log_value").alias("units_per_usd")
     )
 
 
-def _solve_in_tasks(quotes: DataFrame) -> DataFrame:
+def _solve_in_one_task(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy("date").applyInArrow(
         lambda rows: kernels.least_squares_values(rows, DEFAULT_BASE),
         "date date, code string, log_value double",
@@ -50,7 +37,7 @@ def _solve_in_tasks(quotes: DataFrame) -> DataFrame:
 
 def _solve_across_tasks(quotes: DataFrame) -> DataFrame:
     """Iterate all dates together, each with its own step sizes, until each has converged."""
-    rise = F.when(F.col("inverted"), -F.col("log_rate")).otherwise(F.col("log_rate"))
+    rise = F.when(F.col("inverted"), -F.log("rate")).otherwise(F.log("rate"))
     links = materialize(two_way_links(quotes).withColumn("log_rate", rise))
     nodes = links.groupBy("date", F.col("target").alias("code")).agg(
         F.count("*").alias("degree"), F.sum("log_rate").alias("residual")
@@ -66,7 +53,7 @@ def _solve_across_tasks(quotes: DataFrame) -> DataFrame:
     state = ScratchTable(_with_probe(start, links))
     while not state.rows.isEmpty():
         progress = ScratchTable(_progress(state.rows))
-        current = state.rows.drop("initial_size").join(_per_date(progress.rows), "date")
+        current = state.rows.drop("initial_size").join(per_date(progress.rows), "date")
         if not progress.rows.where("converged").isEmpty():
             solved.append(materialize(current.where("converged").select(*_NODE, "log_value")))
         following = ScratchTable(_with_probe(_advance(current.where(~F.col("converged"))), links))
@@ -121,8 +108,3 @@ def _advance(state: DataFrame) -> DataFrame:
             step.alias("last_step"),
         )
     )
-
-
-def _per_date(rows: DataFrame) -> DataFrame:
-    """Broadcast a table that has one short row per date, which the calendar bounds."""
-    return F.broadcast(rows)

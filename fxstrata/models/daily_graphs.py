@@ -1,0 +1,34 @@
+"""Problems on the graph of one date's quotes, which grows with the number of bases."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fxstrata.schemas import RATE_KEY
+from fxstrata.session import TASK_SOLVER_QUOTES
+from fxstrata.sources.scratch import materialize
+
+Solver = Callable[[DataFrame], DataFrame]
+
+
+def quotes_between_codes(silver: DataFrame) -> DataFrame:
+    """Each `rate` between two different codes, written out for repeated reading."""
+    quotes = silver.where(F.col("base_currency") != F.col("target_currency"))
+    return materialize(quotes.select(*RATE_KEY, F.col("exchange_rate").alias("rate")))
+
+
+def solve_by_size(quotes: DataFrame, in_one_task: Solver, across_tasks: Solver) -> DataFrame:
+    """Count each date's quotes, and give the date to the solver that suits its size."""
+    limit = TASK_SOLVER_QUOTES.get(quotes.sparkSession)
+    large_dates = quotes.groupBy("date").count().where(F.col("count") > limit)
+    if large_dates.isEmpty():
+        return in_one_task(quotes)
+    small = quotes.join(per_date(large_dates), "date", "left_anti")
+    large = quotes.join(per_date(large_dates), "date", "left_semi")
+    return in_one_task(small).unionByName(across_tasks(large))
+
+
+def per_date(rows: DataFrame) -> DataFrame:
+    """Broadcast a table that has one short row per date, which the calendar bounds."""
+    return F.broadcast(rows)

@@ -1,4 +1,4 @@
-"""The only Python that runs on executors: linear algebra on one bounded group of rows.
+"""The only Python that runs on executors: small solvers for one bounded group of rows.
 
 The module travels inside the tasks, so executors need NumPy and Arrow but not this package.
 """
@@ -90,7 +90,7 @@ def least_squares_values(quotes: pa.Table, anchor: str) -> pa.Table:
 
     degree = np.bincount(np.concatenate([base, target]))
     value = np.zeros(len(codes))
-    residual = net_inflow(quotes["log_rate"].to_numpy())
+    residual = net_inflow(np.log(quotes["rate"].to_numpy()))
     direction = residual / degree
     size = initial_size = residual @ direction
     while size > initial_size * RESIDUAL_SHRINK:
@@ -105,6 +105,37 @@ def least_squares_values(quotes: pa.Table, anchor: str) -> pa.Table:
     ).filter(linked)
 
 
+def spanning_routes(links: pa.Table, anchor: str) -> pa.Table:
+    """The links of one date that lead to each code, breadth first, from its component's root."""
+    legs = links.select(["source", "target", "rate", "inverted"]).sort_by("inverted")
+    codes, (source, target) = _number(legs["source"], legs["target"])
+    exits: list[list[tuple[int, int]]] = [[] for _ in range(len(codes))]
+    for leg, (start, end) in enumerate(zip(source.tolist(), target.tolist())):
+        exits[start].append((leg, end))
+
+    routes: dict[int, list[int]] = {}
+    for root in (max(codes.index(anchor).as_py(), 0), *range(len(codes))):
+        level = [] if root in routes else [root]
+        routes.setdefault(root, [])
+        while level:
+            starts, level = sorted(level), []
+            for start in starts:
+                for leg, end in exits[start]:
+                    if end not in routes:
+                        routes[end] = [*routes[start], leg]
+                        level.append(end)
+
+    taken = pa.array(routes.values(), pa.list_(pa.int64()))
+    steps = legs.to_struct_array().combine_chunks().take(taken.values)
+    return pa.table(
+        {
+            "date": pa.repeat(links["date"][0], len(codes)),
+            "code": codes.take(list(routes)),
+            "legs": pa.ListArray.from_arrays(taken.offsets, steps),
+        }
+    )
+
+
 def _number(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
     """The sorted distinct values of `columns`, and each column as positions among them."""
     values = pc.unique(pa.concat_arrays([column.combine_chunks() for column in columns])).sort()

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from fxstrata.functions.codes import non_empty
 from fxstrata.functions.dates import iso_date, utc_moment
-from fxstrata.functions.payloads import JSON_TEXT, evaluated_once, parse_json_as
+from fxstrata.functions.payloads import JSON_TEXT, evaluated_once, extract, parse_document
 from fxstrata.operators.ordering import latest_rows
 from fxstrata.schemas import PULL_ORDER, RAW_RATES, SNAPSHOT_KEY
 
 APPENDED = "appended"
+HEADER = f"struct<date: {JSON_TEXT}, base: {JSON_TEXT}>"
 
 
 def winning_pulls(bronze: DataFrame) -> DataFrame:
@@ -58,11 +59,11 @@ def load_lag(bronze: DataFrame, settings: DataFrame, run_date: dt.date) -> DataF
     )
 
 
-def snapshot_key(document: Column) -> dict[str, Column]:
-    """`fetch_date` and `base_currency` of a parsed document, each null unless acceptable."""
+def snapshot_key(header: Column) -> dict[str, Column]:
+    """`fetch_date` and `base_currency` of a `HEADER`, each null unless it is acceptable."""
     return {
-        "fetch_date": iso_date(document["date"].cast("string")),
-        "base_currency": non_empty(document["base"].cast("string")),
+        "fetch_date": iso_date(header["date"].cast("string")),
+        "base_currency": non_empty(header["base"].cast("string")),
     }
 
 
@@ -72,7 +73,7 @@ def check_snapshots(pending: DataFrame) -> DataFrame:
     Only the date and the base are checked. Bad rates belong in the audit trail, and Silver
     filters them out.
     """
-    header = parse_json_as(F.col("payload"), f"struct<date: {JSON_TEXT}, base: {JSON_TEXT}>")
+    header = extract(parse_document(F.col("payload")), HEADER)
     status = (
         F.when(F.col("header").isNull(), "not_object")
         .when(F.col("fetch_date").isNull(), "bad_date")

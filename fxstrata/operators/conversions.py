@@ -12,9 +12,13 @@ TOTALS_KEY = ["request_date", *PAIR]
 
 
 def clean_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, with upper-case codes and the default base. Works on streams too."""
-    once = requests.dropDuplicates(["request_id"]) if requests.isStreaming else requests.distinct()
-    return once.withColumns(
+    """Each request once, as `interpret` reads it."""
+    return interpret(requests.distinct())
+
+
+def interpret(requests: DataFrame) -> DataFrame:
+    """Upper-case the codes, without trimming them, and fill in the default base."""
+    return requests.withColumns(
         {
             "base_currency": requested_base(F.col("base_currency")),
             "target_currency": F.upper("target_currency"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fxstrata.defaults import SEED_CURRENCIES
 from fxstrata.functions.dates import is_weekday
-from fxstrata.functions.payloads import JSON_TEXT, parse_json_as
+from fxstrata.functions.payloads import JSON_TEXT, extract, parse_document
 from fxstrata.operators.ordering import latest_rows
 from fxstrata.schemas import CURRENCY_METADATA, DIM_CURRENCIES
 
@@ -30,7 +30,7 @@ def merge_currencies(stored: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def currency_catalogue(lists: DataFrame) -> DataFrame:
     """Every code on the landed list pages with its latest name. Only non-empty strings name."""
-    names = parse_json_as(F.col("body"), f"map<string, {JSON_TEXT}>")
+    names = extract(parse_document(F.col("body")), f"map<string, {JSON_TEXT}>")
     return (
         lists.select("list_seq", "received_at", F.explode(names).alias("currency_code", "name"))
         .where(F.length("name") > 0)

@@ -10,14 +10,16 @@ from fxstrata.functions.dates import is_weekday
 from fxstrata.functions.payloads import (
     JSON_TEXT,
     evaluated_once,
+    extract,
     json_number,
-    parse_json_as,
+    parse_document,
     rate_differences,
     snapshot_json,
     snapshot_rates,
+    sorted_entries,
     valid_rates,
 )
-from fxstrata.operators.bronze import snapshot_key, winning_pulls
+from fxstrata.operators.bronze import HEADER, snapshot_key, winning_pulls
 from fxstrata.operators.joins import as_of
 from fxstrata.operators.ordering import latest_rows, scan, split_hot_keys, sum_before
 from fxstrata.operators.settings import expected_currencies
@@ -28,7 +30,7 @@ FAILED = "failed"
 MALFORMED = "malformed"
 REQUEST_KEY = ["requested_base", "requested_date"]
 
-_BODY = f"array<struct<date: {JSON_TEXT}, base: {JSON_TEXT}, quote: {JSON_TEXT}, rate: variant>>"
+_QUOTES = f"array<struct<quote: {JSON_TEXT}, rate: variant>>"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -36,40 +38,40 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     The status is the first that applies of failed, malformed, bad_date, bad_base and usable.
     Date and base come from the first element alone. `entries` maps each quote of a usable
-    response to its last raw value, in order of code.
+    response to its last raw value.
     """
-    elements = F.col("elements")
-    well_formed = (F.size(elements) > 0) & F.forall(
-        elements, lambda element: element.quote.isNotNull() & element.rate.isNotNull()
+    document, quotes = F.col("document"), F.col("quotes")
+    parts = {
+        "header": extract(document, HEADER, "[0]"),
+        "quotes": extract(document, _QUOTES).cast("array<struct<quote: string, rate: variant>>"),
+    }
+    well_formed = (F.size(quotes) > 0) & F.forall(
+        quotes, lambda element: element.quote.isNotNull() & element.rate.isNotNull()
     )
     status = (
         F.when(F.col("error").isNotNull(), FAILED)
-        .when(elements.isNull() | ~well_formed, MALFORMED)
+        .when(quotes.isNull() | ~well_formed, MALFORMED)
         .when(F.col("fetch_date").isNull(), "bad_date")
         .when(F.col("base_currency").isNull(), "bad_base")
         .otherwise(USABLE)
     )
     return (
-        responses.withColumn("elements", evaluated_once(parse_json_as(F.col("body"), _BODY)))
-        .withColumns(snapshot_key(F.get(elements, 0)))
-        .withColumns({"status": status, "places": _places_by_code(elements)})
-        .withColumn("entries", F.when(is_usable(), _last_values(elements, F.col("places"))))
-        .drop("elements", "places")
+        responses.withColumn("document", parse_document(F.col("body")))
+        .withColumns(parts)
+        .withColumns(snapshot_key(F.col("header")))
+        .withColumn("status", evaluated_once(status))
+        .withColumn("entries", F.when(is_usable(), F.map_from_entries(_last_of_each(quotes))))
+        .drop("document", *parts)
     )
 
 
-def _places_by_code(elements: Column) -> Column:
-    def place(element: Column, index: Column) -> Column:
-        return F.struct(element.quote.cast("string").alias("code"), index.alias("index"))
-
-    return F.sort_array(F.transform(elements, place))
-
-
-def _last_values(elements: Column, places: Column) -> Column:
-    last = F.filter(places, lambda place, i: ~place.code.eqNullSafe(F.get(places, i + 1).code))
-    return F.map_from_entries(
-        F.transform(last, lambda place: F.struct(place.code, elements[place["index"]].rate))
+def _last_of_each(quotes: Column) -> Column:
+    codes = F.array_distinct(quotes.quote)
+    last = F.transform(
+        codes,
+        lambda code: quotes[F.size(quotes) - F.array_position(F.reverse(quotes.quote), code)],
     )
+    return F.when(F.size(codes) == F.size(quotes), quotes).otherwise(last)
 
 
 def is_usable() -> Column:
@@ -77,6 +79,11 @@ def is_usable() -> Column:
     return F.col("status") == USABLE
 
 
+def usable_responses(responses: DataFrame) -> DataFrame:
+    """The responses that make a snapshot, parsed."""
+    return parse_responses(responses).where(is_usable())
+
+
 def as_snapshot() -> Column:
     """The Bronze document of a parsed response; null unless it is usable."""
     document = snapshot_json(F.col("fetch_date"), F.col("base_currency"), F.col("entries"))
@@ -85,12 +92,13 @@ def as_snapshot() -> Column:
 
 def normalize(responses: DataFrame) -> DataFrame:
     """One row per response with its status and, if usable, its snapshot."""
-    return parse_responses(distinct_responses(responses)).select(
+    parsed = parse_responses(distinct_responses(responses))
+    return parsed.withColumn("numbers", sorted_entries(_quoted_numbers())).select(
         "arrival_seq",
         "status",
         *(F.when(is_usable(), F.col(name)).alias(name) for name in SNAPSHOT_KEY),
-        F.map_keys("entries").alias("quotes"),
-        F.map_values(_quoted_numbers()).alias("rates"),
+        F.col("numbers.key").alias("quotes"),
+        F.col("numbers.value").alias("rates"),
         as_snapshot().alias("raw_json"),
     )
 
@@ -102,12 +110,13 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 def published_snapshots(responses: DataFrame) -> DataFrame:
     """What the feed last said about each date and base, from polls and dated requests alike."""
-    return latest_rows(_usable(responses), SNAPSHOT_KEY, ["arrival_seq"])
+    return latest_rows(usable_responses(responses), SNAPSHOT_KEY, ["arrival_seq"])
 
 
 def latest_quotes(responses: DataFrame, settings: DataFrame) -> DataFrame:
     """The newest quotes of each configured base for its expected codes; all, if it names none."""
-    newest = latest_rows(_usable(responses), ["base_currency"], ["fetch_date", "arrival_seq"])
+    usable = usable_responses(responses)
+    newest = latest_rows(usable, ["base_currency"], ["fetch_date", "arrival_seq"])
     expected = F.col("expected_currencies")
     return (
         newest.join(expected_currencies(settings), "base_currency")
@@ -163,7 +172,7 @@ def differences_from_silver(responses: DataFrame, bronze: DataFrame) -> DataFram
 
 def inferred_holidays(responses: DataFrame) -> DataFrame:
     """Weekdays that some base answered with an earlier date; `market_wide` if most did."""
-    dated = _usable(responses.where(is_weekday(F.col("requested_date"))))
+    dated = usable_responses(responses.where(is_weekday(F.col("requested_date"))))
     closed = F.col("fetch_date") < F.col("requested_date")
     return (
         latest_rows(dated, REQUEST_KEY, ["arrival_seq"])
@@ -201,9 +210,5 @@ def failure_runs(responses: DataFrame) -> DataFrame:
     )
 
 
-def _usable(responses: DataFrame) -> DataFrame:
-    return parse_responses(responses).where(is_usable())
-
-
 def _quoted_numbers() -> Column:
     return F.transform_values("entries", lambda _, value: json_number(value))

@@ -5,8 +5,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxstrata.functions.series import pair_history, percent_change, previous
-from fxstrata.operators.ordering import latest_rows
+from fxstrata.functions.series import pair_history, percent_change, previous, rounded
+from fxstrata.operators.ordering import latest_rows, sorted_by
 from fxstrata.operators.silver import change_type, rate_filter, replaced_snapshots, unpack
 from fxstrata.schemas import AGGREGATED_RATES, CLEANED_RATES, PAIR, RATE_KEY
 from fxstrata.sources.scratch import materialize
@@ -19,11 +19,12 @@ def with_metrics(silver: DataFrame) -> DataFrame:
     """Add `rate_change_pct` and `seven_day_avg`. Both count rows, not days: gaps stay open."""
     rate = F.col("exchange_rate")
     trailing = pair_history().rowsBetween(1 - AVERAGE_ROWS, 0)
-    return silver.select(
+    framed = silver.withColumns({"before": previous(rate), "mean": F.avg(rate).over(trailing)})
+    return framed.select(
         *RATE_KEY,
         rate,
-        F.round(percent_change(rate, previous(rate)), 4).alias("rate_change_pct"),
-        F.round(F.avg(rate).over(trailing), 6).alias("seven_day_avg"),
+        rounded(percent_change(rate, F.col("before")), 4).alias("rate_change_pct"),
+        rounded(F.col("mean"), 6).alias("seven_day_avg"),
         "load_timestamp",
     )
 
@@ -64,7 +65,7 @@ def find_rates(
     end_date: dt.date | str | None = None,
 ) -> DataFrame:
     """Gold rows of an optional target and date range, by date. Metrics see earlier rows too."""
-    return gold.where(rate_filter(target_currency, start_date, end_date)).orderBy(*RATE_KEY)
+    return sorted_by(gold.where(rate_filter(target_currency, start_date, end_date)), *RATE_KEY)
 
 
 def newest_per_pair(silver: DataFrame) -> DataFrame:

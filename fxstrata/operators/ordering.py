@@ -28,6 +28,14 @@ def latest_rows(rows: DataFrame, keys: list[str], order: list[str], count: int =
     return ranked.where(F.col("recency") <= count).drop("recency")
 
 
+def sorted_by(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort a few rows that were costly to find.
+
+    A sort reads its input twice, first to choose ranges. The shuffle keeps the rows in between.
+    """
+    return rows.hint("rebalance").orderBy(*order)
+
+
 def split_hot_keys(
     rows: DataFrame, keys: list[str], order: list[str], sized_by: DataFrame | None = None
 ) -> DataFrame:

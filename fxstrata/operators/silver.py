@@ -5,11 +5,13 @@ therefore withdrawn, not filled in from an older pull.
 """
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxstrata.functions.payloads import evaluated_once, snapshot_rates
+from fxstrata.functions.payloads import evaluated_once, rate_entries, rate_number, snapshot_rates
 from fxstrata.operators.bronze import winning_pulls
 from fxstrata.schemas import RATE_KEY
 
@@ -21,13 +23,15 @@ def cleaned_rates(bronze: DataFrame) -> DataFrame:
 
 def unpack(pulls: DataFrame, *extra: str) -> DataFrame:
     """One Silver row per valid rate of each pull, with the pull's `extra` columns."""
-    return pulls.select(
+    entries = pulls.select(
         F.col("fetch_date").alias("date"),
         "base_currency",
-        F.explode(snapshot_rates(F.col("raw_json"))).alias("target_currency", "exchange_rate"),
+        F.explode(rate_entries(F.col("raw_json"))).alias("target_currency", "exchange_rate"),
         F.col("inserted_at").alias("load_timestamp"),
         *extra,
     )
+    rate = F.col("exchange_rate")
+    return entries.withColumn("exchange_rate", evaluated_once(rate_number(rate))).where(rate > 0)
 
 
 def cleaned_snapshots(bronze: DataFrame) -> DataFrame:
@@ -72,7 +76,8 @@ def find_rates(
 def answer_lookups(rates: DataFrame, filters: dict[str, Column]) -> DataFrame:
     """Answer several named filters in one pass: a row per `lookup` and rate that it matches."""
     names = F.array(*(F.when(matches, name) for name, matches in filters.items()))
-    return rates.select(F.explode(names).alias("lookup"), "*").where(F.col("lookup").isNotNull())
+    wanted = rates.where(reduce(or_, filters.values()))
+    return wanted.select(F.explode(names).alias("lookup"), "*").where(F.col("lookup").isNotNull())
 
 
 def change_type(old: Column, new: Column) -> Column:

@@ -66,9 +66,10 @@ def import_dataset(store: RateStore, dataset: Dataset) -> None:
     tables = (store.bronze, store.calendar, store.currencies)
     if any(commit.tag != _IMPORT_TAG for table in tables for commit in table.commits()):
         raise ValueError(f"{store.root} already holds data")
-    store.currencies.replace(dataset.read("dim_currencies"), _IMPORT_TAG)
-    store.calendar.append(dataset.read("dim_dates"), _IMPORT_TAG)
-    store.bronze.append(_as_stored(dataset.read("raw_rates")), _IMPORT_TAG)
+    with store.loading():
+        store.currencies.replace(dataset.read("dim_currencies"), _IMPORT_TAG)
+        store.calendar.append(dataset.read("dim_dates"), _IMPORT_TAG)
+        store.bronze.append(_as_stored(dataset.read("raw_rates")), _IMPORT_TAG)
 
 
 def _as_stored(pulls: DataFrame) -> DataFrame:

@@ -34,13 +34,14 @@ def run_daily_load(
     The append comes last and raises the marks, so a rerun repeats nothing and skips nothing.
     """
     loaded_at = utc_moment(loaded_at)
-    upsert_currencies(store.initialize(), metadata)
     marks = load_marks(store.bronze.read())
     outcomes = materialize(loads.daily_outcomes(responses, settings, marks))
     snapshots = loads.loaded_snapshots(outcomes)
-    if not snapshots.isEmpty():
-        extend_calendar(store, run_date or loaded_at.date())
-        append_pulls(store, snapshots, "arrival_seq", F.lit(loaded_at))
+    with store.loading():
+        upsert_currencies(store, metadata)
+        if not snapshots.isEmpty():
+            extend_calendar(store, run_date or loaded_at.date())
+            append_pulls(store, snapshots, "arrival_seq", F.lit(loaded_at))
     return outcomes.drop("snapshot")
 
 
@@ -60,12 +61,13 @@ def run_backfill(
     """
     loaded_at = utc_moment(loaded_at)
     run_date = run_date or loaded_at.date()
-    upsert_currencies(store.initialize(), metadata)
     spans = backfill_spans(settings, days)
     longest = spans.agg(F.greatest(F.max("days"), F.lit(0))).first()[0]
-    extend_calendar(store, run_date, longest)
     outcomes = materialize(loads.backfill_outcomes(responses, spans, run_date))
-    append_pulls(store, loads.loaded_snapshots(outcomes), "arrival_seq", F.lit(loaded_at))
+    with store.loading():
+        upsert_currencies(store, metadata)
+        extend_calendar(store, run_date, longest)
+        append_pulls(store, loads.loaded_snapshots(outcomes), "arrival_seq", F.lit(loaded_at))
     return outcomes.drop("snapshot")
 
 
@@ -99,12 +101,12 @@ def build_from_landing(
         F.col("line").alias("body"), F.lit("unreadable_line").alias("reason")
     )
     rejected = unusable.unionByName(torn, allowMissingColumns=True)
-    rejected_responses(store).append(rejected, _BUILD_TAG)
-
-    upsert_currencies(store, metadata)
-    extend_calendar(store, run_time.date())
     snapshots = judged.where(feed.is_usable() & loads.answers_its_request()).select(
         *SNAPSHOT_KEY, "raw_json", "requested_base", "arrival_seq"
     )
-    append_pulls(store, snapshots, "arrival_seq", F.lit(run_time), _BUILD_TAG)
-    return store.initialize().aggregated_rates()
+    with store.loading():
+        rejected_responses(store).append(rejected, _BUILD_TAG)
+        upsert_currencies(store, metadata)
+        extend_calendar(store, run_time.date())
+        append_pulls(store, snapshots, "arrival_seq", F.lit(run_time), _BUILD_TAG)
+    return store.aggregated_rates()

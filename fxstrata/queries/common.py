@@ -22,6 +22,15 @@ def bronze_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).read("raw_rates")
 
 
+def every_pull_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze for the queries that parse superseded pulls too."""
+    return Dataset(spark, data_dir).read_spread("raw_rates")
+
+
+def responses_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).read_spread("feed_responses")
+
+
 def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.cleaned_rates(bronze_of(spark, data_dir))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fxstrata.operators import dimensions, feed
-from fxstrata.queries.common import requests_of, tables
+from fxstrata.queries.common import bronze_of, requests_of, responses_of, tables
 
 
 def feed_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,13 +13,13 @@ def feed_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest published quotes of each configured base for its wanted currencies."""
-    return feed.latest_quotes(*tables(spark, data_dir, "feed_responses", "load_settings"))
+    (settings,) = tables(spark, data_dir, "load_settings")
+    return feed.latest_quotes(responses_of(spark, data_dir), settings)
 
 
 def feed_dated_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's quote on its date, or on the last published day before it."""
-    (responses,) = tables(spark, data_dir, "feed_responses")
-    return feed.dated_quotes(requests_of(spark, data_dir), responses)
+    return feed.dated_quotes(requests_of(spark, data_dir), responses_of(spark, data_dir))
 
 
 def currency_list_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +29,14 @@ def currency_list_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates on which the feed and Silver disagree, such as revisions the daily gate dropped."""
-    return feed.differences_from_silver(*tables(spark, data_dir, "feed_responses", "raw_rates"))
+    return feed.differences_from_silver(responses_of(spark, data_dir), bronze_of(spark, data_dir))
 
 
 def inferred_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekdays on which markets were closed, as the feed's answers reveal them."""
-    return feed.inferred_holidays(*tables(spark, data_dir, "feed_responses"))
+    return feed.inferred_holidays(responses_of(spark, data_dir))
 
 
 def feed_failure_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each base's feed outages and when they ended."""
-    return feed.failure_runs(*tables(spark, data_dir, "feed_responses"))
+    return feed.failure_runs(responses_of(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxstrata.operators import bronze, gold, silver
+from fxstrata.operators.ordering import sorted_by
 from fxstrata.plans import append, refresh
 from fxstrata.queries.common import (
     AS_OF,
@@ -67,7 +68,7 @@ def gold_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         "until": silver.rate_filter("Uzs", end_date="2023-11-30"),
     }
     rates = gold.aggregated_rates(silver_of(spark, data_dir), *dimensions_of(spark, data_dir))
-    return silver.answer_lookups(rates, lookups).orderBy("lookup", *RATE_KEY)
+    return sorted_by(silver.answer_lookups(rates, lookups), "lookup", *RATE_KEY)
 
 
 def gold_as_known_at(
@@ -106,22 +107,21 @@ def store_init_and_views(
     """Rows that SQL finds in each relation of a store: new, filled, and after an append."""
     dataset = Dataset(spark, data_dir)
     store = empty_store(spark).initialize()
-    empty = _relation_sizes(spark, "rows_empty")
+    stages = {"rows_empty": _relation_per_row(spark)}
     append.import_dataset(store, dataset)
     store.initialize()
-    loaded = _relation_sizes(spark, "rows_loaded")
+    stages["rows_loaded"] = _relation_per_row(spark)
     append.append_snapshots(store, dataset.read("pending_snapshots"), as_of)
-    appended = _relation_sizes(spark, "rows_after_append")
-    return empty.join(loaded, ["relation", "kind"]).join(appended, ["relation", "kind"])
-
-
-def _relation_sizes(spark: SparkSession, column: str) -> DataFrame:
-    """The SQL names are resolved now, so later writes do not change these counts."""
-    kinds = dict.fromkeys(TABLES, "table") | dict.fromkeys(VIEWS, "view")
-    sizes = (
-        spark.table(name).agg(
-            F.lit(name).alias("relation"), F.lit(kind).alias("kind"), F.count("*").alias(column)
-        )
-        for name, kind in kinds.items()
-    )
-    return reduce(DataFrame.unionByName, sizes)
+    stages["rows_after_append"] = _relation_per_row(spark)
+
+    rows = spark.range(1).select(F.explode(F.lit([*TABLES, *VIEWS])).alias("relation"))
+    for stage, found in stages.items():
+        rows = rows.unionByName(found.withColumn(stage, F.lit(True)), allowMissingColumns=True)
+    kind = F.when(F.col("relation").isin(*VIEWS), "view").otherwise("table").alias("kind")
+    return rows.groupBy("relation").agg(kind, *(F.count(stage).alias(stage) for stage in stages))
+
+
+def _relation_per_row(spark: SparkSession) -> DataFrame:
+    """Each relation's name, once per row. Names are resolved now, so later writes do not count."""
+    named = (spark.table(name).select(F.lit(name).alias("relation")) for name in TABLES + VIEWS)
+    return reduce(DataFrame.unionByName, named)

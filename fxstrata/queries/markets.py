@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxstrata.models import arbitrage, clusters, comovement, forecast, regimes, revision_risk, trends
 from fxstrata.operators import indicators, network, periods, sketches
 from fxstrata.plans import publish
-from fxstrata.queries.common import bronze_of, silver_of, snapshots_of, store_on, tables
+from fxstrata.queries.common import every_pull_of, silver_of, snapshots_of, store_on, tables
 
 FORECAST_CUTOFF = dt.date(2024, 1, 1)
 REVISION_CUTOFF = dt.date(2023, 12, 15)
@@ -117,4 +117,4 @@ def revision_risk_model(
     spark: SparkSession, data_dir: str, cutoff: dt.date = REVISION_CUTOFF
 ) -> DataFrame:
     """How likely each fresh snapshot is to be revised, so the riskiest are pulled again first."""
-    return revision_risk.backtest(bronze_of(spark, data_dir), cutoff)
+    return revision_risk.backtest(every_pull_of(spark, data_dir), cutoff)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxstrata.models import consistency
 from fxstrata.operators import conversions, crosses, network, periods, revisions
 from fxstrata.plans import publish
-from fxstrata.queries.common import bronze_of, requests_of, silver_of, snapshots_of
+from fxstrata.queries.common import bronze_of, every_pull_of, requests_of, silver_of, snapshots_of
 from fxstrata.schemas import PAIR
 from fxstrata.sources.scratch import scratch_folder
 
@@ -18,7 +18,8 @@ def convert_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restated_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions whose rate was later revised or withdrawn, with the amounts then and now."""
-    return revisions.restated_conversions(requests_of(spark, data_dir), bronze_of(spark, data_dir))
+    requests = requests_of(spark, data_dir)
+    return revisions.restated_conversions(requests, every_pull_of(spark, data_dir))
 
 
 def approx_top_requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from fxstrata.queries.common import (
     AS_OF,
     bronze_of,
     dimensions_of,
+    every_pull_of,
     silver_of,
     snapshots_of,
     store_on,
@@ -52,7 +53,7 @@ def bronze_winning_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_repull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each base's pulls were repeats and how many were revisions."""
-    return audit.repull_audit(bronze_of(spark, data_dir))
+    return audit.repull_audit(every_pull_of(spark, data_dir))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def quoted_currency_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each value every rate has had, and when it was in force."""
-    return revisions.rate_versions(bronze_of(spark, data_dir))
+    return revisions.rate_versions(every_pull_of(spark, data_dir))
 
 
 def pair_publication_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,11 @@ class Dataset:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
 
+    def read_spread(self, table: str) -> DataFrame:
+        """The table for a job that parses every row: shuffled if its files leave cores idle."""
+        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
     def stream(self, table: str, **options: str | int) -> DataFrame:
         """The table as a stream. `options`, such as `maxBytesPerTrigger`, size its batches."""
         # A file stream takes a plain path for a folder; a glob may also match a single file.

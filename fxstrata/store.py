@@ -1,5 +1,8 @@
 """The rate store: a folder holding Bronze, both dimensions and the tables derived from them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -61,12 +64,22 @@ class RateStore:
         self.register_views()
         return self
 
+    @contextmanager
+    def loading(self) -> Iterator[None]:
+        """Frame a job that writes several tables: the store is initialized once, at its end."""
+        self._serves_sql = False
+        try:
+            yield
+        finally:
+            self.initialize()
+
     def register_views(self) -> None:
         """Point the session's SQL names at this store; they then follow each of its writes.
 
         Call it again to see what other applications have written.
         """
-        bronze, currencies, calendar = self.raw_rates(), self.currencies.read(), self.calendar.read()
+        bronze = self.raw_rates()
+        currencies, calendar = self.currencies.read(), self.calendar.read()
         cleaned = silver.cleaned_rates(bronze)
         aggregated = gold.aggregated_rates(cleaned, currencies, calendar)
         for name, rows in zip(TABLES + VIEWS, (bronze, currencies, calendar, cleaned, aggregated)):

@@ -16,7 +16,7 @@ from fxstrata.plans.dimensions import extend_calendar, upsert_currencies
 from fxstrata.schemas import BIGINT, DATE, SNAPSHOT_KEY, STRING, schema
 from fxstrata.sources.tables import AppendTable
 from fxstrata.store import RateStore
-from fxstrata.streaming.runner import process_batches
+from fxstrata.streaming.runner import first_deliveries, process_batches
 
 _REVISIONS = "revisions"
 
@@ -58,7 +58,8 @@ def start_poll_ingest(
     A batch's outcomes are stored before Bronze is touched. A replay carries out those stored
     decisions instead of judging again against marks that it may have raised itself.
     """
-    upsert_currencies(store.initialize(), metadata)
+    with store.loading():
+        upsert_currencies(store, metadata)
 
     def ingest(offered: DataFrame, tag: str) -> None:
         marks = bronze.load_marks(store.bronze.read())
@@ -66,10 +67,11 @@ def start_poll_ingest(
         snapshots = loads.loaded_snapshots(decided)
         if not snapshots.isEmpty():
             now = utc_moment(clock())
-            extend_calendar(store, now.date())
-            append_pulls(store, snapshots, "arrival_seq", F.lit(now), tag)
+            with store.loading():
+                extend_calendar(store, now.date())
+                append_pulls(store, snapshots, "arrival_seq", F.lit(now), tag)
 
-    offered = loads.candidates(loads.polls(responses).dropDuplicates(["arrival_seq"]))
+    offered = first_deliveries(loads.polls(responses), "arrival_seq", loads.candidates)
     return process_batches(store, "polls", offered, ingest, every)
 
 

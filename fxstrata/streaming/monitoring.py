@@ -11,7 +11,7 @@ from fxstrata.operators import feed, load_runs, quality
 from fxstrata.schemas import BIGINT, DATE, SNAPSHOT_KEY, STRING, TIMESTAMP, schema
 from fxstrata.sources.tables import AppendTable, KeyedTable
 from fxstrata.store import RateStore
-from fxstrata.streaming.runner import process_batches, publish_updates
+from fxstrata.streaming.runner import first_deliveries, process_batches, publish_updates
 
 
 def feed_health(store: RateStore) -> KeyedTable:
@@ -28,10 +28,12 @@ def start_feed_health(
     """Count each response once under the hour in which it was received."""
     status = F.col("status")
     hour = slot_start(F.col("received_at"), dt.timedelta(hours=1)).alias("window_start")
+
+    def verdicts(landed: DataFrame) -> DataFrame:
+        return feed.parse_responses(landed).select("arrival_seq", hour, status)
+
     hourly = (
-        feed.parse_responses(responses)
-        .select("arrival_seq", hour, status)
-        .dropDuplicates(["arrival_seq"])
+        first_deliveries(responses, "arrival_seq", verdicts)
         .groupBy("window_start")
         .agg(
             F.count("*").alias("responses"),
@@ -59,11 +61,11 @@ def start_quality_alerts(
     def alert(snapshots: DataFrame, tag: str) -> None:
         quality_alerts(store).append(quality.explain_missing(snapshots, settings), tag)
 
-    snapshots = (
-        quality.with_codes(feed.parse_responses(responses).where(feed.is_usable()))
-        .select("arrival_seq", *SNAPSHOT_KEY, "quoted_codes", "valid_codes")
-        .dropDuplicates(["arrival_seq"])
-    )
+    def codes(landed: DataFrame) -> DataFrame:
+        usable = quality.with_codes(feed.usable_responses(landed))
+        return usable.select("arrival_seq", *SNAPSHOT_KEY, "quoted_codes", "valid_codes")
+
+    snapshots = first_deliveries(responses, "arrival_seq", codes)
     return process_batches(store, "alerts", snapshots, alert, every)
 
 

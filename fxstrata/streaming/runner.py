@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fxstrata.sources.scratch import ScratchTable, scratch_scope
@@ -10,6 +11,18 @@ from fxstrata.sources.tables import KeyedTable
 from fxstrata.store import RateStore
 
 
+def first_deliveries(
+    records: DataFrame, key: str, digest: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The `digest` of each record of a stream, once however often its `key` is delivered.
+
+    Repeats are first dropped per input partition, so a flood of copies is thinned out by many
+    tasks before the rest meet in one. `digest` works row by row and keeps the key.
+    """
+    thinned = records.withColumn("salt", F.spark_partition_id()).dropDuplicates([key, "salt"])
+    return digest(thinned.drop("salt")).dropDuplicates([key])
+
+
 def process_batches(
     store: RateStore,
     name: str,

@@ -14,7 +14,7 @@ from fxstrata.schemas import BIGINT, DATE, DOUBLE, PULL_ORDER, STRING, TIMESTAMP
 from fxstrata.sources.scratch import materialize
 from fxstrata.sources.tables import KeyedTable
 from fxstrata.store import RateStore
-from fxstrata.streaming.runner import process_batches, publish_updates
+from fxstrata.streaming.runner import first_deliveries, process_batches, publish_updates
 
 
 def start_gold_upkeep(
@@ -114,5 +114,5 @@ def start_conversion_totals(
         }
         totals.upsert(fresh.join(so_far, totals.key, "left").withColumns(added).drop("so_far"), tag)
 
-    wanted = conversions.clean_requests(conversions.with_target(requests))
+    wanted = first_deliveries(conversions.with_target(requests), "request_id", conversions.interpret)
     return process_batches(store, "conversions", wanted, add, every)

@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from fxstrata import schemas
+from fxstrata.functions.series import rounded
 from fxstrata.operators import gold
 from fxstrata.operators.dimensions import calendar, seed_metadata
 from fxstrata.operators.silver import cleaned_rates
@@ -46,6 +48,15 @@ def test_halves_round_away_from_zero(spark):
     assert metric(silver(spark, series([1 / 128])), "seven_day_avg") == [0.007813]
 
 
+@pytest.mark.parametrize("places", [4, 6])
+def test_fast_rounding_equals_the_built_in(spark, places):
+    magnitude = F.pow(F.lit(10.0), F.col("id") % 30 - 10)
+    near_half = (F.col("id") - 50_000 + 0.5) / 10**places
+    values = spark.range(100_000).select(F.explode(F.array(F.randn(1) * magnitude, near_half)))
+    fast, built_in = rounded(F.col("col"), places), F.round("col", places)
+    assert values.where(fast.cast("string") != built_in.cast("string")).isEmpty()
+
+
 def test_attributes_come_from_the_dimensions_and_are_null_without_a_match(spark):
     rates = silver(spark, [(day(6), "USD", "EUR", 0.93), (day(8), "USD", "eur", 0.93)])
     rows = gold.aggregated_rates(rates, seed_metadata(spark), calendar(spark, day(1), day(7)))

@@ -135,6 +135,14 @@ def test_reported_cycles_are_real_and_no_gainful_date_is_missed(spark):
         assert best_gain_per_conversion([q for q in quotes if q[0] == date]) <= math.log(1.001)
 
 
+def test_large_dates_give_the_same_cycles_as_small_ones(spark, configure):
+    quotes = random_quotes(4, ["USD", "", "É", *"ABCDEFG"], 11, 0.05, dates=range(1, 9))
+    in_one_task = rows_of(arbitrage_cycles(silver(spark, quotes)))
+    configure(TASK_SOLVER_QUOTES.key, 8)
+    assert len(in_one_task) > 8
+    assert_same_rows(arbitrage_cycles(silver(spark, quotes)), in_one_task)
+
+
 def test_a_long_cycle_away_from_usd_is_found(spark):
     ring = [f"R{number}" for number in range(11)]
     quotes = [(day(1), *pair, 1.01) for pair in pairwise([*ring, ring[0]])]
