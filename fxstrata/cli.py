@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxstrata.operators import gold
+from fxstrata.operators import gold, settings
 from fxstrata.plans import append, dimensions, loading, publish, refresh
 from fxstrata.queries import catalogue
 from fxstrata.session import build_session
@@ -123,9 +123,7 @@ class _Commands:
     def latest(self) -> DataFrame:
         """Show rate, change and average of every pair on the newest date."""
         store = self._store()
-        return gold.latest_summary(
-            store.cleaned_rates(), store.currencies.read(), store.calendar.read()
-        )
+        return gold.latest_summary(store.cleaned_rates(), *store.dimensions())
 
     def sheet(self) -> None:
         """Export the rate sheet as CSV files."""
@@ -146,7 +144,9 @@ class _Commands:
         return Dataset(self.spark, self.args.inputs)
 
     def _settings(self) -> DataFrame:
-        return self._inputs().read("load_settings")
+        if self._inputs().has("load_settings"):
+            return self._inputs().read("load_settings")
+        return settings.single_base(self.spark)
 
     def _edits(self) -> DataFrame | None:
         inputs = self._inputs()

@@ -1,11 +1,14 @@
 """Currency codes as people type them. Stored codes are never altered."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fxstrata.defaults import DEFAULT_BASE, DEFAULT_TARGETS
 
 _OUTER_WHITE_SPACE = r"(?U)^\s+|\s+$"
+_COMMA = r"(?U)\s*,\s*"
 
 
 def non_empty(text: Column) -> Column:
@@ -13,11 +16,17 @@ def non_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def upper_case(code: Column) -> Column:
+    """`code` in upper case. ASCII bypasses the Unicode tables, which take seconds to load."""
+    is_ascii = F.octet_length(code) == F.length(code)
+    plain = F.translate(code, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(is_ascii, plain).otherwise(F.upper(code))
+
+
 def code_list(text: Column) -> Column:
     """A comma list as sorted, distinct, upper-case codes without blanks."""
-    codes = F.transform(
-        F.split(text, ","), lambda piece: F.upper(F.regexp_replace(piece, _OUTER_WHITE_SPACE, ""))
-    )
+    pieces = F.split(F.regexp_replace(text, _OUTER_WHITE_SPACE, ""), _COMMA)
+    codes = F.transform(pieces, upper_case)
     return F.sort_array(F.array_distinct(F.array_remove(codes, "")))
 
 
@@ -33,4 +42,4 @@ def or_no_codes(codes: Column) -> Column:
 
 def requested_base(code: Column) -> Column:
     """The base a caller means: upper-cased, and the default if none is given."""
-    return F.coalesce(F.upper(non_empty(code)), F.lit(DEFAULT_BASE))
+    return F.coalesce(upper_case(non_empty(code)), F.lit(DEFAULT_BASE))

@@ -44,5 +44,5 @@ def behaviour_clusters(silver: DataFrame, clusters: int = 4, seed: int = 1) -> D
     model = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-5).fit(points)
     wildness = [center[TRAITS.index("change_stddev")] for center in model.clusterCenters()]
     calmest_first = sorted(range(len(wildness)), key=wildness.__getitem__)
-    cluster_id = F.array_position(F.lit(calmest_first), F.col("prediction")) - 1
-    return model.transform(points).select(*traits.columns, cluster_id.cast("int").alias("cluster_id"))
+    cluster_id = F.array_position(F.lit(calmest_first), F.col("prediction")).cast("int") - 1
+    return model.transform(points).select(*traits.columns, cluster_id.alias("cluster_id"))

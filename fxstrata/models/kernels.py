@@ -22,12 +22,12 @@ def correlations(changes: pa.Table, min_dates: int) -> pa.Table:
     observations = np.zeros((len(targets), len(targets)), dtype=np.int64)
     correlation = np.full(observations.shape, np.nan)
     for first in range(len(targets) - 1):
-        own, later = matrix[first], matrix[first + 1 :]
-        common = ~np.isnan(own) & ~np.isnan(later)
-        x, y = _centered(own, common), _centered(later, common)
+        later = slice(first + 1, None)
+        common = ~np.isnan(matrix[first]) & ~np.isnan(matrix[later])
+        x, y = _centered(matrix[first], common), _centered(matrix[later], common)
         spread = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
-        observations[first, first + 1 :] = common.sum(axis=1)
-        np.divide((x * y).sum(axis=1), spread, out=correlation[first, first + 1 :], where=spread > 0)
+        observations[first, later] = common.sum(axis=1)
+        np.divide((x * y).sum(axis=1), spread, out=correlation[first, later], where=spread > 0)
     a, b = np.nonzero(observations >= max(min_dates, 1))
     return pa.table(
         {

@@ -57,6 +57,7 @@ def with_risk(snapshots: DataFrame, training: DataFrame) -> DataFrame:
     for grouping, prior_weight in _LEVELS:
         evidence = training.groupBy(*grouping).agg(revisions.alias("revisions"), seen.alias("seen"))
         if "base_currency" not in grouping:
+            # One row per combination of the capped features: twenty at most.
             evidence = F.broadcast(evidence)
         shrunk = (F.zeroifnull("revisions") + F.col("risk") * prior_weight) / (
             F.zeroifnull("seen") + prior_weight

@@ -104,14 +104,14 @@ def quoted_code_changes(bronze: DataFrame) -> DataFrame:
 
 def repull_audit(bronze: DataFrame) -> DataFrame:
     """Per base, how many pulls repeated the valid rates of the one before and how many revised."""
+
+    def fingerprints(pulls: DataFrame) -> DataFrame:
+        fingerprint = rates_fingerprint(snapshot_rates(F.col("raw_json")))
+        return pulls.select(*SNAPSHOT_KEY, *PULL_ORDER, fingerprint.alias("content"))
+
     content, before = F.col("content"), F.col("before")
-    pulls = bronze.select(
-        *SNAPSHOT_KEY,
-        *PULL_ORDER,
-        rates_fingerprint(snapshot_rates(F.col("raw_json"))).alias("content"),
-    )
     ordered = scan(
-        split_hot_keys(pulls, SNAPSHOT_KEY, PULL_ORDER),
+        split_hot_keys(bronze, SNAPSHOT_KEY, PULL_ORDER, fingerprints),
         SNAPSHOT_KEY,
         PULL_ORDER,
         before=last_before(content),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxstrata.functions.codes import requested_base
+from fxstrata.functions.codes import requested_base, upper_case
 from fxstrata.functions.dates import utc_date
 from fxstrata.operators.joins import as_of
 from fxstrata.schemas import PAIR
@@ -21,7 +21,7 @@ def interpret(requests: DataFrame) -> DataFrame:
     return requests.withColumns(
         {
             "base_currency": requested_base(F.col("base_currency")),
-            "target_currency": F.upper("target_currency"),
+            "target_currency": upper_case(F.col("target_currency")),
             "amount": F.col("amount").cast("double"),
         }
     )

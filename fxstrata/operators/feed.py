@@ -34,11 +34,10 @@ _QUOTES = f"array<struct<quote: {JSON_TEXT}, rate: variant>>"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add each response's `status`, `fetch_date`, `base_currency` and `entries`, row by row.
+    """Add each response's `status`, `fetch_date`, `base_currency` and `quotes`, row by row.
 
     The status is the first that applies of failed, malformed, bad_date, bad_base and usable.
-    Date and base come from the first element alone. `entries` maps each quote of a usable
-    response to its last raw value.
+    Date and base come from the first element alone.
     """
     document, quotes = F.col("document"), F.col("quotes")
     parts = {
@@ -59,19 +58,21 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         responses.withColumn("document", parse_document(F.col("body")))
         .withColumns(parts)
         .withColumns(snapshot_key(F.col("header")))
-        .withColumn("status", evaluated_once(status))
-        .withColumn("entries", F.when(is_usable(), F.map_from_entries(_last_of_each(quotes))))
-        .drop("document", *parts)
+        .withColumn("verdict", evaluated_once(F.struct(status.alias("status"), *SNAPSHOT_KEY)))
+        .select(*responses.columns, "verdict.*", quotes)
     )
 
 
-def _last_of_each(quotes: Column) -> Column:
-    codes = F.array_distinct(quotes.quote)
-    last = F.transform(
-        codes,
-        lambda code: quotes[F.size(quotes) - F.array_position(F.reverse(quotes.quote), code)],
+def with_entries(parsed: DataFrame) -> DataFrame:
+    """Turn the `quotes` of usable responses into `entries`: each code with its last raw value."""
+    quotes, codes = F.col("quotes"), F.col("quotes.quote")
+    distinct = F.array_distinct(codes)
+    last_of_each = F.transform(
+        distinct, lambda code: quotes[F.size(quotes) - F.array_position(F.reverse(codes), code)]
     )
-    return F.when(F.size(codes) == F.size(quotes), quotes).otherwise(last)
+    unique = F.when(F.size(distinct) == F.size(codes), quotes).otherwise(last_of_each)
+    entries = F.when(is_usable(), F.map_from_entries(unique))
+    return parsed.withColumn("entries", entries).drop("quotes")
 
 
 def is_usable() -> Column:
@@ -85,14 +86,14 @@ def usable_responses(responses: DataFrame) -> DataFrame:
 
 
 def as_snapshot() -> Column:
-    """The Bronze document of a parsed response; null unless it is usable."""
+    """The Bronze document of a response with `entries`; null unless it is usable."""
     document = snapshot_json(F.col("fetch_date"), F.col("base_currency"), F.col("entries"))
     return F.when(is_usable(), document)
 
 
 def normalize(responses: DataFrame) -> DataFrame:
     """One row per response with its status and, if usable, its snapshot."""
-    parsed = parse_responses(distinct_responses(responses))
+    parsed = with_entries(parse_responses(distinct_responses(responses)))
     return parsed.withColumn("numbers", sorted_entries(_quoted_numbers())).select(
         "arrival_seq",
         "status",
@@ -110,13 +111,13 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 def published_snapshots(responses: DataFrame) -> DataFrame:
     """What the feed last said about each date and base, from polls and dated requests alike."""
-    return latest_rows(usable_responses(responses), SNAPSHOT_KEY, ["arrival_seq"])
+    return with_entries(latest_rows(usable_responses(responses), SNAPSHOT_KEY, ["arrival_seq"]))
 
 
 def latest_quotes(responses: DataFrame, settings: DataFrame) -> DataFrame:
     """The newest quotes of each configured base for its expected codes; all, if it names none."""
     usable = usable_responses(responses)
-    newest = latest_rows(usable, ["base_currency"], ["fetch_date", "arrival_seq"])
+    newest = with_entries(latest_rows(usable, ["base_currency"], ["fetch_date", "arrival_seq"]))
     expected = F.col("expected_currencies")
     return (
         newest.join(expected_currencies(settings), "base_currency")
@@ -186,10 +187,13 @@ def inferred_holidays(responses: DataFrame) -> DataFrame:
 def failure_runs(responses: DataFrame) -> DataFrame:
     """Each base's outages: unbroken runs of unusable responses, and when they ended."""
     base, order = ["requested_base"], ["received_at", "arrival_seq"]
-    verdicts = parse_responses(responses).select(*base, *order, "status").distinct()
+
+    def verdicts(landed: DataFrame) -> DataFrame:
+        return parse_responses(landed).select(*base, *order, "status")
+
     # An outage and the success that ends it have the same number of successes before them.
     numbered = scan(
-        split_hot_keys(verdicts, base, order, sized_by=responses),
+        split_hot_keys(responses, base, order, verdicts).distinct(),
         base,
         order,
         successes=sum_before(is_usable().cast("long")),

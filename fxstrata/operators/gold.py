@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fxstrata.functions.series import pair_history, percent_change, previous, rounded
 from fxstrata.operators.ordering import latest_rows, sorted_by
-from fxstrata.operators.silver import change_type, rate_filter, replaced_snapshots, unpack
+from fxstrata.operators.silver import RELOAD, change_type, rate_filter, replaced_snapshots, unpack
 from fxstrata.schemas import AGGREGATED_RATES, CLEANED_RATES, PAIR, RATE_KEY
 from fxstrata.sources.scratch import materialize
 
@@ -94,7 +94,7 @@ def gold_changes(
     """What stored Gold must change now that `winners` replace their snapshots.
 
     Each touched base is recomputed from its earliest replaced date on, with just enough earlier
-    rows to start the averages. A row whose values stand but whose pull is new is a 'reload'.
+    rows to start the averages.
     """
     replaced = replaced_snapshots(winners)
     starts = replaced.groupBy("base_currency").agg(F.min("date").alias("since"))
@@ -111,12 +111,21 @@ def gold_changes(
     kind = F.when(
         ~_values().eqNullSafe(F.col("old_values")),
         change_type(F.col("old_values"), F.col("exchange_rate")),
-    ).when(F.col("load_timestamp") != F.col("old_load"), "reload")
+    ).when(F.col("load_timestamp") != F.col("old_load"), RELOAD)
     changed = new.join(old, RATE_KEY, "full").withColumn("change_type", kind)
     changed = changed.where(F.col("change_type").isNotNull())
     described = with_attributes(changed, currencies, calendar)
     return described.select(*AGGREGATED_RATES.names, "change_type")
 
 
+def relabelled_rows(stored: DataFrame, currencies: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The stored Gold rows whose attributes the dimensions now give differently, corrected."""
+    labels = [name for name in AGGREGATED_RATES.names if name not in CLEANED_RATES.names + VALUES]
+    bare = stored.withColumn("old_labels", F.struct(*labels)).drop(*labels)
+    described = with_attributes(bare, currencies, calendar)
+    outdated = described.where(F.struct(*labels) != F.col("old_labels"))
+    return outdated.select(*AGGREGATED_RATES.names)
+
+
 def _values() -> Column:
     return F.struct(*VALUES)

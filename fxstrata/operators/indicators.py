@@ -85,6 +85,7 @@ def top_movers(silver: DataFrame, currencies: DataFrame, count: int = 10) -> Dat
     """Each date's `count` largest gains and largest losses across all pairs."""
     change = F.col("rate_change_pct")
     ranking = Window.partitionBy("date", "direction").orderBy(F.abs(change).desc(), *PAIR)
+    place = ["date", "direction", "mover_rank"]
     return (
         daily_changes(silver)
         .where(change != 0)
@@ -92,9 +93,7 @@ def top_movers(silver: DataFrame, currencies: DataFrame, count: int = 10) -> Dat
         .withColumn("mover_rank", F.row_number().over(ranking))
         .where(F.col("mover_rank") <= count)
         .join(target_attributes(currencies), "target_currency", "left")
-        .select(
-            "date", "direction", "mover_rank", *PAIR, "target_currency_name", "exchange_rate", change
-        )
+        .select(*place, *PAIR, "target_currency_name", "exchange_rate", change)
     )
 
 

@@ -17,15 +17,13 @@ def run_changes(stored: DataFrame, pulls: DataFrame) -> DataFrame:
     Pulls are first reduced to slots as long as the longest pause, which no run can split. The
     clock therefore bounds what is sorted per base, however many pulls that base has.
     """
-    slots = (
-        pulls.groupBy("base_currency", slot_start(F.col("inserted_at"), LONGEST_PAUSE).alias("slot"))
-        .agg(
-            F.min("inserted_at").alias("started_at"),
-            F.max("inserted_at").alias("ended_at"),
-            F.count("*").alias("pulls"),
-            F.min("fetch_date").alias("first_date"),
-            F.max("fetch_date").alias("last_date"),
-        )
+    slot = slot_start(F.col("inserted_at"), LONGEST_PAUSE).alias("slot")
+    slots = pulls.groupBy("base_currency", slot).agg(
+        F.min("inserted_at").alias("started_at"),
+        F.max("inserted_at").alias("ended_at"),
+        F.count("*").alias("pulls"),
+        F.min("fetch_date").alias("first_date"),
+        F.max("fetch_date").alias("last_date"),
     )
     pause = F.lit(LONGEST_PAUSE)
     within_reach = stored.where(

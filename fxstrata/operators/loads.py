@@ -33,7 +33,7 @@ def candidates(responses: DataFrame) -> DataFrame:
     snapshot = F.struct(
         *SNAPSHOT_KEY, feed.as_snapshot().alias("raw_json"), "requested_base", "arrival_seq"
     )
-    parsed = feed.parse_responses(responses).withColumn("snapshot", snapshot)
+    parsed = feed.with_entries(feed.parse_responses(responses)).withColumn("snapshot", snapshot)
     return with_codes(parsed).select(
         "arrival_seq",
         F.col("requested_base").alias("base_currency"),

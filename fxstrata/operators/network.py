@@ -28,9 +28,8 @@ def conversion_routes(silver: DataFrame) -> DataFrame:
     codes = links.select(F.col("source").alias("code")).distinct()
     usd = codes.where(F.col("code") == DEFAULT_BASE).withColumn("units_per_usd", F.lit(1.0))
     units, rate = F.col("units_per_usd"), F.col("rate")
-    reached = breadth_first(
-        links, usd, [], units_per_usd=F.when(F.col("inverted"), units / rate).otherwise(units * rate)
-    )
+    onward = F.when(F.col("inverted"), units / rate).otherwise(units * rate)
+    reached = breadth_first(links, usd, [], units_per_usd=onward)
     return codes.join(reached, "code", "left").select(
         F.col("code").alias("currency_code"), "hops", F.col("via").alias("via_currency"), units
     )

@@ -7,7 +7,7 @@ row from chunk to chunk. The result is exactly that of the plain window.
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -37,27 +37,34 @@ def sorted_by(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def split_hot_keys(
-    rows: DataFrame, keys: list[str], order: list[str], sized_by: DataFrame | None = None
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    digest: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Add `chunk`: null for ordinary keys, and rising along `order` within oversized ones.
+    """Prepare rows with non-null `keys` for `scan`. This counts the keys, and so runs a job.
 
-    Keys are counted in `sized_by`, if that is cheaper to read than `rows`. They are never null.
+    If any key is oversized, `chunk` is added: rising along `order` within such keys, and null
+    for the others. Costly row-by-row work belongs in `digest`, which sees each row only once.
     """
     spark = rows.sparkSession
     limit = HOT_KEY_ROWS.get(spark)
-    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
-    oversized = sizes.where(F.col("count") > limit)
-    hot_rows = oversized.agg(F.sum("count")).first()[0]
-    whole = rows.withColumn(CHUNK, F.lit(None).cast("int"))
-    if not hot_rows:
-        return whole
-
-    hot_keys = materialize(oversized.select(*keys))
-    chunks = min(math.ceil(hot_rows / limit), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    oversized = rows.groupBy(*keys).count().where(F.col("count") > limit).persist()
+    try:
+        hot_rows = oversized.agg(F.sum("count")).first()[0]
+        if not hot_rows:
+            return digest(rows)
+        hot_keys = materialize(oversized)
+    finally:
+        oversized.unpersist()
+
+    wanted = max(math.ceil(hot_rows / limit), spark.sparkContext.defaultParallelism)
+    chunks = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranges = rows.join(hot_keys, keys, "left_semi").repartitionByRange(chunks, *keys, *order)
     # Range bounds are drawn anew on every evaluation, so the chunks are fixed by writing them.
-    split = materialize(ranges.withColumn(CHUNK, F.spark_partition_id()))
-    return whole.join(hot_keys, keys, "left_anti").unionByName(split)
+    split = materialize(digest(ranges).withColumn(CHUNK, F.spark_partition_id()))
+    whole = digest(rows.join(hot_keys, keys, "left_anti"))
+    return whole.unionByName(split, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -86,6 +93,11 @@ def greatest_before(value: Column) -> Carried:
     return Carried(value, F.max, lambda values, _: F.max(values), F.greatest)
 
 
+def greatest_after(value: Column) -> Carried:
+    """The greatest `value` on later rows."""
+    return replace(greatest_before(value), direction=F.desc)
+
+
 def sum_before(value: Column) -> Carried:
     """The sum of `value` over earlier rows; 0 if there are none."""
     return Carried(
@@ -109,36 +121,36 @@ def scan(rows: DataFrame, keys: list[str], order: list[str], **columns: Carried)
 
     `rows` come from `split_hot_keys` with the same order and the same keys or fewer.
     """
-    summaries = (
-        rows.where(F.col(CHUNK).isNotNull())
-        .groupBy(*keys, CHUNK)
-        .agg(
-            *(
-                carried.summarize_chunk(carried.value, F.struct(*order)).alias(name)
-                for name, carried in columns.items()
-            )
-        )
+    chunk = [CHUNK] if CHUNK in rows.columns else []
+    scanned = rows.withColumns(
+        {
+            name: carried.fold(carried.value).over(_passed(keys + chunk, order, carried))
+            for name, carried in columns.items()
+        }
     )
-    from_other_chunks = {
-        f"{name}_carry": carried.fold(F.col(name)).over(_passed(keys, [CHUNK], carried))
+    if chunk:
+        scanned = scanned.join(_carries(rows, keys, order, columns), keys + chunk, "left")
+    combined = {
+        name: carried.combine(F.col(name), F.col("carry")[name] if chunk else F.lit(None))
         for name, carried in columns.items()
     }
-    carries = summaries.withColumns(from_other_chunks).drop(*columns)
+    return scanned.withColumns(combined).drop("carry")
 
-    within_chunk = {
-        name: carried.fold(carried.value).over(_passed([*keys, CHUNK], order, carried))
+
+def _carries(
+    rows: DataFrame, keys: list[str], order: list[str], columns: dict[str, Carried]
+) -> DataFrame:
+    """For each chunk of a split key, the `carry` of every column from its other chunks."""
+    summaries = [
+        carried.summarize_chunk(carried.value, F.struct(*order)).alias(name)
         for name, carried in columns.items()
-    }
-    combined = {
-        name: carried.combine(F.col(name), F.col(f"{name}_carry"))
+    ]
+    passed_on = [
+        carried.fold(F.col(name)).over(_passed(keys, [CHUNK], carried)).alias(name)
         for name, carried in columns.items()
-    }
-    return (
-        rows.withColumns(within_chunk)
-        .join(carries, [*keys, CHUNK], "left")
-        .withColumns(combined)
-        .drop(*from_other_chunks)
-    )
+    ]
+    chunks = rows.where(F.col(CHUNK).isNotNull()).groupBy(*keys, CHUNK).agg(*summaries)
+    return chunks.select(*keys, CHUNK, F.struct(*passed_on).alias("carry"))
 
 
 def _passed(keys: list[str], order: list[str], carried: Carried) -> WindowSpec:

@@ -53,19 +53,19 @@ def period_averages(silver: DataFrame) -> DataFrame:
 def trailing_returns(silver: DataFrame) -> DataFrame:
     """How far each pair's newest rate has moved in a week, a month, a year and the year to date."""
     newest = F.col("newest")
-    reference_days = {
+    starts = {
         "week_pct": F.date_sub(newest, 7),
         "month_pct": F.date_sub(newest, 30),
         "year_pct": F.date_sub(newest, 365),
         "ytd_pct": F.date_sub(F.trunc(newest, "year"), 1),
     }
     rate = F.max_by("exchange_rate", "date")
-    moves = [percent_change(rate, _rate_on(day)).alias(name) for name, day in reference_days.items()]
+    moves = [percent_change(rate, _rate_on(day)).alias(name) for name, day in starts.items()]
     return (
         silver.withColumn("newest", F.max("date").over(whole_pair()))
         .groupBy(*PAIR)
         .agg(F.max("date").alias("date"), rate.alias("exchange_rate"), *moves)
-        .select("date", *PAIR, "exchange_rate", *reference_days)
+        .select("date", *PAIR, "exchange_rate", *starts)
     )
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fxstrata.functions.payloads import or_no_rates, rate_differences, snapshot_rates
 from fxstrata.operators.joins import lookup
 from fxstrata.operators.ordering import (
-    CHUNK,
     first_after,
+    greatest_after,
     last_before,
     scan,
     split_hot_keys,
@@ -25,22 +25,19 @@ def rate_changes(bronze: DataFrame) -> DataFrame:
 
     `old_rate` is null where a rate appears and `new_rate` where it is withdrawn.
     """
-    pulls = bronze.select(
-        *SNAPSHOT_KEY, *PULL_ORDER, snapshot_rates(F.col("raw_json")).alias("rates")
-    )
+
+    def parsed(pulls: DataFrame) -> DataFrame:
+        rates = snapshot_rates(F.col("raw_json")).alias("rates")
+        return pulls.select(F.col("fetch_date").alias("date"), "base_currency", *PULL_ORDER, rates)
+
     ordered = scan(
-        split_hot_keys(pulls, SNAPSHOT_KEY, PULL_ORDER),
-        SNAPSHOT_KEY,
+        split_hot_keys(bronze, SNAPSHOT_KEY, PULL_ORDER, parsed),
+        ["date", "base_currency"],
         PULL_ORDER,
         before=last_before(F.col("rates")),
     )
-    return ordered.select(
-        F.col("fetch_date").alias("date"),
-        "base_currency",
-        *PULL_ORDER,
-        CHUNK,
-        F.inline(rate_differences(or_no_rates(F.col("before")), F.col("rates"))),
-    )
+    differences = rate_differences(or_no_rates(F.col("before")), F.col("rates"))
+    return ordered.select("*", F.inline(differences)).drop("before", "rates")
 
 
 def rate_versions(bronze: DataFrame) -> DataFrame:
@@ -64,9 +61,18 @@ def rate_versions(bronze: DataFrame) -> DataFrame:
 
 def restated_conversions(requests: DataFrame, bronze: DataFrame) -> DataFrame:
     """Clean requests that were priced at a rate which has since been revised or withdrawn."""
-    changes = materialize(rate_changes(bronze).drop(CHUNK))
-    served = _served_rates(materialize(_served_dates(requests, changes)), changes)
-    return served.where(~F.col("served_rate").eqNullSafe(F.col("current_rate"))).select(
+    outlook = scan(
+        rate_changes(bronze),
+        RATE_KEY,
+        PULL_ORDER,
+        valid_to=first_after(F.col("inserted_at")),
+        last_change=greatest_after(F.struct(*PULL_ORDER, "new_rate")),
+    )
+    current_rate = F.col("last_change.new_rate").alias("current_rate")
+    changes = materialize(
+        outlook.select(*RATE_KEY, *PULL_ORDER, "old_rate", "new_rate", "valid_to", current_rate)
+    )
+    return _served_since_restated(materialize(_served_dates(requests, changes)), changes).select(
         F.col("id").alias("request_id"),
         F.col("date").alias("rate_date"),
         "served_rate",
@@ -111,15 +117,15 @@ def _months_to_search(requests: DataFrame, changes: DataFrame) -> DataFrame:
 
     A month is ruled out if the next one has an allowed rate that was final before the request.
     """
-    final = F.when(F.col("current_rate").isNotNull(), F.struct("date", "final_since"))
+    is_final = F.col("new_rate").isNotNull() & F.col("valid_to").isNull()
+    final = F.when(is_final, F.struct("date", "inserted_at"))
     months = (
-        _current_rates(changes)
-        .groupBy(*PAIR, F.trunc("date", "month").alias("month"))
-        .agg(F.min("first_seen").alias("first_seen"), F.min(final).alias("final"))
+        changes.groupBy(*PAIR, F.trunc("date", "month").alias("month"))
+        .agg(F.min("inserted_at").alias("first_seen"), F.min(final).alias("final"))
         .withColumn("newer", F.lead("final").over(Window.partitionBy(*PAIR).orderBy("month")))
     )
     limit, moment = F.col("requested_date"), F.col("requested_at")
-    outdone = (moment >= F.col("newer.final_since")) & (
+    outdone = (moment >= F.col("newer.inserted_at")) & (
         limit.isNull() | (limit >= F.col("newer.date"))
     )
     return (
@@ -130,29 +136,23 @@ def _months_to_search(requests: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _served_rates(served: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add the `served_rate` at each request's moment and the `current_rate` of the same date."""
-    # Without a moment, the current rate sorts first and is carried to every request.
-    current = _current_rates(changes).select(*RATE_KEY, "current_rate")
-    pulls = changes.select(*RATE_KEY, *_as_pull(), "new_rate")
-    events = pulls.unionByName(served, allowMissingColumns=True)
-    timeline = events.unionByName(current, allowMissingColumns=True)
-    rates = scan(
-        split_hot_keys(timeline, RATE_KEY, _TIMELINE, sized_by=events),
+def _served_since_restated(served: DataFrame, changes: DataFrame) -> DataFrame:
+    """The requests made while their date had a `served_rate` other than its `current_rate`."""
+    outdated = F.col("new_rate").isNotNull() & F.col("valid_to").isNotNull()
+    version = F.struct(F.col("new_rate").alias("served_rate"), "current_rate", "valid_to")
+    timeline = (
+        changes.where(outdated & ~F.col("new_rate").eqNullSafe(F.col("current_rate")))
+        .select(*RATE_KEY, *_as_pull(), version.alias("version"))
+        .unionByName(served, allowMissingColumns=True)
+    )
+    met = scan(
+        split_hot_keys(timeline, RATE_KEY, _TIMELINE),
         RATE_KEY,
         _TIMELINE,
-        served_rate=last_before(F.col("new_rate")),
-        current_rate=last_before(F.col("current_rate")),
-    )
-    return rates.where("is_request")
-
-
-def _current_rates(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*RATE_KEY).agg(
-        F.max_by("new_rate", F.struct(*PULL_ORDER)).alias("current_rate"),
-        F.min("inserted_at").alias("first_seen"),
-        F.max("inserted_at").alias("final_since"),
+        version=last_before(F.col("version")),
     )
+    in_force = F.col("is_request") & (F.col("moment") < F.col("version.valid_to"))
+    return met.where(in_force).select("*", "version.*")
 
 
 def _as_pull() -> list[Column]:

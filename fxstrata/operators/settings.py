@@ -2,12 +2,23 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxstrata.defaults import DEFAULT_BACKFILL_DAYS
+from fxstrata.defaults import DEFAULT_BACKFILL_DAYS, DEFAULT_BASE
 from fxstrata.functions.codes import code_list, or_default_targets
 from fxstrata.functions.dates import date_span
+from fxstrata.schemas import LOAD_SETTINGS
+
+
+def single_base(
+    spark: SparkSession,
+    base: str = DEFAULT_BASE,
+    targets: str | None = None,
+    backfill_days: int | None = None,
+) -> DataFrame:
+    """Settings that load one base. `targets` is a comma list; None means the defaults."""
+    return spark.createDataFrame([(base.upper(), targets, backfill_days)], LOAD_SETTINGS)
 
 
 def expected_currencies(settings: DataFrame) -> DataFrame:

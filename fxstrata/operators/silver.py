@@ -15,6 +15,9 @@ from fxstrata.functions.payloads import evaluated_once, rate_entries, rate_numbe
 from fxstrata.operators.bronze import winning_pulls
 from fxstrata.schemas import RATE_KEY
 
+# The `change_type` of a row that keeps its values and only gets a new load time.
+RELOAD = "reload"
+
 
 def cleaned_rates(bronze: DataFrame) -> DataFrame:
     """One typed, positive rate per date, base and target."""
@@ -91,13 +94,10 @@ def replaced_snapshots(pulls: DataFrame) -> DataFrame:
 
 
 def silver_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """What stored Silver must change now that `winners` replace their snapshots.
-
-    A rate that was only loaded again has `change_type` 'reload'.
-    """
+    """What stored Silver must change now that `winners` replace their snapshots."""
     old = stored.join(replaced_snapshots(winners), ["date", "base_currency"], "left_semi").select(
         *RATE_KEY, F.col("exchange_rate").alias("old_rate")
     )
     old_rate, new_rate = F.col("old_rate"), F.col("exchange_rate")
-    kind = F.when(old_rate == new_rate, "reload").otherwise(change_type(old_rate, new_rate))
+    kind = F.when(old_rate == new_rate, RELOAD).otherwise(change_type(old_rate, new_rate))
     return unpack(winners).join(old, RATE_KEY, "full").withColumn("change_type", kind)

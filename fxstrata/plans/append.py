@@ -18,7 +18,8 @@ _IMPORT_TAG = "import"
 
 def rejected_snapshots(store: RateStore) -> AppendTable:
     """The quarantine of handed-in payloads that Bronze refused."""
-    return store.log("rejected_snapshots", schema(snapshot_seq=BIGINT, status=STRING, payload=STRING))
+    columns = schema(snapshot_seq=BIGINT, status=STRING, payload=STRING)
+    return store.log("rejected_snapshots", columns)
 
 
 def append_pulls(

@@ -89,7 +89,7 @@ def build_from_landing(
     """
     run_time = utc_moment(run_time)
     landing = Landing(store.spark, landing_folder)
-    parsed = feed.parse_responses(feed.distinct_responses(landing.read()))
+    parsed = feed.with_entries(feed.parse_responses(feed.distinct_responses(landing.read())))
     judged = materialize(
         parsed.withColumns(
             {"raw_json": feed.as_snapshot(), "body": F.when(~feed.is_usable(), F.col("body"))}

@@ -1,11 +1,9 @@
 """Stored copies of Silver and Gold, for stores too large to derive them on every read.
 
-Each write is tagged with the last Bronze commit it reflects. A refresh applies only the
-commits after that one, whichever jobs appended them.
+Each write is tagged with the versions of the tables it reflects, as in `bronze-7_calendar-2`.
+A refresh applies only what has been committed since, whichever jobs wrote it.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,58 +11,73 @@ from fxstrata.operators import gold, silver
 from fxstrata.operators.bronze import unbeaten_pulls
 from fxstrata.schemas import RATE_KEY
 from fxstrata.sources.scratch import materialize
-from fxstrata.sources.tables import Commit, KeyedTable
+from fxstrata.sources.tables import KeyedTable
 from fxstrata.store import RateStore
 
-_TAG_PREFIX = "bronze-"
-
 
 def rebuild_silver(store: RateStore) -> DataFrame:
     """Replace stored Silver whole, and return it."""
-    commits = store.bronze.commits()
-    return store.silver.replace(silver.cleaned_rates(store.bronze.scan(commits)), _tag(commits))
+    tag = _tag(bronze=store.bronze.version())
+    return store.silver.replace(store.cleaned_rates(), tag)
 
 
 def rebuild_gold(store: RateStore) -> DataFrame:
     """Replace stored Gold whole, and return it."""
-    commits = store.bronze.commits()
-    cleaned = silver.cleaned_rates(store.bronze.scan(commits))
-    rows = gold.aggregated_rates(cleaned, store.currencies.read(), store.calendar.read())
-    return store.gold.replace(rows, _tag(commits))
+    tag = _tag(bronze=store.bronze.version(), **_dimension_versions(store))
+    return store.gold.replace(store.aggregated_rates(), tag)
 
 
 def refresh_silver(store: RateStore) -> DataFrame:
     """Merge new pulls into stored Silver. Returns the rates inserted, updated and deleted."""
-    changes = _refresh(store, store.silver, silver.silver_changes)
-    new_rate = F.col("exchange_rate").alias("new_rate")
-    return changes.select(*RATE_KEY, "change_type", "old_rate", new_rate)
+    tag = _tag(bronze=store.bronze.version())
+    changes = silver.silver_changes(store.silver.read(), _new_winners(store, store.silver))
+    return _without_reloads(store.silver.merge(changes, tag)).select(
+        *RATE_KEY, "change_type", "old_rate", F.col("exchange_rate").alias("new_rate")
+    )
 
 
 def refresh_gold(store: RateStore) -> DataFrame:
     """Merge new pulls into stored Gold. Returns the rows whose rate or metrics changed."""
+    tag = _tag(bronze=store.bronze.version())
+    changes = merge_into_gold(store, _new_winners(store, store.gold), tag)
+    return _without_reloads(changes).select(*RATE_KEY, "change_type", *gold.VALUES)
+
+
+def begin_gold(store: RateStore, winners: DataFrame) -> None:
+    """Write the first version of stored Gold from some winning pulls."""
+    tag = _tag(**_dimension_versions(store))
+    store.gold.replace(gold.aggregated_rates(silver.unpack(winners), *store.dimensions()), tag)
 
-    def changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
-        return gold.gold_changes(stored, winners, store.currencies.read(), store.calendar.read())
 
-    return _refresh(store, store.gold, changes).select(*RATE_KEY, "change_type", *gold.VALUES)
+def merge_into_gold(store: RateStore, winners: DataFrame, tag: str | None = None) -> DataFrame:
+    """Apply any changes of the dimensions, then let `winners` replace their snapshots."""
+    versions = _dimension_versions(store)
+    if any(_reflected(store.gold, name) < version for name, version in versions.items()):
+        relabelled = gold.relabelled_rows(store.gold.read(), *store.dimensions())
+        store.gold.upsert(relabelled, _tag(**versions))
+    return store.gold.merge(gold.gold_changes(store.gold.read(), winners, *store.dimensions()), tag)
 
 
-def _refresh(
-    store: RateStore, table: KeyedTable, changes: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    commits = store.bronze.commits()
-    applied = _applied_through(table)
+def _new_winners(store: RateStore, table: KeyedTable) -> DataFrame:
+    commits, applied = store.bronze.commits(), _reflected(table, "bronze")
     fresh = store.bronze.scan([commit for commit in commits if commit.number > applied])
-    winners = materialize(unbeaten_pulls(fresh, store.bronze.scan(commits)))
-    merged = table.merge(changes(table.read(), winners), _tag(commits))
-    return merged.where(F.col("change_type").isin("insert", "update", "delete"))
+    return materialize(unbeaten_pulls(fresh, store.bronze.scan(commits)))
+
+
+def _without_reloads(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("change_type") != silver.RELOAD)
+
+
+def _dimension_versions(store: RateStore) -> dict[str, int]:
+    return {"currencies": store.currencies.version(), "calendar": store.calendar.version()}
 
 
-def _tag(bronze_commits: list[Commit]) -> str | None:
-    return f"{_TAG_PREFIX}{bronze_commits[-1].number}" if bronze_commits else None
+def _tag(**versions: int) -> str:
+    return "_".join(f"{name}-{version}" for name, version in versions.items())
 
 
-def _applied_through(table: KeyedTable) -> int:
-    tags = (commit.tag or "" for commit in table.commits())
-    numbers = (int(tag.removeprefix(_TAG_PREFIX)) for tag in tags if tag.startswith(_TAG_PREFIX))
-    return max(numbers, default=-1)
+def _reflected(table: KeyedTable, source: str) -> int:
+    """The newest version of `source` that a tag of `table` names."""
+    parts = (part for commit in table.commits() for part in (commit.tag or "").split("_"))
+    named = (part.partition("-") for part in parts)
+    return max((int(version) for name, _, version in named if name == source), default=0)

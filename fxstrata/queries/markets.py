@@ -4,7 +4,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxstrata.models import arbitrage, clusters, comovement, forecast, regimes, revision_risk, trends
+from fxstrata.models import (
+    arbitrage,
+    clusters,
+    comovement,
+    forecast,
+    regimes,
+    revision_risk,
+    trends,
+)
 from fxstrata.operators import indicators, network, periods, sketches
 from fxstrata.plans import publish
 from fxstrata.queries.common import every_pull_of, silver_of, snapshots_of, store_on, tables

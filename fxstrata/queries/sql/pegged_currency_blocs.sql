@@ -1,7 +1,9 @@
 -- uses: silver
 WITH RECURSIVE pegs AS (
     SELECT base_currency, target_currency
-    FROM (SELECT base_currency, target_currency, exchange_rate, count(*) AS n FROM silver GROUP BY ALL)
+    FROM (
+        SELECT base_currency, target_currency, exchange_rate, count(*) AS n FROM silver GROUP BY ALL
+    )
     WHERE base_currency <> target_currency
     GROUP BY base_currency, target_currency
     HAVING sum(n) >= 20 AND max(n) * 10 >= sum(n) * 9

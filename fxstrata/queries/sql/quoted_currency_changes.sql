@@ -9,5 +9,6 @@ WITH steps AS (
 SELECT date, base_currency, code AS target_currency,
     CASE WHEN list_contains(quoted, code) THEN 'added' ELSE 'removed' END AS change_type,
     previous_date
-FROM (SELECT *, unnest(quoted || previous_quoted) AS code FROM steps WHERE previous_date IS NOT NULL)
-WHERE list_contains(quoted, code) <> list_contains(previous_quoted, code)
+FROM (SELECT *, unnest(quoted || previous_quoted) AS code FROM steps)
+WHERE previous_date IS NOT NULL
+    AND list_contains(quoted, code) <> list_contains(previous_quoted, code)

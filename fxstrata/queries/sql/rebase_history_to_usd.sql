@@ -4,7 +4,8 @@ WITH others AS (SELECT * FROM silver WHERE base_currency <> 'USD'), pivots AS (
         target_currency AS pivot_currency, others.exchange_rate AS base_to_pivot,
         CASE WHEN target_currency = 'USD' THEN 1 ELSE usd.exchange_rate END AS usd_to_pivot
     FROM others
-    LEFT JOIN (SELECT * FROM silver WHERE base_currency = 'USD') AS usd USING (date, target_currency)
+    LEFT JOIN (SELECT * FROM silver WHERE base_currency = 'USD') AS usd
+        USING (date, target_currency)
     WHERE usd_to_pivot IS NOT NULL
     ORDER BY date, others.base_currency, target_currency <> 'USD', target_currency
 )

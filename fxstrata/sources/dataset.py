@@ -5,7 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fxstrata.schemas import INPUT_TABLES
-from fxstrata.sources.files import Location
+from fxstrata.sources.files import Location, as_pattern, file_stream
+
+# Spark gives a task at least this much of a file, though compressed JSON is slow to parse.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -27,10 +30,10 @@ class Dataset:
     def read_spread(self, table: str) -> DataFrame:
         """The table for a job that parses every row: shuffled if its files leave cores idle."""
         rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+        splits = Location(self.spark, self.path(table)).size() / _SMALLEST_SPLIT_BYTES
+        return rows.repartition(cores) if splits < cores / 2 else rows
 
     def stream(self, table: str, **options: str | int) -> DataFrame:
         """The table as a stream. `options`, such as `maxBytesPerTrigger`, size its batches."""
-        # A file stream takes a plain path for a folder; a glob may also match a single file.
-        pattern = f"{self.folder}/{{{table}.parquet}}"
-        return self.spark.readStream.schema(INPUT_TABLES[table]).options(**options).parquet(pattern)
+        reader = file_stream(self.spark, INPUT_TABLES[table], **options)
+        return reader.parquet(as_pattern(self.path(table)))

@@ -1,14 +1,26 @@
-"""The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""File streams, and the few folder operations that Spark lacks, on any Hadoop file system."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+
+def file_stream(spark: SparkSession, schema: StructType, **options: str | int) -> DataStreamReader:
+    """A stream reader that takes files of any age. By default Spark skips those a week late."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").options(**options)
+
+
+def as_pattern(path: str) -> str:
+    """A glob that matches just `path`. A file stream accepts a single file only in this form."""
+    parent, name = path.rsplit("/", 1)
+    return f"{parent}/{{{name}}}"
 
 
 class Location:
     """A file or folder, addressed as Spark would address it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._as_path = self._jvm.org.apache.hadoop.fs.Path
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._as_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -19,6 +31,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxstrata.schemas import INPUT_TABLES, STRING, schema
+from fxstrata.sources.files import file_stream
 
 _LINE = "unreadable_line"
 _FORMAT = {"columnNameOfCorruptRecord": _LINE, "timeZone": "UTC"}
@@ -36,7 +37,7 @@ class Landing:
 
     def stream(self, **options: str | int) -> DataFrame:
         """The records as a stream, oldest file first."""
-        reader = self.spark.readStream.schema(self._schema()).options(**_FORMAT, **options)
+        reader = file_stream(self.spark, self._schema(), **_FORMAT, **options)
         return reader.json(self.folder).where(self._is_record()).drop(_LINE)
 
     def unreadable_lines(self) -> DataFrame:

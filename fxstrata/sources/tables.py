@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from fxstrata.operators.ordering import latest_rows
 from fxstrata.schemas import STRING, schema
 from fxstrata.session import COMPACT_AFTER_MERGES
-from fxstrata.sources.files import Location
+from fxstrata.sources.files import Location, as_pattern, file_stream
 
 _COMMIT_NAME = re.compile(r"(\d+)-(rows|changes)(?:-([A-Za-z0-9_.-]+))?")
 
@@ -46,13 +46,17 @@ class _Table:
         Location(self.spark, self.folder).make_folder()
 
     def commits(self) -> list[Commit]:
-        """The commits, oldest first. Files adopted from `origin` count as commit 0."""
-        found = [Commit(0, "rows", None, self.origin)] if self.origin else []
+        """The commits, oldest first. Files adopted from `origin` count as the first."""
+        found = [Commit(1, "rows", None, self.origin)] if self.origin else []
         for name in Location(self.spark, self.folder).children():
             if parts := _COMMIT_NAME.fullmatch(name):
                 found.append(Commit(int(parts[1]), parts[2], parts[3], f"{self.folder}/{name}"))
         return sorted(found, key=lambda commit: commit.number)
 
+    def version(self) -> int:
+        """The number of the newest commit; 0 if there is none."""
+        return max((commit.number for commit in self.commits()), default=0)
+
     def find(self, tag: str | None) -> Commit | None:
         """The first commit that carries `tag`."""
         tagged = (commit for commit in self.commits() if commit.tag == tag)
@@ -67,14 +71,13 @@ class _Table:
         return self.spark.read.schema(columns).parquet(*(commit.path for commit in commits))
 
     def _publish(self, rows: DataFrame, kind: str, tag: str | None) -> Commit:
-        earlier = self.commits()
-        number = earlier[-1].number + 1 if earlier else 1
+        number = self.version() + 1
         name = f"{number:08d}-{kind}" + (f"-{tag}" if tag else "")
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
         staging = f"{self.folder}/_staging-{uuid.uuid4().hex}"
         rows.write.parquet(staging)
-        if self.commits() != earlier:
+        if self.version() >= number:
             raise RuntimeError(f"another job wrote to {self.folder} meanwhile; run this one again")
         commit = Commit(number, kind, tag, f"{self.folder}/{name}")
         Location(self.spark, staging).rename(commit.path)
@@ -92,12 +95,11 @@ class AppendTable(_Table):
 
     def stream(self, **options: str | int) -> DataFrame:
         """Every row once, those stored now first and then each later append."""
-        reader = self.spark.readStream.schema(self.schema).options(**options)
+        reader = file_stream(self.spark, self.schema, **options)
         appended = reader.parquet(f"{self.folder}/[0-9]*")
         if not self.origin:
             return appended
-        parent, name = self.origin.rsplit("/", 1)
-        return reader.parquet(f"{parent}/{{{name}}}").unionByName(appended)
+        return reader.parquet(as_pattern(self.origin)).unionByName(appended)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add `rows`, unless `tag` was appended before. Returns that commit's stored rows."""
@@ -145,8 +147,8 @@ class KeyedTable(_Table):
     def superseded(self) -> list[str]:
         """The table's own folders that new reads no longer open, for a retention policy."""
         full, _ = self._live_commits()
-        newest = full[0].number if full else 0
-        return [commit.path for commit in self.commits() if 0 < commit.number < newest]
+        older = (commit for commit in self.commits() if full and commit.number < full[0].number)
+        return [commit.path for commit in older if commit.path != self.origin]
 
     def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
         commits = self.commits()

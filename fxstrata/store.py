@@ -79,7 +79,7 @@ class RateStore:
         Call it again to see what other applications have written.
         """
         bronze = self.raw_rates()
-        currencies, calendar = self.currencies.read(), self.calendar.read()
+        currencies, calendar = self.dimensions()
         cleaned = silver.cleaned_rates(bronze)
         aggregated = gold.aggregated_rates(cleaned, currencies, calendar)
         for name, rows in zip(TABLES + VIEWS, (bronze, currencies, calendar, cleaned, aggregated)):
@@ -98,9 +98,11 @@ class RateStore:
         return silver.cleaned_rates(self.raw_rates())
 
     def aggregated_rates(self) -> DataFrame:
-        return gold.aggregated_rates(
-            self.cleaned_rates(), self.currencies.read(), self.calendar.read()
-        )
+        return gold.aggregated_rates(self.cleaned_rates(), *self.dimensions())
+
+    def dimensions(self) -> tuple[DataFrame, DataFrame]:
+        """The currency and the calendar dimension."""
+        return self.currencies.read(), self.calendar.read()
 
     def log(self, name: str, schema: T.StructType, **options) -> AppendTable:
         """An append-only table of this store."""

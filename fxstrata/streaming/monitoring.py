@@ -48,7 +48,11 @@ def start_feed_health(
 def quality_alerts(store: RateStore) -> AppendTable:
     """One alert per usable response and expected currency without a valid rate in it."""
     columns = schema(
-        arrival_seq=BIGINT, currency_code=STRING, fetch_date=DATE, base_currency=STRING, reason=STRING
+        arrival_seq=BIGINT,
+        currency_code=STRING,
+        fetch_date=DATE,
+        base_currency=STRING,
+        reason=STRING,
     )
     return store.log("quality_alerts", columns)
 
@@ -62,7 +66,7 @@ def start_quality_alerts(
         quality_alerts(store).append(quality.explain_missing(snapshots, settings), tag)
 
     def codes(landed: DataFrame) -> DataFrame:
-        usable = quality.with_codes(feed.usable_responses(landed))
+        usable = quality.with_codes(feed.with_entries(feed.usable_responses(landed)))
         return usable.select("arrival_seq", *SNAPSHOT_KEY, "quoted_codes", "valid_codes")
 
     snapshots = first_deliveries(responses, "arrival_seq", codes)

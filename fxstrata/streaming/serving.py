@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fxstrata.functions.payloads import snapshot_rates, sorted_entries
-from fxstrata.operators import conversions, gold, silver
+from fxstrata.operators import conversions
 from fxstrata.operators.bronze import unbeaten_pulls
+from fxstrata.plans import refresh
 from fxstrata.schemas import BIGINT, DATE, DOUBLE, PULL_ORDER, STRING, TIMESTAMP, schema
 from fxstrata.sources.scratch import materialize
 from fxstrata.sources.tables import KeyedTable
@@ -27,12 +28,10 @@ def start_gold_upkeep(
 
     def keep_up(pulls: DataFrame, tag: str) -> None:
         winners = unbeaten_pulls(pulls, store.bronze.read())
-        dimensions = store.currencies.read(), store.calendar.read()
-        if store.gold.commits():
-            changes = gold.gold_changes(store.gold.read(), materialize(winners), *dimensions)
-            store.gold.merge(changes, tag)
+        if store.gold.version():
+            refresh.merge_into_gold(store, materialize(winners), tag)
         else:
-            store.gold.replace(gold.aggregated_rates(silver.unpack(winners), *dimensions), tag)
+            refresh.begin_gold(store, winners)
 
     return process_batches(store, "gold", store.bronze.stream(**source_options), keep_up, every)
 
@@ -105,7 +104,9 @@ def start_conversion_totals(
     def add(batch: DataFrame, tag: str) -> None:
         if totals.find(tag):
             return
-        fresh = conversions.daily_totals(conversions.price(batch, current_rates()))
+        bases = batch.select("base_currency").distinct()
+        needed = current_rates().join(bases, "base_currency", "left_semi")
+        fresh = conversions.daily_totals(conversions.price(batch, needed))
         sums = [name for name in fresh.columns if name not in totals.key]
         so_far = totals.read().select(*totals.key, F.struct(*sums).alias("so_far"))
         added = {
@@ -114,5 +115,6 @@ def start_conversion_totals(
         }
         totals.upsert(fresh.join(so_far, totals.key, "left").withColumns(added).drop("so_far"), tag)
 
-    wanted = first_deliveries(conversions.with_target(requests), "request_id", conversions.interpret)
+    targeted = conversions.with_target(requests)
+    wanted = first_deliveries(targeted, "request_id", conversions.interpret)
     return process_batches(store, "conversions", wanted, add, every)

@@ -27,7 +27,8 @@ TARGETS = {
 }
 PEGS = {("USD", "PEG"), ("PEG", "TIE"), ("ISL", "AND"), ("USD", "USD")}
 
-BAD_VALUES = [None, 0, -1.5, False, "NaN", "Infinity", "", "true", "~1", "-3", "0x1p3", [1], {"a": 1}]
+BAD_TEXTS = ["NaN", "Infinity", "", "true", "~1", "-3", "0x1p3"]
+BAD_VALUES = [None, 0, -1.5, False, *BAD_TEXTS, [1], {"a": 1}]
 BAD_DATES = [None, "", "2024-02-30", "2024-1-5", "20240105", "2024-01-05T00:00", "2024-01-05\n", 5]
 BAD_DOCUMENTS = ["", "null", "7", "[]", "{}", "[1]", "<html>", '{"rates": {"EUR": 1', "{'a': 1}"]
 
@@ -57,7 +58,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             (6, "eur", "Small euro", "ε", None),
         ],
         "currency_lists": [
-            (2, '{"EUR": "Eur\\u00f6", "PEG": "", "FAR": 7, "": "Blank", "NEW": " New "}', RUN_TIME),
+            (2, '{"EUR": "Eur\\u00f6", "PEG": "", "FAR": 7, "": "Nil", "NEW": " New "}', RUN_TIME),
             (1, '{"EUR": "Euro", "PEG": "Peg", "FAR": null, "OBJ": {"a": "b"}}', _moment(chance)),
             *((10 + n, text, RUN_TIME) for n, text in enumerate([None, *BAD_DOCUMENTS])),
         ],
@@ -118,7 +119,8 @@ def _pulls(chance: random.Random) -> list[tuple]:
 def _body(chance: random.Random, date: dt.date, base: str) -> str | None:
     quotes = [*_rates(chance, base).items(), *list(_rates(chance, base).items())[:1]]
     elements = [
-        {"date": date.isoformat(), "base": base, "quote": code, "rate": rate} for code, rate in quotes
+        {"date": date.isoformat(), "base": base, "quote": code, "rate": rate}
+        for code, rate in quotes
     ]
     if not elements or chance.random() < 0.75:
         return json.dumps(elements)

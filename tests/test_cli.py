@@ -3,7 +3,7 @@ import pytest
 from fxstrata import schemas
 from fxstrata.cli import main
 from fxstrata.sources.landing import Landing
-from tests.builders import body, day, frame, numbered, payload, response, write_dataset
+from tests.builders import body, day, frame, numbered, payload, response, responses, write_dataset
 from tests.compare import rows_of
 
 
@@ -38,6 +38,14 @@ def test_a_store_is_loaded_corrected_and_served(spark, store, tmp_path, capsys):
     assert sheet.read_text().startswith("date,base_currency,uzs,rub,eur,gbp\n")
 
 
+def test_without_settings_the_default_base_is_loaded(spark, store, tmp_path, capsys):
+    landing = Landing(spark, str(tmp_path / "landing"))
+    landing.land(responses(spark, response(body(day(1), {"EUR": 1, "UZS": 2}))))
+    main(["daily", store.root, str(tmp_path), "--landing", landing.folder])
+    assert "[GBP, RUB]" in capsys.readouterr().out
+    assert store.currencies.read().count() == 5
+
+
 def test_a_query_runs_by_name(spark, awkward, capsys):
     main(["query", "expected_currency_lists", str(awkward)])
     assert "[GBP, RUB, USD]" in capsys.readouterr().out

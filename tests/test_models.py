@@ -81,7 +81,7 @@ def test_common_factor_is_the_leading_eigenvector(spark, awkward_rates):
     for base, targets in moving.items():
         if len(targets) > 1:
             dates = set().union(*targets.values())
-            covariance = np.cov([[by_date.get(d, 0) for d in dates] for by_date in targets.values()])
+            covariance = np.cov([[moves.get(d, 0) for d in dates] for moves in targets.values()])
             strengths, vectors = np.linalg.eigh(covariance)
             loadings = vectors[:, -1] * np.sign(max(vectors[:, -1], key=abs))
             share = strengths[-1] / covariance.trace()
@@ -275,7 +275,8 @@ def test_a_storm_is_one_spell_of_high_volatility(spells):
 def test_storms_are_found_where_they_were_planted(spark):
     scale = np.repeat([1, 5, 1], [80, 40, 80])
     rates = [row for n in range(50) for row in series(walk(noise(n, 200) * scale), target=f"T{n}")]
-    storms = regimes.volatility_regimes(silver(spark, rates)).where("regime = 'turbulent'").collect()
+    found = regimes.volatility_regimes(silver(spark, rates))
+    storms = found.where("regime = 'turbulent'").collect()
     assert sorted(storm.target_currency for storm in storms) == sorted(f"T{n}" for n in range(50))
     # A large calm return next to a storm looks like part of it, so some edges must blur.
     misses = [(storm.start_date - day(82), storm.end_date - day(121)) for storm in storms]

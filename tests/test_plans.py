@@ -60,6 +60,8 @@ def test_audits_of_the_log_read_no_payload(spark, awkward, plan, name):
         ("silver_cleaned_rates", 1),
         ("cross_rates", 1),
         ("feed_normalize", 1),
+        ("feed_latest_quotes", 1),
+        ("rate_revision_history", 1),
         ("gold_as_known_at", 2),
         ("frozen_rate_runs", 2),
         ("max_drawdown", 2),
@@ -107,6 +109,7 @@ def test_split_scan_equals_a_plain_window_and_bounds_its_chunks(skewed, configur
         last=ordering.last_before(F.col("value")),
         next=ordering.first_after(F.col("value")),
         most=ordering.greatest_before(F.col("value")),
+        most_ahead=ordering.greatest_after(F.col("value")),
         total=ordering.sum_before(F.col("value")),
     )
     key = Window.partitionBy("key").rowsBetween(Window.unboundedPreceding, -1)
@@ -115,6 +118,7 @@ def test_split_scan_equals_a_plain_window_and_bounds_its_chunks(skewed, configur
             "last": F.last("value", ignorenulls=True).over(key.orderBy("id")),
             "next": F.last("value", ignorenulls=True).over(key.orderBy(F.desc("id"))),
             "most": F.max("value").over(key.orderBy("id")),
+            "most_ahead": F.max("value").over(key.orderBy(F.desc("id"))),
             "total": F.zeroifnull(F.sum("value").over(key.orderBy("id"))),
         }
     )
