@@ -12,6 +12,7 @@ from fxstrata.plans import append, dimensions, loading, publish, refresh
 from fxstrata.queries import catalogue
 from fxstrata.session import build_session
 from fxstrata.sources.dataset import Dataset
+from fxstrata.sources.files import Location
 from fxstrata.sources.landing import Landing
 from fxstrata.store import RateStore
 from fxstrata.streaming import ingest, monitoring, serving
@@ -53,16 +54,16 @@ class _Commands:
     def init(self) -> None:
         """Create a store that knows the default currencies. An existing one keeps its data."""
         if self.args.adopt:
-            RateStore.adopt(Dataset(self.spark, self.args.adopt), self.args.store)
+            RateStore.adopt(self._dataset(self.args.adopt), self.args.store)
+        store = RateStore(self.spark, self.args.store).initialize()
         if self.args.copy:
-            append.import_dataset(self._store(), Dataset(self.spark, self.args.copy))
-        store = self._store().initialize()
+            append.import_dataset(store, self._dataset(self.args.copy))
         if not store.currencies.commits():
             dimensions.upsert_currencies(store)
 
     def build(self) -> DataFrame:
         """Fill a new store from landed responses."""
-        return loading.build_from_landing(self.args.landed, self._store())
+        return loading.build_from_landing(self.args.landed, RateStore(self.spark, self.args.store))
 
     def daily(self) -> DataFrame:
         """Load each configured base's latest poll if its date is new."""
@@ -89,11 +90,12 @@ class _Commands:
 
     def refresh(self) -> DataFrame:
         """Bring the stored copies of Silver and Gold up to date."""
-        if self.args.rebuild:
-            refresh.rebuild_silver(self._store())
-            return refresh.rebuild_gold(self._store())
-        refresh.refresh_silver(self._store())
-        return refresh.refresh_gold(self._store())
+        store = self._store()
+        if self.args.rebuild or not store.silver.version():
+            refresh.rebuild_silver(store)
+            return refresh.rebuild_gold(store)
+        refresh.refresh_silver(store)
+        return refresh.refresh_gold(store)
 
     def stream(self) -> None:
         """Process landed records as a stream, from where the job last stopped."""
@@ -137,11 +139,20 @@ class _Commands:
         """Run a ready-made query on a dataset."""
         return catalogue()[self.args.query](self.spark, self.args.inputs)
 
+    def _existing(self, folder: str) -> str:
+        """A mistyped folder must not pass for an empty store or for absent settings."""
+        if not Location(self.spark, folder).exists():
+            raise ValueError(f"{folder} does not exist")
+        return folder
+
     def _store(self) -> RateStore:
-        return RateStore(self.spark, self.args.store)
+        return RateStore(self.spark, self._existing(self.args.store))
+
+    def _dataset(self, folder: str) -> Dataset:
+        return Dataset(self.spark, self._existing(folder))
 
     def _inputs(self) -> Dataset:
-        return Dataset(self.spark, self.args.inputs)
+        return self._dataset(self.args.inputs)
 
     def _settings(self) -> DataFrame:
         if self._inputs().has("load_settings"):

@@ -1,8 +1,9 @@
 """Callers' requests to price an amount. Rows that share a `request_id` are one request."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxstrata.defaults import DEFAULT_BASE
 from fxstrata.functions.codes import requested_base, upper_case
 from fxstrata.functions.dates import utc_date
 from fxstrata.operators.joins import as_of
@@ -42,6 +43,51 @@ def price(requests: DataFrame, silver: DataFrame) -> DataFrame:
     return priced.withColumn("converted_amount", F.col("amount") * F.col("exchange_rate"))
 
 
+def price_with_fallback(requests: DataFrame, silver: DataFrame) -> DataFrame:
+    """Price clean requests by the first `method` that works; nulls if none does.
+
+    The methods are: quoted, same_currency, inverted, and via_usd from USD's quotes of both codes.
+    A rate through USD is as old as the older of its two quotes.
+    """
+    base, target, usd = F.col("base_currency"), F.col("target_currency"), F.lit(DEFAULT_BASE)
+    legs = {
+        "ahead": (base, target),
+        "back": (target, base),
+        "sold": (usd, base),
+        "bought": (usd, target),
+    }
+    options = F.array(*(F.array(F.lit(name), *pair) for name, pair in legs.items()))
+    asked = (
+        requests.withColumn("request", F.struct("request_id", *PAIR, "amount"))
+        .withColumn("leg", F.explode(options))
+        .withColumns({"base_currency": F.col("leg")[1], "target_currency": F.col("leg")[2]})
+    )
+    quotes = price(asked, silver).groupBy("request").agg(
+        *(
+            F.max(F.when(F.col("leg")[0] == name, F.col(column))).alias(f"{name}{suffix}")
+            for name in legs
+            for suffix, column in (("", "exchange_rate"), ("_date", "rate_date"))
+        )
+    )
+
+    def offer(method: str, date: Column, rate: Column) -> Column:
+        fields = F.lit(method).alias("method"), date.alias("rate_date"), rate.alias("exchange_rate")
+        return F.when(rate.isNotNull(), F.struct(*fields))
+
+    chosen = F.coalesce(
+        offer("quoted", F.col("ahead_date"), F.col("ahead")),
+        offer("same_currency", F.lit(None).cast("date"), F.when(base == target, 1.0)),
+        offer("inverted", F.col("back_date"), 1 / F.col("back")),
+        offer("via_usd", F.least("sold_date", "bought_date"), F.col("bought") / F.col("sold")),
+    )
+    converted = (F.col("amount") * F.col("chosen.exchange_rate")).alias("converted_amount")
+    return (
+        quotes.select("*", "request.*")
+        .withColumn("chosen", chosen)
+        .select("request_id", *PAIR, "chosen.*", converted)
+    )
+
+
 def daily_totals(priced: DataFrame) -> DataFrame:
     """Requests, conversions and their sum per pair and UTC day of the request."""
     return priced.groupBy(utc_date(F.col("requested_at")).alias("request_date"), *PAIR).agg(

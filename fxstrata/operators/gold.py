@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxstrata.functions.series import pair_history, percent_change, previous, rounded
+from fxstrata.operators.joins import fits_broadcast
 from fxstrata.operators.ordering import latest_rows, sorted_by
 from fxstrata.operators.silver import RELOAD, change_type, rate_filter, replaced_snapshots, unpack
 from fxstrata.schemas import AGGREGATED_RATES, CLEANED_RATES, PAIR, RATE_KEY
@@ -99,7 +100,7 @@ def gold_changes(
     replaced = replaced_snapshots(winners)
     starts = replaced.groupBy("base_currency").agg(F.min("date").alias("since"))
     is_open = F.col("date") >= F.col("since")
-    history = stored.join(starts, "base_currency")
+    history = _touched_history(stored, starts)
     run_up = latest_rows(history.where(~is_open), PAIR, ["date"], AVERAGE_ROWS - 1)
     standing = history.where(is_open).join(replaced, ["date", "base_currency"], "left_anti")
     series = run_up.unionByName(standing).select(*CLEANED_RATES.names).unionByName(unpack(winners))
@@ -118,6 +119,19 @@ def gold_changes(
     return described.select(*AGGREGATED_RATES.names, "change_type")
 
 
+def _touched_history(stored: DataFrame, starts: DataFrame) -> DataFrame:
+    """The stored rows of the bases in `starts`, with their `since`, without shuffling them all.
+
+    Few bases are picked out by a broadcast. For many, as after a daily load, the rows before
+    every start are first thinned to those that an average can still reach.
+    """
+    if fits_broadcast(starts):
+        return stored.join(F.broadcast(starts), "base_currency")
+    is_early = F.col("date") < starts.select(F.min("since")).scalar()
+    run_up = latest_rows(stored.where(is_early), PAIR, ["date"], AVERAGE_ROWS - 1)
+    return stored.where(~is_early).unionByName(run_up).join(starts, "base_currency")
+
+
 def relabelled_rows(stored: DataFrame, currencies: DataFrame, calendar: DataFrame) -> DataFrame:
     """The stored Gold rows whose attributes the dimensions now give differently, corrected."""
     labels = [name for name in AGGREGATED_RATES.names if name not in CLEANED_RATES.names + VALUES]

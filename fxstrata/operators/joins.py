@@ -3,9 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxstrata.session import BROADCAST_KEYS
+
 _NO_LIMIT = 2**31 - 1
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Count a table of short keys to tell whether it may be broadcast.
+
+    Spark learns the size of a grouped table only after it has begun to shuffle the other side.
+    """
+    return keys.count() <= BROADCAST_KEYS.get(keys.sparkSession)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join skewed `rows` to a computed `table` that has few rows per key.
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxstrata.functions.payloads import or_no_rates, rate_differences, snapshot_rates
+from fxstrata.functions.series import percent_change
 from fxstrata.operators.joins import lookup
 from fxstrata.operators.ordering import (
     first_after,
@@ -59,6 +60,30 @@ def rate_versions(bronze: DataFrame) -> DataFrame:
     )
 
 
+def revision_impact(bronze: DataFrame) -> DataFrame:
+    """Per base and month: the first-served rates that did not last, and how far off they were.
+
+    The time until a rate was final tells how long a fresh one should be distrusted.
+    """
+    rates = rate_versions(bronze).groupBy(*RATE_KEY).agg(
+        F.min_by("exchange_rate", "version").alias("first_rate"),
+        F.max(F.when(F.col("valid_to").isNull(), F.col("exchange_rate"))).alias("final_rate"),
+        F.min("valid_from").alias("first_served"),
+        F.max(F.coalesce("valid_to", "valid_from")).alias("last_changed"),
+    )
+    first, final = F.col("first_rate"), F.col("final_rate")
+    size = F.when(first != final, F.abs(percent_change(final, first)))
+    unsettled = F.unix_seconds("last_changed") - F.unix_seconds("first_served")
+    return rates.groupBy("base_currency", F.trunc("date", "month").alias("month_start")).agg(
+        F.count("*").alias("rates"),
+        F.count(size).alias("revised"),
+        F.count_if(final.isNull()).alias("withdrawn"),
+        F.avg(size).alias("mean_revision_pct"),
+        F.max(size).alias("max_revision_pct"),
+        F.max(unsettled).alias("max_seconds_to_settle"),
+    )
+
+
 def restated_conversions(requests: DataFrame, bronze: DataFrame) -> DataFrame:
     """Clean requests that were priced at a rate which has since been revised or withdrawn."""
     outlook = scan(

@@ -95,8 +95,11 @@ def replaced_snapshots(pulls: DataFrame) -> DataFrame:
 
 def silver_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """What stored Silver must change now that `winners` replace their snapshots."""
-    old = stored.join(replaced_snapshots(winners), ["date", "base_currency"], "left_semi").select(
-        *RATE_KEY, F.col("exchange_rate").alias("old_rate")
+    replaced = replaced_snapshots(winners)
+    old = (
+        stored.where(F.col("date") >= replaced.select(F.min("date")).scalar())
+        .join(replaced, ["date", "base_currency"], "left_semi")
+        .select(*RATE_KEY, F.col("exchange_rate").alias("old_rate"))
     )
     old_rate, new_rate = F.col("old_rate"), F.col("exchange_rate")
     kind = F.when(old_rate == new_rate, RELOAD).otherwise(change_type(old_rate, new_rate))

@@ -53,9 +53,10 @@ def append_snapshots(
     if strict and (example := refused.select("snapshot_seq", "status").first()):
         raise ValueError(f"snapshot {example.snapshot_seq} is malformed: {example.status}")
 
-    quarantined = rejected_snapshots(store).append(refused, batch)
+    tag = f"batch-{batch}" if batch else None
+    quarantined = rejected_snapshots(store).append(refused, tag)
     stamp = F.lit(utc_moment(loaded_at))
-    pulls = append_pulls(store, bronze.accepted_snapshots(checked), "snapshot_seq", stamp, batch)
+    pulls = append_pulls(store, bronze.accepted_snapshots(checked), "snapshot_seq", stamp, tag)
     appended = pulls.select(
         "snapshot_seq", F.lit(bronze.APPENDED).alias("status"), "id", *SNAPSHOT_KEY, "inserted_at"
     )

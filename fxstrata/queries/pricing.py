@@ -16,6 +16,11 @@ def convert_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return priced.select("request_id", *PAIR, "rate_date", "exchange_rate", "converted_amount")
 
 
+def convert_amounts_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requested amount, inverting a rate or going through USD if its pair is not quoted."""
+    return conversions.price_with_fallback(requests_of(spark, data_dir), silver_of(spark, data_dir))
+
+
 def restated_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions whose rate was later revised or withdrawn, with the amounts then and now."""
     requests = requests_of(spark, data_dir)

@@ -76,6 +76,11 @@ def rate_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.rate_versions(every_pull_of(spark, data_dir))
 
 
+def rate_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, how much and how late first-served rates were revised, per base and month."""
+    return revisions.revision_impact(every_pull_of(spark, data_dir))
+
+
 def pair_publication_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes of one or more weekdays in each pair's history."""
     return anomalies.publication_gaps(silver_of(spark, data_dir))

@@ -41,6 +41,9 @@ class Threshold:
 # A key with more rows than this is spread over several tasks before it is put in order.
 HOT_KEY_ROWS = Threshold("spark.fxstrata.hotKeyRows", 200_000)
 
+# A list of keys up to this long may be broadcast to filter a large table without a shuffle.
+BROADCAST_KEYS = Threshold("spark.fxstrata.broadcastKeys", 1_000_000)
+
 # A date with more quotes than this is reconciled by the whole cluster instead of one task.
 TASK_SOLVER_QUOTES = Threshold("spark.fxstrata.taskSolverQuotes", 1_000_000)
 

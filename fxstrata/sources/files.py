@@ -21,7 +21,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._as_path(path)
+        self._path = self._as_path(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:

@@ -111,7 +111,8 @@ class AppendTable(_Table):
 class KeyedTable(_Table):
     """One row per non-null `key`: the last full version, overlaid with the merges since.
 
-    A merge writes only the changed rows, so its cost follows the batch and not the table.
+    A merge writes only the changed rows, so its cost follows the batch and not the table. Files
+    are sorted by the first key column, which lets filters on it skip most row groups.
     """
 
     key: list[str]
@@ -123,12 +124,15 @@ class KeyedTable(_Table):
             return rows
         changes = self._last_change_per_key(merges)
         written = changes.where(F.col("change_type") != "delete").select(*self.schema.names)
-        untouched = rows.join(changes, self.key, "left_anti").select(*self.schema.names)
-        return untouched.unionByName(written)
+        # Rows that sort before every change, such as the dates before a load, bypass the join.
+        is_clear = F.col(self.key[0]) < self.scan(merges).select(F.min(self.key[0])).scalar()
+        kept = rows.where(~is_clear).join(self.scan(merges), self.key, "left_anti")
+        return rows.where(is_clear).unionByName(kept).unionByName(written)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Publish `rows` as the whole table, and return them as stored."""
-        return self.scan([self._publish(rows.select(*self.schema.names), "rows", tag)])
+        clustered = rows.select(*self.schema.names).sortWithinPartitions(self.key[0])
+        return self.scan([self._publish(clustered, "rows", tag)])
 
     def merge(self, changes: DataFrame, tag: str | None = None) -> DataFrame:
         """Apply one change per key: `change_type` 'delete' removes it, any other writes it.

@@ -53,6 +53,8 @@ class RateStore:
         spark = dataset.spark
         if Location(spark, root).children():
             raise ValueError(f"{root} is not empty")
+        if absent := [name for name in TABLES if not dataset.has(name)]:
+            raise ValueError(f"{dataset.folder} lacks {', '.join(absent)}")
         origin = Location(spark, dataset.folder).qualified()
         Location(spark, f"{root}/{_ORIGIN_FILE}").write_text(origin)
         return cls(spark, root)

@@ -1,6 +1,7 @@
 """Streams into Bronze: polls behind the date gate, and revisions without it."""
 
 import datetime as dt
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from fxstrata.store import RateStore
 from fxstrata.streaming.runner import first_deliveries, process_batches
 
 _REVISIONS = "revisions"
+_REVISION_TAG = re.compile(rf"{_REVISIONS}-\d+")
 
 _POLL_OUTCOMES = schema(
     arrival_seq=BIGINT,
@@ -91,19 +93,19 @@ def start_revision_ingest(
 
     def ingest(checked: DataFrame, tag: str) -> None:
         rejected_snapshots(store).append(checked.where(F.col("status") != bronze.APPENDED), tag)
-        accepted = lookup(bronze.accepted_snapshots(checked), _leaders(store), SNAPSHOT_KEY)
-        just_before = F.timestamp_micros(F.unix_micros("leader.inserted_at") - 1)
+        accepted = bronze.accepted_snapshots(checked)
+        ranked = lookup(accepted, _leaders(store, accepted), SNAPSHOT_KEY)
         overtaken = F.col("snapshot_seq") < F.col("leader.snapshot_seq")
-        stamp = F.when(overtaken, just_before).otherwise(
-            F.greatest(F.lit(utc_moment(clock())), "leader.inserted_at")
-        )
-        append_pulls(store, accepted, "snapshot_seq", stamp, tag)
+        just_before = F.timestamp_micros(F.unix_micros("leader.inserted_at") - 1)
+        stamp = F.when(overtaken, just_before).otherwise(F.lit(utc_moment(clock())))
+        append_pulls(store, ranked, "snapshot_seq", stamp, tag)
 
     return process_batches(store, _REVISIONS, bronze.check_snapshots(pending), ingest, every)
 
 
-def _leaders(store: RateStore) -> DataFrame:
-    """For each date and base, the last-handed-in snapshot that the stream has appended."""
-    commits = [c for c in store.bronze.commits() if (c.tag or "").startswith(f"{_REVISIONS}-")]
+def _leaders(store: RateStore, batch: DataFrame) -> DataFrame:
+    """Per date and base, the last-handed-in snapshot among those that ran ahead of `batch`."""
+    own = [commit for commit in store.bronze.commits() if _REVISION_TAG.fullmatch(commit.tag or "")]
+    ran_ahead = F.col("snapshot_seq") > batch.select(F.min("snapshot_seq")).scalar()
     leader = F.max(F.struct("snapshot_seq", "inserted_at")).alias("leader")
-    return store.bronze.scan(commits).groupBy(*SNAPSHOT_KEY).agg(leader)
+    return store.bronze.scan(own).where(ran_ahead).groupBy(*SNAPSHOT_KEY).agg(leader)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fxstrata.functions.payloads import snapshot_rates, sorted_entries
 from fxstrata.operators import conversions
 from fxstrata.operators.bronze import unbeaten_pulls
+from fxstrata.operators.joins import fits_broadcast
 from fxstrata.plans import refresh
 from fxstrata.schemas import BIGINT, DATE, DOUBLE, PULL_ORDER, STRING, TIMESTAMP, schema
 from fxstrata.sources.scratch import materialize
@@ -104,8 +105,9 @@ def start_conversion_totals(
     def add(batch: DataFrame, tag: str) -> None:
         if totals.find(tag):
             return
-        bases = batch.select("base_currency").distinct()
-        needed = current_rates().join(bases, "base_currency", "left_semi")
+        needed, bases = current_rates(), batch.select("base_currency").distinct()
+        if fits_broadcast(bases):
+            needed = needed.join(F.broadcast(bases), "base_currency", "left_semi")
         fresh = conversions.daily_totals(conversions.price(batch, needed))
         sums = [name for name in fresh.columns if name not in totals.key]
         so_far = totals.read().select(*totals.key, F.struct(*sums).alias("so_far"))

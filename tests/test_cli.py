@@ -41,11 +41,23 @@ def test_a_store_is_loaded_corrected_and_served(spark, store, tmp_path, capsys):
 def test_without_settings_the_default_base_is_loaded(spark, store, tmp_path, capsys):
     landing = Landing(spark, str(tmp_path / "landing"))
     landing.land(responses(spark, response(body(day(1), {"EUR": 1, "UZS": 2}))))
+    main(["init", store.root])
     main(["daily", store.root, str(tmp_path), "--landing", landing.folder])
     assert "[GBP, RUB]" in capsys.readouterr().out
     assert store.currencies.read().count() == 5
 
 
+def test_mistyped_folders_are_errors_and_leave_nothing_behind(store, tmp_path):
+    with pytest.raises(ValueError, match="does not exist"):
+        main(["latest", store.root])
+    with pytest.raises(ValueError, match="lacks raw_rates"):
+        main(["init", store.root, "--adopt", str(tmp_path)])
+    assert list(tmp_path.iterdir()) == []
+    main(["init", store.root])
+    with pytest.raises(ValueError, match="does not exist"):
+        main(["daily", store.root, str(tmp_path / "inptus"), "--landing", store.root])
+
+
 def test_a_query_runs_by_name(spark, awkward, capsys):
     main(["query", "expected_currency_lists", str(awkward)])
     assert "[GBP, RUB, USD]" in capsys.readouterr().out
