@@ -119,14 +119,14 @@ class KeyedTable(_Table):
 
     def read(self) -> DataFrame:
         full, merges = self._live_commits()
-        rows = self.scan(full)
-        if not merges:
+        rows, touched = self.scan(full), self.scan(merges)
+        if not merges or touched.isEmpty():
             return rows
         changes = self._last_change_per_key(merges)
         written = changes.where(F.col("change_type") != "delete").select(*self.schema.names)
         # Rows that sort before every change, such as the dates before a load, bypass the join.
-        is_clear = F.col(self.key[0]) < self.scan(merges).select(F.min(self.key[0])).scalar()
-        kept = rows.where(~is_clear).join(self.scan(merges), self.key, "left_anti")
+        is_clear = F.col(self.key[0]) < touched.select(F.min(self.key[0])).scalar()
+        kept = rows.where(~is_clear).join(touched, self.key, "left_anti")
         return rows.where(is_clear).unionByName(kept).unionByName(written)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:

@@ -62,6 +62,11 @@ def test_merges_apply_in_order(spark, items):
     assert rows_of(items.read()) == [(1, "back"), (2, "b"), (3, "three")]
 
 
+def test_an_empty_merge_changes_nothing(spark, items):
+    items.merge(frame(spark, CHANGES))
+    assert items.read().count() == 3
+
+
 def test_piled_up_merges_are_compacted_without_removing_files(spark, items, configure):
     configure(COMPACT_AFTER_MERGES.key, 2)
     earlier = items.read()
