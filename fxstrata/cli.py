@@ -125,7 +125,7 @@ class _Commands:
     def latest(self) -> DataFrame:
         """Show rate, change and average of every pair on the newest date."""
         store = self._store()
-        return gold.latest_summary(store.cleaned_rates(), *store.dimensions())
+        return gold.latest_summary(store.raw_rates(), *store.dimensions())
 
     def sheet(self) -> None:
         """Export the rate sheet as CSV files."""

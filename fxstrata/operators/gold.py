@@ -2,19 +2,30 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxstrata.functions.series import pair_history, percent_change, previous, rounded
+from fxstrata.functions.series import pair_history, percent_change, previous, rounded, whole_pair
 from fxstrata.operators.joins import fits_broadcast
 from fxstrata.operators.ordering import latest_rows, sorted_by
-from fxstrata.operators.silver import RELOAD, change_type, rate_filter, replaced_snapshots, unpack
+from fxstrata.operators.silver import (
+    RELOAD,
+    change_type,
+    cleaned_rates,
+    rate_filter,
+    replaced_snapshots,
+    unpack,
+)
 from fxstrata.schemas import AGGREGATED_RATES, CLEANED_RATES, PAIR, RATE_KEY
+from fxstrata.session import BROADCAST_KEYS
 from fxstrata.sources.scratch import materialize
 
 AVERAGE_ROWS = 7
 VALUES = ["exchange_rate", "rate_change_pct", "seven_day_avg"]
 
+# Long enough to hold a full average for a pair that is published on most weekdays.
+_RECENT_DAYS = 14
+
 
 def with_metrics(silver: DataFrame) -> DataFrame:
     """Add `rate_change_pct` and `seven_day_avg`. Both count rows, not days: gaps stay open."""
@@ -26,7 +37,7 @@ def with_metrics(silver: DataFrame) -> DataFrame:
         rate,
         rounded(percent_change(rate, F.col("before")), 4).alias("rate_change_pct"),
         rounded(F.col("mean"), 6).alias("seven_day_avg"),
-        "load_timestamp",
+        *(name for name in silver.columns if name not in RATE_KEY + VALUES),
     )
 
 
@@ -69,24 +80,46 @@ def find_rates(
     return sorted_by(gold.where(rate_filter(target_currency, start_date, end_date)), *RATE_KEY)
 
 
-def newest_per_pair(silver: DataFrame) -> DataFrame:
-    """Each pair's newest rate with its metrics; `stale` if another pair has a newer one."""
-    recent = with_metrics(latest_rows(silver, PAIR, ["date"], AVERAGE_ROWS))
-    newest = materialize(latest_rows(recent, PAIR, ["date"]))
-    return newest.withColumn("stale", F.col("date") < newest.select(F.max("date")).scalar())
+def latest_summary(bronze: DataFrame, currencies: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The Gold rows of the single newest date, by target. Pairs that stopped are left out."""
+    rates, newest = _rates_behind_newest_date(bronze)
+    current = with_metrics(rates).where(F.col("date") == F.lit(newest))
+    rows = with_attributes(current, currencies, calendar).select(*AGGREGATED_RATES.names)
+    return sorted_by(rows, "target_currency", "base_currency")
 
 
-def latest_summary(silver: DataFrame, currencies: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The Gold rows of the single newest date, by target. Stale pairs are left out."""
-    current = newest_per_pair(silver).where(~F.col("stale"))
-    rows = with_attributes(current, currencies, calendar).select(*AGGREGATED_RATES.names)
-    return rows.orderBy("target_currency", "base_currency")
+def _rates_behind_newest_date(bronze: DataFrame) -> tuple[DataFrame, dt.date | None]:
+    """Enough of Silver for the metrics of its newest date, and that date.
+
+    The last weeks of the log are enough for most pairs. Older pulls are parsed only for the
+    bases that have a pair with too few rows in those weeks.
+    """
+    start = bronze.agg(F.date_sub(F.max("fetch_date"), _RECENT_DAYS)).first()[0]
+    is_recent = F.col("fetch_date") > F.lit(start)
+    is_short = F.count("*").over(whole_pair()) < AVERAGE_ROWS
+    recent = materialize(cleaned_rates(bronze.where(is_recent)).withColumn("is_short", is_short))
+    days = recent.groupBy("date").agg(F.count_if("is_short").alias("short_pairs"))
+    newest = days.orderBy(F.desc("date")).first()
+    if newest is None:
+        return cleaned_rates(bronze), cleaned_rates(bronze).agg(F.max("date")).first()[0]
+
+    older = bronze.where(~is_recent)
+    if newest.short_pairs <= BROADCAST_KEYS.get(bronze.sparkSession):
+        short = recent.where(F.col("is_short") & (F.col("date") == newest.date))
+        older = older.join(F.broadcast(short), "base_currency", "left_semi")
+    return recent.drop("is_short").unionByName(cleaned_rates(older)), newest.date
 
 
 def latest_with_age(silver: DataFrame, run_date: dt.date) -> DataFrame:
-    """Each pair's newest rate and its age, so that pairs that stopped stay visible."""
-    age = F.datediff(F.lit(run_date), "date")
-    return newest_per_pair(silver).select(*RATE_KEY, *VALUES, age.alias("age_days"), "stale")
+    """Each pair's newest rate and its age; `stale` if another pair has a newer one."""
+    recent = with_metrics(latest_rows(silver, PAIR, ["date"], AVERAGE_ROWS))
+    newest = materialize(latest_rows(recent, PAIR, ["date"]).select(*RATE_KEY, *VALUES))
+    return newest.withColumns(
+        {
+            "age_days": F.datediff(F.lit(run_date), "date"),
+            "stale": F.col("date") < newest.select(F.max("date")).scalar(),
+        }
+    )
 
 
 def gold_changes(
@@ -97,24 +130,30 @@ def gold_changes(
     Each touched base is recomputed from its earliest replaced date on, with just enough earlier
     rows to start the averages.
     """
-    replaced = replaced_snapshots(winners)
+    replaced, snapshot = replaced_snapshots(winners), ["date", "base_currency"]
     starts = replaced.groupBy("base_currency").agg(F.min("date").alias("since"))
-    is_open = F.col("date") >= F.col("since")
-    history = _touched_history(stored, starts)
-    run_up = latest_rows(history.where(~is_open), PAIR, ["date"], AVERAGE_ROWS - 1)
-    standing = history.where(is_open).join(replaced, ["date", "base_currency"], "left_anti")
-    series = run_up.unionByName(standing).select(*CLEANED_RATES.names).unionByName(unpack(winners))
-
-    new = with_metrics(series).join(starts, "base_currency").where(is_open)
-    old = history.where(is_open).select(
-        *RATE_KEY, _values().alias("old_values"), F.col("load_timestamp").alias("old_load")
+    history = _touched_history(stored, starts).select(
+        *CLEANED_RATES.names,
+        (F.col("date") < F.col("since")).alias("is_run_up"),
+        F.struct(F.struct(*VALUES).alias("values"), "load_timestamp").alias("old"),
     )
+    run_up = latest_rows(history.where("is_run_up"), PAIR, ["date"], AVERAGE_ROWS - 1)
+    affected = history.where(~F.col("is_run_up"))
+    standing = affected.join(replaced, snapshot, "left_anti")
+    outgoing = affected.join(replaced, snapshot, "left_semi").select(*RATE_KEY, "old")
+    swapped = unpack(winners).join(outgoing, RATE_KEY, "full").withColumn("is_run_up", F.lit(False))
+
+    rate = F.col("exchange_rate")
+    series = run_up.unionByName(standing).unionByName(swapped.where(rate.isNotNull()))
     kind = F.when(
-        ~_values().eqNullSafe(F.col("old_values")),
-        change_type(F.col("old_values"), F.col("exchange_rate")),
-    ).when(F.col("load_timestamp") != F.col("old_load"), RELOAD)
-    changed = new.join(old, RATE_KEY, "full").withColumn("change_type", kind)
-    changed = changed.where(F.col("change_type").isNotNull())
+        ~F.struct(*VALUES).eqNullSafe(F.col("old.values")), change_type(F.col("old"), rate)
+    ).when(F.col("load_timestamp") != F.col("old.load_timestamp"), RELOAD)
+    changed = (
+        with_metrics(series)
+        .unionByName(swapped.where(rate.isNull()), allowMissingColumns=True)
+        .withColumn("change_type", kind)
+        .where(~F.col("is_run_up") & F.col("change_type").isNotNull())
+    )
     described = with_attributes(changed, currencies, calendar)
     return described.select(*AGGREGATED_RATES.names, "change_type")
 
@@ -139,7 +178,3 @@ def relabelled_rows(stored: DataFrame, currencies: DataFrame, calendar: DataFram
     described = with_attributes(bare, currencies, calendar)
     outdated = described.where(F.struct(*labels) != F.col("old_labels"))
     return outdated.select(*AGGREGATED_RATES.names)
-
-
-def _values() -> Column:
-    return F.struct(*VALUES)

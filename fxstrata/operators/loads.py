@@ -9,12 +9,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxstrata.functions.codes import or_default_targets
 from fxstrata.functions.dates import is_weekday
 from fxstrata.operators import feed
 from fxstrata.operators.joins import lookup
 from fxstrata.operators.ordering import greatest_before, latest_rows, scan, split_hot_keys
 from fxstrata.operators.quality import FINDINGS, findings, with_codes
-from fxstrata.operators.settings import backfill_dates, expected_currencies, with_expected
+from fxstrata.operators.settings import backfill_dates, expected_currencies
 from fxstrata.schemas import SNAPSHOT_KEY
 
 LOADED = "loaded"
@@ -67,10 +68,14 @@ def poll_outcomes(offered: DataFrame, settings: DataFrame, marks: DataFrame) ->
     ordered = scan(
         split_hot_keys(offered, base, order), base, order, seen=greatest_before(F.col("api_date"))
     )
-    marked = lookup(ordered, marks, base).withColumn(
-        "bronze_date", F.greatest("latest_date", "seen")
+    known = marks.join(expected_currencies(settings), base, "full")
+    marked = lookup(ordered, known, base).withColumns(
+        {
+            "bronze_date": F.greatest("latest_date", "seen"),
+            "expected_currencies": or_default_targets(F.col("expected_currencies")),
+        }
     )
-    return _conclude(with_expected(marked, settings), _gate()).select(
+    return _conclude(marked, _gate()).select(
         "arrival_seq", "base_currency", "status", "api_date", "bronze_date", *FINDINGS, "snapshot"
     )
 

@@ -30,9 +30,10 @@ def append_pulls(
     Ids lie above all stored ids and rise with the unique integer column `order`. Shifting that
     column needs no global sort, and gives a retried task the same ids.
     """
+    version = store.bronze.version()
     place = F.col(order) - snapshots.select(F.min(order)).scalar()
     pulls = snapshots.withColumns({"id": place + _last_id(store) + 1, "inserted_at": inserted_at})
-    return store.bronze.append(_as_stored(pulls), tag)
+    return store.bronze.append(_as_stored(pulls), tag, after=version)
 
 
 def append_snapshots(

@@ -39,7 +39,7 @@ def gold_aggregated_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_rates_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate, change and average of every pair on the newest date, ordered by target."""
-    return gold.latest_summary(silver_of(spark, data_dir), *dimensions_of(spark, data_dir))
+    return gold.latest_summary(bronze_of(spark, data_dir), *dimensions_of(spark, data_dir))
 
 
 def latest_rate_per_pair(

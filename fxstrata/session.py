@@ -8,6 +8,8 @@ _TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of shuffled JSON is too much parsing for one task while other cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams remember every id they have seen, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

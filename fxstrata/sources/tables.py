@@ -5,6 +5,7 @@ numbered commit. Nothing published is ever changed or removed. A commit may carr
 which a rerun recognizes work that is already done. A table has one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -15,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fxstrata.operators.ordering import latest_rows
 from fxstrata.schemas import STRING, schema
 from fxstrata.session import COMPACT_AFTER_MERGES
 from fxstrata.sources.files import Location, as_pattern, file_stream
 
+_log = logging.getLogger(__name__)
+
 _COMMIT_NAME = re.compile(r"(\d+)-(rows|changes)(?:-([A-Za-z0-9_.-]+))?")
 
 
@@ -70,17 +72,18 @@ class _Table:
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(columns).parquet(*(commit.path for commit in commits))
 
-    def _publish(self, rows: DataFrame, kind: str, tag: str | None) -> Commit:
-        number = self.version() + 1
+    def _publish(self, rows: DataFrame, kind: str, tag: str | None, after: int) -> Commit:
+        number = after + 1
         name = f"{number:08d}-{kind}" + (f"-{tag}" if tag else "")
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
         staging = f"{self.folder}/_staging-{uuid.uuid4().hex}"
         rows.write.parquet(staging)
-        if self.version() >= number:
+        if self.version() != after:
             raise RuntimeError(f"another job wrote to {self.folder} meanwhile; run this one again")
         commit = Commit(number, kind, tag, f"{self.folder}/{name}")
         Location(self.spark, staging).rename(commit.path)
+        _log.info("published %s", commit.path)
         if self.on_commit:
             self.on_commit()
         return commit
@@ -101,10 +104,16 @@ class AppendTable(_Table):
             return appended
         return reader.parquet(as_pattern(self.origin)).unionByName(appended)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add `rows`, unless `tag` was appended before. Returns that commit's stored rows."""
-        commit = self.find(tag) or self._publish(rows.select(*self.schema.names), "rows", tag)
-        return self.scan([commit])
+    def append(
+        self, rows: DataFrame, tag: str | None = None, after: int | None = None
+    ) -> DataFrame:
+        """Add `rows`, unless `tag` was appended before. Returns that commit's stored rows.
+
+        Rows derived from the table's version `after` are refused if the table has moved on.
+        """
+        after = self.version() if after is None else after
+        columns = rows.select(*self.schema.names)
+        return self.scan([self.find(tag) or self._publish(columns, "rows", tag, after)])
 
 
 @dataclass
@@ -132,14 +141,14 @@ class KeyedTable(_Table):
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Publish `rows` as the whole table, and return them as stored."""
         clustered = rows.select(*self.schema.names).sortWithinPartitions(self.key[0])
-        return self.scan([self._publish(clustered, "rows", tag)])
+        return self.scan([self._publish(clustered, "rows", tag, self.version())])
 
     def merge(self, changes: DataFrame, tag: str | None = None) -> DataFrame:
         """Apply one change per key: `change_type` 'delete' removes it, any other writes it.
 
         Extra columns are stored too, so the returned commit doubles as a change feed.
         """
-        commit = self._publish(changes, "changes", tag)
+        commit = self._publish(changes, "changes", tag, self.version())
         if len(self._live_commits()[1]) >= COMPACT_AFTER_MERGES.get(self.spark):
             self.replace(self.read(), tag)
         return self.scan([commit], changes.schema)
@@ -167,4 +176,5 @@ class KeyedTable(_Table):
             self.scan([commit], columns).withColumn("commit", F.lit(commit.number))
             for commit in merges
         )
-        return latest_rows(reduce(DataFrame.unionByName, numbered), self.key, ["commit"])
+        last = F.max_by(F.struct(*columns.names), "commit").alias("last")
+        return reduce(DataFrame.unionByName, numbered).groupBy(*self.key).agg(last).select("last.*")

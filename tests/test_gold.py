@@ -7,6 +7,7 @@ from fxstrata.operators import gold
 from fxstrata.operators.dimensions import calendar, seed_metadata
 from fxstrata.operators.silver import cleaned_rates
 from fxstrata.queries.layers import gold_range_lookup, latest_rates_summary
+from fxstrata.session import BROADCAST_KEYS
 from tests.builders import bronze, day, frame, pull, series, silver
 from tests.compare import rows_of
 
@@ -75,15 +76,25 @@ def test_range_lookup_still_sees_earlier_history(spark, no_dimensions):
 
 
 def test_summary_leaves_out_pairs_that_stopped(spark, no_dimensions):
-    rates = silver(spark, series([1, 2]) + series([5], target="GBP"))
-    summary = gold.latest_summary(rates, *no_dimensions)
+    log = bronze(spark, pull(1, {"EUR": 1, "GBP": 5}), pull(2, {"EUR": 2}))
+    summary = gold.latest_summary(log, *no_dimensions)
     assert rows_of(summary, "target_currency", *gold.VALUES) == [("EUR", 2.0, 100.0, 1.5)]
-    assert rows_of(gold.latest_with_age(rates, day(4)), "target_currency", "age_days", "stale") == [
+    newest = gold.latest_with_age(cleaned_rates(log), day(4))
+    assert rows_of(newest, "target_currency", "age_days", "stale") == [
         ("EUR", 2, False),
         ("GBP", 3, True),
     ]
 
 
+@pytest.mark.parametrize("broadcast_keys", [BROADCAST_KEYS.default, 0])
+@pytest.mark.parametrize("empty_day", [201, 300])
+def test_summary_reaches_far_back(spark, no_dimensions, configure, broadcast_keys, empty_day):
+    configure(BROADCAST_KEYS.key, broadcast_keys)
+    log = bronze(spark, pull(1, {"EUR": 1}), pull(200, {"EUR": 2}), pull(empty_day, {}))
+    summary = gold.latest_summary(log, *no_dimensions)
+    assert rows_of(summary, "date", *gold.VALUES) == [(day(200), 2.0, 100.0, 1.5)]
+
+
 def test_summary_is_delivered_in_order_of_target(spark, awkward):
     targets = [row.target_currency for row in latest_rates_summary(spark, str(awkward)).collect()]
     assert len(set(targets)) > 3 and targets == sorted(targets)

@@ -85,6 +85,15 @@ def test_stopped_write_leaves_the_old_table_whole(spark, items):
     assert items.read().count() == 3
 
 
+def test_rows_derived_from_an_outdated_version_are_refused(spark, store):
+    log = store.log("log", ITEMS)
+    version = log.version()
+    log.append(frame(spark, ITEMS, [(1, "rival")]))
+    with pytest.raises(RuntimeError, match="another job"):
+        log.append(frame(spark, ITEMS, [(1, "late")]), after=version)
+    assert rows_of(log.read()) == [(1, "rival")]
+
+
 def test_tag_must_be_fit_for_a_folder_name(spark, items):
     with pytest.raises(ValueError, match="tag"):
         items.replace(frame(spark, ITEMS), "../elsewhere")
