@@ -2,11 +2,13 @@
 
 import argparse
 import datetime as dt
+import inspect
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fxstrata.functions.dates import utc_moment
 from fxstrata.operators import gold, settings
 from fxstrata.plans import append, dimensions, loading, publish, refresh
 from fxstrata.queries import catalogue
@@ -36,6 +38,7 @@ _ARGUMENTS = {
     "--copy": {"metavar": "DATASET", "help": "start with a copy of this dataset"},
     "--landing": {"metavar": "FOLDER", "help": "take the job's records from these JSON lines"},
     "--run-date": {"type": dt.date.fromisoformat, "help": "YYYY-MM-DD; default: today in UTC"},
+    "--as-of": {"type": dt.datetime.fromisoformat, "help": "run time, for queries that have one"},
     "--days": {"type": int, "help": "days of history for every base; default: its own setting"},
     "--batch": {"help": "name under which these snapshots are appended only once"},
     "--strict": {"action": "store_true", "help": "write nothing if any snapshot is malformed"},
@@ -137,7 +140,12 @@ class _Commands:
 
     def query(self) -> DataFrame:
         """Run a ready-made query on a dataset."""
-        return catalogue()[self.args.query](self.spark, self.args.inputs)
+        query = catalogue()[self.args.query]
+        if not self.args.as_of:
+            return query(self.spark, self.args.inputs)
+        if "as_of" not in inspect.signature(query).parameters:
+            raise ValueError(f"{self.args.query} does not depend on a run time")
+        return query(self.spark, self.args.inputs, as_of=utc_moment(self.args.as_of))
 
     def _existing(self, folder: str) -> str:
         """A mistyped folder must not pass for an empty store or for absent settings."""
@@ -189,7 +197,7 @@ _SIGNATURES = {
     _Commands.latest: "store --output",
     _Commands.sheet: "store folder",
     _Commands.sql: "store statement --output",
-    _Commands.query: "query inputs --output",
+    _Commands.query: "query inputs --as-of --output",
 }
 
 

@@ -49,42 +49,49 @@ def price_with_fallback(requests: DataFrame, silver: DataFrame) -> DataFrame:
     The methods are: quoted, same_currency, inverted, and via_usd from USD's quotes of both codes.
     A rate through USD is as old as the older of its two quotes.
     """
-    base, target, usd = F.col("base_currency"), F.col("target_currency"), F.lit(DEFAULT_BASE)
-    legs = {
-        "ahead": (base, target),
-        "back": (target, base),
-        "sold": (usd, base),
-        "bought": (usd, target),
-    }
-    options = F.array(*(F.array(F.lit(name), *pair) for name, pair in legs.items()))
-    asked = (
-        requests.withColumn("request", F.struct("request_id", *PAIR, "amount"))
-        .withColumn("leg", F.explode(options))
-        .withColumns({"base_currency": F.col("leg")[1], "target_currency": F.col("leg")[2]})
-    )
-    quotes = price(asked, silver).groupBy("request").agg(
-        *(
-            F.max(F.when(F.col("leg")[0] == name, F.col(column))).alias(f"{name}{suffix}")
-            for name in legs
-            for suffix, column in (("", "exchange_rate"), ("_date", "rate_date"))
-        )
-    )
 
     def offer(method: str, date: Column, rate: Column) -> Column:
         fields = F.lit(method).alias("method"), date.alias("rate_date"), rate.alias("exchange_rate")
         return F.when(rate.isNotNull(), F.struct(*fields))
 
+    base, target, usd = F.col("base_currency"), F.col("target_currency"), F.lit(DEFAULT_BASE)
+    quotes = _quotes_in_force(
+        requests,
+        silver,
+        ahead=(base, target),
+        back=(target, base),
+        sold=(usd, base),
+        bought=(usd, target),
+    )
+    ahead, back, sold, bought = map(F.col, ("ahead", "back", "sold", "bought"))
     chosen = F.coalesce(
-        offer("quoted", F.col("ahead_date"), F.col("ahead")),
+        offer("quoted", ahead.date, ahead.rate),
         offer("same_currency", F.lit(None).cast("date"), F.when(base == target, 1.0)),
-        offer("inverted", F.col("back_date"), 1 / F.col("back")),
-        offer("via_usd", F.least("sold_date", "bought_date"), F.col("bought") / F.col("sold")),
+        offer("inverted", back.date, 1 / back.rate),
+        offer("via_usd", F.least(sold.date, bought.date), bought.rate / sold.rate),
     )
     converted = (F.col("amount") * F.col("chosen.exchange_rate")).alias("converted_amount")
+    return quotes.withColumn("chosen", chosen).select("request_id", *PAIR, "chosen.*", converted)
+
+
+def _quotes_in_force(
+    requests: DataFrame, silver: DataFrame, **pairs: tuple[Column, Column]
+) -> DataFrame:
+    """Add the `date` and `rate` of each named pair to every request, all in one as-of join."""
+    legs = [
+        F.struct(F.lit(name).alias("leg"), *(code.alias(end) for code, end in zip(pair, PAIR)))
+        for name, pair in pairs.items()
+    ]
+    asked = requests.select(
+        F.struct("*").alias("request"), "requested_date", F.inline(F.array(*legs))
+    )
+    rates = silver.select(*PAIR, "date", F.col("exchange_rate").alias("rate"))
+    quote = F.struct("date", "rate")
     return (
-        quotes.select("*", "request.*")
-        .withColumn("chosen", chosen)
-        .select("request_id", *PAIR, "chosen.*", converted)
+        as_of(asked, rates, PAIR, "date")
+        .groupBy("request")
+        .agg(*(F.max(F.when(F.col("leg") == name, quote)).alias(name) for name in pairs))
+        .select("request.*", *pairs)
     )
 
 
@@ -97,6 +104,33 @@ def daily_totals(priced: DataFrame) -> DataFrame:
     )
 
 
+def added_to(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The `daily_totals` in `fresh`, each increased by its `stored` counterpart."""
+    sums = [name for name in fresh.columns if name not in TOTALS_KEY]
+
+    def total(name: str) -> Column:
+        new, old = F.col(name), F.col("so_far")[name]
+        return F.coalesce(new + old, new, old).alias(name)
+
+    so_far = stored.select(*TOTALS_KEY, F.struct(*sums).alias("so_far"))
+    return fresh.join(so_far, TOTALS_KEY, "left").select(*TOTALS_KEY, *map(total, sums))
+
+
+def coverage(priced: DataFrame, stale_after_days: int = 7) -> DataFrame:
+    """Per requested pair, the requests that got no rate or an old one. It shows what to load.
+
+    Age counts from the requested date, so a request for the latest rate is never stale.
+    """
+    age = F.datediff("requested_date", "rate_date")
+    return priced.groupBy(*PAIR).agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.col("rate_date").isNull()).alias("unpriced"),
+        F.count_if(age > stale_after_days).alias("stale"),
+        F.max(age).alias("max_age_days"),
+        F.min(F.when(F.col("rate_date").isNull(), F.col("requested_date"))).alias("backfill_from"),
+    )
+
+
 def top_pairs(requests: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The pairs that draw at least `min_share` of the clean requests with a target.
 

@@ -69,7 +69,11 @@ def split_hot_keys(
 
 @dataclass(frozen=True)
 class Carried:
-    """A value folded over the rows on one side of the current row, that row excluded."""
+    """A value folded over the rows on one side of the current row, that row excluded.
+
+    `fold` runs in a window. `summarize_chunk` gives the same for a whole chunk from its values
+    and their positions. `combine` joins the fold within a chunk with that of the other chunks.
+    """
 
     value: Column
     fold: Callable[[Column], Column]

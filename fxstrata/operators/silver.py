@@ -5,6 +5,7 @@ therefore withdrawn, not filled in from an older pull.
 """
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -76,8 +77,9 @@ def find_rates(
     return silver.where(rate_filter(target_currency, date, date))
 
 
-def answer_lookups(rates: DataFrame, filters: dict[str, Column]) -> DataFrame:
-    """Answer several named filters in one pass: a row per `lookup` and rate that it matches."""
+def answer_lookups(rates: DataFrame, lookups: Mapping[str, Mapping]) -> DataFrame:
+    """Answer named sets of `rate_filter` arguments in one pass: a row per `lookup` and match."""
+    filters = {name: rate_filter(**arguments) for name, arguments in lookups.items()}
     names = F.array(*(F.when(matches, name) for name, matches in filters.items()))
     wanted = rates.where(reduce(or_, filters.values()))
     return wanted.select(F.explode(names).alias("lookup"), "*").where(F.col("lookup").isNotNull())

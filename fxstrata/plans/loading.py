@@ -31,7 +31,9 @@ def run_daily_load(
 ) -> DataFrame:
     """Append each configured base's latest poll if it brings a newer date, and report on it.
 
-    The append comes last and raises the marks, so a rerun repeats nothing and skips nothing.
+    Missing tables and views are created, `metadata` is applied to the currency dimension, and
+    the calendar is extended if anything loads. Loaded rows carry their quality findings. The
+    append comes last and raises the marks, so a rerun repeats nothing and skips nothing.
     """
     loaded_at = utc_moment(loaded_at)
     marks = load_marks(store.bronze.read())
@@ -57,7 +59,8 @@ def run_backfill(
 ) -> DataFrame:
     """Load every trading day of each base's span, or of the last `days`, and report each date.
 
-    Dates that Bronze has already are pulled again, which is how a backfill repairs them.
+    The store and its dimensions are set up as for the daily load, with the calendar covering the
+    longest span. Dates that Bronze has already are pulled again, which is how they are repaired.
     """
     loaded_at = utc_moment(loaded_at)
     run_date = run_date or loaded_at.date()
@@ -90,18 +93,18 @@ def build_from_landing(
     run_time = utc_moment(run_time)
     landing = Landing(store.spark, landing_folder)
     parsed = feed.with_entries(feed.parse_responses(feed.distinct_responses(landing.read())))
-    judged = materialize(
+    checked = materialize(
         parsed.withColumns(
             {"raw_json": feed.as_snapshot(), "body": F.when(~feed.is_usable(), F.col("body"))}
         ).drop("entries")
     )
 
-    unusable = judged.where(~feed.is_usable()).withColumnRenamed("status", "reason")
+    unusable = checked.where(~feed.is_usable()).withColumnRenamed("status", "reason")
     torn = landing.unreadable_lines().select(
         F.col("line").alias("body"), F.lit("unreadable_line").alias("reason")
     )
     rejected = unusable.unionByName(torn, allowMissingColumns=True)
-    snapshots = judged.where(feed.is_usable() & loads.answers_its_request()).select(
+    snapshots = checked.where(feed.is_usable() & loads.answers_its_request()).select(
         *SNAPSHOT_KEY, "raw_json", "requested_base", "arrival_seq"
     )
     with store.loading():

@@ -1,6 +1,7 @@
 """Silver and Gold: building them, keeping them current and looking rates up in them."""
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,18 @@ from fxstrata.schemas import RATE_KEY
 from fxstrata.sources.dataset import Dataset
 from fxstrata.store import TABLES, VIEWS
 
+# The lookups that run by default, as arguments of `silver.rate_filter`.
+SILVER_LOOKUPS = {
+    "both": {"target_currency": "eur", "start_date": "2024-01-26", "end_date": "2024-01-26"},
+    "date_only": {"target_currency": "", "start_date": "2024-01-26", "end_date": "2024-01-26"},
+    "target_only": {"target_currency": "Gbp"},
+}
+GOLD_LOOKUPS = {
+    "closed": {"target_currency": "eur", "start_date": "2023-12-01", "end_date": "2024-01-15"},
+    "since": {"target_currency": "", "start_date": "2024-01-25"},
+    "until": {"target_currency": "Uzs", "end_date": "2023-11-30"},
+}
+
 
 def silver_cleaned_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rates of each snapshot's last pull, also named `cleaned_rates` in SQL."""
@@ -49,24 +62,17 @@ def latest_rate_per_pair(
     return gold.latest_with_age(silver_of(spark, data_dir), as_of.date())
 
 
-def silver_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows by date and target, by date alone and by target alone."""
-    day = dt.date(2024, 1, 26)
-    lookups = {
-        "both": silver.rate_filter("eur", day, day),
-        "date_only": silver.rate_filter("", day, day),
-        "target_only": silver.rate_filter("Gbp"),
-    }
+def silver_lookup(
+    spark: SparkSession, data_dir: str, lookups: Mapping[str, Mapping] = SILVER_LOOKUPS
+) -> DataFrame:
+    """Silver rows for several named lookups, each by an optional date and target."""
     return silver.answer_lookups(silver_of(spark, data_dir), lookups)
 
 
-def gold_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold rows of a closed range, since a date and until a date, each in date order."""
-    lookups = {
-        "closed": silver.rate_filter("eur", "2023-12-01", "2024-01-15"),
-        "since": silver.rate_filter("", start_date="2024-01-25"),
-        "until": silver.rate_filter("Uzs", end_date="2023-11-30"),
-    }
+def gold_range_lookup(
+    spark: SparkSession, data_dir: str, lookups: Mapping[str, Mapping] = GOLD_LOOKUPS
+) -> DataFrame:
+    """Gold rows in date order for several named lookups, each by an optional target and range."""
     rates = gold.aggregated_rates(silver_of(spark, data_dir), *dimensions_of(spark, data_dir))
     return sorted_by(silver.answer_lookups(rates, lookups), "lookup", *RATE_KEY)
 

@@ -27,6 +27,12 @@ def restated_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.restated_conversions(requests, every_pull_of(spark, data_dir))
 
 
+def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which requested pairs get no rate or an old one, and from when they need a backfill."""
+    requests = conversions.with_target(requests_of(spark, data_dir))
+    return conversions.coverage(conversions.price(requests, silver_of(spark, data_dir)))
+
+
 def approx_top_requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that draw at least half a percent of all requests."""
     return conversions.top_pairs(requests_of(spark, data_dir))

@@ -1,8 +1,9 @@
 """Starting a stream whose batches are written to a store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,6 +11,9 @@ from fxstrata.sources.scratch import ScratchTable, scratch_scope
 from fxstrata.sources.tables import KeyedTable
 from fxstrata.store import RateStore
 
+STATE_PARTITIONS = "spark.fxstrata.statePartitions"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def first_deliveries(
     records: DataFrame, key: str, digest: Callable[[DataFrame], DataFrame]
@@ -64,10 +68,29 @@ def _start(
 ) -> StreamingQuery:
     """With `every`, such as '5 minutes', run until stopped; otherwise catch up and end."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", store.stream_checkpoint(name))
-        .foreachBatch(on_batch)
-        .trigger(**trigger)
-        .start()
-    )
+    with _state_partitioning(rows.sparkSession):
+        return (
+            rows.writeStream.outputMode(mode)
+            .option("checkpointLocation", store.stream_checkpoint(name))
+            .foreachBatch(on_batch)
+            .trigger(**trigger)
+            .start()
+        )
+
+
+@contextmanager
+def _state_partitioning(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts inside the block its own number of state partitions.
+
+    Spark fixes that number at the first start and never coalesces it, and each partition costs
+    files in every batch. One machine needs no more of them than it has cores.
+    """
+    context, for_batches = spark.sparkContext, spark.conf.get(_SHUFFLE_PARTITIONS)
+    default = int(for_batches)
+    if context.master.startswith("local"):
+        default = min(default, context.defaultParallelism)
+    spark.conf.set(_SHUFFLE_PARTITIONS, spark.conf.get(STATE_PARTITIONS, str(default)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, for_batches)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from fxstrata.functions.dates import utc_date
 from fxstrata.functions.payloads import snapshot_rates, sorted_entries
 from fxstrata.operators import conversions
 from fxstrata.operators.bronze import unbeaten_pulls
@@ -109,13 +110,9 @@ def start_conversion_totals(
         if fits_broadcast(bases):
             needed = needed.join(F.broadcast(bases), "base_currency", "left_semi")
         fresh = conversions.daily_totals(conversions.price(batch, needed))
-        sums = [name for name in fresh.columns if name not in totals.key]
-        so_far = totals.read().select(*totals.key, F.struct(*sums).alias("so_far"))
-        added = {
-            name: F.coalesce(F.col(name) + F.col("so_far")[name], name, F.col("so_far")[name])
-            for name in sums
-        }
-        totals.upsert(fresh.join(so_far, totals.key, "left").withColumns(added).drop("so_far"), tag)
+        first_day = batch.select(F.min(utc_date(F.col("requested_at")))).scalar()
+        open_totals = totals.read().where(F.col("request_date") >= first_day)
+        totals.upsert(conversions.added_to(open_totals, fresh), tag)
 
     targeted = conversions.with_target(requests)
     wanted = first_deliveries(targeted, "request_id", conversions.interpret)

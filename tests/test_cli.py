@@ -3,7 +3,17 @@ import pytest
 from fxstrata import schemas
 from fxstrata.cli import main
 from fxstrata.sources.landing import Landing
-from tests.builders import body, day, frame, numbered, payload, response, responses, write_dataset
+from tests.builders import (
+    body,
+    day,
+    frame,
+    numbered,
+    payload,
+    pull,
+    response,
+    responses,
+    write_dataset,
+)
 from tests.compare import rows_of
 
 
@@ -29,6 +39,8 @@ def test_a_store_is_loaded_corrected_and_served(spark, store, tmp_path, capsys):
     assert "|appended|" in run("append", store.root, inputs)
     run("stream", "polls", store.root, inputs, "--landing", landing.folder)
     run("follow", "gold", store.root)
+    run("refresh", store.root)
+    assert "2026" not in run("refresh", store.root)
     assert "|2026-06-04|USD|EUR|5.0|25.0|3.0|Euro|" in run("latest", store.root)
     run("sql", store.root, "SELECT * FROM aggregated_rates", "--output", tmp_path / "out")
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == rows_of(store.gold.read())
@@ -63,6 +75,12 @@ def test_a_query_runs_by_name(spark, awkward, capsys):
     assert "[GBP, RUB, USD]" in capsys.readouterr().out
 
 
+def test_a_query_takes_its_run_time(spark, tmp_path, capsys):
+    inputs = write_dataset(tmp_path, raw_rates=numbered([pull(1, {})]))
+    main(["query", "bronze_high_water_marks", str(inputs), "--as-of", "2026-06-09T01:00+05:00"])
+    assert "|USD|2026-06-01|7|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_an_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "anywhere"])

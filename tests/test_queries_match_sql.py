@@ -1,49 +1,68 @@
 """Each query that has SQL returns the same rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from fxstrata.queries import catalogue
+from fxstrata.queries import catalogue, streams
 from fxstrata.queries.sql import stated_queries
-from fxstrata.session import HOT_KEY_ROWS
+from fxstrata.session import BROADCAST_KEYS, HOT_KEY_ROWS
 from tests.builders import write_dataset
 from tests.compare import assert_matches_sql
 
-ORDERED_SCANS = [
+SIZE_DEPENDENT = [
     "bronze_repull_audit",
     "feed_failure_runs",
+    "gold_incremental_refresh",
+    "latest_rates_summary",
     "rate_revision_history",
     "restated_conversions",
     "scheduled_ingest_stream",
+    "stream_conversion_totals",
 ]
 
-
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_sample_dataset(spark, data_root, name):
-    folder = data_root / "sf0.001"
-    assert_matches_sql(catalogue()[name](spark, str(folder)), name, folder)
+# Each scenario's dataset, session settings and queries.
+SCENARIOS = {
+    "sample": ("sample", {}, stated_queries()),
+    "awkward": ("awkward", {"spark.sql.session.timeZone": "Asia/Kathmandu"}, stated_queries()),
+    "as_if_large": ("awkward", {HOT_KEY_ROWS.key: "20", BROADCAST_KEYS.key: "0"}, SIZE_DEPENDENT),
+    "empty": ("empty", {}, list(catalogue())),
+}
+CASES = [(scenario, name) for scenario, (*_, names) in SCENARIOS.items() for name in names]
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_awkward_dataset_in_another_time_zone(spark, awkward, configure, name):
-    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
-    assert assert_matches_sql(catalogue()[name](spark, str(awkward)), name, awkward) > 0
+@pytest.fixture(scope="module")
+def outcome_of(request, spark, data_root, awkward, tmp_path_factory):
+    """Runs a case. Tiny jobs leave most cores idle, so the selected batch cases run ahead."""
+    folders = {
+        "sample": data_root / "sf0.001",
+        "awkward": awkward,
+        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
+    }
 
+    def check(scenario: str, name: str) -> None:
+        dataset, settings, _ = SCENARIOS[scenario]
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        result = catalogue()[name](session, str(folders[dataset]))
+        if name in stated_queries():
+            compared = assert_matches_sql(result, name, folders[dataset])
+            assert compared > 0 or dataset == "empty"
+        else:
+            assert result.isEmpty()
 
-@pytest.mark.parametrize("name", ORDERED_SCANS)
-def test_with_hot_keys_split(spark, awkward, configure, name):
-    configure(HOT_KEY_ROWS.key, 20)
-    assert_matches_sql(catalogue()[name](spark, str(awkward)), name, awkward)
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        ahead = {
+            (case["scenario"], case["name"]): pool.submit(check, **case)
+            for case in selected
+            if not hasattr(streams, case["name"])
+        }
+        yield lambda *case: ahead[case].result() if case in ahead else check(*case)
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", catalogue())
-def test_on_empty_dataset(spark, empty, name):
-    result = catalogue()[name](spark, str(empty))
-    if name in stated_queries():
-        assert_matches_sql(result, name, empty)
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("scenario, name", CASES)
+def test_query(outcome_of, scenario, name):
+    outcome_of(scenario, name)

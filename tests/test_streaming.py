@@ -13,6 +13,7 @@ from fxstrata.operators import bronze, silver
 from fxstrata.plans.append import append_snapshots, rejected_snapshots
 from fxstrata.sources.landing import Landing
 from fxstrata.streaming import ingest, monitoring, serving
+from fxstrata.streaming.runner import STATE_PARTITIONS
 from tests.awkward import RUN_TIME, awkward_tables
 from tests.builders import (
     body,
@@ -51,6 +52,11 @@ def run_in_pieces(pieces, deliver: Callable, start: Callable[[], StreamingQuery]
         start().awaitTermination()
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure(STATE_PARTITIONS, 2)
+
+
 @pytest.fixture
 def dataset(spark, awkward):
     return Dataset(spark, str(awkward))
@@ -228,3 +234,10 @@ def test_a_running_stream_picks_up_later_appends(spark, store):
         board.stop()
     entries = rows_of(serving.latest_board(store).read(), "fetch_date", "rates", "pulls")
     assert entries == [(day(2), [2.0], 2)]
+
+
+def test_state_is_partitioned_apart_from_batch_shuffles(spark, filled):
+    board = serving.start_latest_board(filled)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    board.awaitTermination()
+    assert board.lastProgress.stateOperators[0].numShufflePartitions == 2
