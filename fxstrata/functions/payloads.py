@@ -4,6 +4,8 @@ Rate values stay VARIANT until they are judged, so one bad value never spoils it
 and `true` can be told from `"true"`.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,10 +52,15 @@ def rate_number(value: Column) -> Column:
     )
 
 
+def is_valid_rate(number: Column) -> Column:
+    """True above zero, unless the number was too large for a double."""
+    return (number > 0) & (number < math.inf)
+
+
 def valid_rates(entries: Column) -> Column:
-    """The entries that stand for a number above zero, as a map of code to that number."""
+    """The entries that stand for a valid rate, as a map of code to that rate."""
     numbers = F.transform_values(entries, lambda _, value: rate_number(value))
-    return or_no_rates(F.map_filter(numbers, lambda _, number: number > 0))
+    return or_no_rates(F.map_filter(numbers, lambda _, number: is_valid_rate(number)))
 
 
 def or_no_rates(rates: Column) -> Column:

@@ -26,8 +26,11 @@ def unbeaten_pulls(fresh: DataFrame, bronze: DataFrame) -> DataFrame:
     No payload of `bronze` is read, and files older than every fresh pull are skipped.
     """
     earliest = fresh.select(F.min("inserted_at")).scalar()
-    rivals = bronze.where(F.col("inserted_at") >= earliest).select(*SNAPSHOT_KEY, *PULL_ORDER)
-    return fresh.join(winning_pulls(rivals), "id", "left_semi").select(*RAW_RATES.names)
+    position = F.struct(*PULL_ORDER)
+    rivals = bronze.where(F.col("inserted_at") >= earliest)
+    leaders = rivals.groupBy(*SNAPSHOT_KEY).agg(F.max(position).alias("lead"))
+    contenders = winning_pulls(fresh.select(*RAW_RATES.names)).join(leaders, SNAPSHOT_KEY)
+    return contenders.where(position >= F.col("lead")).drop("lead")
 
 
 def known_at(bronze: DataFrame, moment: dt.datetime) -> DataFrame:

@@ -120,14 +120,18 @@ def coverage(priced: DataFrame, stale_after_days: int = 7) -> DataFrame:
     """Per requested pair, the requests that got no rate or an old one. It shows what to load.
 
     Age counts from the requested date, so a request for the latest rate is never stale.
+    `backfill_from` is the last weekday up to the first date that was served badly.
     """
-    age = F.datediff("requested_date", "rate_date")
+    asked = F.col("requested_date")
+    age = F.datediff(asked, "rate_date")
+    is_unpriced, is_stale = F.col("rate_date").isNull(), age > stale_after_days
+    trading_day = F.date_sub(asked, F.greatest(F.weekday(asked) - 4, F.lit(0)))
     return priced.groupBy(*PAIR).agg(
         F.count("*").alias("requests"),
-        F.count_if(F.col("rate_date").isNull()).alias("unpriced"),
-        F.count_if(age > stale_after_days).alias("stale"),
+        F.count_if(is_unpriced).alias("unpriced"),
+        F.count_if(is_stale).alias("stale"),
         F.max(age).alias("max_age_days"),
-        F.min(F.when(F.col("rate_date").isNull(), F.col("requested_date"))).alias("backfill_from"),
+        F.min(F.when(is_unpriced | is_stale, trading_day)).alias("backfill_from"),
     )
 
 

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from fxstrata.functions.codes import or_no_codes
 from fxstrata.functions.dates import is_weekday
-from fxstrata.functions.payloads import rate_entries, rate_number, valid_rates
+from fxstrata.functions.payloads import (
+    evaluated_once,
+    is_valid_rate,
+    rate_entries,
+    rate_number,
+    valid_rates,
+)
 from fxstrata.operators.bronze import winning_pulls
 from fxstrata.operators.settings import backfill_dates, backfill_spans, with_expected
 from fxstrata.schemas import SNAPSHOT_KEY
@@ -87,16 +93,16 @@ def dropped_rates(bronze: DataFrame) -> DataFrame:
     value, number = F.col("value"), F.col("number")
     reason = (
         F.when(F.is_variant_null(value), "null_rate")
-        .when(number.isNull(), "not_numeric")
         .when(number == 0, "zero")
-        .otherwise("negative")
+        .when(number < 0, "negative")
+        .otherwise("not_numeric")
     )
     entries = F.explode(rate_entries(F.col("raw_json"))).alias("target_currency", "value")
     return (
         winning_pulls(bronze)
         .select(*SNAPSHOT_KEY, "id", entries)
-        .withColumn("number", rate_number(value))
-        .where(F.coalesce(number, F.lit(0.0)) <= 0)
+        .withColumn("number", evaluated_once(rate_number(value)))
+        .where(number.isNull() | ~is_valid_rate(number))
         .select(
             *SNAPSHOT_KEY,
             "target_currency",

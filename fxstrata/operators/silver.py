@@ -12,7 +12,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxstrata.functions.payloads import evaluated_once, rate_entries, rate_number, snapshot_rates
+from fxstrata.functions.payloads import (
+    evaluated_once,
+    is_valid_rate,
+    rate_entries,
+    rate_number,
+    snapshot_rates,
+)
 from fxstrata.operators.bronze import winning_pulls
 from fxstrata.schemas import RATE_KEY
 
@@ -35,7 +41,8 @@ def unpack(pulls: DataFrame, *extra: str) -> DataFrame:
         *extra,
     )
     rate = F.col("exchange_rate")
-    return entries.withColumn("exchange_rate", evaluated_once(rate_number(rate))).where(rate > 0)
+    numbers = entries.withColumn("exchange_rate", evaluated_once(rate_number(rate)))
+    return numbers.where(is_valid_rate(rate))
 
 
 def cleaned_snapshots(bronze: DataFrame) -> DataFrame:

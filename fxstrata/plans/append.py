@@ -49,7 +49,7 @@ def append_snapshots(
     A named `batch` is appended only once however often it is submitted. With `strict`, a single
     bad payload raises ValueError before anything is written.
     """
-    checked = materialize(bronze.check_snapshots(pending))
+    checked = materialize(bronze.check_snapshots(pending.distinct()))
     refused = checked.where(F.col("status") != bronze.APPENDED)
     if strict and (example := refused.select("snapshot_seq", "status").first()):
         raise ValueError(f"snapshot {example.snapshot_seq} is malformed: {example.status}")

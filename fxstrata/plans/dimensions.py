@@ -11,10 +11,16 @@ from fxstrata.store import RateStore
 
 
 def upsert_currencies(store: RateStore, metadata: DataFrame | None = None) -> DataFrame:
-    """Apply hand-kept entries, by default the built-in ones, and return the new dimension."""
+    """Apply hand-kept entries and return the new dimension.
+
+    Without `metadata`, the default currencies are added where absent and no stored row changes.
+    """
+    stored = store.currencies.read()
     if metadata is None:
-        metadata = dimensions.seed_metadata(store.spark)
-    return store.currencies.replace(dimensions.merge_currencies(store.currencies.read(), metadata))
+        metadata = dimensions.seed_metadata(store.spark).join(stored, "currency_code", "left_anti")
+        if metadata.isEmpty():
+            return stored
+    return store.currencies.replace(dimensions.merge_currencies(stored, metadata))
 
 
 def sync_currency_list(store: RateStore, lists: DataFrame) -> DataFrame:

@@ -90,6 +90,8 @@ def build_from_landing(
 
     A store is built once: running this again finishes a stopped build and adds nothing else.
     """
+    if any(commit.tag != _BUILD_TAG for commit in store.bronze.commits()):
+        raise ValueError(f"{store.root} already holds pulls, which a build would supersede")
     run_time = utc_moment(run_time)
     landing = Landing(store.spark, landing_folder)
     parsed = feed.with_entries(feed.parse_responses(feed.distinct_responses(landing.read())))

@@ -80,10 +80,10 @@ def gold_range_lookup(
 def gold_as_known_at(
     spark: SparkSession,
     data_dir: str,
-    moment: dt.datetime = dt.datetime(2024, 1, 10, tzinfo=dt.UTC),
+    as_of: dt.datetime = dt.datetime(2024, 1, 10, tzinfo=dt.UTC),
 ) -> DataFrame:
     """Rates and metrics exactly as they were served at a past moment."""
-    log_then = bronze.known_at(bronze_of(spark, data_dir), moment)
+    log_then = bronze.known_at(bronze_of(spark, data_dir), as_of)
     return gold.with_metrics(silver.cleaned_rates(log_then))
 
 

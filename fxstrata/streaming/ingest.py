@@ -1,7 +1,6 @@
 """Streams into Bronze: polls behind the date gate, and revisions without it."""
 
 import datetime as dt
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -20,7 +19,6 @@ from fxstrata.store import RateStore
 from fxstrata.streaming.runner import first_deliveries, process_batches
 
 _REVISIONS = "revisions"
-_REVISION_TAG = re.compile(rf"{_REVISIONS}-\d+")
 
 _POLL_OUTCOMES = schema(
     arrival_seq=BIGINT,
@@ -100,12 +98,13 @@ def start_revision_ingest(
         stamp = F.when(overtaken, just_before).otherwise(F.lit(utc_moment(clock())))
         append_pulls(store, ranked, "snapshot_seq", stamp, tag)
 
-    return process_batches(store, _REVISIONS, bronze.check_snapshots(pending), ingest, every)
+    checked = first_deliveries(pending, "snapshot_seq", bronze.check_snapshots)
+    return process_batches(store, _REVISIONS, checked, ingest, every)
 
 
 def _leaders(store: RateStore, batch: DataFrame) -> DataFrame:
     """Per date and base, the last-handed-in snapshot among those that ran ahead of `batch`."""
-    own = [commit for commit in store.bronze.commits() if _REVISION_TAG.fullmatch(commit.tag or "")]
+    own = [commit for commit in store.bronze.commits() if (commit.tag or "").startswith(_REVISIONS)]
     ran_ahead = F.col("snapshot_seq") > batch.select(F.min("snapshot_seq")).scalar()
     leader = F.max(F.struct("snapshot_seq", "inserted_at")).alias("leader")
     return store.bronze.scan(own).where(ran_ahead).groupBy(*SNAPSHOT_KEY).agg(leader)

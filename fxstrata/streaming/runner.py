@@ -1,5 +1,7 @@
 """Starting a stream whose batches are written to a store."""
 
+import json
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -7,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fxstrata.sources.files import Location
 from fxstrata.sources.scratch import ScratchTable, scratch_scope
 from fxstrata.sources.tables import KeyedTable
 from fxstrata.store import RateStore
@@ -14,6 +17,8 @@ from fxstrata.store import RateStore
 STATE_PARTITIONS = "spark.fxstrata.statePartitions"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_starting = threading.Lock()
+
 
 def first_deliveries(
     records: DataFrame, key: str, digest: Callable[[DataFrame], DataFrame]
@@ -42,7 +47,7 @@ def process_batches(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            handle(ScratchTable(batch, reader=store.spark).rows, f"{name}-{number}")
+            handle(ScratchTable(batch, reader=store.spark).rows, _tag(store, name, number))
 
     return _start(store, name, rows, "append", on_batch, every)
 
@@ -53,11 +58,17 @@ def publish_updates(
     """Write the rows that each batch changes to `table`. A replay writes the same rows again."""
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        table.upsert(batch, f"{name}-{number}")
+        table.upsert(batch, _tag(store, name, number))
 
     return _start(store, name, aggregate, "update", on_batch, every)
 
 
+def _tag(store: RateStore, name: str, number: int) -> str:
+    """Batch numbers start again with a new checkpoint, so the tag includes its id."""
+    checkpoint = Location(store.spark, f"{store.stream_checkpoint(name)}/metadata").read_text()
+    return f"{name}-{json.loads(checkpoint)['id']}-{number}"
+
+
 def _start(
     store: RateStore,
     name: str,
@@ -68,7 +79,7 @@ def _start(
 ) -> StreamingQuery:
     """With `every`, such as '5 minutes', run until stopped; otherwise catch up and end."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_partitioning(rows.sparkSession):
+    with _starting, _state_partitioning(rows.sparkSession):
         return (
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", store.stream_checkpoint(name))

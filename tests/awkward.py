@@ -9,7 +9,7 @@ import json
 import random
 from decimal import Decimal
 
-from tests.builders import payload
+from tests.builders import body, payload
 
 RUN_TIME = dt.datetime(2024, 1, 30, 3)
 DAYS = [RUN_TIME.date() - dt.timedelta(days=back) for back in range(75, 0, -1)]
@@ -27,7 +27,7 @@ TARGETS = {
 }
 PEGS = {("USD", "PEG"), ("PEG", "TIE"), ("ISL", "AND"), ("USD", "USD")}
 
-BAD_TEXTS = ["NaN", "Infinity", "", "true", "~1", "-3", "0x1p3"]
+BAD_TEXTS = ["NaN", "Infinity", "", "true", "~1", "-3", "0x1p3", "7e4521ab"]
 BAD_VALUES = [None, 0, -1.5, False, *BAD_TEXTS, [1], {"a": 1}]
 BAD_DATES = [None, "", "2024-02-30", "2024-1-5", "20240105", "2024-01-05T00:00", "2024-01-05\n", 5]
 BAD_DOCUMENTS = ["", "null", "7", "[]", "{}", "[1]", "<html>", '{"rates": {"EUR": 1', "{'a': 1}"]
@@ -146,7 +146,12 @@ def _responses(chance: random.Random) -> list[tuple]:
         error = chance.choice(["HTTP 500", ""]) if chance.random() < 0.1 else None
         received = _moment(chance, DAYS[-3], 3)
         rows.append((arrival * 3, base, asked, _body(chance, date, base), error, received))
-    return rows + chance.sample(rows, 40) + [rows[17]] * 300
+    monday, friday = dt.date(2024, 1, 15), dt.date(2024, 1, 12)
+    holiday = [
+        (2_000 + number, base, monday, body(friday, {"GBP": 1.01}, base), None, RUN_TIME)
+        for number, base in enumerate(["USD", "EUR", "PEG"])
+    ]
+    return rows + holiday + chance.sample(rows, 40) + [rows[17]] * 300
 
 
 def _pending(chance: random.Random) -> list[tuple]:

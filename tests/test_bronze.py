@@ -93,6 +93,12 @@ def test_named_batch_is_appended_once(spark, store):
     assert store.raw_rates().count() == rejected_snapshots(store).read().count() == 1
 
 
+def test_a_record_delivered_twice_is_appended_once(spark, store):
+    batch = pending(spark, payload(day(1), {}), payload(day(1), {}))
+    append_snapshots(store, batch.union(batch))
+    assert rows_of(store.raw_rates(), "id") == [(1,), (2,)]
+
+
 def test_import_refuses_a_store_that_has_data(spark, store, awkward):
     append_snapshots(store, pending(spark, payload(day(1), {})))
     with pytest.raises(ValueError, match="already holds data"):

@@ -43,6 +43,15 @@ def test_upsert_overwrites_known_codes_and_keeps_the_others(spark, store):
     assert rows_of(store.currencies.read()) == once
 
 
+def test_defaults_never_overwrite_an_edit(spark, store):
+    edit = ("EUR", "Edited", None, None)
+    dimensions.upsert_currencies(store, frame(spark, schemas.CURRENCY_METADATA, [(1, *edit)]))
+    seeded = rows_of(dimensions.upsert_currencies(store))
+    assert len(seeded) == 5 and edit in seeded
+    dimensions.upsert_currencies(store)
+    assert store.currencies.version() == 2
+
+
 def test_sync_adds_only_absent_codes_and_only_once(spark, store):
     dimensions.upsert_currencies(store)
     lists = frame(spark, schemas.CURRENCY_LISTS, [(1, '{"EUR": "Other", "JPY": "Yen"}', NOON)])

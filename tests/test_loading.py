@@ -109,3 +109,9 @@ def test_build_quarantines_what_it_cannot_use_and_runs_once(spark, store, tmp_pa
             ("unreadable_line", '{"body":"x"}'),
         ]
         assert store.raw_rates().count() == 2
+
+
+def test_build_refuses_a_store_that_has_pulls(spark, store, tmp_path):
+    daily(spark, store, poll(2, {"EUR": 0.9}))
+    with pytest.raises(ValueError, match="already holds pulls"):
+        loading.build_from_landing(str(tmp_path), store)

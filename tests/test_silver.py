@@ -32,6 +32,10 @@ def test_numbers_keep_their_full_precision(spark):
     assert served(spark, pull(1, rates)) == {code: float(rate) for code, rate in rates.items()}
 
 
+def test_a_number_too_large_for_a_double_is_no_rate(spark):
+    assert served(spark, pull(1, '{"rates": {"a": 1e999, "b": "1e999", "c": 1}}')) == {"c": 1.0}
+
+
 def test_later_pull_wins_and_the_id_breaks_a_tie(spark):
     assert served(spark, pull(1, {"EUR": 0.9}), pull(1, {"EUR": 0.93})) == {"EUR": 0.93}
     assert served(spark, pull(1, {"EUR": 0.9}, at=later(1)), pull(1, {"EUR": 0.93})) == {"EUR": 0.9}

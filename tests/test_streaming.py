@@ -142,6 +142,16 @@ def test_last_handed_in_revision_wins_in_any_order(spark, awkward, filled, tmp_p
     assert filled.raw_rates().select("id").distinct().count() == filled.raw_rates().count()
 
 
+def test_batches_of_a_new_checkpoint_are_not_taken_for_replays(spark, store, tmp_path, monkeypatch):
+    for number in (1, 2):
+        folder = tmp_path / str(number)
+        monkeypatch.setattr(store, "stream_checkpoint", f"{folder}/{{}}".format)
+        landing, deliver = landing_for(spark, folder, "pending_snapshots")
+        deliver([(number, payload(day(number), {}))] * 2)
+        ingest.start_revision_ingest(store, landing.stream()).awaitTermination()
+    assert rows_of(store.raw_rates(), "fetch_date") == [(day(1),), (day(2),)]
+
+
 def test_gold_is_current_after_every_batch(awkward, growing):
     store, pieces, deliver = growing
 
