@@ -6,7 +6,7 @@ that this run creates. Only what lies in that subfolder is ever removed.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxstrata.sources.files import Location
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str | None], str] = {}
 _open_scope: ContextVar[list["ScratchTable"] | None] = ContextVar("scratch_scope", default=None)
@@ -72,3 +73,22 @@ def scratch_scope() -> Iterator[None]:
         _open_scope.reset(token)
         for table in tables:
             table.discard()
+
+
+def in_steps(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job that materializes its steps, and keep nothing of it but the result.
+
+    No step reads the shuffle files of an earlier one, so Spark may free them as each step ends
+    instead of waiting for a garbage collection.
+    """
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        with scratch_scope():
+            result = ScratchTable(job())
+            _open_scope.get().remove(result)
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    if (outer := _open_scope.get()) is not None:
+        outer.append(result)
+    return result.rows
