@@ -13,3 +13,10 @@
 
 Nothing else in the library depends on this package.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions travel inside their tasks, so executors need NumPy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

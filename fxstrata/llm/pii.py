@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fxstrata.llm.logistic import fit_logistic, sigmoid
 from fxstrata.llm.pii_labelers import KINDS, LABELERS, SHAPES, Kind, shapes, votes
 from fxstrata.llm.rows import whole_text
-from fxstrata.llm.spans import in_order, matches, redacted, span
+from fxstrata.llm.spans import in_order, matches, redact, span
 
 # Before any evidence, a labeler is taken to be right this often, on the strength of so many votes.
 PRIOR_RELIABILITY, PRIOR_VOTES = 0.8, 20
@@ -108,7 +108,7 @@ def redact_pii(
 ) -> DataFrame:
     """`docs` with `marker` in place of what `scan_pii` finds. Null texts stay null."""
     spans = pii_spans(whole_text(), classifier or fit_span_classifier(docs), threshold)
-    return docs.withColumn("text", redacted(F.col("text"), spans, marker))
+    return redact(docs, spans, marker)
 
 
 def pii_spans(text: Column, classifier: SpanClassifier, threshold: float = 0.5) -> Column:

@@ -4,15 +4,24 @@ The folder holds `documents`, `benchmark`, `labels`, `embeddings` and `pages` as
 Long results, such as token ids and spans, are reported as digests that runs can be compared by.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxstrata.llm import decontamination, licenses, pii, secrets, url_reputation
+from fxstrata.llm import byte_bpe, decontamination, licenses, pii, secrets, url_reputation
+from fxstrata.llm.embedding_dedup import near_duplicate_vectors
+from fxstrata.llm.jaccard import JaccardJoin
 from fxstrata.llm.license_templates import CORE_NAMES, TEMPLATES
 from fxstrata.llm.pii_labelers import KINDS
+from fxstrata.llm.quality import CoTraining
 from fxstrata.llm.spans import as_text
+from fxstrata.llm.token_counts import count_tokens
 from fxstrata.llm.url_reputation import Rule
 
+# Vocabulary files, looked for in the folder that the environment variable TOKENIZER_DIR names.
+BYTE_RANKS, PIECE_MODEL = "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"
+
 URL_RULES = (
     Rule("block", "net"),
     Rule("allow", "example.net", "/en/"),
@@ -25,6 +34,44 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def vocabulary_file(name: str, folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's byte-level token count, and digests of its ids and of their decoding."""
+    docs = table(spark, data_dir, "documents")
+    return byte_bpe.round_trip(docs, vocabulary_file(BYTE_RANKS, tokenizer_dir)).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_budget(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows a context of 4,096 tokens."""
+    docs = table(spark, data_dir, "documents")
+    return count_tokens(docs, vocabulary_file(PIECE_MODEL, tokenizer_dir), limit=4096)
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95, its group, and whether it stands for that group."""
+    return near_duplicate_vectors(table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles and a similarity of 0.85."""
+    join = JaccardJoin(shingle_words=4, threshold=0.85)
+    return join.groups(table(spark, data_dir, "documents")).drop("document")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, overall and by each view, and whether it is kept."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    return CoTraining().score(docs, labels).drop("document")
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license labels, and where it names the MIT, Apache or GPL license."""
     core = [TEMPLATES.index(template) for template in CORE_NAMES]

@@ -22,19 +22,25 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("document"), whole_text().alias("text"))
 
 
-def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of `docs` whose key is a `document` of `chosen`."""
-    return _filter_by(docs, chosen, "left_semi")
-
-
 def without(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of `docs` whose key is no `document` of `chosen`."""
     return _filter_by(docs, chosen, "left_anti")
 
 
+def keep_once(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """`docs` with one row left for each `document` of `repeated`. Other rows are not shuffled."""
+    if repeated.isEmpty():
+        return docs
+    rows = _filter_by(docs, repeated, "left_semi").select(
+        document_key().alias("document"), F.struct("*").alias("row")
+    )
+    once = rows.dropDuplicates(["document"]).select("row.*")
+    return without(docs, repeated).union(once)
+
+
 def _filter_by(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
-    keys = small_side(chosen.select("document"))
-    return docs.join(keys, document_key() == keys["document"], how)
+    keys = small_side(chosen.select("document")).alias("chosen")
+    return docs.join(keys, document_key() == F.col("chosen.document"), how)
 
 
 def small_side(keys: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxstrata.llm.rows import whole_text
-from fxstrata.llm.spans import bind, in_order, matches, redacted, span
+from fxstrata.llm.spans import bind, in_order, matches, redact, span
 
 
 @dataclass(frozen=True)
@@ -84,8 +84,7 @@ def scan_secrets(
 
 def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", **options: Sequence) -> DataFrame:
     """`docs` with `marker` in place of each secret. Clean and null texts stay as they are."""
-    spans = secret_spans(whole_text(), **options)
-    return docs.withColumn("text", redacted(F.col("text"), spans, marker))
+    return redact(docs, secret_spans(whole_text(), **options), marker)
 
 
 def secret_spans(

@@ -8,7 +8,7 @@ sorting orders spans by start and then by the rank of their kind. Offsets count
 import operator
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
@@ -84,9 +84,19 @@ def in_order(*span_lists: Column) -> Column:
     return _with_reach(F.sort_array(F.concat(*span_lists)), pruned)
 
 
-def redacted(text: Column, spans: Column, marker: str) -> Column:
-    """`text` with one `marker` in place of each stretch that its sorted `spans` cover."""
+def redact(docs: DataFrame, spans: Column, marker: str) -> DataFrame:
+    """`docs` with one `marker` in place of each stretch of `text` that its sorted `spans` cover.
 
+    If there is a column `n_chars`, it is corrected in the rows that change.
+    """
+    both = docs.select(F.struct("*").alias("row"), _redacted(F.col("text"), spans, marker).alias("new"))
+    row, new = F.col("row"), F.col("new")
+    length = F.when(new != row["text"], F.length(new)).otherwise(row["n_chars"])
+    changed = {"text": new, "n_chars": length}
+    return both.select(*(changed.get(name, row[name]).alias(name) for name in docs.columns))
+
+
+def _redacted(text: Column, spans: Column, marker: str) -> Column:
     def rewritten(found: Column, reach: Column) -> Column:
         def lead_in(one: Column, at: Column) -> Column:
             done = _before(reach, at)
