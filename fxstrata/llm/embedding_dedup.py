@@ -104,7 +104,8 @@ def near_duplicate_vectors(
         )
         named = components.with_component_id(members.drop("embedding"), judged, "vec_id")
         kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
-        return named.select("vec_id", "n_links", "component_id", kept.alias("kept"))
+        n_links = F.zeroifnull("n_links").alias("n_links")
+        return named.select("vec_id", n_links, "component_id", kept.alias("kept"))
 
     return in_steps(embeddings.sparkSession, job)
 
