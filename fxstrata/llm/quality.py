@@ -9,7 +9,7 @@ bounded lists of pseudo-labels are collected for fitting.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -26,27 +26,36 @@ from fxstrata.sources.scratch import in_steps, materialize
 # One in so many labelled rows of each class is held out for calibration.
 HOLD_OUT_EVERY = 4
 
+# Keeps standardising from magnifying a feature that hardly varies.
+_LEAST_SPREAD = 0.02
+
 
 @dataclass(frozen=True)
 class LinearModel:
+    """Log odds that are linear in each feature between `low` and `high`, and level beyond."""
+
     weights: np.ndarray
     intercept: float
+    low: np.ndarray | float = -np.inf
+    high: np.ndarray | float = np.inf
 
     @classmethod
     def fit(cls, rows: np.ndarray, good: np.ndarray, weights: np.ndarray) -> "LinearModel":
-        """A ridge-penalised logistic fit on standardised columns."""
-        mean, spread = rows.mean(axis=0), rows.std(axis=0) + 0.02
+        """A ridge-penalised logistic fit that does not extrapolate beyond the values in `rows`."""
+        mean, spread = rows.mean(axis=0), rows.std(axis=0) + _LEAST_SPREAD
         design = np.column_stack([(rows - mean) / spread, np.ones(len(rows))])
         *slopes, intercept = fit_logistic(design, good.astype(float), weights, ridge=1.0)
-        return cls(slopes / spread, intercept - mean / spread @ slopes)
+        seen = rows.min(axis=0), rows.max(axis=0)
+        return cls(slopes / spread, intercept - mean / spread @ slopes, *seen)
 
     def log_odds(self, rows: np.ndarray) -> np.ndarray:
-        return rows @ self.weights + self.intercept
+        return np.clip(rows, self.low, self.high) @ self.weights + self.intercept
 
     def then(self, outer: "LinearModel") -> "LinearModel":
-        """The model that feeds this one's log odds to `outer`."""
+        """This model with its log odds scaled and shifted as `outer` does it."""
         (slope,) = outer.weights
-        return LinearModel(slope * self.weights, slope * self.intercept + outer.intercept)
+        intercept = slope * self.intercept + outer.intercept
+        return replace(self, weights=slope * self.weights, intercept=intercept)
 
 
 @dataclass(frozen=True)
@@ -117,13 +126,17 @@ class CoTraining:
         return LinearModel.fit(unpacked(rows), good, weights)
 
     def _surest(self, unlabelled: DataFrame, models: dict[str, LinearModel], count: int) -> pa.Table:
-        """The `count` surest verdicts per `teacher` view and class, out of all unlabelled rows."""
+        """The `count` surest verdicts per `teacher` view and class, out of all unlabelled rows.
+
+        Where the views disagree only the surer one teaches, or they would just swap opinions.
+        """
         scored = _with_log_odds(unlabelled.select("document", *VIEWS), models)
+        on_balance = sum(F.col(f"{view}_odds") for view in VIEWS) > 0
 
         def top(view: str, good: bool) -> DataFrame:
             sureness = F.col(f"{view}_odds") * (1 if good else -1)
             return (
-                scored.where(_probability(sureness) >= self.confidence)
+                scored.where((_probability(sureness) >= self.confidence) & (on_balance == good))
                 .orderBy(sureness.desc(), "document.fingerprint")
                 .limit(count)
                 .select(F.lit(view).alias("teacher"), F.lit(good).alias("good"), *VIEWS)
