@@ -14,15 +14,15 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
     """Whole rows with about `BLOCK_SIZE` bytes or list items in `column`, which bounds memory."""
     for batch in batches:
         values = batch[column]
-        sizes = (pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length)(values)
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes.to_numpy()) // BLOCK_SIZE)) + 1
+        size_of = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+        cuts = np.flatnonzero(np.diff(np.cumsum(size_of(values).to_numpy()) // BLOCK_SIZE)) + 1
         for first, end in pairwise([0, *cuts, len(batch)]):
             if end > first:
                 yield batch.slice(first, end - first)
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all `texts` end to end, and the offsets at which each begins and the last ends."""
+    """The bytes of all `texts` end to end, and where each begins and the last ends."""
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]

@@ -70,7 +70,8 @@ def _apply(
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, source):
-            yield pa.record_batch({"doc_id": block["doc_id"]} | convert(block[source], shared.value))
+            converted = convert(block[source], shared.value)
+            yield pa.record_batch({"doc_id": block["doc_id"]} | converted)
 
     return rows.mapInArrow(task, f"doc_id {id_type}, {columns}")
 
@@ -94,7 +95,8 @@ def _encoded(texts: pa.Array, vocabulary: SimpleNamespace) -> _Columns:
     ranks = vocabulary.ranks
 
     def ids_of(piece: bytes) -> tuple[int, ...]:
-        return tuple(map(ranks.__getitem__, [piece] if piece in ranks else merge_pairs(piece, ranks)))
+        tokens = [piece] if piece in ranks else merge_pairs(piece, ranks)
+        return tuple([ranks[token] for token in tokens])
 
     data, text_offsets = raw_bytes(texts)
     cuts = piece_offsets(data, text_offsets, vocabulary.classes)

@@ -47,7 +47,7 @@ class Hashing:
 
     @classmethod
     def plan(cls, vectors: int, threshold: float, recall: float, seed: int = 0) -> "Hashing":
-        """Keep buckets small for so many `vectors`, yet find a pair at `threshold` with `recall`."""
+        """Small buckets for so many `vectors` that join a pair at `threshold` with `recall`."""
         distance = max(math.sqrt(2 - 2 * threshold), 1e-3)
         width = WIDTH_PER_DISTANCE * distance
         near, far = _collision_chance(width / distance), _collision_chance(width / math.sqrt(2))
@@ -137,9 +137,8 @@ def _tiles(hashed: DataFrame, first_table: int, tile_rows: int) -> DataFrame:
 
     Small blocks are pooled in `cell`s, so that one call into Python serves many of them.
     """
-    placed = hashed.select(
-        "*", F.posexplode(F.slice("buckets", first_table + 1, TABLES_PER_PASS)).alias("at", "bucket")
-    )
+    in_pass = F.slice("buckets", first_table + 1, TABLES_PER_PASS)
+    placed = hashed.select("*", F.posexplode(in_pass).alias("at", "bucket"))
     tiles = F.ceil(F.col("count") / tile_rows)
     sizes = materialize(placed.groupBy("bucket").count().withColumn("tiles", tiles))
     dealt_rows = sizes.agg(F.sum(F.col("count") * F.col("tiles"))).first()[0] or 0
@@ -199,7 +198,7 @@ def _close_pairs(cell: pa.Table, threshold: float) -> Iterator[np.ndarray]:
 
 
 def _matrix(embeddings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors as rows of doubles, scaled by powers of two so no square overflows, and their norms."""
+    """The vectors in doubles, scaled by powers of two against overflow, and their norms."""
     vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors, np.linalg.norm(vectors, axis=1)

@@ -71,7 +71,8 @@ class JaccardJoin:
             placed = components.with_component(nodes.select("digest", "node"), known)
             columns = ["doc_id", "n_shingles", "component_id", "document"]
             alone = loners.withColumn("component_id", F.col("doc_id")).select(columns)
-            return components.with_component_id(members, placed, "doc_id").select(columns).union(alone)
+            named = components.with_component_id(members, placed, "doc_id")
+            return named.select(columns).union(alone)
 
         return in_steps(docs.sparkSession, job)
 
@@ -131,16 +132,16 @@ class JaccardJoin:
         Unshared shingles only take up room in the prefixes. The further orders go by the
         magnitude of a shingle's count, and within one magnitude each by a hash of its own.
         """
-        entries = nodes.select(
-            "node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
-        )
+        sized = nodes.withColumn("size", F.size("shingles").cast("long"))
+        entries = sized.select("node", "size", F.explode("shingles").alias("shingle"))
+        room = F.size("ranked") - _share_of(F.col("size"), self._ratio) + 1
         counts = entries.groupBy("shingle").count().where("count > 1")
         ranked = (
             lookup(entries, counts, ["shingle"], "inner")
             .repartition("node")
             .groupBy("node", "size")
             .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
-            .withColumn("room", (F.size("ranked") - _share_of(F.col("size"), self._ratio) + 1).cast("int"))
+            .withColumn("room", room.cast("int"))
             .where("room > 0")
         )
 
@@ -219,7 +220,7 @@ class JaccardJoin:
         return (
             guests.join(hosts, ["shingle", "other_cell"])
             .where(once & self._can_reach_threshold())
-            .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
+            .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
             .distinct()
         )
 

@@ -32,7 +32,9 @@ def codepoint_classes() -> np.ndarray:
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     classes = np.full(_BREAK_POINT + 1, OTHER, np.uint8)
     for kind, members in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (BLANK, r"\s")):
-        sieve = tiktoken.Encoding("", pat_str=members, mergeable_ranks=single_bytes, special_tokens={})
+        sieve = tiktoken.Encoding(
+            "sieve", pat_str=members, mergeable_ranks=single_bytes, special_tokens={}
+        )
         classes[_code_points(bytes(sieve.encode_ordinary(everything)))] = kind
     classes[_BREAK_POINT] = BREAK
     return classes

@@ -93,7 +93,9 @@ class CoTraining:
 
         return in_steps(docs.sparkSession, job)
 
-    def drop_rejected(self, docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    def drop_rejected(
+        self, docs: DataFrame, labels: DataFrame, threshold: float = 0.5
+    ) -> DataFrame:
         """The rows of `docs` that `score` keeps, with all their columns."""
         return without(docs, self.score(docs, labels, threshold).where("NOT kept"))
 
@@ -109,10 +111,10 @@ class CoTraining:
             return None, LinearModel(np.zeros(len(VIEWS)), 0.0)
 
         held = np.where(good, np.cumsum(good), np.cumsum(~good)) % HOLD_OUT_EVERY == 0
-        taught = sample.filter(~held)
+        taught, unlabelled = sample.filter(~held), joined.where(F.isnull("good"))
         models = {view: self._fit_view(view, taught, taught.slice(0, 0)) for view in VIEWS}
         for exchange in range(1, self.exchanges + 1):
-            passed = self._surest(joined.where(F.isnull("good")), models, exchange * self.pseudo_labels)
+            passed = self._surest(unlabelled, models, exchange * self.pseudo_labels)
             models = {
                 view: self._fit_view(view, taught, passed.filter(pc.field("teacher") != view))
                 for view in VIEWS
@@ -125,7 +127,9 @@ class CoTraining:
         weights = np.repeat([1.0, self.pseudo_weight], [len(labelled), len(passed)])
         return LinearModel.fit(unpacked(rows), good, weights)
 
-    def _surest(self, unlabelled: DataFrame, models: dict[str, LinearModel], count: int) -> pa.Table:
+    def _surest(
+        self, unlabelled: DataFrame, models: dict[str, LinearModel], count: int
+    ) -> pa.Table:
         """The `count` surest verdicts per `teacher` view and class, out of all unlabelled rows.
 
         Where the views disagree only the surer one teaches, or they would just swap opinions.

@@ -11,11 +11,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxstrata.llm.batches import blocks, owners_of, raw_bytes, slices
-from fxstrata.llm.rows import document_key, whole_text
+from fxstrata.llm.rows import document_key, key_field, whole_text
 from fxstrata.llm.shingles import word_hashes
 
 VIEWS = ("content", "metadata")
@@ -25,19 +25,14 @@ WORD_BUCKETS, SOURCE_BUCKETS, LANGUAGE_BUCKETS = 64, 32, 8
 # Groups of ASCII characters. Other symbols form one more group, and bytes beyond ASCII another.
 _GROUPS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:?'\"")
 _N_GROUPS = len(_GROUPS) + 2
-_GROUP_OF_BYTE = np.array(
-    [
-        next((at for at, group in enumerate(_GROUPS) if chr(byte) in group), len(_GROUPS) + (byte > 127))
-        for byte in range(256)
-    ],
-    np.uint8,
-)
+_LISTED = {ord(character): at for at, group in enumerate(_GROUPS) for character in group}
+_GROUP_OF_BYTE = np.uint8([_LISTED.get(byte, len(_GROUPS) + (byte > 127)) for byte in range(256)])
 
 
 def features(docs: DataFrame) -> DataFrame:
     """Each row's `document` key, whether it is `blank`, and both `VIEWS` as packed half floats."""
 
-    def bucket(name: str, count: int):
+    def bucket(name: str, count: int) -> Column:
         return F.pmod(F.xxhash64(name if name in docs.columns else F.lit(None)), F.lit(count))
 
     rows = docs.select(
@@ -54,8 +49,8 @@ def features(docs: DataFrame) -> DataFrame:
             columns = {"document": block["document"], "blank": np.diff(word_offsets) == 0}
             yield pa.record_batch(columns | dict(zip(VIEWS, map(_packed, views))))
 
-    key = rows.schema["document"].dataType.simpleString()
-    return rows.mapInArrow(task, f"document {key}, blank boolean, content binary, metadata binary")
+    schema = f"{key_field(rows)}, blank boolean, content binary, metadata binary"
+    return rows.mapInArrow(task, schema)
 
 
 def unpacked(view: pa.Array) -> np.ndarray:
@@ -74,7 +69,8 @@ def _content(block: pa.RecordBatch, words: np.ndarray, word_offsets: np.ndarray)
     groups = _GROUP_OF_BYTE.take(data)
     steps = groups * _N_GROUPS + np.roll(groups, 1)
     successions = [
-        np.bincount(steps[start + 1 : end], minlength=_N_GROUPS**2) for start, end in pairwise(offsets)
+        np.bincount(steps[start + 1 : end], minlength=_N_GROUPS**2)
+        for start, end in pairwise(offsets)
     ]
 
     slots = owners_of(word_offsets) * WORD_BUCKETS + (words % WORD_BUCKETS).astype(np.int64)
@@ -94,7 +90,8 @@ def _metadata(block: pa.RecordBatch, n_words: np.ndarray) -> np.ndarray:
     size = np.log1p(np.diff(offsets))
     lines = np.log1p([np.count_nonzero(page == ord("\n")) for page in pages])
     compressed = np.log1p([len(zlib.compress(page, 1)) for page in pages])
-    outline = np.column_stack([size / 8, (size - lines) / 4, size - np.log1p(n_words), size - compressed])
+    words = np.log1p(n_words)
+    outline = np.column_stack([size / 8, (size - lines) / 4, size - words, size - compressed])
     first, second = np.triu_indices(outline.shape[1])
     origin = np.eye(SOURCE_BUCKETS)[block["source"]], np.eye(LANGUAGE_BUCKETS)[block["lang"]]
     return np.hstack([*origin, outline, outline[:, first] * outline[:, second]])

@@ -17,6 +17,11 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("doc_id", whole_text()).alias("fingerprint"))
 
 
+def key_field(rows: DataFrame) -> str:
+    """The `document` column of `rows` as it is written in a schema."""
+    return f"document {rows.schema['document'].dataType.simpleString()}"
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Just the `document` key and the `text`, so that no other column can clash with ours."""
     return docs.select(document_key().alias("document"), whole_text().alias("text"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxstrata.llm.batches import blocks, lists, offsets_of, owners_of
-from fxstrata.llm.rows import shuffle_partitions
+from fxstrata.llm.rows import key_field, shuffle_partitions
 
 # The shingles of about this much text are counted together in one task's memory.
 SHARD_TEXT_BYTES = 8 * 2**20
@@ -44,7 +44,7 @@ def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
             shingles = lists(*_shingles(block["text"], shingle_words))
             yield pa.record_batch({"document": block["document"], "shingles": shingles})
 
-    return texts.mapInArrow(task, f"document {dict(texts.dtypes)['document']}, shingles array<long>")
+    return texts.mapInArrow(task, f"{key_field(texts)}, shingles array<long>")
 
 
 def sharing_counts(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -56,7 +56,7 @@ def sharing_counts(texts: DataFrame, shingle_words: int) -> DataFrame:
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(text_bytes // SHARD_TEXT_BYTES, 2 * shuffle_partitions(texts))
-    tally = f"document {dict(texts.dtypes)['document']}, fingerprint long, n_shingles long, n_shared long"
+    tally = f"{key_field(texts)}, fingerprint long, n_shingles long, n_shared long"
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):

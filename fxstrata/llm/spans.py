@@ -89,7 +89,8 @@ def redact(docs: DataFrame, spans: Column, marker: str) -> DataFrame:
 
     If there is a column `n_chars`, it is corrected in the rows that change.
     """
-    both = docs.select(F.struct("*").alias("row"), _redacted(F.col("text"), spans, marker).alias("new"))
+    redacted = _redacted(F.col("text"), spans, marker)
+    both = docs.select(F.struct("*").alias("row"), redacted.alias("new"))
     row, new = F.col("row"), F.col("new")
     length = F.when(new != row["text"], F.length(new)).otherwise(row["n_chars"])
     changed = {"text": new, "n_chars": length}

@@ -151,7 +151,8 @@ def _reputations(visits: DataFrame, suffixes: Sequence[str], confidence: float)
         if posteriors is None:
             groups = groups.withColumns({"alpha": F.lit(bad + 1.0), "weight": F.lit(seen + 2.0)})
         else:
-            groups = salted_lookup(materialize(groups), posteriors, _LEVELS[depth - 1], F.col(level))
+            parent = _LEVELS[depth - 1]
+            groups = salted_lookup(materialize(groups), posteriors, parent, F.col(level))
         posteriors = _shrunk(materialize(groups), level)
 
     rate = F.col("alpha") / F.col("weight")
@@ -179,7 +180,8 @@ def _shrunk(groups: DataFrame, level: str) -> DataFrame:
         pages = least_pages
     else:
         pages = min(max(most / excess - 1, least_pages), most_pages) if excess > 0 else most_pages
-    return groups.select(level, (pages * prior + bad).alias("alpha"), (pages + seen).alias("weight"))
+    alpha, weight = pages * prior + bad, pages + seen
+    return groups.select(level, alpha.alias("alpha"), weight.alias("weight"))
 
 
 def _lower_quantile(alpha: Column, beta: Column, confidence: float) -> Column:

@@ -20,7 +20,8 @@ def all_links(sets: list[set], threshold: float) -> dict[tuple[int, int], float]
         for a, b in combinations(range(len(sets)), 2)
         if sets[a] & sets[b]
     }
-    return {pair: float(value) for pair, value in similar.items() if value >= Fraction(str(threshold))}
+    least = Fraction(str(threshold))
+    return {pair: float(value) for pair, value in similar.items() if value >= least}
 
 
 def smallest_reachable(count: int, links) -> list[int]:

@@ -3,9 +3,13 @@ from tests.llm.corpus import by_id, documents, prose, with_clashes
 
 
 def write(spark, folder, docs, labels: list, items: list) -> str:
-    docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    tables = {
+        "documents": docs,
+        "labels": spark.createDataFrame(labels, "doc_id long, quality int"),
+        "benchmark": spark.createDataFrame(items, "item_id long, text string"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 

@@ -25,7 +25,7 @@ def test_metadata_teaches_content_a_kind_of_junk_that_no_label_shows(spark):
         return key, " ".join(map(style, words(key, pick.randint(40, 200)))), "en", source, None
 
     def digits(word: str) -> str:
-        return "".join(str(ord(letter) % 10) if at % 2 else letter for at, letter in enumerate(word))
+        return "".join(str(ord(char) % 10) if at % 2 else char for at, char in enumerate(word))
 
     rows = [row(key, "news", str) for key in range(300)]
     rows += [row(key, "farm", str.upper) for key in range(300, 400)]

@@ -67,8 +67,8 @@ def added(result, texts: list[str]) -> list[list[str]]:
 
 
 def test_secret_rules_equal_the_plain_patterns(spark):
-    parts = ["Token", "api_key", "toKen", "=", ": ", '"', " ", "😀", "AKIA", "Q7ZP2M9X", "0af3c91e7b"]
-    texts = jumbles(parts)
+    parts = ["Token", "api_key", "toKen", "=", ": ", '"', " ", "😀"]
+    texts = jumbles(parts + ["AKIA", "Q7ZP2M9X", "0af3c91e7b"])
     result = secrets.scan_secrets(with_clashes(documents(spark, texts)))
     assert_rule_spans(result, texts, SECRET_RULES)
     assert not re.search("Exchange|EvalPython|Arrow", plan_of(result))
@@ -85,7 +85,8 @@ def test_incremental_entropy_equals_recounting_every_window(spark, characters):
     def entropy(part: str) -> float:
         return -sum(n / window * math.log2(n / window) for n in Counter(part).values())
 
-    peaks = documents(spark, values).select("doc_id", secrets.peak_entropy(F.col("text"), characters))
+    measure = secrets.peak_entropy(F.col("text"), characters)
+    peaks = documents(spark, values).select("doc_id", measure)
     expected = [
         max(entropy(value[at : at + window]) for at in range(len(value) - window + 1))
         for value in values
@@ -167,7 +168,8 @@ def test_the_classifier_adds_what_labelers_support(spark):
 
 def test_long_runs_need_neither_stack_nor_quadratic_time(spark):
     address = "a@b" + ".c" * 50_000
-    rows = [(1, "7" * 200_000), (2, "x" * 200_000), (3, address), (3, address), (None, "a@b.c " * 5000)]
+    rows = [(1, "7" * 200_000), (2, "x" * 200_000), (3, address), (3, address)]
+    rows.append((None, "a@b.c " * 5000))
     result = pii.redact_pii(documents(spark, rows))
     expected = ["7" * 200_000, "x" * 200_000, "[PII]", "[PII]", "[PII] " * 5000]
     assert [row.text for row in by_id(result)] == expected

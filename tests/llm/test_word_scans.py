@@ -21,7 +21,8 @@ def starts_of(phrase: list, text: list) -> list[int]:
 
 def test_names_are_found_wherever_brute_force_finds_them(spark):
     pick = random.Random(1)
-    parts = ["MIT ", "mit-", "License,", "license\n", "Apache_", "General Public ", "É", "MİT ", "x"]
+    parts = ["MIT ", "mit-", "License,", "license\n", "Apache_", "General Public "]
+    parts += ["É", "MİT ", "x"]
     texts = [None, "", *("".join(pick.choices(parts, k=pick.randint(1, 30))) for _ in range(300))]
     result = scan_licenses(with_clashes(documents(spark, texts)), CORE_NAMES)
     for row, text in zip(by_id(result), texts, strict=True):
@@ -48,7 +49,7 @@ def test_edited_notices_are_found_across_diagonals(spark):
     ]
     whole, changed, *others = by_id(scan_licenses(documents(spark, rows)))
     length = len(words_in(NOTICES[0].text))
-    assert [(span.first_word, span.end_word) for span in whole.spans] == [(200_000, 200_000 + length)]
+    assert [span[:2] for span in whole.spans] == [(200_000, 200_000 + length)]
     assert (changed.labels, changed.score) == (["mit"], (length - 2) / (length + 1))
     assert [row.labels for row in others] == [[], [], ["cc-by-nc"], ["cc-by-nc"], ["reserved"]]
 
@@ -70,7 +71,9 @@ def test_contamination_equals_brute_force(spark):
         for at in range(max(len(split) - 9, 1) if split else 0)
     ]
     for row, split in zip(by_id(result), map(words_in, texts), strict=True):
-        found = [(item, at, len(window)) for item, window in windows for at in starts_of(window, split)]
+        found = [
+            (item, at, len(window)) for item, window in windows for at in starts_of(window, split)
+        ]
         assert row.hit_words == sorted({at + step for _, at, size in found for step in range(size)})
         assert row.item_ids == sorted({item for item, _, _ in found})
         assert (row.n_words, row.contaminated) == (len(split), bool(found))
