@@ -5,6 +5,7 @@ and `true` can be told from `"true"`.
 """
 
 import math
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,21 +13,29 @@ from pyspark.sql import functions as F
 # Field type for JSON that must be a string: only strings cast to binary, anything casts to string.
 JSON_TEXT = "binary"
 
-_LEADING_NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
+LEADING_NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
+
+# Drawn at random, so no payload can supply it.
+END_MARKER = secrets.token_hex(12)
 
 
 def parse_document(text: Column) -> Column:
-    """`text` parsed for `extract`; null if it is not JSON.
+    """`text` parsed for `extract`; null unless it is exactly one JSON value.
 
-    Spark's parser stops after the first complete value. Nesting the text in a wrapper makes it
-    notice whatever trails that value.
+    Spark's parser stops after the first complete value. The text is therefore parsed as the first
+    element of an array, and counts only if the second element is the marker that was put there.
     """
-    return F.try_parse_json(F.concat(F.lit('[{"document":'), text, F.lit("}]")))
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
+
+    def is_whole(wrapper: Column) -> Column:
+        return F.try_variant_get(wrapper, "$[1]", "string") == END_MARKER
+
+    return F.get(F.filter(F.array(parsed), is_whole), 0)
 
 
 def extract(document: Column, data_type: str, path: str = "") -> Column:
     """A parsed document, or its part at `path`, as `data_type`; null where the shape differs."""
-    return F.try_variant_get(document, f"$[0].document{path}", data_type)
+    return F.try_variant_get(document, f"$[0]{path}", data_type)
 
 
 def evaluated_once(value: Column) -> Column:
@@ -46,7 +55,7 @@ def json_number(value: Column) -> Column:
 
 def rate_number(value: Column) -> Column:
     """The number a raw rate stands for: itself, 1 for `true`, or a string's leading number."""
-    leading = F.regexp_extract(value.try_cast(JSON_TEXT).cast("string"), _LEADING_NUMBER, 1)
+    leading = F.regexp_extract(value.try_cast(JSON_TEXT).cast("string"), LEADING_NUMBER, 1)
     return F.coalesce(
         json_number(value), F.when(F.to_json(value) == "true", 1.0), leading.try_cast("double")
     )
