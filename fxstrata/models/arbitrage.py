@@ -1,100 +1,118 @@
 """Chains of conversions that end, on one date, with more than they started with.
 
-A quote converts both ways, at its rate or at the inverse. The cycles of a graph are too many
-to list, but a spanning forest gives a basis of them: each quote outside the forest closes one
-cycle, and the gain of any other cycle is a product of theirs.
-"""
+The search is Bellman and Ford's, on log rates, with one join per conversion and all dates at once.
+Every code keeps the most gainful chain that has reached it, never visiting a code twice, until no
+chain can be bettered. A quote that would still better its target then must lead back into its own
+chain, and so closes a gainful cycle.
 
-import math
+One wrong quote can lie on exponentially many cycles, so they cannot all be listed. The result is
+complete in this sense: every gainful chain, of any length, shares a quote with a reported one.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxstrata.defaults import DEFAULT_BASE
-from fxstrata.models import kernels
-from fxstrata.models.daily_graphs import quotes_between_codes, solve_by_size
-from fxstrata.operators.crosses import TOLERANCE
-from fxstrata.operators.graphs import breadth_first, connected_components, two_way_links
+from fxstrata.operators.graphs import two_way_links
+from fxstrata.operators.joins import lookup
+from fxstrata.operators.ordering import latest_rows
 from fxstrata.schemas import RATE_KEY
-from fxstrata.sources.scratch import materialize
+from fxstrata.sources.scratch import ScratchTable, in_steps, materialize
+
+# A smaller log gain per conversion is floating-point error.
+ROUNDING = 1e-12
 
-_LEGS = "array<struct<source: string, target: string, rate: double, inverted: boolean>>"
+_STEPS_PER_WRITE = 4
+_TO_END = 2**30
+_LEGS = "array<struct<source: string, rate: double, inverted: boolean>>"
 
 
-def arbitrage_cycles(silver: DataFrame, min_gain: float = TOLERANCE) -> DataFrame:
-    """One row per quote that closes a cycle gaining more than `min_gain`, of any length.
+def arbitrage_cycles(silver: DataFrame, min_gain: float = 0.0, invert: bool = False) -> DataFrame:
+    """One row per gainful cycle found, named by the quote of its last conversion.
 
-    `currencies` starts and ends with the same code, and `rates` multiply to `gain_factor`.
-    `inverted` tells which conversions run against their quote. Nothing is missed: on a date
-    without rows, no chain at all gains more than `min_gain` per conversion.
+    `currencies` starts and ends with the same code, and `rates` multiply to `gain_factor`. With
+    `invert`, a quote also converts backwards at its inverse, and `inverted` tells where it did.
+    `min_gain` leaves out the rows whose whole cycle gains less; it plays no part in the search.
     """
-    quotes = quotes_between_codes(silver)
-    log_value = F.aggregate("legs", F.lit(0.0), lambda total, leg: total + F.log(_applied(leg)))
-    forest = solve_by_size(quotes, _routes_in_one_task, _routes_across_tasks)
-    routes = materialize(forest.withColumn("log_value", log_value))
-
-    def route_to(end: str) -> DataFrame:
-        route = F.struct("log_value", "legs").alias(end)
-        return routes.select("date", F.col("code").alias(f"{end}_currency"), route)
-
-    surplus = F.col("base.log_value") + F.log("rate") - F.col("target.log_value")
-    closing = (
-        quotes.join(route_to("base"), ["date", "base_currency"])
-        .join(route_to("target"), ["date", "target_currency"])
-        .where(F.abs(surplus) > math.log1p(min_gain))
-    )
 
-    quoted_leg = _leg(F.col("base_currency"), F.col("target_currency"), F.col("rate"), F.lit(False))
-    loop = F.concat(
-        F.array_except("base.legs", "target.legs"),
-        F.array(quoted_leg),
-        _backwards(F.array_except("target.legs", "base.legs")),
-    )
-    legs, gain = F.col("legs"), F.exp(F.abs(surplus))
-    return closing.withColumn("legs", F.when(surplus > 0, loop).otherwise(_backwards(loop))).select(
-        *RATE_KEY,
-        F.size(legs).alias("conversions"),
-        F.array_append(legs.source, legs[0].source).alias("currencies"),
-        F.transform(legs, _applied).alias("rates"),
-        legs.inverted.alias("inverted"),
-        gain.alias("gain_factor"),
-        ((gain - 1) * 100).alias("gain_pct"),
-    )
+    def job() -> DataFrame:
+        links = materialize(_links(silver, invert))
+        return _cycles(links, _best_chains(links)).where(F.col("gain_factor") > 1 + min_gain)
 
+    return in_steps(silver.sparkSession, job)
 
-def _routes_in_one_task(quotes: DataFrame) -> DataFrame:
-    return (
-        two_way_links(quotes.repartition("date"))
-        .groupBy("date")
-        .applyInArrow(
-            lambda links: kernels.spanning_routes(links, DEFAULT_BASE),
-            f"date date, code string, legs {_LEGS}",
-        )
-    )
 
+def _links(silver: DataFrame, invert: bool) -> DataFrame:
+    """The conversions between different codes, without those into a dead end."""
+    quotes = silver.where("base_currency != target_currency")
+    links = two_way_links(quotes.select(*RATE_KEY, F.col("exchange_rate").alias("rate")))
+    links = links.withColumn("rate", F.expr("if(inverted, 1 / rate, rate)"))
+    links = materialize(links if invert else links.where("NOT inverted"))
+    exits = links.select("date", F.col("source").alias("target")).distinct()
+    return lookup(links, exits, ["date", "target"], "left_semi")
 
-def _routes_across_tasks(quotes: DataFrame) -> DataFrame:
-    """Each code's `legs` from the root of its component: USD, or else its smallest code."""
-    links, code = two_way_links(quotes), F.col("code")
-    roots = (
-        connected_components(links, ["date"])
-        .groupBy("date", "component")
-        .agg(F.min_by(code, F.struct(code != DEFAULT_BASE, code)).alias("code"))
-        .withColumn("legs", F.array().cast(_LEGS))
-    )
-    onward = F.array_append("legs", F.struct("source", "target", "rate", "inverted"))
-    return breadth_first(links, roots, ["date"], legs=onward).select("date", "code", "legs")
 
-
-def _leg(source: Column, target: Column, rate: Column, inverted: Column) -> Column:
-    ends = source.alias("source"), target.alias("target")
-    return F.struct(*ends, rate.alias("rate"), inverted.alias("inverted"))
+def _best_chains(links: DataFrame) -> DataFrame:
+    """Per date and `source`, the `legs` of the best chain that ends there, and its log `gain`."""
+    start = links.select("date", "source").distinct()
+    chains = ScratchTable(
+        start.withColumns({"gain": F.lit(0.0), "legs": F.array().cast(_LEGS), "new": F.lit(True)})
+    )
+    # A link from each code to itself, without a rate, lets a chain stand until it is bettered.
+    moves = materialize(
+        links.unionByName(start.withColumn("target", F.col("source")), allowMissingColumns=True)
+    )
+    while not chains.rows.where("new").isEmpty():
+        longer = chains.rows
+        for _ in range(_STEPS_PER_WRITE):
+            longer = _extended(longer, moves)
+        previous, chains = chains, ScratchTable(longer)
+        previous.discard()
+    return chains.rows
+
+
+def _extended(chains: DataFrame, moves: DataFrame) -> DataFrame:
+    goes_on = F.isnotnull("rate")
+    gain = F.col("gain") + F.zeroifnull(F.log("rate"))
+    offer = F.struct(
+        (gain - F.when(goes_on, ROUNDING).otherwise(0.0)).alias("merit"),
+        gain.alias("gain"),
+        F.when(goes_on, _with_last_leg()).otherwise(F.col("legs")).alias("legs"),
+        goes_on.alias("new"),
+    )
+    return (
+        moves.join(chains.hint("shuffle_hash"), ["date", "source"])
+        .where(~goes_on | (F.col("new") & ~F.array_contains("legs.source", F.col("target"))))
+        .groupBy("date", F.col("target").alias("source"))
+        .agg(F.max(offer).alias("best"))
+        .select("date", "source", "best.gain", "best.legs", "best.new")
+    )
 
 
-def _backwards(legs: Column) -> Column:
-    turned = F.transform(legs, lambda leg: _leg(leg.target, leg.source, leg.rate, ~leg.inverted))
-    return F.reverse(turned)
+def _with_last_leg() -> Column:
+    return F.array_append("legs", F.struct("source", "rate", "inverted"))
 
 
-def _applied(leg: Column) -> Column:
-    return F.when(leg.inverted, 1 / leg.rate).otherwise(leg.rate)
+def _cycles(links: DataFrame, chains: DataFrame) -> DataFrame:
+    first_visit, cycle = F.array_position("legs.source", F.col("target")), F.col("cycle")
+    log_gain = F.aggregate(cycle["rate"], F.lit(0.0), lambda total, rate: total + F.log(rate))
+    since_then = F.slice(_with_last_leg(), first_visit, _TO_END)
+    currencies = F.array_append(cycle["source"], F.col("target"))
+    closed = (
+        links.join(chains, ["date", "source"])
+        .withColumn("cycle", F.when(first_visit > 0, since_then))
+        .withColumn("gain", log_gain)
+        .where(F.col("gain") > ROUNDING)
+        .withColumn("leg_set", F.sort_array(F.arrays_zip(cycle, F.slice(currencies, 2, _TO_END))))
+    )
+    # Several codes may have found the same cycle, each starting it elsewhere.
+    return latest_rows(closed, ["date", "leg_set"], ["source"]).select(
+        "date",
+        F.expr("if(inverted, target, source)").alias("base_currency"),
+        F.expr("if(inverted, source, target)").alias("target_currency"),
+        F.size(cycle).alias("conversions"),
+        currencies.alias("currencies"),
+        cycle["rate"].alias("rates"),
+        cycle["inverted"].alias("inverted"),
+        F.exp("gain").alias("gain_factor"),
+        (F.expm1("gain") * 100).alias("gain_pct"),
+    )

@@ -1,7 +1,8 @@
 """How the targets of one base move together.
 
-Each base's changes form one matrix of targets by dates. Silver keeps a single snapshot per
-base and date, so the calendar and the width of a snapshot bound it, not the number of pulls.
+Each base's changes form one matrix, with a column per date and a row per target that has enough
+changes. It grows with the calendar and with the targets a base has ever had, but neither with the
+number of pulls nor with that of bases.
 """
 
 from pyspark.sql import DataFrame

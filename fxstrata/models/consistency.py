@@ -1,79 +1,137 @@
 """One consistent USD value per currency and date, from quotes that slightly conflict.
 
 In logarithms each quote says value(target) - value(base) = rate. With USD fixed at zero, the
-least-squares values solve a linear system in the Laplacian of the date's quote graph.
-Conjugate gradients solve it: inside one task for a date of checked size, and as a series of
-joins for a larger one.
-"""
+least-squares values solve a linear system in the Laplacian of the date's quote graph. Conjugate
+gradients solve it for all dates together, with one join and one written table per step.
 
-from functools import reduce
+The codes of a date are dealt into blocks of bounded size, and each step is preconditioned by
+solving every block on its own. The fewer quotes run between blocks, the fewer steps it takes.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxstrata.defaults import DEFAULT_BASE
 from fxstrata.models import kernels
-from fxstrata.models.daily_graphs import per_date, quotes_between_codes, solve_by_size
-from fxstrata.operators.graphs import breadth_first, two_way_links
-from fxstrata.sources.scratch import ScratchTable, materialize
+from fxstrata.operators.graphs import connected_components, two_way_links
+from fxstrata.operators.joins import lookup
+from fxstrata.schemas import DOUBLE, RATE_KEY, schema
+from fxstrata.session import SOLVER_BLOCK_CODES
+from fxstrata.sources.scratch import ScratchTable, in_steps, materialize
+
+# A date is solved when its squared residual has shrunk by this factor.
+RESIDUAL_SHRINK = 1e-26
+
+# Without rounding, n unknowns take n steps at most. Beyond so many times that, the solver stalled.
+STEPS_PER_UNKNOWN = 10
 
 _NODE = ["date", "code"]
+_CARRIED = "block log_value residual direction response initial_size last_size last_step".split()
 
 
 def consistent_usd_values(silver: DataFrame) -> DataFrame:
-    """`units_per_usd` of every code that some chain of one date's quotes links to USD."""
-    values = solve_by_size(quotes_between_codes(silver), _solve_in_one_task, _solve_across_tasks)
-    return values.select(
-        "date", F.col("code").alias("currency_code"), F.exp("log_value").alias("units_per_usd")
-    )
+    """`units_per_usd` of every code that some chain of one date's quotes links to USD.
+
+    Raises ArithmeticError rather than return values that have not converged.
+    """
+
+    def job() -> DataFrame:
+        quotes = silver.where("base_currency != target_currency").select(*RATE_KEY, "exchange_rate")
+        links = materialize(two_way_links(quotes))
+        unknowns = materialize(_linked_to_usd(links))
+        sizes = materialize(unknowns.groupBy("date").agg(F.count("*").alias("codes")))
+        most_codes = sizes.agg(F.max("codes")).first()[0] or 0
+        system = materialize(_system(links, unknowns, sizes))
+        values = _solve(system, most_codes * STEPS_PER_UNKNOWN).select(
+            "date", F.col("code").alias("currency_code"), F.exp("log_value").alias("units_per_usd")
+        )
+        return values.union(sizes.select("date", F.lit(DEFAULT_BASE), F.lit(1.0)))
+
+    return in_steps(silver.sparkSession, job)
+
+
+def _per_date(rows: DataFrame) -> DataFrame:
+    """Broadcast a table that has one short row per date, which the calendar bounds."""
+    return F.broadcast(rows)
+
+
+def _linked_to_usd(links: DataFrame) -> DataFrame:
+    components, is_usd = connected_components(links, ["date"]), F.col("code") == DEFAULT_BASE
+    anchors = _per_date(components.where(is_usd))
+    return components.where(~is_usd).join(anchors, ["date", "component"], "left_semi").select(_NODE)
 
 
-def _solve_in_one_task(quotes: DataFrame) -> DataFrame:
-    return quotes.groupBy("date").applyInArrow(
-        lambda rows: kernels.least_squares_values(rows, DEFAULT_BASE),
-        "date date, code string, log_value double",
+def _system(links: DataFrame, unknowns: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The Laplacian as the `weight` of each `code` on an `other`. Its diagonal has the `inflow`."""
+
+    def block(code: str) -> Column:
+        blocks = F.ceil(F.col("codes") / SOLVER_BLOCK_CODES.get(links.sparkSession))
+        return F.pmod(F.xxhash64(code), blocks)
+
+    rise = F.when(F.col("inverted"), -F.log("exchange_rate")).otherwise(F.log("exchange_rate"))
+    arriving = links.withColumnsRenamed({"target": "code", "source": "other"})
+    arriving = lookup(arriving, unknowns, _NODE, "left_semi")
+    diagonal = arriving.groupBy(_NODE).agg(
+        F.col("code").alias("other"), F.count("*").alias("weight"), F.sum(rise).alias("inflow")
+    )
+    between = arriving.where(F.col("other") != DEFAULT_BASE).select(
+        *_NODE, "other", F.lit(-1.0).alias("weight")
+    )
+    return (
+        diagonal.unionByName(between, allowMissingColumns=True)
+        .join(_per_date(sizes), "date")
+        .withColumns({"block": block("code"), "within_block": block("code") == block("other")})
+        .drop("codes")
     )
 
 
-def _solve_across_tasks(quotes: DataFrame) -> DataFrame:
+def _solve(system: DataFrame, max_steps: int) -> DataFrame:
     """Iterate all dates together, each with its own step sizes, until each has converged."""
-    rise = F.when(F.col("inverted"), -F.log("rate")).otherwise(F.log("rate"))
-    links = materialize(two_way_links(quotes).withColumn("log_rate", rise))
-    nodes = links.groupBy("date", F.col("target").alias("code")).agg(
-        F.count("*").alias("degree"), F.sum("log_rate").alias("residual")
-    )
-    anchors = nodes.where(F.col("code") == DEFAULT_BASE)
-    unknown = breadth_first(links, anchors, ["date"]).where(F.col("hops") > 0)
-    start = nodes.join(unknown, _NODE, "left_semi").withColumns(
-        dict.fromkeys(["log_value", "direction", "response"], F.lit(0.0))
+    start = system.where("code = other").withColumns(
+        {"residual": F.col("inflow")}
+        | dict.fromkeys(["log_value", "direction", "response"], F.lit(0.0))
         | dict.fromkeys(["initial_size", "last_size", "last_step"], F.lit(None).cast("double"))
     )
-
-    solved = [anchors.select(*_NODE, F.lit(0.0).alias("log_value"))]
-    state = ScratchTable(_with_probe(start, links))
-    while not state.rows.isEmpty():
-        progress = ScratchTable(_progress(state.rows))
-        current = state.rows.drop("initial_size").join(per_date(progress.rows), "date")
-        if not progress.rows.where("converged").isEmpty():
-            solved.append(materialize(current.where("converged").select(*_NODE, "log_value")))
-        following = ScratchTable(_with_probe(_advance(current.where(~F.col("converged"))), links))
+    state, is_open = ScratchTable(_with_probe(start, system)), F.isnotnull("probe")
+    for _ in range(max_steps + 1):
+        progress = _progress(state.rows.where(is_open))
+        current = state.rows.drop("initial_size").join(_per_date(progress), "date", "left")
+        going = F.coalesce("going", F.lit(False))
+        unsolved = system.join(_per_date(progress.where("going")), "date", "left_semi")
+        advanced = _with_probe(_advance(current.where(going)), unsolved)
+        settled = current.where(~going).select(*_NODE, "log_value")
+        following = ScratchTable(advanced.unionByName(settled, allowMissingColumns=True))
         state.discard()
-        progress.discard()
         state = following
-    return reduce(DataFrame.unionByName, solved)
+
+        remaining, broken = state.rows.agg(F.count("probe"), F.count_if(F.isnan("probe"))).first()
+        if broken:
+            break
+        if not remaining:
+            return state.rows
+    raise ArithmeticError("the values of some date did not converge")
 
 
-def _with_probe(state: DataFrame, links: DataFrame) -> DataFrame:
+def _with_probe(state: DataFrame, system: DataFrame) -> DataFrame:
     """Add the preconditioned residual as `probe`, and the Laplacian of that as `echo`."""
-    probed = state.withColumn("probe", F.col("residual") / F.col("degree"))
-    senders = probed.select("date", F.col("code").alias("source"), "probe")
-    received = (
-        links.join(senders, ["date", "source"])
-        .groupBy("date", F.col("target").alias("code"))
-        .agg(F.sum("probe").alias("received"))
+    state = state.select(*_NODE, *_CARRIED)
+    blocks = system.where("within_block").select(
+        *(F.col(name).alias(name) for name in ("date", "block", "code", "other", "weight"))
+    )
+    probed = (
+        state.groupBy("date", "block")
+        .cogroup(blocks.groupBy("date", "block"))
+        .applyInArrow(kernels.solve_block, schema(state.schema, probe=DOUBLE))
+    )
+    # A code's own columns pass through the sum on its diagonal entry, which spares a second join.
+    is_own = F.col("code") == F.col("other")
+    own = (F.max(F.when(is_own, F.col(name))).alias(name) for name in [*_CARRIED, "probe"])
+    return (
+        system.select(*_NODE, "other", "weight")
+        .join(probed, _NODE)
+        .groupBy("date", F.col("other").alias("code"))
+        .agg(*own, F.sum(F.col("weight") * F.col("probe")).alias("echo"))
     )
-    echo = F.col("residual") - F.zeroifnull("received")
-    return probed.join(received, _NODE, "left").withColumn("echo", echo).drop("received")
 
 
 def _progress(state: DataFrame) -> DataFrame:
@@ -83,7 +141,7 @@ def _progress(state: DataFrame) -> DataFrame:
         size.alias("size"),
         initial_size.alias("initial_size"),
         F.sum(F.col("echo") * F.col("probe")).alias("curvature"),
-        ((size <= initial_size * kernels.RESIDUAL_SHRINK) | F.isnan(size)).alias("converged"),
+        ((size > initial_size * RESIDUAL_SHRINK) | F.isnan(size)).alias("going"),
     )
 
 
@@ -98,7 +156,7 @@ def _advance(state: DataFrame) -> DataFrame:
         .withColumn("step", size / curvature)
         .select(
             *_NODE,
-            "degree",
+            "block",
             "initial_size",
             (F.col("residual") - step * response).alias("residual"),
             (F.col("log_value") + step * direction).alias("log_value"),

@@ -12,9 +12,6 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Conjugate gradients stop when the squared residual has shrunk by this factor.
-RESIDUAL_SHRINK = 1e-26
-
 
 def correlations(changes: pa.Table, min_dates: int) -> pa.Table:
     """Pearson correlation of each two targets of one base, over the dates that both have."""
@@ -76,64 +73,17 @@ def _change_matrix(changes: pa.Table) -> tuple[pa.Array, np.ndarray]:
     return targets, matrix
 
 
-def least_squares_values(quotes: pa.Table, anchor: str) -> pa.Table:
-    """Log values of the codes linked to `anchor` that best explain one date's log rates."""
-    codes, (base, target) = _number(quotes["base_currency"], quotes["target_currency"])
-    fixed = pc.equal(codes, anchor).to_numpy(zero_copy_only=False)
-    linked = fixed.copy()
-    while (crossing := linked[base] != linked[target]).any():
-        linked[base[crossing]] = linked[target[crossing]] = True
-
-    def net_inflow(flow: np.ndarray) -> np.ndarray:
-        net = np.bincount(target, flow, len(codes)) - np.bincount(base, flow, len(codes))
-        return net * (linked & ~fixed)
-
-    degree = np.bincount(np.concatenate([base, target]))
-    value = np.zeros(len(codes))
-    residual = net_inflow(np.log(quotes["rate"].to_numpy()))
-    direction = residual / degree
-    size = initial_size = residual @ direction
-    while size > initial_size * RESIDUAL_SHRINK:
-        response = net_inflow(direction[target] - direction[base])
-        step = size / (direction @ response)
-        value += step * direction
-        residual -= step * response
-        size, previous_size = residual @ (residual / degree), size
-        direction = residual / degree + size / previous_size * direction
-    return pa.table(
-        {"date": pa.repeat(quotes["date"][0], len(codes)), "code": codes, "log_value": value}
-    ).filter(linked)
-
-
-def spanning_routes(links: pa.Table, anchor: str) -> pa.Table:
-    """The links of one date that lead to each code, breadth first, from its component's root."""
-    legs = links.select(["source", "target", "rate", "inverted"]).sort_by("inverted")
-    codes, (source, target) = _number(legs["source"], legs["target"])
-    exits: list[list[tuple[int, int]]] = [[] for _ in range(len(codes))]
-    for leg, (start, end) in enumerate(zip(source.tolist(), target.tolist())):
-        exits[start].append((leg, end))
-
-    routes: dict[int, list[int]] = {}
-    for root in (max(codes.index(anchor).as_py(), 0), *range(len(codes))):
-        level = [] if root in routes else [root]
-        routes.setdefault(root, [])
-        while level:
-            starts, level = sorted(level), []
-            for start in starts:
-                for leg, end in exits[start]:
-                    if end not in routes:
-                        routes[end] = [*routes[start], leg]
-                        level.append(end)
-
-    taken = pa.array(routes.values(), pa.list_(pa.int64()))
-    steps = legs.to_struct_array().combine_chunks().take(taken.values)
-    return pa.table(
-        {
-            "date": pa.repeat(links["date"][0], len(codes)),
-            "code": codes.take(list(routes)),
-            "legs": pa.ListArray.from_arrays(taken.offsets, steps),
-        }
-    )
+def solve_block(unknowns: pa.Table, entries: pa.Table) -> pa.Table:
+    """Add as `probe` the solution of one block's matrix `entries` for the `residual` column."""
+    codes = unknowns["code"].combine_chunks()
+    places = tuple(pc.index_in(entries[end], codes).to_numpy() for end in ("code", "other"))
+    matrix = np.zeros((len(codes), len(codes)))
+    np.add.at(matrix, places, entries["weight"].to_numpy())
+    residual = unknowns["residual"].to_numpy()
+    probe = residual / matrix.diagonal()
+    coupled = np.unique(places[0][places[0] != places[1]])
+    probe[coupled] = np.linalg.solve(matrix[np.ix_(coupled, coupled)], residual[coupled])
+    return unknowns.append_column("probe", pa.array(probe))
 
 
 def _number(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:

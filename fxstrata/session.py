@@ -31,7 +31,7 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
 
 @dataclass(frozen=True)
 class Threshold:
-    """A size at which a job changes strategy. It never changes a result."""
+    """A size that shapes a job's plan. It never changes a result."""
 
     key: str
     default: int
@@ -46,8 +46,8 @@ HOT_KEY_ROWS = Threshold("spark.fxstrata.hotKeyRows", 200_000)
 # A list of keys up to this long may be broadcast to filter a large table without a shuffle.
 BROADCAST_KEYS = Threshold("spark.fxstrata.broadcastKeys", 1_000_000)
 
-# A date with more quotes than this is reconciled by the whole cluster instead of one task.
-TASK_SOLVER_QUOTES = Threshold("spark.fxstrata.taskSolverQuotes", 1_000_000)
+# The codes of a date are dealt into blocks of about this many when its quotes are reconciled.
+SOLVER_BLOCK_CODES = Threshold("spark.fxstrata.solverBlockCodes", 1_000)
 
 # A keyed table is rewritten whole once this many merges lie on top of its last full version.
 COMPACT_AFTER_MERGES = Threshold("spark.fxstrata.compactAfterMerges", 16)

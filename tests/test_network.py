@@ -8,10 +8,11 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from fxstrata.models import consistency
 from fxstrata.models.arbitrage import arbitrage_cycles
 from fxstrata.models.consistency import consistent_usd_values
 from fxstrata.operators.network import conversion_routes, pegged_blocs
-from fxstrata.session import TASK_SOLVER_QUOTES
+from fxstrata.session import SOLVER_BLOCK_CODES
 from tests.builders import day, series, silver
 from tests.compare import assert_same_rows, rows_of
 
@@ -52,22 +53,22 @@ def values_by_hand(quotes: list[tuple]) -> list[tuple]:
     return values
 
 
-def best_gain_per_conversion(quotes: list[tuple]) -> float:
-    """The greatest mean log gain over all simple cycles."""
+def gainful_cycles(quotes: list[tuple], invert: bool) -> dict[frozenset, float]:
+    """The gain of every gainful simple cycle, by its legs as (date, base, target, inverted)."""
     exits = defaultdict(list)
-    for _, base, target, rate in quotes:
+    for date, base, target, rate in quotes:
         if base != target:
-            exits[base].append((target, math.log(rate)))
-            exits[target].append((base, -math.log(rate)))
+            exits[date, base].append(((date, target), (date, base, target, False), rate))
+            exits[date, target] += [((date, base), (date, base, target, True), 1 / rate)] * invert
 
-    def gains(path: list[str], total: float):
-        for code, step in exits[path[-1]]:
-            if code == path[0]:
-                yield (total + step) / len(path)
-            elif code not in path:
-                yield from gains([*path, code], total + step)
+    def cycles(path: list[tuple], legs: frozenset, gain: float):
+        for node, leg, rate in exits[path[-1]]:
+            if node == path[0] and gain * rate > 1 + 1e-11:
+                yield legs | {leg}, gain * rate
+            elif node not in path:
+                yield from cycles([*path, node], legs | {leg}, gain * rate)
 
-    return max(gain for code in list(exits) for gain in gains([code], 0.0))
+    return dict(found for node in exits for found in cycles([node], frozenset(), 1.0))
 
 
 def test_routes_agree_with_brute_force(spark):
@@ -94,9 +95,9 @@ def test_a_long_chain_of_pegs_is_one_bloc(spark):
     assert_same_rows(pegged_blocs(silver(spark, rates)), expected)
 
 
-@pytest.mark.parametrize("task_quotes", [TASK_SOLVER_QUOTES.default, 4])
-def test_consistent_values_are_the_least_squares_solution(spark, configure, task_quotes):
-    configure(TASK_SOLVER_QUOTES.key, task_quotes)
+@pytest.mark.parametrize("block_codes", [SOLVER_BLOCK_CODES.default, 2])
+def test_consistent_values_are_the_least_squares_solution(spark, configure, block_codes):
+    configure(SOLVER_BLOCK_CODES.key, block_codes)
     quotes = random_quotes(5, ["USD", "", "É", "usd", "A", "B"], 12, 0.3, dates=(1, 2))
     quotes += random_quotes(6, list("ABCD"), 9, 0.3, dates=(3,))
     quotes += [(day(1), "ISLE", "REEF", 2.0), (day(4), "EUR", "USD", 4.0)]
@@ -111,36 +112,39 @@ def test_consistent_values_stay_exact_along_a_long_chain(spark):
     assert_same_rows(consistent_usd_values(silver(spark, quotes)), expected)
 
 
-def test_reported_cycles_are_real_and_no_gainful_date_is_missed(spark):
-    codes = ["USD", "", "É", "A", "B", "C"]
-    quotes = random_quotes(1, codes, 9, 0.0, dates=range(1, 4))
-    quotes += random_quotes(2, codes, 9, 0.0005, dates=range(4, 14))
-    quotes += random_quotes(3, codes[1:], 9, 0.05, dates=range(14, 20))
-    rate_of = {quote[:3]: quote[3] for quote in quotes}
-    cycles = arbitrage_cycles(silver(spark, quotes)).collect()
-
-    for cycle in cycles:
-        assert cycle.currencies[0] == cycle.currencies[-1]
-        assert len(set(cycle.currencies)) == cycle.conversions
-        applied = [
-            1 / rate_of[cycle.date, bought, sold] if inverted else rate_of[cycle.date, sold, bought]
-            for (sold, bought), inverted in zip(pairwise(cycle.currencies), cycle.inverted)
-        ]
-        assert cycle.rates == pytest.approx(applied)
-        assert cycle.gain_factor == pytest.approx(math.prod(applied)) and cycle.gain_factor > 1.001
-
-    quiet = {day(number) for number in range(1, 20)} - {cycle.date for cycle in cycles}
-    assert {day(1), day(2), day(3)} < quiet and day(14) not in quiet
-    for date in quiet:
-        assert best_gain_per_conversion([q for q in quotes if q[0] == date]) <= math.log(1.001)
+def test_a_solver_that_does_not_converge_raises(spark, monkeypatch):
+    monkeypatch.setattr(consistency, "STEPS_PER_UNKNOWN", 0)
+    with pytest.raises(ArithmeticError, match="converge"):
+        consistent_usd_values(silver(spark, [(day(1), "USD", "EUR", 2.0)]))
 
 
-def test_large_dates_give_the_same_cycles_as_small_ones(spark, configure):
-    quotes = random_quotes(4, ["USD", "", "É", *"ABCDEFG"], 11, 0.05, dates=range(1, 9))
-    in_one_task = rows_of(arbitrage_cycles(silver(spark, quotes)))
-    configure(TASK_SOLVER_QUOTES.key, 8)
-    assert len(in_one_task) > 8
-    assert_same_rows(arbitrage_cycles(silver(spark, quotes)), in_one_task)
+@pytest.mark.parametrize("invert", [False, True])
+def test_cycles_agree_with_brute_force(spark, invert):
+    codes = ["USD", "", "É", "A", "B", "C"]
+    quotes = random_quotes(1, codes, 14, 0.0, dates=range(1, 4))
+    quotes += random_quotes(2, codes, 14, 0.0005, dates=range(4, 24))
+    quotes += random_quotes(3, codes[1:], 9, 0.05, dates=range(24, 44))
+    expected, reported = gainful_cycles(quotes, invert), set()
+
+    for cycle in arbitrage_cycles(silver(spark, quotes), invert=invert).collect():
+        legs = [
+            (cycle.date, *(ends[::-1] if inverted else ends), inverted)
+            for ends, inverted in zip(pairwise(cycle.currencies), cycle.inverted, strict=True)
+        ]
+        assert cycle.gain_factor == pytest.approx(expected[frozenset(legs)])
+        assert cycle.gain_factor == pytest.approx(math.prod(cycle.rates))
+        assert (len(legs), legs[-1][:3]) == (cycle.conversions, cycle[:3])
+        assert frozenset(legs) not in reported
+        reported.add(frozenset(legs))
+    assert len(expected) > 40 and all(legs & frozenset().union(*reported) for legs in expected)
+
+
+def test_a_floor_applies_to_the_whole_chain(spark):
+    quotes = [(day(1), "USD", code, 1.0) for code in "ABCD"]
+    quotes += [(day(1), *pair, 1.0009) for pair in pairwise("ABCDA")]
+    quotes += [(day(2), *pair, 1.0004) for pair in pairwise("ABA")]
+    (ring,) = arbitrage_cycles(silver(spark, quotes), min_gain=0.001).collect()
+    assert set(ring.currencies) == set("ABCD") and ring.gain_factor == pytest.approx(1.0009**4)
 
 
 def test_a_long_cycle_away_from_usd_is_found(spark):
