@@ -26,15 +26,20 @@ DEVALUATION_PCT = 10.0
 DEVALUATION_SPREADS = 6.0
 PEG_ROWS = 20
 
-# The median absolute value of a normal variable, in standard deviations.
-_MEDIAN_DEVIATION = 0.6745
+# A jump is measured against the moves of this many earlier rows, or against this least spread.
+EARLIER_ROWS = 60
+LEAST_SPREAD = 1e-4
+
+# The median and the mean absolute value of a normal variable, in standard deviations.
+_MEDIAN_DEVIATION, _MEAN_DEVIATION = 0.6745, 0.7979
 
 
 def volatility_regimes(silver: DataFrame) -> DataFrame:
     """One row per pair and spell. A pair's spells alternate and cover each of its rows once.
 
-    A devaluation is a large move that lasts, and `devalued_currency` is the side that lost by
-    it. A peg breaks when a long-fixed rate moves for good. Either always marks turbulence.
+    A devaluation is a large move that lasts and dwarfs the moves before it, days without a move
+    included, and `devalued_currency` is the side that lost by it. A peg breaks when a long-fixed
+    rate moves for good. Either always marks turbulence.
     """
     rows = F.struct("date", "move", "daily_move", "devaluation", "broken_peg", "evidence")
     histories = _weighed_moves(silver).groupBy(*PAIR).agg(
@@ -87,8 +92,9 @@ def _weighed_moves(silver: DataFrame) -> DataFrame:
     size = F.abs("daily_move")
     usual = F.median(F.when(size > 0, size)).over(whole_pair()) / _MEDIAN_DEVIATION
     spreads = F.col("spreads")
+    earlier = F.avg(size).over(pair_history().rowsBetween(-EARLIER_ROWS, -1)) / _MEAN_DEVIATION
     devaluation = (
-        (spreads >= DEVALUATION_SPREADS)
+        (size >= DEVALUATION_SPREADS * F.greatest(earlier, F.lit(LEAST_SPREAD)))
         & (F.abs(move) >= math.log1p(DEVALUATION_PCT / 100))
         & (F.try_divide("lasting_move", move) >= 0.5)
     )
@@ -102,7 +108,7 @@ def _weighed_moves(silver: DataFrame) -> DataFrame:
     return (
         moves.withColumn("daily_move", move / F.sqrt(days))
         .withColumn("spreads", F.zeroifnull(size / usual))
-        .withColumn("devaluation", devaluation)
+        .withColumn("devaluation", F.coalesce(devaluation, F.lit(False)))
         .withColumn("evidence", evidence)
     )
 

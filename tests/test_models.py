@@ -305,6 +305,16 @@ def test_a_lasting_jump_is_a_devaluation_of_the_side_that_lost(spells, target, l
     assert (spell.regime, spell.devalued_currency) == ("turbulent", loser)
 
 
+def test_a_step_in_a_fixed_rate_is_a_devaluation(spark):
+    rates = series([1] * 40 + [1.3] * 40, target="LONG")
+    rates += series([1] * 15 + [1.5] * 40, target="SHORT")
+    marked = regimes.volatility_regimes(silver(spark, rates)).where("devaluation")
+    assert rows_of(marked, "devalued_currency", "regime", "start_date", "broken_peg") == [
+        ("LONG", "turbulent", day(41), True),
+        ("SHORT", "turbulent", day(16), False),
+    ]
+
+
 def test_a_peg_breaks_only_if_the_rate_stays_away(spells):
     (spell,) = (spell for spell in spells["UNPEGGED"] if spell.broken_peg)
     assert (spell.regime, spell.start_date) == ("turbulent", day(101))
