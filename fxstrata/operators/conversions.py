@@ -1,5 +1,7 @@
 """Callers' requests to price an amount. Rows that share a `request_id` are one request."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from fxstrata.defaults import DEFAULT_BASE
 from fxstrata.functions.codes import requested_base, upper_case
 from fxstrata.functions.dates import utc_date
 from fxstrata.operators.joins import as_of
-from fxstrata.schemas import PAIR
+from fxstrata.schemas import PAIR, RATE_KEY
+from fxstrata.sources.scratch import materialize
 
 TOTALS_KEY = ["request_date", *PAIR]
 
@@ -47,7 +50,8 @@ def price_with_fallback(requests: DataFrame, silver: DataFrame) -> DataFrame:
     """Price clean requests by the first `method` that works; nulls if none does.
 
     The methods are: quoted, same_currency, inverted, and via_usd from USD's quotes of both codes.
-    A rate through USD is as old as the older of its two quotes.
+    A rate through USD is as old as the older of its two quotes. Only requests without a quote of
+    their own look up other pairs.
     """
 
     def offer(method: str, date: Column, rate: Column) -> Column:
@@ -55,44 +59,43 @@ def price_with_fallback(requests: DataFrame, silver: DataFrame) -> DataFrame:
         return F.when(rate.isNotNull(), F.struct(*fields))
 
     base, target, usd = F.col("base_currency"), F.col("target_currency"), F.lit(DEFAULT_BASE)
+    rates = materialize(silver.select(*RATE_KEY, "exchange_rate"))
+    direct = materialize(price(requests, rates))
+    is_quoted = F.isnotnull("exchange_rate")
     quotes = _quotes_in_force(
-        requests,
-        silver,
-        ahead=(base, target),
-        back=(target, base),
-        sold=(usd, base),
-        bought=(usd, target),
+        direct.where(~is_quoted), rates, back=(target, base), sold=(usd, base), bought=(usd, target)
     )
-    ahead, back, sold, bought = map(F.col, ("ahead", "back", "sold", "bought"))
+    back, sold, bought = map(F.col, ("back", "sold", "bought"))
     chosen = F.coalesce(
-        offer("quoted", ahead.date, ahead.rate),
         offer("same_currency", F.lit(None).cast("date"), F.when(base == target, 1.0)),
         offer("inverted", back.date, 1 / back.rate),
         offer("via_usd", F.least(sold.date, bought.date), bought.rate / sold.rate),
     )
     converted = (F.col("amount") * F.col("chosen.exchange_rate")).alias("converted_amount")
-    return quotes.withColumn("chosen", chosen).select("request_id", *PAIR, "chosen.*", converted)
+    derived = quotes.withColumn("chosen", chosen).select("request_id", *PAIR, "chosen.*", converted)
+    quoted = direct.where(is_quoted).withColumn("method", F.lit("quoted"))
+    return quoted.select(derived.columns).union(derived)
 
 
 def _quotes_in_force(
-    requests: DataFrame, silver: DataFrame, **pairs: tuple[Column, Column]
+    requests: DataFrame, rates: DataFrame, **pairs: tuple[Column, Column]
 ) -> DataFrame:
     """Add the `date` and `rate` of each named pair to every request, all in one as-of join."""
+
+    def quote(name: str) -> Column:
+        date, rate = (
+            F.max(F.when(F.col("leg") == name, F.col(part))) for part in ("date", "exchange_rate")
+        )
+        return F.struct(date.alias("date"), rate.alias("rate")).alias(name)
+
     legs = [
         F.struct(F.lit(name).alias("leg"), *(code.alias(end) for code, end in zip(pair, PAIR)))
         for name, pair in pairs.items()
     ]
-    asked = requests.select(
-        F.struct("*").alias("request"), "requested_date", F.inline(F.array(*legs))
-    )
-    rates = silver.select(*PAIR, "date", F.col("exchange_rate").alias("rate"))
-    quote = F.struct("date", "rate")
-    return (
-        as_of(asked, rates, PAIR, "date")
-        .groupBy("request")
-        .agg(*(F.max(F.when(F.col("leg") == name, quote)).alias(name) for name in pairs))
-        .select("request.*", *pairs)
-    )
+    request = F.struct("request_id", *PAIR, "amount").alias("request")
+    asked = requests.select(request, "requested_date", F.inline(F.array(*legs)))
+    answered = as_of(asked, rates, PAIR, "date").groupBy("request").agg(*map(quote, pairs))
+    return answered.select("request.*", *pairs)
 
 
 def daily_totals(priced: DataFrame) -> DataFrame:
@@ -116,13 +119,13 @@ def added_to(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return fresh.join(so_far, TOTALS_KEY, "left").select(*TOTALS_KEY, *map(total, sums))
 
 
-def coverage(priced: DataFrame, stale_after_days: int = 7) -> DataFrame:
+def coverage(priced: DataFrame, run_date: dt.date, stale_after_days: int = 7) -> DataFrame:
     """Per requested pair, the requests that got no rate or an old one. It shows what to load.
 
-    Age counts from the requested date, so a request for the latest rate is never stale.
-    `backfill_from` is the last weekday up to the first date that was served badly.
+    Age counts from the requested date, or from `run_date` if the latest or a future rate was asked
+    for. `backfill_from` is the last weekday up to the first such date that was served badly.
     """
-    asked = F.col("requested_date")
+    asked = F.least("requested_date", F.lit(run_date))
     age = F.datediff(asked, "rate_date")
     is_unpriced, is_stale = F.col("rate_date").isNull(), age > stale_after_days
     trading_day = F.date_sub(asked, F.greatest(F.weekday(asked) - 4, F.lit(0)))

@@ -85,14 +85,18 @@ def inverse_check(silver: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
 def triangle_check(snapshots: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """How often the rate implied through a third currency strays from the direct one.
 
-    Each quote meets the one snapshot of its target, and the two rate maps are intersected. Only
-    closed triangles become rows, so a popular currency causes no blow-up of open paths.
+    Only a quote whose target has a snapshot that day is given the two rate maps, which are then
+    intersected. Only closed triangles become rows, so a popular currency causes no blow-up.
     """
     base, via, target = F.col("base_currency"), F.col("via_currency"), F.col("target_currency")
     others = F.map_filter("rates", lambda code, _: code != base)
     quoted = materialize(snapshots.withColumn("rates", others))
-    first_legs = quoted.select("*", F.explode("rates").alias("via_currency", "first_rate"))
     onward = quoted.select("date", base.alias("via_currency"), F.col("rates").alias("onward"))
+    first_legs = (
+        quoted.select("date", base, F.explode("rates").alias("via_currency", "first_rate"))
+        .join(onward, ["date", "via_currency"], "left_semi")
+        .join(quoted, ["date", "base_currency"])
+    )
     shared = F.array_intersect(F.map_keys("rates"), F.map_keys("onward"))
     ratio = F.col("first_rate") * F.col("onward")[target] / F.col("rates")[target]
     return (

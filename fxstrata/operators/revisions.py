@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxstrata.functions.dates import utc_date
 from fxstrata.functions.payloads import or_no_rates, rate_differences, snapshot_rates
 from fxstrata.functions.series import percent_change
-from fxstrata.operators.joins import lookup
+from fxstrata.operators.joins import as_of, lookup
 from fxstrata.operators.ordering import (
     first_after,
     greatest_after,
     last_before,
+    latest_rows,
     scan,
     split_hot_keys,
     sum_before,
@@ -20,6 +22,8 @@ from fxstrata.sources.scratch import materialize
 # Requests are sorted among the pulls, after those of the same moment.
 _TIMELINE = ["moment", "is_request", "id"]
 
+_MONTH = ["month", "first_seen", "final", "newer"]
+
 
 def rate_changes(bronze: DataFrame) -> DataFrame:
     """One row per pull and target whose valid rate differs from that of the pull before.
@@ -121,9 +125,8 @@ def _served_dates(requests: DataFrame, changes: DataFrame) -> DataFrame:
         *_as_pull(),
         F.when(F.col("old_rate").isNull(), bit).otherwise(-bit).alias("step"),
     )
-    probes = materialize(
-        _months_to_search(requests, changes).select(*keys, *_as_request(), "amount", "days_allowed")
-    )
+    searched = _months_to_search(requests, changes)
+    probes = searched.select(*keys, *_as_request(), "amount", "days_allowed")
     timeline = toggles.unionByName(probes, allowMissingColumns=True)
     masks = scan(
         split_hot_keys(timeline, keys, _TIMELINE), keys, _TIMELINE, mask=sum_before(F.col("step"))
@@ -140,24 +143,53 @@ def _served_dates(requests: DataFrame, changes: DataFrame) -> DataFrame:
 def _months_to_search(requests: DataFrame, changes: DataFrame) -> DataFrame:
     """Pair each request with the months that can hold its rate, usually just one.
 
-    A month is ruled out if the next one has an allowed rate that was final before the request.
+    An as-of join finds the two newest. Older ones are searched only for the requests to which
+    neither offers a rate that was already final.
     """
-    is_final = F.col("new_rate").isNotNull() & F.col("valid_to").isNull()
-    final = F.when(is_final, F.struct("date", "inserted_at"))
-    months = (
-        changes.groupBy(*PAIR, F.trunc("date", "month").alias("month"))
-        .agg(F.min("inserted_at").alias("first_seen"), F.min(final).alias("final"))
-        .withColumn("newer", F.lead("final").over(Window.partitionBy(*PAIR).orderBy("month")))
-    )
-    limit, moment = F.col("requested_date"), F.col("requested_at")
-    outdone = (moment >= F.col("newer.inserted_at")) & (
-        limit.isNull() | (limit >= F.col("newer.date"))
+    limit, moment = F.col("limit"), F.col("requested_at")
+
+    def settles(final: Column) -> Column:
+        allowed = limit.isNull() | (limit >= final["date"])
+        return F.coalesce(allowed & (moment >= final["inserted_at"]), F.lit(False))
+
+    months = materialize(_quoted_months(changes))
+    entry = latest_rows(months, [*PAIR, "opens"], ["month"]).drop(*_MONTH)
+    asked = requests.withColumn("limit", F.col("requested_date")).withColumn(
+        "requested_date", F.least(limit, utc_date(moment))
     )
+    placed = materialize(as_of(asked, entry, PAIR, "opens").where(moment >= F.col("since")))
+
+    near = placed.select("*", F.inline("recent"))
+    unsettled = placed.where(~F.exists("recent.final", settles))
+    far = lookup(unsettled, months.select(*PAIR, *_MONTH), PAIR, "inner")
     return (
-        lookup(requests, months, PAIR, "inner")
+        near.unionByName(far.where(F.col("month") < F.col("recent")[0]["month"]))
         .withColumn("days_allowed", F.least(F.datediff(limit, "month") + 1, F.lit(31)))
         .where((F.col("days_allowed") > 0) & (moment >= F.col("first_seen")))
-        .where(~F.coalesce(outdone, F.lit(False)))
+        .where(~settles(F.col("newer")))
+    )
+
+
+def _quoted_months(changes: DataFrame) -> DataFrame:
+    """Each pair's months, with their first `final` rate and that of the next one as `newer`.
+
+    No request for an earlier day, or made on one, than `opens` can get a rate of this month or a
+    later one. None made before `since` can get a rate of this month or an earlier one.
+    """
+    is_final = F.col("new_rate").isNotNull() & F.col("valid_to").isNull()
+    final = F.when(is_final, F.struct("date", "inserted_at"))
+    onward, backward = (Window.partitionBy(*PAIR).orderBy(way("month")) for way in (F.asc, F.desc))
+    return (
+        changes.groupBy(*PAIR, F.trunc("date", "month").alias("month"))
+        .agg(F.min("inserted_at").alias("first_seen"), F.min(final).alias("final"))
+        .withColumn("newer", F.lead("final").over(onward))
+        .withColumns(
+            {
+                "recent": F.collect_list(F.struct(*_MONTH)).over(onward.rowsBetween(-1, 0)),
+                "since": F.min("first_seen").over(onward),
+                "opens": F.min(F.least("month", utc_date(F.col("first_seen")))).over(backward),
+            }
+        )
     )
 
 

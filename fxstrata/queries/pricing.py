@@ -1,11 +1,21 @@
 """Converting amounts, and rates for days and pairs that the feed does not quote."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fxstrata.models import consistency
-from fxstrata.operators import conversions, crosses, network, periods, revisions
+from fxstrata.operators import conversions, crosses, network, periods, revaluation, revisions
 from fxstrata.plans import publish
-from fxstrata.queries.common import bronze_of, every_pull_of, requests_of, silver_of, snapshots_of
+from fxstrata.queries.common import (
+    AS_OF,
+    bronze_of,
+    every_pull_of,
+    requests_of,
+    silver_of,
+    snapshots_of,
+    tables,
+)
 from fxstrata.schemas import PAIR
 from fxstrata.sources.scratch import scratch_folder
 
@@ -27,10 +37,19 @@ def restated_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.restated_conversions(requests, every_pull_of(spark, data_dir))
 
 
-def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_coverage(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Which requested pairs get no rate or an old one, and from when they need a backfill."""
     requests = conversions.with_target(requests_of(spark, data_dir))
-    return conversions.coverage(conversions.price(requests, silver_of(spark, data_dir)))
+    priced = conversions.price(requests, silver_of(spark, data_dir))
+    return conversions.coverage(priced, as_of.date())
+
+
+def month_end_revaluation(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
+) -> DataFrame:
+    """Each pair's accumulated amounts at every month's closing rate, and the unrealized gain."""
+    (requests,) = tables(spark, data_dir, "rate_requests")
+    return revaluation.month_end_revaluation(requests, silver_of(spark, data_dir), as_of.date())
 
 
 def approx_top_requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 from decimal import Decimal
 
 from fxstrata import schemas
-from fxstrata.operators import conversions, revisions
+from fxstrata.operators import conversions, revaluation, revisions
 from tests.builders import NOON, bronze, day, frame, later, numbered, pull, silver
 from tests.compare import rows_of
 
@@ -39,12 +39,62 @@ def test_coverage_asks_for_a_backfill_from_a_trading_day(spark):
     rates = silver(spark, [(day(1), "USD", "EUR", 2.0)])
     asked = [request("USD", "EUR", day(8)), request("USD", "EUR", day(9))]
     priced = conversions.price(requests(spark, *asked, request("USD", "GBP", day(7))), rates)
-    assert rows_of(conversions.coverage(priced)) == [
+    assert rows_of(conversions.coverage(priced, day(30))) == [
         ("USD", "EUR", 2, 0, 1, 8, day(9)),
         ("USD", "GBP", 1, 1, 0, None, day(5)),
     ]
 
 
+def test_coverage_measures_latest_and_future_requests_from_the_run_date(spark):
+    rates = silver(spark, [(day(1), "USD", "OLD", 2.0), (day(19), "USD", "NEW", 2.0)])
+    asked = [
+        request("USD", code, date) for code in ("OLD", "NEW", "NONE") for date in (None, day(90))
+    ]
+    priced = conversions.price(requests(spark, *asked), rates)
+    assert rows_of(conversions.coverage(priced, run_date=day(21))) == [
+        ("USD", "NEW", 2, 0, 0, 2, None),
+        ("USD", "NONE", 2, 2, 0, None, day(19)),
+        ("USD", "OLD", 2, 0, 2, 20, day(19)),
+    ]
+
+
+def test_revaluation_carries_balance_and_rate_through_quiet_months(spark):
+    rates = [(day(number), "USD", "EUR", rate) for number, rate in ((2, 2.0), (30, 3.0), (63, 5.0))]
+    booked = numbered(
+        [
+            request("usd", "eur", day(1)),
+            request("", "EUR", day(2)),
+            (None, "EUR", None, Decimal(-4), NOON),
+            ("USD", "EUR", day(3), None, NOON),
+            request("USD", "EUR", day(123)),
+            request("EUR", "USD", day(3)),
+        ]
+    )
+    logged = frame(spark, schemas.RATE_REQUESTS, booked * 2)
+    result = revaluation.month_end_revaluation(logged, silver(spark, rates), through=day(100))
+    assert [row[2:] for row in rows_of(result)] == [
+        (day(30), 6, 8.0, 3.0, 18.0, 10.0),
+        (day(61), 6, 8.0, 3.0, 18.0, 10.0),
+        (day(92), 6, 8.0, 5.0, 30.0, 22.0),
+        (day(122), 6, 8.0, 5.0, 30.0, 22.0),
+    ]
+
+
+def test_the_search_widens_past_several_withdrawn_months_and_sees_future_dates(spark):
+    withdrawn = [
+        pull(number, rates, at=later(minutes))
+        for number in (-70, -40, -10, 1)
+        for minutes, rates in ((0, {"EUR": 5}), (5, {}))
+    ]
+    revised = [pull(-200, {"EUR": 1}, at=later(0)), pull(-200, {"EUR": 2}, at=later(30))]
+    ahead = [pull(100, {"EUR": 7}, at=later(15)), pull(100, {"EUR": 8}, at=later(30))]
+    asked = [request("USD", "EUR", at=later(10)), request("USD", "EUR", at=later(20))]
+    asked.append(request("USD", "EUR", day(99), at=later(20)))
+    log = bronze(spark, *withdrawn, *revised, *ahead)
+    restated = revisions.restated_conversions(requests(spark, *asked), log)
+    assert rows_of(restated, "request_id", "served_rate") == [(1, 1.0), (2, 7.0), (3, 1.0)]
+
+
 def test_a_withdrawal_sends_requests_back_to_an_older_month_that_is_later_revised(spark):
     log = bronze(
         spark,
