@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxstrata.functions.dates import utc_moment
 from fxstrata.operators import gold, settings
-from fxstrata.plans import append, dimensions, loading, publish, refresh
+from fxstrata.plans import append, catalog, dimensions, journal, loading, publish, refresh
 from fxstrata.queries import catalogue
 from fxstrata.session import build_session
 from fxstrata.sources.dataset import Dataset
@@ -25,6 +25,15 @@ _FOLLOWERS = {
     "runs": monitoring.start_load_runs,
 }
 
+# The input table of each streaming job.
+_STREAMED = {
+    "polls": "feed_responses",
+    "revisions": "pending_snapshots",
+    "conversions": "rate_requests",
+    "health": "feed_responses",
+    "alerts": "feed_responses",
+}
+
 _ARGUMENTS = {
     "store": {"help": "folder of the store"},
     "inputs": {"help": "dataset folder with the input tables, each as NAME.parquet"},
@@ -32,7 +41,11 @@ _ARGUMENTS = {
     "landed": {"help": "folder of landed responses, as JSON lines"},
     "statement": {"help": "SQL over the store's tables and views"},
     "query": {"choices": list(catalogue()), "metavar": "QUERY", "help": "one of: %(choices)s"},
-    "job": {"choices": ["polls", "revisions", "conversions", "health", "alerts"]},
+    "namespace": {"help": "SQL namespace that gets the store's names"},
+    "date": {"type": dt.date.fromisoformat, "help": "YYYY-MM-DD"},
+    "base": {"help": "base currency, exactly as stored"},
+    "codes": {"nargs": "*", "help": "currencies that the snapshot should have"},
+    "job": {"choices": list(_STREAMED)},
     "table": {"choices": list(_FOLLOWERS)},
     "--adopt": {"metavar": "DATASET", "help": "start on top of this dataset without copying it"},
     "--copy": {"metavar": "DATASET", "help": "start with a copy of this dataset"},
@@ -104,26 +117,42 @@ class _Commands:
         store, every = self._store(), self.args.every
         match self.args.job:
             case "polls":
-                inputs = self._arriving("feed_responses"), self._settings()
+                inputs = self._arriving(), self._settings()
                 job = ingest.start_poll_ingest(store, *inputs, metadata=self._edits(), every=every)
             case "revisions":
-                pending = self._arriving("pending_snapshots")
-                job = ingest.start_revision_ingest(store, pending, every=every)
+                job = ingest.start_revision_ingest(store, self._arriving(), every=every)
             case "conversions":
-                requests = self._arriving("rate_requests")
-                job = serving.start_conversion_totals(store, requests, every=every)
+                job = serving.start_conversion_totals(store, self._arriving(), every=every)
             case "health":
-                responses = self._arriving("feed_responses")
+                responses = self._arriving()
                 job = monitoring.start_feed_health(store, responses, every=every)
             case "alerts":
-                inputs = self._arriving("feed_responses"), self._settings()
+                inputs = self._arriving(), self._settings()
                 job = monitoring.start_quality_alerts(store, *inputs, every=every)
-        job.awaitTermination()
+        if self.args.landing:
+            landing = Landing(self.spark, self.args.landing, _STREAMED[self.args.job])
+            watcher = ingest.start_line_quarantine(store, self.args.job, landing, every=every)
+            if every:
+                return self.spark.streams.awaitAnyTermination()
+            watcher.awaitTermination()
+        return job.awaitTermination()
 
     def follow(self) -> None:
         """Keep a table current from the stream of Bronze appends."""
         _FOLLOWERS[self.args.table](self._store(), every=self.args.every).awaitTermination()
 
+    def journal(self) -> DataFrame:
+        """Show what every daily load and backfill decided and found."""
+        return journal.Journal(self._store()).outcomes()
+
+    def validate(self) -> DataFrame:
+        """Check one date and base against a list of currencies."""
+        return self._store().validate(self.args.date, self.args.base, self.args.codes)
+
+    def publish(self) -> None:
+        """Give the store SQL names that last as long as the configured catalog."""
+        catalog.publish_names(self._store(), self.args.namespace)
+
     def latest(self) -> DataFrame:
         """Show rate, change and average of every pair on the newest date."""
         store = self._store()
@@ -171,10 +200,14 @@ class _Commands:
         return inputs.read("currency_metadata") if inputs.has("currency_metadata") else None
 
     def _records(self, table: str) -> DataFrame:
-        folder = self.args.landing
-        return Landing(self.spark, folder, table).read() if folder else self._inputs().read(table)
-
-    def _arriving(self, table: str) -> DataFrame:
+        if not self.args.landing:
+            return self._inputs().read(table)
+        landing = Landing(self.spark, self.args.landing, table)
+        journal.quarantine_lines(self._store(), self.args.run.__name__, landing.unreadable_lines())
+        return landing.read()
+
+    def _arriving(self) -> DataFrame:
+        table = _STREAMED[self.args.job]
         if self.args.landing:
             return Landing(self.spark, self.args.landing, table).stream()
         return self._inputs().stream(table)
@@ -193,6 +226,9 @@ _SIGNATURES = {
     _Commands.refresh: "store --rebuild --output",
     _Commands.stream: "job store inputs --landing --every",
     _Commands.follow: "table store --every",
+    _Commands.journal: "store --output",
+    _Commands.validate: "store date base codes --output",
+    _Commands.publish: "store namespace",
     _Commands.latest: "store --output",
     _Commands.sheet: "store folder",
     _Commands.sql: "store statement --output",

@@ -43,14 +43,20 @@ def high_water_marks(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy("base_currency").agg(F.max("fetch_date").alias("latest_date"))
 
 
-def load_marks(traced_bronze: DataFrame) -> DataFrame:
-    """The marks that gate polls.
+def load_marks(traced_bronze: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The marks that gate polls: the `earlier` ones, raised by some pulls.
 
-    A pull counts for the base it was requested under, so an answer that names another base is
-    not loaded again on every run.
+    `stored_date` is the newest date stored under a base. `polled_date` differs only where the feed
+    answered a poll under another base: it counts that pull for the base that was asked for.
     """
-    polled = F.coalesce("requested_base", "base_currency")
-    return high_water_marks(traced_bronze.withColumn("base_currency", polled))
+    was_polled = F.isnotnull("requested_base") & F.isnull("requested_date")
+    polled_base = F.when(was_polled, F.col("requested_base")).otherwise(F.col("base_currency"))
+    no_date = F.lit(None).cast("date")
+    both_ways = F.stack(
+        F.lit(2), "base_currency", "fetch_date", no_date, polled_base, no_date, "fetch_date"
+    )
+    marks = [F.max(name).alias(name) for name in ("stored_date", "polled_date")]
+    return earlier.union(traced_bronze.select(both_ways)).groupBy("base_currency").agg(*marks)
 
 
 def load_lag(bronze: DataFrame, settings: DataFrame, run_date: dt.date) -> DataFrame:

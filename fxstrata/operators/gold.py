@@ -1,6 +1,9 @@
 """Gold: every Silver rate with its change, its trailing average and dimension attributes."""
 
 import datetime as dt
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +13,11 @@ from fxstrata.operators.joins import fits_broadcast
 from fxstrata.operators.ordering import latest_rows, sorted_by
 from fxstrata.operators.silver import (
     RELOAD,
+    answer_lookups,
     change_type,
     cleaned_rates,
     rate_filter,
-    replaced_snapshots,
+    replaced_span,
     unpack,
 )
 from fxstrata.schemas import AGGREGATED_RATES, CLEANED_RATES, PAIR, RATE_KEY
@@ -26,6 +30,14 @@ VALUES = ["exchange_rate", "rate_change_pct", "seven_day_avg"]
 # Long enough to hold a full average for a pair that is published on most weekdays.
 _RECENT_DAYS = 14
 
+# How many other rows a rate's average reaches, and how many days hold them even across an outage.
+_REACH = AVERAGE_ROWS - 1
+_NEARBY_DAYS = 28
+_SHORT = ["short_before", "short_after"]
+
+# Reads the stored rows from one date through another; None leaves that end open.
+StoredSpan = Callable[[dt.date | None, dt.date | None], DataFrame]
+
 
 def with_metrics(silver: DataFrame) -> DataFrame:
     """Add `rate_change_pct` and `seven_day_avg`. Both count rows, not days: gaps stay open."""
@@ -76,10 +88,22 @@ def find_rates(
     start_date: dt.date | str | None = None,
     end_date: dt.date | str | None = None,
 ) -> DataFrame:
-    """Gold rows of an optional target and date range, by date. Metrics see earlier rows too."""
+    """Stored Gold rows of an optional target and date range, by date."""
     return sorted_by(gold.where(rate_filter(target_currency, start_date, end_date)), *RATE_KEY)
 
 
+def answer_range_lookups(
+    silver: DataFrame, currencies: DataFrame, calendar: DataFrame, lookups: Mapping[str, Mapping]
+) -> DataFrame:
+    """Derive the Gold rows for named sets of `rate_filter` arguments, by `lookup` and date.
+
+    Metrics look only backwards, so the end dates reach the scan. The start dates cannot.
+    """
+    bounds = (rate_filter(**{**wanted, "start_date": None}) for wanted in lookups.values())
+    rates = aggregated_rates(silver.where(reduce(or_, bounds)), currencies, calendar)
+    return sorted_by(answer_lookups(rates, lookups), "lookup", *RATE_KEY)
+
+
 def latest_summary(bronze: DataFrame, currencies: DataFrame, calendar: DataFrame) -> DataFrame:
     """The Gold rows of the single newest date, by target. Pairs that stopped are left out."""
     rates, newest = _rates_behind_newest_date(bronze)
@@ -123,52 +147,93 @@ def latest_with_age(silver: DataFrame, run_date: dt.date) -> DataFrame:
 
 
 def gold_changes(
-    stored: DataFrame, winners: DataFrame, currencies: DataFrame, calendar: DataFrame
+    stored: StoredSpan, winners: DataFrame, currencies: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """What stored Gold must change now that `winners` replace their snapshots.
 
-    Each touched base is recomputed from its earliest replaced date on, with just enough earlier
-    rows to start the averages.
+    A replaced rate reaches its own row and the six after it, and these need six rows before it.
+    Stored Gold is read once, for the weeks around the replaced dates. Other months are opened only
+    for the pairs that have too few rows in those weeks.
     """
-    replaced, snapshot = replaced_snapshots(winners), ["date", "base_currency"]
-    starts = replaced.groupBy("base_currency").agg(F.min("date").alias("since"))
-    history = _touched_history(stored, starts).select(
-        *CLEANED_RATES.names,
-        (F.col("date") < F.col("since")).alias("is_run_up"),
-        F.struct(F.struct(*VALUES).alias("values"), "load_timestamp").alias("old"),
-    )
-    run_up = latest_rows(history.where("is_run_up"), PAIR, ["date"], AVERAGE_ROWS - 1)
-    affected = history.where(~F.col("is_run_up"))
-    standing = affected.join(replaced, snapshot, "left_anti")
-    outgoing = affected.join(replaced, snapshot, "left_semi").select(*RATE_KEY, "old")
-    swapped = unpack(winners).join(outgoing, RATE_KEY, "full").withColumn("is_run_up", F.lit(False))
+    first, last = replaced_span(winners, margin_days=_NEARBY_DAYS)
+    nearby = materialize(_around_changes(stored(first, last), winners))
+    short_before, short_after = nearby.agg(*map(F.count_if, _SHORT)).first()
+
+    def beyond(rows: DataFrame, is_short: str, count: int) -> DataFrame:
+        pairs = nearby.where(is_short).select(*PAIR)
+        small = count <= BROADCAST_KEYS.get(nearby.sparkSession)
+        wanted = _as_standing(rows).join(F.broadcast(pairs) if small else pairs, PAIR, "left_semi")
+        nearness = -F.abs(F.datediff("date", F.lit(first)))
+        return latest_rows(wanted.withColumn("nearness", nearness), PAIR, ["nearness"], _REACH)
+
+    series, day = nearby.drop(*_SHORT), dt.timedelta(days=1)
+    if short_before and first > dt.date.min:
+        older = beyond(stored(None, first - day), "short_before", short_before)
+        series = series.unionByName(older.drop("nearness"))
+    if short_after and last < dt.date.max:
+        newer = beyond(stored(last + day, None), "short_after", short_after)
+        series = series.unionByName(newer.drop("nearness"))
 
     rate = F.col("exchange_rate")
-    series = run_up.unionByName(standing).unionByName(swapped.where(rate.isNotNull()))
     kind = F.when(
         ~F.struct(*VALUES).eqNullSafe(F.col("old.values")), change_type(F.col("old"), rate)
     ).when(F.col("load_timestamp") != F.col("old.load_timestamp"), RELOAD)
+    reached = F.bool_or("replaced").over(pair_history().rowsBetween(-_REACH, 0))
     changed = (
-        with_metrics(series)
-        .unionByName(swapped.where(rate.isNull()), allowMissingColumns=True)
+        with_metrics(series.withColumn("reached", reached).where(rate.isNotNull()))
+        .where("reached")
+        .unionByName(nearby.where(rate.isNull()), allowMissingColumns=True)
         .withColumn("change_type", kind)
-        .where(~F.col("is_run_up") & F.col("change_type").isNotNull())
+        .where(F.col("change_type").isNotNull())
     )
     described = with_attributes(changed, currencies, calendar)
     return described.select(*AGGREGATED_RATES.names, "change_type")
 
 
-def _touched_history(stored: DataFrame, starts: DataFrame) -> DataFrame:
-    """The stored rows of the bases in `starts`, with their `since`, without shuffling them all.
+def _as_standing(stored: DataFrame) -> DataFrame:
+    old = F.struct(F.struct(*VALUES).alias("values"), "load_timestamp").alias("old")
+    return stored.select(*CLEANED_RATES.names, old, F.lit(False).alias("replaced"))
+
 
-    Few bases are picked out by a broadcast. For many, as after a daily load, the rows before
-    every start are first thinned to those that an average can still reach.
+def _around_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The `replaced` rates, null if withdrawn, and six rows either side, with their `old` values.
+
+    A replaced row is `short_before` or `short_after` if `stored` may end too soon for that.
     """
-    if fits_broadcast(starts):
-        return stored.join(F.broadcast(starts), "base_currency")
-    is_early = F.col("date") < starts.select(F.min("since")).scalar()
-    run_up = latest_rows(stored.where(is_early), PAIR, ["date"], AVERAGE_ROWS - 1)
-    return stored.where(~is_early).unionByName(run_up).join(starts, "base_currency")
+    dates = winners.groupBy("base_currency").agg(F.collect_list("fetch_date").alias("dates"))
+    outgoing = F.array_contains("dates", F.col("date"))
+    history = (
+        _as_standing(stored)
+        .join(F.broadcast(dates) if fits_broadcast(winners) else dates, "base_currency")
+        .withColumn("replaced", outgoing)
+        .withColumn("exchange_rate", F.when(~F.col("replaced"), F.col("exchange_rate")))
+        .drop("dates")
+    )
+    incoming = unpack(winners).withColumn("replaced", F.lit(True))
+    rate, replaced, in_order = F.col("exchange_rate"), F.col("replaced"), pair_history()
+    begins_pair = F.isnotnull("old") & F.isnull("old.values.rate_change_pct")
+    return (
+        history.unionByName(incoming, allowMissingColumns=True)
+        .repartition(*PAIR)
+        .groupBy(*PAIR, "date")
+        .agg(
+            F.max(rate).alias("exchange_rate"),
+            F.max(F.when(rate.isNotNull(), F.col("load_timestamp"))).alias("load_timestamp"),
+            F.first("old", ignorenulls=True).alias("old"),
+            F.bool_or(replaced).alias("replaced"),
+        )
+        .withColumns(
+            {
+                "needed": F.bool_or(replaced).over(in_order.rowsBetween(-_REACH, _REACH)),
+                "short_before": replaced
+                & previous("date", _REACH).isNull()
+                & ~F.bool_or(begins_pair).over(whole_pair()),
+                "short_after": replaced & F.lead("date", _REACH).over(in_order).isNull(),
+            }
+        )
+        .where("needed")
+        .drop("needed")
+    )
 
 
 def relabelled_rows(stored: DataFrame, currencies: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from fxstrata.functions.dates import is_weekday
 from fxstrata.operators import feed
 from fxstrata.operators.joins import lookup
 from fxstrata.operators.ordering import greatest_before, latest_rows, scan, split_hot_keys
-from fxstrata.operators.quality import FINDINGS, findings, with_codes
+from fxstrata.operators.quality import FINDINGS, filtered_codes, findings, with_codes
 from fxstrata.operators.settings import backfill_dates, expected_currencies
 from fxstrata.schemas import SNAPSHOT_KEY
 
@@ -23,6 +23,8 @@ NO_NEW_DATA = "no_new_data"
 SKIPPED = "skipped_non_trading_day"
 ERROR = "error"
 
+_DETAILS = [*FINDINGS, "filtered_out", "snapshot"]
+
 
 def polls(responses: DataFrame) -> DataFrame:
     """The responses that asked for the latest rates rather than for a date."""
@@ -32,7 +34,7 @@ def polls(responses: DataFrame) -> DataFrame:
 def candidates(responses: DataFrame) -> DataFrame:
     """What each response offers to the base it was requested for. Works on streams too."""
     snapshot = F.struct(
-        *SNAPSHOT_KEY, feed.as_snapshot().alias("raw_json"), "requested_base", "arrival_seq"
+        *SNAPSHOT_KEY, feed.as_snapshot().alias("raw_json"), *feed.REQUEST_KEY, "arrival_seq"
     )
     parsed = feed.with_entries(feed.parse_responses(responses)).withColumn("snapshot", snapshot)
     return with_codes(parsed).select(
@@ -50,20 +52,27 @@ def candidates(responses: DataFrame) -> DataFrame:
 
 
 def daily_outcomes(responses: DataFrame, settings: DataFrame, marks: DataFrame) -> DataFrame:
-    """Judge each configured base's latest poll against its mark. Earlier polls never stand in."""
+    """Judge each configured base's latest poll against its mark. Earlier polls never stand in.
+
+    A poll that was answered under another base counts for both, so a rerun does not load it again.
+    """
     latest = candidates(latest_rows(polls(responses), ["requested_base"], ["arrival_seq"]))
     bases = (
         expected_currencies(settings)
         .join(latest, "base_currency", "left")
-        .join(marks.withColumnRenamed("latest_date", "bronze_date"), "base_currency", "left")
+        .join(marks, "base_currency", "left")
+        .withColumn("bronze_date", F.greatest("stored_date", "polled_date"))
     )
     return _conclude(bases, _gate()).select(
-        "base_currency", "status", "api_date", "bronze_date", *FINDINGS, "snapshot"
+        "base_currency", "status", "api_date", "bronze_date", "error", *_DETAILS
     )
 
 
 def poll_outcomes(offered: DataFrame, settings: DataFrame, marks: DataFrame) -> DataFrame:
-    """Judge distinct poll `candidates` in order of arrival, each raising the mark for the next."""
+    """Judge distinct poll `candidates` in order of arrival, each raising the mark for the next.
+
+    A poll raises only the mark of the base it asked for, so batch boundaries make no difference.
+    """
     base, order = ["base_currency"], ["arrival_seq"]
     ordered = scan(
         split_hot_keys(offered, base, order), base, order, seen=greatest_before(F.col("api_date"))
@@ -71,7 +80,7 @@ def poll_outcomes(offered: DataFrame, settings: DataFrame, marks: DataFrame) ->
     known = marks.join(expected_currencies(settings), base, "full")
     marked = lookup(ordered, known, base).withColumns(
         {
-            "bronze_date": F.greatest("latest_date", "seen"),
+            "bronze_date": F.greatest("polled_date", "seen"),
             "expected_currencies": or_default_targets(F.col("expected_currencies")),
         }
     )
@@ -95,16 +104,14 @@ def backfill_outcomes(responses: DataFrame, spans: DataFrame, run_date: dt.date)
         .when(verdict != feed.USABLE, ERROR)
         .otherwise(LOADED)
     )
-    cause = F.coalesce("feed_error", verdict, F.lit("no_response"))
     dates = backfill_dates(spans, run_date).join(answers, ["base_currency", "date"], "left")
     return _conclude(dates, status).select(
         "base_currency",
         "date",
         "status",
         F.when(F.col("status") == SKIPPED, F.col("returned_date")).alias("actual_date"),
-        F.when(F.col("status") == ERROR, cause).alias("error"),
-        *FINDINGS,
-        "snapshot",
+        "error",
+        *_DETAILS,
     )
 
 
@@ -139,8 +146,9 @@ def _gate() -> Column:
 
 
 def _conclude(rows: DataFrame, status: Column) -> DataFrame:
-    details = findings() | {"snapshot": F.col("snapshot")}
-    loaded = F.col("status") == LOADED
+    details = findings() | {"filtered_out": filtered_codes(), "snapshot": F.col("snapshot")}
+    cause = F.coalesce("feed_error", "verdict", F.lit("no_response"))
     return rows.withColumn("status", status).withColumns(
-        {name: F.when(loaded, value) for name, value in details.items()}
+        {name: F.when(F.col("status") == LOADED, value) for name, value in details.items()}
+        | {"error": F.when(F.col("status") == ERROR, cause)}
     )

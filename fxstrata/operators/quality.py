@@ -1,6 +1,7 @@
 """Did each load bring the currencies it should? Findings are reported; they never block."""
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ from fxstrata.schemas import SNAPSHOT_KEY
 
 FINDINGS = ["rows_in_silver", "missing_currencies", "invalid_filtered_count"]
 
+_REPORT = [
+    *SNAPSHOT_KEY,
+    "rows_in_silver",
+    "expected_currencies",
+    "missing_currencies",
+    "invalid_filtered_count",
+]
+
 
 def with_codes(snapshots: DataFrame) -> DataFrame:
     """Reduce `entries` to `quoted_codes`, all its keys, and `valid_codes`, those Silver keeps."""
@@ -30,29 +39,41 @@ def with_codes(snapshots: DataFrame) -> DataFrame:
 
 def findings() -> dict[str, Column]:
     """The `FINDINGS` of rows that have `expected_currencies` and the columns of `with_codes`."""
-    filtered = F.array_intersect(_missing_codes(), or_no_codes(F.col("quoted_codes")))
     return {
         "rows_in_silver": F.size(or_no_codes(F.col("valid_codes"))).cast("long"),
         "missing_currencies": _missing_codes(),
-        "invalid_filtered_count": F.size(filtered).cast("long"),
+        "invalid_filtered_count": F.size(filtered_codes()).cast("long"),
     }
 
 
+def filtered_codes() -> Column:
+    """Those of the `missing_currencies` that were quoted, but not with a valid rate."""
+    return F.array_intersect(_missing_codes(), or_no_codes(F.col("quoted_codes")))
+
+
+def validate_snapshot(
+    bronze: DataFrame, date: dt.date | str, base: str, codes: Iterable[str]
+) -> DataFrame:
+    """The one row of findings for `date` and `base`, whether or not they have a snapshot.
+
+    `codes` are upper-cased but not trimmed, and `base` is taken as given. Both the date and the
+    base reach the scan.
+    """
+    key = {"fetch_date": F.lit(date).cast("date"), "base_currency": F.lit(base)}
+    pulls = bronze.where((bronze.fetch_date == key["fetch_date"]) & (bronze.base_currency == base))
+    found = _stored_codes(pulls).agg(
+        *(F.first(name).alias(name) for name in ("quoted_codes", "valid_codes"))
+    )
+    expected = F.lit(sorted({code.upper() for code in codes})).cast("array<string>")
+    checked = found.withColumns(key | {"expected_currencies": expected})
+    return checked.withColumns(findings()).select(_REPORT)
+
+
 def quality_report(bronze: DataFrame, settings: DataFrame, due_date: dt.date) -> DataFrame:
     """Findings for every stored snapshot, and for `due_date` of every configured base."""
     due = settings.select(F.lit(due_date).alias("fetch_date"), "base_currency")
     snapshots = _stored_codes(bronze).join(due, SNAPSHOT_KEY, "full")
-    return (
-        with_expected(snapshots, settings)
-        .withColumns(findings())
-        .select(
-            *SNAPSHOT_KEY,
-            "rows_in_silver",
-            "expected_currencies",
-            "missing_currencies",
-            "invalid_filtered_count",
-        )
-    )
+    return with_expected(snapshots, settings).withColumns(findings()).select(_REPORT)
 
 
 def explain_missing(snapshots: DataFrame, settings: DataFrame) -> DataFrame:

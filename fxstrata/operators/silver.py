@@ -102,14 +102,19 @@ def replaced_snapshots(pulls: DataFrame) -> DataFrame:
     return pulls.select(F.col("fetch_date").alias("date"), "base_currency")
 
 
+def replaced_span(pulls: DataFrame, margin_days: int = 0) -> tuple[dt.date, dt.date]:
+    """The first and last date of `pulls`, widened by a margin; reversed if there are none."""
+    first, last = pulls.agg(F.min("fetch_date"), F.max("fetch_date")).first()
+    if first is None:
+        return dt.date.max, dt.date.min
+    margin = dt.timedelta(days=margin_days)
+    return max(first, dt.date.min + margin) - margin, min(last, dt.date.max - margin) + margin
+
+
 def silver_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """What stored Silver must change now that `winners` replace their snapshots."""
-    replaced = replaced_snapshots(winners)
-    old = (
-        stored.where(F.col("date") >= replaced.select(F.min("date")).scalar())
-        .join(replaced, ["date", "base_currency"], "left_semi")
-        .select(*RATE_KEY, F.col("exchange_rate").alias("old_rate"))
-    )
+    outgoing = stored.join(replaced_snapshots(winners), ["date", "base_currency"], "left_semi")
+    old = outgoing.select(*RATE_KEY, F.col("exchange_rate").alias("old_rate"))
     old_rate, new_rate = F.col("old_rate"), F.col("exchange_rate")
     kind = F.when(old_rate == new_rate, RELOAD).otherwise(change_type(old_rate, new_rate))
     return unpack(winners).join(old, RATE_KEY, "full").withColumn("change_type", kind)

@@ -20,7 +20,11 @@ def upsert_currencies(store: RateStore, metadata: DataFrame | None = None) -> Da
         metadata = dimensions.seed_metadata(store.spark).join(stored, "currency_code", "left_anti")
         if metadata.isEmpty():
             return stored
-    return store.currencies.replace(dimensions.merge_currencies(stored, metadata))
+    merged = dimensions.merge_currencies(stored, metadata)
+    # A new version makes stored Gold check all its labels, so one that changes nothing is spared.
+    if store.gold.version() and merged.subtract(stored).isEmpty():
+        return stored
+    return store.currencies.replace(merged)
 
 
 def sync_currency_list(store: RateStore, lists: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """Loading landed feed responses into a store: daily, as a backfill, or from scratch."""
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxstrata.functions.dates import utc_moment
 from fxstrata.operators import feed, loads
-from fxstrata.operators.bronze import load_marks
 from fxstrata.operators.settings import backfill_spans
 from fxstrata.plans.append import append_pulls
 from fxstrata.plans.dimensions import extend_calendar, upsert_currencies
+from fxstrata.plans.journal import Journal
+from fxstrata.plans.marks import current_marks
 from fxstrata.schemas import FEED_RESPONSES, SNAPSHOT_KEY, STRING, schema
 from fxstrata.sources.landing import Landing
 from fxstrata.sources.scratch import materialize
@@ -32,19 +34,22 @@ def run_daily_load(
     """Append each configured base's latest poll if it brings a newer date, and report on it.
 
     Missing tables and views are created, `metadata` is applied to the currency dimension, and
-    the calendar is extended if anything loads. Loaded rows carry their quality findings. The
-    append comes last and raises the marks, so a rerun repeats nothing and skips nothing.
+    the calendar is extended if anything loads. Loaded rows carry their quality findings, and all
+    rows go to the `Journal`. The append comes last and raises the marks, so a rerun repeats
+    nothing and skips nothing.
     """
     loaded_at = utc_moment(loaded_at)
-    marks = load_marks(store.bronze.read())
-    outcomes = materialize(loads.daily_outcomes(responses, settings, marks))
+    outcomes = materialize(loads.daily_outcomes(responses, settings, current_marks(store)))
     snapshots = loads.loaded_snapshots(outcomes)
+    tag = None if snapshots.isEmpty() else f"daily-{uuid.uuid4().hex}"
     with store.loading():
         upsert_currencies(store, metadata)
-        if not snapshots.isEmpty():
+        dated = outcomes.withColumnRenamed("api_date", "date")
+        Journal(store).record("daily", loaded_at, tag, dated)
+        if tag:
             extend_calendar(store, run_date or loaded_at.date())
-            append_pulls(store, snapshots, "arrival_seq", F.lit(loaded_at))
-    return outcomes.drop("snapshot")
+            append_pulls(store, snapshots, "arrival_seq", F.lit(loaded_at), tag)
+    return outcomes.drop("error", "filtered_out", "snapshot")
 
 
 def run_backfill(
@@ -61,17 +66,21 @@ def run_backfill(
 
     The store and its dimensions are set up as for the daily load, with the calendar covering the
     longest span. Dates that Bronze has already are pulled again, which is how they are repaired.
+    The outcomes and their tally go to the `Journal`.
     """
     loaded_at = utc_moment(loaded_at)
     run_date = run_date or loaded_at.date()
     spans = backfill_spans(settings, days)
     longest = spans.agg(F.greatest(F.max("days"), F.lit(0))).first()[0]
     outcomes = materialize(loads.backfill_outcomes(responses, spans, run_date))
+    tag = f"backfill-{uuid.uuid4().hex}"
     with store.loading():
         upsert_currencies(store, metadata)
         extend_calendar(store, run_date, longest)
-        append_pulls(store, loads.loaded_snapshots(outcomes), "arrival_seq", F.lit(loaded_at))
-    return outcomes.drop("snapshot")
+        tally = loads.backfill_tally(outcomes, spans)
+        Journal(store).record("backfill", loaded_at, tag, outcomes, tally)
+        append_pulls(store, loads.loaded_snapshots(outcomes), "arrival_seq", F.lit(loaded_at), tag)
+    return outcomes.drop("filtered_out", "snapshot")
 
 
 def rejected_responses(store: RateStore) -> AppendTable:
@@ -107,7 +116,7 @@ def build_from_landing(
     )
     rejected = unusable.unionByName(torn, allowMissingColumns=True)
     snapshots = checked.where(feed.is_usable() & loads.answers_its_request()).select(
-        *SNAPSHOT_KEY, "raw_json", "requested_base", "arrival_seq"
+        *SNAPSHOT_KEY, "raw_json", *feed.REQUEST_KEY, "arrival_seq"
     )
     with store.loading():
         rejected_responses(store).append(rejected, _BUILD_TAG)

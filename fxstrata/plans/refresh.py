@@ -30,12 +30,22 @@ def rebuild_gold(store: RateStore) -> DataFrame:
 def refresh_silver(store: RateStore) -> DataFrame:
     """Merge new pulls into stored Silver. Returns the rates inserted, updated and deleted."""
     tag = _tag(bronze=store.bronze.version())
-    changes = silver.silver_changes(store.silver.read(), _new_winners(store, store.silver))
+    winners = _new_winners(store, store.silver)
+    changes = silver.silver_changes(store.silver.read(*silver.replaced_span(winners)), winners)
     return _without_reloads(store.silver.merge(changes, tag)).select(
         *RATE_KEY, "change_type", "old_rate", F.col("exchange_rate").alias("new_rate")
     )
 
 
+def current_silver(store: RateStore) -> DataFrame:
+    """Stored Silver, brought up to date. Bronze is read only if it has moved on."""
+    if not store.silver.version():
+        return rebuild_silver(store)
+    if _reflected(store.silver, "bronze") < store.bronze.version():
+        refresh_silver(store)
+    return store.silver.read()
+
+
 def refresh_gold(store: RateStore) -> DataFrame:
     """Merge new pulls into stored Gold. Returns the rows whose rate or metrics changed."""
     tag = _tag(bronze=store.bronze.version())
@@ -53,9 +63,18 @@ def merge_into_gold(store: RateStore, winners: DataFrame, tag: str | None = None
     """Apply any changes of the dimensions, then let `winners` replace their snapshots."""
     versions = _dimension_versions(store)
     if any(_reflected(store.gold, name) < version for name, version in versions.items()):
-        relabelled = gold.relabelled_rows(store.gold.read(), *store.dimensions())
+        relabelled = gold.relabelled_rows(_possibly_mislabelled(store), *store.dimensions())
         store.gold.upsert(relabelled, _tag(**versions))
-    return store.gold.merge(gold.gold_changes(store.gold.read(), winners, *store.dimensions()), tag)
+    return store.gold.merge(gold.gold_changes(store.gold.read, winners, *store.dimensions()), tag)
+
+
+def _possibly_mislabelled(store: RateStore) -> DataFrame:
+    """A changed currency may concern any date, but a longer calendar only the dates it gained."""
+    if _reflected(store.gold, "currencies") < store.currencies.version():
+        return store.gold.read()
+    applied = _reflected(store.gold, "calendar")
+    gained = store.calendar.scan([c for c in store.calendar.commits() if c.number > applied])
+    return store.gold.read(*gained.agg(F.min("date"), F.max("date")).first())
 
 
 def _new_winners(store: RateStore, table: KeyedTable) -> DataFrame:

@@ -1,6 +1,7 @@
 """Silver and Gold: building them, keeping them current and looking rates up in them."""
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 from functools import reduce
 
@@ -8,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxstrata.operators import bronze, gold, silver
-from fxstrata.operators.ordering import sorted_by
-from fxstrata.plans import append, refresh
+from fxstrata.plans import append, catalog, refresh
 from fxstrata.queries.common import (
     AS_OF,
     bronze_of,
@@ -19,8 +19,8 @@ from fxstrata.queries.common import (
     store_on,
     tables,
 )
-from fxstrata.schemas import RATE_KEY
 from fxstrata.sources.dataset import Dataset
+from fxstrata.sources.scratch import ScratchTable, scratch_folder
 from fxstrata.store import TABLES, VIEWS
 
 # The lookups that run by default, as arguments of `silver.rate_filter`.
@@ -35,6 +35,13 @@ GOLD_LOOKUPS = {
     "until": {"target_currency": "Uzs", "end_date": "2023-11-30"},
 }
 
+_HEADLINE = """
+SELECT :stage AS stage, date, base_currency, target_currency, exchange_rate, rate_change_pct,
+    seven_day_avg, target_currency_name, is_weekday
+FROM IDENTIFIER(:namespace || '.aggregated_rates')
+WHERE date = (SELECT max(date) FROM IDENTIFIER(:namespace || '.cleaned_rates'))
+"""
+
 
 def silver_cleaned_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rates of each snapshot's last pull, also named `cleaned_rates` in SQL."""
@@ -73,8 +80,8 @@ def gold_range_lookup(
     spark: SparkSession, data_dir: str, lookups: Mapping[str, Mapping] = GOLD_LOOKUPS
 ) -> DataFrame:
     """Gold rows in date order for several named lookups, each by an optional target and range."""
-    rates = gold.aggregated_rates(silver_of(spark, data_dir), *dimensions_of(spark, data_dir))
-    return sorted_by(silver.answer_lookups(rates, lookups), "lookup", *RATE_KEY)
+    rates = silver_of(spark, data_dir)
+    return gold.answer_range_lookups(rates, *dimensions_of(spark, data_dir), lookups)
 
 
 def gold_as_known_at(
@@ -127,6 +134,25 @@ def store_init_and_views(
     return rows.groupBy("relation").agg(kind, *(F.count(stage).alias(stage) for stage in stages))
 
 
+def lasting_sql_names(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The newest Gold rows as new sessions find them by SQL alone, before and after an append."""
+    store, namespace = store_on(spark, data_dir), f"rates_{uuid.uuid4().hex}"
+
+    def seen_by_a_new_session(stage: str) -> DataFrame:
+        answer = spark.newSession().sql(_HEADLINE, {"stage": stage, "namespace": namespace})
+        return ScratchTable(answer, reader=spark).rows
+
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION '{scratch_folder(spark, 'namespace')}'")
+    try:
+        catalog.publish_names(store, namespace)
+        before = seen_by_a_new_session("before")
+        append.append_snapshots(store, *tables(spark, data_dir, "pending_snapshots"), as_of)
+        return before.union(seen_by_a_new_session("after"))
+    finally:
+        # The scratch store ends with the application, so its names must not outlast it.
+        spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+
+
 def _relation_per_row(spark: SparkSession) -> DataFrame:
     """Each relation's name, once per row. Names are resolved now, so later writes do not count."""
     named = (spark.table(name).select(F.lit(name).alias("relation")) for name in TABLES + VIEWS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxstrata.operators import bronze, loads, quality, settings
 from fxstrata.plans import append, dimensions, loading
+from fxstrata.plans.journal import Journal
 from fxstrata.queries.common import AS_OF, empty_store, store_on, tables
 from fxstrata.sources.landing import Landing
 from fxstrata.sources.scratch import scratch_folder
@@ -35,6 +36,15 @@ def historical_backfill(
     )
 
 
+def load_journal(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The stored record of a backfill and the daily load after it: outcomes and findings."""
+    responses, configured, metadata = tables(spark, data_dir, *_LOAD_INPUTS)
+    store = store_on(spark, data_dir)
+    for run in (loading.run_backfill, loading.run_daily_load):
+        run(store, responses, configured, as_of.date(), metadata=metadata, loaded_at=as_of)
+    return Journal(store).outcomes().drop("run_at", "actual_date", "error")
+
+
 def backfill_summary(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Dates that a backfill loads, skips and fails on, per base."""
     responses, configured = tables(spark, data_dir, "feed_responses", "load_settings")

@@ -1,8 +1,11 @@
 """Audits of the Bronze log and checks on the rates that are served."""
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxstrata.operators import anomalies, audit, crosses, dimensions, quality, revisions
 from fxstrata.plans import publish
@@ -17,6 +20,15 @@ from fxstrata.queries.common import (
     tables,
 )
 
+# The validations that run by default, each as a date, a base and the codes as they were typed.
+SNAPSHOT_CHECKS = {
+    "usual": ("2024-01-15", "USD", ["UZS", "RUB", "EUR", "GBP"]),
+    "typed": ("2023-11-07", "USD", ["gbp", "GBP", "Uzs", " eur"]),
+    "other_base": ("2024-01-22", "GBP", ["USD", "EUR"]),
+    "lower_base": ("2024-01-26", "usd", ["EUR"]),
+    "empty": ("2024-01-26", "USD", []),
+}
+
 
 def silver_quality_report(
     spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
@@ -26,6 +38,18 @@ def silver_quality_report(
     return quality.quality_report(*tables(spark, data_dir, "raw_rates", "load_settings"), yesterday)
 
 
+def validate_one_snapshot(
+    spark: SparkSession, data_dir: str, checks: Mapping[str, tuple] = SNAPSHOT_CHECKS
+) -> DataFrame:
+    """Findings for several named checks, each of one date and base against a list of codes."""
+    store = store_on(spark, data_dir)
+    found = (
+        store.validate(*check).select(F.lit(name).alias("check_name"), "*")
+        for name, check in checks.items()
+    )
+    return reduce(DataFrame.union, found)
+
+
 def missing_currency_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each missing currency was filtered out or never returned."""
     return quality.missing_currency_reasons(*tables(spark, data_dir, "raw_rates", "load_settings"))

@@ -26,7 +26,9 @@ RAW_RATES = schema(
 )
 
 # Pulls appended by this library also say which response or correction they came from.
-TRACED_RAW_RATES = schema(RAW_RATES, requested_base=STRING, arrival_seq=BIGINT, snapshot_seq=BIGINT)
+TRACED_RAW_RATES = schema(
+    RAW_RATES, requested_base=STRING, requested_date=DATE, arrival_seq=BIGINT, snapshot_seq=BIGINT
+)
 
 DIM_CURRENCIES = schema(currency_code=STRING, name=STRING, symbol=STRING, country=STRING)
 

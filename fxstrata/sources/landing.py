@@ -37,14 +37,15 @@ class Landing:
 
     def stream(self, **options: str | int) -> DataFrame:
         """The records as a stream, oldest file first."""
-        reader = file_stream(self.spark, self._schema(), **_FORMAT, **options)
-        return reader.json(self.folder).where(self._is_record()).drop(_LINE)
+        return self._arriving_lines(**options).where(self._is_record()).drop(_LINE)
 
-    def unreadable_lines(self) -> DataFrame:
-        """The text of each `line` that `read` and `stream` leave out."""
+    def unreadable_lines(self, as_stream: bool = False) -> DataFrame:
+        """The `file` and text of each `line` that `read` and `stream` leave out."""
+        lines = self._arriving_lines() if as_stream else self._lines()
         fields = F.to_json(F.struct(*INPUT_TABLES[self.table].names))
-        skipped = self._lines().where(~self._is_record())
-        return skipped.select(F.coalesce(_LINE, fields).alias("line"))
+        return lines.where(~self._is_record()).select(
+            F.col("_metadata.file_path").alias("file"), F.coalesce(_LINE, fields).alias("line")
+        )
 
     def land(self, records: DataFrame) -> None:
         """Add `records` to the folder as new files."""
@@ -57,6 +58,9 @@ class Landing:
     def _lines(self) -> DataFrame:
         return self.spark.read.schema(self._schema()).options(**_FORMAT).json(self.folder)
 
+    def _arriving_lines(self, **options: str | int) -> DataFrame:
+        return file_stream(self.spark, self._schema(), **_FORMAT, **options).json(self.folder)
+
     def _is_record(self) -> Column:
         present = (F.col(name).isNotNull() for name in _REQUIRED[self.table])
         return reduce(and_, present, F.col(_LINE).isNull())

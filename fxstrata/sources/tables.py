@@ -5,6 +5,7 @@ numbered commit. Nothing published is ever changed or removed. A commit may carr
 which a rerun recognizes work that is already done. A table has one writer at a time.
 """
 
+import datetime as dt
 import logging
 import re
 import uuid
@@ -16,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fxstrata.schemas import STRING, schema
+from fxstrata.schemas import DATE, STRING, schema
 from fxstrata.session import COMPACT_AFTER_MERGES
 from fxstrata.sources.files import Location, as_pattern, file_stream
 
 _log = logging.getLogger(__name__)
 
 _COMMIT_NAME = re.compile(r"(\d+)-(rows|changes)(?:-([A-Za-z0-9_.-]+))?")
+_MONTH = "month_start"
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ class _Table:
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
         staging = f"{self.folder}/_staging-{uuid.uuid4().hex}"
-        rows.write.parquet(staging)
+        rows.write.parquet(staging, partitionBy=_MONTH if _MONTH in rows.columns else None)
         if self.version() != after:
             raise RuntimeError(f"another job wrote to {self.folder} meanwhile; run this one again")
         commit = Commit(number, kind, tag, f"{self.folder}/{name}")
@@ -121,17 +123,30 @@ class KeyedTable(_Table):
     """One row per non-null `key`: the last full version, overlaid with the merges since.
 
     A merge writes only the changed rows, so its cost follows the batch and not the table. Files
-    are sorted by the first key column, which lets filters on it skip most row groups.
+    are sorted by the first key column, which lets filters on it skip most row groups. If that
+    column is a date, full versions can be `monthly`: partitioned by its month.
     """
 
     key: list[str]
+    monthly: bool = False
+
+    def read(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """The rows, or those from the date `first` through `last`; other months stay unopened."""
+        date, month = F.col(self.key[0]), F.col(_MONTH)
+        in_span = in_months = F.lit(True)
+        if first:
+            in_span, in_months = date >= first, month >= first.replace(day=1)
+        if last:
+            in_span, in_months = in_span & (date <= last), in_months & (month <= last)
 
-    def read(self) -> DataFrame:
         full, merges = self._live_commits()
-        rows, touched = self.scan(full), self.scan(merges)
+        rows = self.scan(full, schema(self.schema, **{_MONTH: DATE}) if self.monthly else None)
+        if self.monthly:
+            rows = rows.where(month.isNull() | in_months).drop(_MONTH)
+        rows, touched = rows.where(in_span), self.scan(merges).where(in_span)
         if not merges or touched.isEmpty():
             return rows
-        changes = self._last_change_per_key(merges)
+        changes = self._last_change_per_key(merges).where(in_span)
         written = changes.where(F.col("change_type") != "delete").select(*self.schema.names)
         # Rows that sort before every change, such as the dates before a load, bypass the join.
         is_clear = F.col(self.key[0]) < touched.select(F.min(self.key[0])).scalar()
@@ -140,7 +155,11 @@ class KeyedTable(_Table):
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Publish `rows` as the whole table, and return them as stored."""
-        clustered = rows.select(*self.schema.names).sortWithinPartitions(self.key[0])
+        rows, order = rows.select(*self.schema.names), self.key[:1]
+        if self.monthly:
+            rows = rows.withColumn(_MONTH, F.trunc(self.key[0], "month")).hint("rebalance", _MONTH)
+            order = [_MONTH, *order]
+        clustered = rows.sortWithinPartitions(*order)
         return self.scan([self._publish(clustered, "rows", tag, self.version())])
 
     def merge(self, changes: DataFrame, tag: str | None = None) -> DataFrame:

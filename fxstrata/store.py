@@ -1,13 +1,14 @@
 """The rate store: a folder holding Bronze, both dimensions and the tables derived from them."""
 
-from collections.abc import Iterator
+import datetime as dt
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fxstrata import schemas
-from fxstrata.operators import gold, silver
+from fxstrata.operators import gold, quality, silver
 from fxstrata.sources.dataset import Dataset
 from fxstrata.sources.files import Location
 from fxstrata.sources.tables import AppendTable, KeyedTable
@@ -17,6 +18,9 @@ VIEWS = ("cleaned_rates", "aggregated_rates")
 
 _ORIGIN_FILE = "_origin"
 
+# The session setting that holds the root of the store which the session's SQL names point at.
+_SERVED_ROOT = "spark.fxstrata.servedStore"
+
 
 class RateStore:
     """Opens the store at `root`, which need not exist yet.
@@ -28,7 +32,8 @@ class RateStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._serves_sql = False
+        self._address = Location(spark, root).qualified()
+        self._is_loading = False
 
         pointer = Location(spark, f"{root}/{_ORIGIN_FILE}")
         origin = Dataset(spark, pointer.read_text()) if pointer.exists() else None
@@ -41,8 +46,8 @@ class RateStore:
         self.currencies = self.table(
             "dim_currencies", schemas.DIM_CURRENCIES, ["currency_code"], **core("dim_currencies")
         )
-        self.silver = self.table("silver", schemas.CLEANED_RATES, schemas.RATE_KEY)
-        self.gold = self.table("gold", schemas.AGGREGATED_RATES, schemas.RATE_KEY)
+        self.silver = self.table("silver", schemas.CLEANED_RATES, schemas.RATE_KEY, monthly=True)
+        self.gold = self.table("gold", schemas.AGGREGATED_RATES, schemas.RATE_KEY, monthly=True)
 
     @classmethod
     def adopt(cls, dataset: Dataset, root: str) -> "RateStore":
@@ -69,14 +74,15 @@ class RateStore:
     @contextmanager
     def loading(self) -> Iterator[None]:
         """Frame a job that writes several tables: the store is initialized once, at its end."""
-        self._serves_sql = False
+        self._is_loading = True
         try:
             yield
         finally:
+            self._is_loading = False
             self.initialize()
 
     def register_views(self) -> None:
-        """Point the session's SQL names at this store; they then follow each of its writes.
+        """Point the session's SQL names at this store; they then follow the session's writes.
 
         Call it again to see what other applications have written.
         """
@@ -86,7 +92,7 @@ class RateStore:
         aggregated = gold.aggregated_rates(cleaned, currencies, calendar)
         for name, rows in zip(TABLES + VIEWS, (bronze, currencies, calendar, cleaned, aggregated)):
             rows.createOrReplaceTempView(name)
-        self._serves_sql = True
+        self.spark.conf.set(_SERVED_ROOT, self._address)
 
     def sql(self, statement: str) -> DataFrame:
         """Run SQL against the store as it is now, whoever wrote to it last."""
@@ -102,6 +108,10 @@ class RateStore:
     def aggregated_rates(self) -> DataFrame:
         return gold.aggregated_rates(self.cleaned_rates(), *self.dimensions())
 
+    def validate(self, date: dt.date | str, base: str, codes: Iterable[str]) -> DataFrame:
+        """One row that tells which of `codes` the snapshot of `date` and `base` lacks."""
+        return quality.validate_snapshot(self.raw_rates(), date, base, codes)
+
     def dimensions(self) -> tuple[DataFrame, DataFrame]:
         """The currency and the calendar dimension."""
         return self.currencies.read(), self.calendar.read()
@@ -119,5 +129,5 @@ class RateStore:
         return f"{self.root}/_streams/{name}"
 
     def _follow_commit(self) -> None:
-        if self._serves_sql:
+        if not self._is_loading and self.spark.conf.get(_SERVED_ROOT, None) == self._address:
             self.register_views()

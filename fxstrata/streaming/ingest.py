@@ -13,7 +13,10 @@ from fxstrata.operators import bronze, loads
 from fxstrata.operators.joins import lookup
 from fxstrata.plans.append import append_pulls, rejected_snapshots
 from fxstrata.plans.dimensions import extend_calendar, upsert_currencies
+from fxstrata.plans.journal import quarantine_lines
+from fxstrata.plans.marks import current_marks
 from fxstrata.schemas import BIGINT, DATE, SNAPSHOT_KEY, STRING, schema
+from fxstrata.sources.landing import Landing
 from fxstrata.sources.tables import AppendTable
 from fxstrata.store import RateStore
 from fxstrata.streaming.runner import first_deliveries, process_batches
@@ -34,6 +37,7 @@ _POLL_OUTCOMES = schema(
         base_currency=STRING,
         raw_json=STRING,
         requested_base=STRING,
+        requested_date=DATE,
         arrival_seq=BIGINT,
     ),
 )
@@ -62,7 +66,7 @@ def start_poll_ingest(
         upsert_currencies(store, metadata)
 
     def ingest(offered: DataFrame, tag: str) -> None:
-        marks = bronze.load_marks(store.bronze.read())
+        marks = current_marks(store)
         decided = poll_outcomes(store).append(loads.poll_outcomes(offered, settings, marks), tag)
         snapshots = loads.loaded_snapshots(decided)
         if not snapshots.isEmpty():
@@ -102,6 +106,18 @@ def start_revision_ingest(
     return process_batches(store, _REVISIONS, checked, ingest, every)
 
 
+def start_line_quarantine(
+    store: RateStore, job: str, landing: Landing, *, every: str | None = None
+) -> StreamingQuery:
+    """Run beside the stream `job` and keep the landed lines that it cannot read."""
+
+    def keep(lines: DataFrame, tag: str) -> None:
+        quarantine_lines(store, job, lines)
+
+    lines = landing.unreadable_lines(as_stream=True)
+    return process_batches(store, f"{job}_unreadable", lines, keep, every)
+
+
 def _leaders(store: RateStore, batch: DataFrame) -> DataFrame:
     """Per date and base, the last-handed-in snapshot among those that ran ahead of `batch`."""
     own = [commit for commit in store.bronze.commits() if (commit.tag or "").startswith(_REVISIONS)]

@@ -13,7 +13,7 @@ from fxstrata.operators import conversions
 from fxstrata.operators.bronze import unbeaten_pulls
 from fxstrata.operators.joins import fits_broadcast
 from fxstrata.plans import refresh
-from fxstrata.schemas import BIGINT, DATE, DOUBLE, PULL_ORDER, STRING, TIMESTAMP, schema
+from fxstrata.schemas import BIGINT, DATE, DOUBLE, PAIR, PULL_ORDER, STRING, TIMESTAMP, schema
 from fxstrata.sources.scratch import materialize
 from fxstrata.sources.tables import KeyedTable
 from fxstrata.store import RateStore
@@ -97,18 +97,18 @@ def start_conversion_totals(
 ) -> StreamingQuery:
     """Price each request once and add it to its day's totals.
 
-    `rates` gives Silver anew for each batch. It defaults to the view over Bronze; a store that
-    keeps Silver as a table should pass `store.silver.read`.
+    `rates` gives Silver anew for each batch. By default the stream keeps stored Silver current
+    itself and prices from that. If another job writes that table, pass `store.silver.read`.
     """
     totals = conversion_totals(store)
-    current_rates = rates or store.cleaned_rates
+    current_rates = rates or (lambda: refresh.current_silver(store))
 
     def add(batch: DataFrame, tag: str) -> None:
         if totals.find(tag):
             return
-        needed, bases = current_rates(), batch.select("base_currency").distinct()
-        if fits_broadcast(bases):
-            needed = needed.join(F.broadcast(bases), "base_currency", "left_semi")
+        needed, pairs = current_rates(), batch.select(*PAIR).distinct()
+        if fits_broadcast(pairs):
+            needed = needed.join(F.broadcast(pairs), PAIR, "left_semi")
         fresh = conversions.daily_totals(conversions.price(batch, needed))
         first_day = batch.select(F.min(utc_date(F.col("requested_at")))).scalar()
         open_totals = totals.read().where(F.col("request_date") >= first_day)

@@ -2,6 +2,7 @@ import pytest
 
 from fxstrata import schemas
 from fxstrata.cli import main
+from fxstrata.plans.journal import unreadable_lines
 from fxstrata.sources.landing import Landing
 from tests.builders import (
     body,
@@ -59,6 +60,24 @@ def test_without_settings_the_default_base_is_loaded(spark, store, tmp_path, cap
     assert store.currencies.read().count() == 5
 
 
+def test_jobs_quarantine_unreadable_lines_once_and_keep_records(spark, store, tmp_path, capsys):
+    landing = Landing(spark, str(tmp_path / "landing"))
+    landing.land(responses(spark, response(body(day(1), {"EUR": 1}))))
+    # This torn line is made up for the test.
+    (tmp_path / "landing" / "torn.json").write_text('{"arrival_seq": 9, "requ\n')
+    main(["init", store.root])
+    for command in (["daily"], ["daily"], ["stream", "health"]):
+        main([*command, store.root, str(tmp_path), "--landing", landing.folder])
+        ((file, line),) = rows_of(unreadable_lines(store, command[-1]).read())
+        assert file.endswith("torn.json") and line == '{"arrival_seq": 9, "requ'
+
+    capsys.readouterr()
+    main(["journal", store.root])
+    main(["validate", store.root, str(day(1)), "USD", "eur", "chf"])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|loaded|" in shown and "|no_new_data|" in shown and "|[CHF,EUR]|[CHF]|0|" in shown
+
+
 def test_mistyped_folders_are_errors_and_leave_nothing_behind(store, tmp_path):
     with pytest.raises(ValueError, match="does not exist"):
         main(["latest", store.root])

@@ -1,8 +1,10 @@
 import pytest
 
+from fxstrata import RateStore
 from fxstrata.operators import loads
 from fxstrata.operators.settings import backfill_spans
 from fxstrata.plans import loading
+from fxstrata.plans.journal import Journal
 from fxstrata.sources.landing import Landing
 from tests.builders import NOON, body, day, later, response, responses, settings
 from tests.compare import rows_of
@@ -50,12 +52,43 @@ def test_an_answer_under_another_base_is_appended_once(spark, store):
     assert rows_of(store.raw_rates(), "base_currency") == [("usd",)]
 
 
+def test_a_pull_raises_the_mark_of_the_base_it_is_stored_under(spark, store):
+    landed = responses(spark, response(body(day(2), {"EUR": 0.9}, "USD"), base="usd"))
+    loading.run_daily_load(store, landed, settings(spark, ("usd", None, None)), day(3))
+    (outcome,) = daily(spark, store, poll(1, {"EUR": 0.8}))
+    assert outcome[:4] == ("USD", "no_new_data", day(1), day(2))
+
+
+def test_the_journal_keeps_what_each_run_found(spark, store):
+    landed = responses(
+        spark,
+        response(body(day(1), {"EUR": 1, "GBP": None}), asked=day(1)),
+        response(None, day(2), error="HTTP 500"),
+        response(body(day(3), {"EUR": 1}, "usd"), asked=day(3)),
+        poll(2, {"RUB": 0, "UZS": 2}),
+    )
+    loading.run_backfill(store, landed, settings(spark), day(3), 2, loaded_at=NOON)
+    for moment in (later(1), later(2)):
+        loading.run_daily_load(store, landed, settings(spark), day(3), loaded_at=moment)
+
+    journal = Journal(RateStore(spark.newSession(), store.root))
+    assert rows_of(journal.outcomes().drop("base_currency", "actual_date")) == [
+        ("backfill", NOON, day(1), "loaded", None, None, 1, ["GBP"], ["RUB", "UZS"]),
+        ("backfill", NOON, day(2), "error", None, "HTTP 500", None, None, None),
+        ("backfill", NOON, day(3), "loaded", None, None, 1, [], ["GBP", "RUB", "UZS"]),
+        ("daily", later(1), day(2), "loaded", day(1), None, 1, ["RUB"], ["EUR", "GBP"]),
+        ("daily", later(2), day(2), "no_new_data", day(2), None, None, None, None),
+    ]
+    assert rows_of(journal.tallies()) == [("backfill", NOON, "USD", 2, 2, 0, 1)]
+
+
 @pytest.mark.parametrize("table", ["dim_dates", "raw_rates"])
 def test_stopped_daily_load_is_finished_by_a_rerun(spark, store, table):
     with stop_before_commit(table), pytest.raises(Stopped):
         daily(spark, store, poll(2, {"EUR": 0.9}))
     assert daily(spark, store, poll(2, {"EUR": 0.9}))[0][1] == "loaded"
     assert (store.raw_rates().count(), store.calendar.read().count()) == (1, 761)
+    assert rows_of(Journal(store).outcomes(), "status") == [("loaded",)]
 
 
 def test_backfill_skips_weekends_and_holidays_and_can_be_repeated(spark, store):

@@ -1,5 +1,7 @@
 """Properties of the physical plans that large inputs depend on."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +49,30 @@ def test_date_lookup_reaches_the_bronze_scan(spark, awkward, plan):
     assert "LessThanOrEqual(fetch_date,2024-01-26)" in text
 
 
+def test_end_date_of_a_gold_lookup_reaches_the_bronze_scan(spark, awkward, plan):
+    march = {"march": {"start_date": "2022-03-01", "end_date": "2022-03-31"}}
+    text = plan(catalogue()["gold_range_lookup"](spark, str(awkward), march))
+    assert "LessThanOrEqual(fetch_date,2022-03-31)" in text
+    assert "GreaterThanOrEqual(fetch_date" not in text
+
+
+def test_validating_one_snapshot_prunes_the_bronze_scan(spark, awkward, plan):
+    text = plan(catalogue()["validate_one_snapshot"](spark, str(awkward)))
+    assert "EqualTo(fetch_date,2024-01-22), EqualTo(base_currency,GBP)" in text
+
+
+def test_triangle_legs_are_thinned_before_they_get_their_rate_maps(spark, awkward, plan):
+    text = plan(catalogue()["triangle_rate_check"](spark, str(awkward)))
+    assert re.search(r"explode\(rates#\d+\), \[date#\d+, base_currency#\d+\]", text)
+    assert "LeftSemi" in text
+
+
+def test_only_unquoted_requests_look_up_other_pairs(spark, awkward, plan):
+    text = plan(catalogue()["convert_amounts_with_fallback"](spark, str(awkward)))
+    scans_under_legs = re.findall(r"Generate inline.*?PushedFilters: (\[.*?\])", text, re.DOTALL)
+    assert set(scans_under_legs) == {"[IsNull(exchange_rate)]"}
+
+
 @pytest.mark.parametrize(
     "name", ["bronze_high_water_marks", "bronze_audit_counts", "load_delay_report"]
 )

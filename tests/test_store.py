@@ -5,13 +5,15 @@ from urllib.parse import urlparse
 import pytest
 
 from fxstrata import Dataset, RateStore
+from fxstrata.plans import dimensions
 from fxstrata.plans.append import append_snapshots
+from fxstrata.plans.catalog import publish_names
 from fxstrata.schemas import BIGINT, STRING, schema
 from fxstrata.session import COMPACT_AFTER_MERGES
 from fxstrata.sources.scratch import materialize, scratch_folder, scratch_scope
 from fxstrata.store import TABLES, VIEWS
 from tests.builders import day, frame, payload, pending
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.faults import Stopped, stop_before_commit
 
 ITEMS = schema(key=BIGINT, value=STRING)
@@ -45,6 +47,54 @@ def test_store_sql_sees_what_another_writer_appended(spark, store):
     assert store.sql("SELECT * FROM cleaned_rates").count() == 1
 
 
+def test_views_follow_another_handle_but_not_another_store(spark, store, tmp_path):
+    store.initialize()
+    for root, number in ((f"file:{store.root}/", 1), (str(tmp_path / "other"), 2)):
+        append_snapshots(RateStore(spark, root), pending(spark, payload(day(number), {"EUR": 2})))
+    assert rows_of(spark.sql("SELECT date FROM cleaned_rates")) == [(day(1),)]
+
+
+def test_published_names_equal_the_store_in_new_sessions(spark, awkward, tmp_path):
+    dataset = Dataset(spark, str(awkward))
+    store = RateStore.adopt(dataset, str(tmp_path / "it's"))
+    publish_names(store, "published")
+    append_snapshots(store, dataset.read("pending_snapshots"))
+    dimensions.upsert_currencies(store, dataset.read("currency_metadata"))
+    dimensions.sync_currency_list(store, dataset.read("currency_lists"))
+    with stop_before_commit("dim_dates"), pytest.raises(Stopped):
+        dimensions.extend_calendar(store, day(1))
+
+    store.register_views()
+    for name in TABLES + VIEWS:
+        found = spark.newSession().sql(f"SELECT * FROM published.{name}")
+        assert found.dtypes == spark.table(name).dtypes
+        assert_same_rows(found, spark.table(name))
+
+
+def test_an_empty_store_can_be_published_again_and_dropped_without_loss(spark, store):
+    def counts() -> list[int]:
+        session = spark.newSession()
+        return [session.sql(f"SELECT * FROM fresh.{name}").count() for name in TABLES + VIEWS]
+
+    publish_names(store, "fresh")
+    assert counts() == [0] * 5
+    append_snapshots(store, pending(spark, payload(day(1), {"EUR": 2})))
+    spark.sql("CREATE OR REPLACE VIEW fresh.cleaned_rates AS SELECT 1 AS outdated WHERE false")
+    publish_names(store, "fresh")
+    assert counts() == [1, 0, 0, 1, 1]
+    spark.sql("DROP NAMESPACE fresh CASCADE")
+    assert store.raw_rates().count() == 1
+
+
+def test_one_snapshot_is_validated_against_the_codes_as_typed(spark, store):
+    snapshots = payload(day(1), {"RUB": 1}), payload(day(1), {"EUR": 2, "GBP": None, "JPY": 3})
+    append_snapshots(store, pending(spark, *snapshots))
+    assert rows_of(store.validate(day(1), "USD", ["eur", "EUR", " eur", "Gbp", "RUB"])) == [
+        (day(1), "USD", 2, [" EUR", "EUR", "GBP", "RUB"], [" EUR", "GBP", "RUB"], 1)
+    ]
+    assert rows_of(store.validate(day(1), "usd", [])) == [(day(1), "usd", 0, [], [], 0)]
+
+
 def test_adopted_dataset_is_read_in_place_and_remembered(spark, awkward, tmp_path):
     dataset, root = Dataset(spark, str(awkward)), str(tmp_path / "adopted")
     files = {path: path.read_bytes() for path in awkward.iterdir()}

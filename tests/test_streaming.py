@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Callable
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -23,6 +24,7 @@ from tests.builders import (
     numbered,
     payload,
     pending,
+    pull,
     response,
     settings,
     write_dataset,
@@ -234,6 +236,23 @@ def test_totals_count_each_request_once(spark, awkward, filled, tmp_path):
     assert_matches_sql(totals, "stream_conversion_totals", awkward)
 
 
+def test_later_batches_do_not_read_old_bronze_files(spark, tmp_path):
+    origin = write_dataset(tmp_path / "origin", raw_rates=numbered([pull(1, {"EUR": 2})]))
+    store = RateStore.adopt(Dataset(spark, str(origin)), str(tmp_path / "store"))
+    polls, deliver_polls = landing_for(spark, tmp_path / "polls", "feed_responses")
+    requests, deliver_requests = landing_for(spark, tmp_path / "requests", "rate_requests")
+    for number in (1, 2):
+        deliver_polls([(number, *response(body(day(1), {"EUR": 3})))])
+        ingest.start_poll_ingest(store, polls.stream(), settings(spark)).awaitTermination()
+        deliver_requests([(number, "USD", "EUR", None, Decimal(10), later(0))])
+        serving.start_conversion_totals(store, requests.stream()).awaitTermination()
+        # Deliberately corrupted for the test, so that any further read of it fails.
+        (origin / "raw_rates.parquet").write_text("not Parquet")
+
+    assert rows_of(ingest.poll_outcomes(store).read(), "status") == [("no_new_data",)] * 2
+    assert rows_of(serving.conversion_totals(store).read(), "converted_total") == [(40.0,)]
+
+
 def test_a_running_stream_picks_up_later_appends(spark, store):
     board = serving.start_latest_board(store, every="200 milliseconds")
     try:
