@@ -1,4 +1,4 @@
-"""The only Python that runs on executors: small solvers for one bounded group of rows.
+"""The Python that the models run on executors: small solvers for one bounded group of rows.
 
 The module travels inside the tasks, so executors need NumPy and Arrow but not this package.
 """
