@@ -5,11 +5,13 @@ given by several quantised Gaussian projections, floor((a.v + b) / w), which nea
 share (Datar, Immorlica, Indyk and Mirrokni, 2004). Only vectors of one bucket are compared.
 
 Pairs never leave their task: it returns a count per vector and just enough links to connect them.
-A crowded bucket is cut into tiles, and each two tiles are compared by a task of their own.
+A crowded bucket is cut into tiles, and each two tiles are compared by a task of their own. Vectors
+within half the threshold angle of one centre, a ball, are all linked by the triangle inequality.
+They are counted and never compared, so a huge group of close copies costs about its size.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -19,7 +21,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from fxstrata.llm import components
 from fxstrata.llm.batches import lists
@@ -35,6 +36,9 @@ STRANGERS_PER_BUCKET = 256
 # Each table shuffles the vectors once. This many are shuffled at a time.
 TABLES_PER_PASS = 6
 
+# Balls are drawn around this many of the most crowded buckets. Tiles deal with all other crowds.
+BALLS = 256
+
 
 @dataclass(frozen=True)
 class Hashing:
@@ -90,12 +94,12 @@ def near_duplicate_vectors(
     def job() -> DataFrame:
         nodes = components.distinct_contents(members, "embedding")
         hashing = Hashing.plan(nodes.count(), threshold, recall, seed)
-        hashed = materialize(_hashed(nodes.drop("digest"), hashing))
+        hashed = _in_balls(_hashed(nodes.drop("digest"), hashing), threshold, tile_rows)
         passes = (
             materialize(_compared(_tiles(hashed, first, tile_rows), threshold))
             for first in range(0, hashing.tables, TABLES_PER_PASS)
         )
-        found = reduce(DataFrame.unionByName, passes)
+        found = reduce(DataFrame.unionByName, passes, _within_balls(hashed))
 
         linked = components.components_of(found.where("node != other"))
         counts = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -117,39 +121,107 @@ def _collision_chance(width_per_distance: float) -> float:
     return math.erf(ratio / math.sqrt(2)) - tail
 
 
-def _hashed(nodes: DataFrame, hashing: Hashing) -> DataFrame:
+def _with_column(
+    nodes: DataFrame, name: str, data_type: str, compute: Callable[[np.ndarray], pa.Array]
+) -> DataFrame:
+    """Write out `nodes` with a column computed from their unit vectors, one length at a time."""
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch["embedding"].value_lengths()
             for length in lengths.unique():
                 alike = batch.filter(pc.equal(lengths, length))
                 vectors, norms = _matrix(alike["embedding"])
-                buckets = hashing.buckets(vectors / norms[:, None]).ravel()
-                rows = np.arange(len(alike) + 1) * hashing.tables
-                yield alike.append_column("buckets", lists(buckets, rows))
+                yield alike.append_column(name, compute(vectors / norms[:, None]))
 
-    schema = nodes.withColumn("buckets", F.lit(None).cast(ArrayType(LongType()))).schema
-    return nodes.mapInArrow(task, schema)
+    schema = nodes.withColumn(name, F.lit(None).cast(data_type)).schema
+    return materialize(nodes.mapInArrow(task, schema))
+
+
+def _hashed(nodes: DataFrame, hashing: Hashing) -> DataFrame:
+    def buckets(units: np.ndarray) -> pa.Array:
+        return lists(hashing.buckets(units).ravel(), np.arange(len(units) + 1) * hashing.tables)
+
+    return _with_column(nodes, "buckets", "array<long>", buckets)
+
+
+def _in_balls(hashed: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Add the number of the first `ball` that each vector lies in, or -1."""
+    centres, half_angle = _centres(hashed, tile_rows), math.sqrt((1 + threshold) / 2) + 1e-9
+
+    def first_ball(units: np.ndarray) -> pa.Array:
+        balls = np.full(len(units), -1, np.int32)
+        for number, centre in enumerate(centres):
+            if len(centre) == units.shape[1]:
+                balls[(balls < 0) & (units @ centre > half_angle * np.linalg.norm(centre))] = number
+        return pa.array(balls)
+
+    if not centres:
+        return hashed.withColumn("ball", F.lit(-1))
+    return _with_column(hashed, "ball", "int", first_ball)
+
+
+def _centres(hashed: DataFrame, tile_rows: int) -> list[np.ndarray]:
+    """The median direction of each of the first table's most crowded buckets, largest first."""
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    placed = hashed.select(F.col("buckets")[0].alias("bucket"), "embedding", norm.alias("norm"))
+    crowded = placed.groupBy("bucket").count().where(F.col("count") > tile_rows)
+    centres = (
+        placed.join(F.broadcast(crowded.orderBy(F.desc("count"), "bucket").limit(BALLS)), "bucket")
+        .select("bucket", "count", "norm", F.posexplode("embedding").alias("axis", "x"))
+        .groupBy("bucket", "count", "axis")
+        .agg(F.percentile_approx(F.try_divide("x", "norm"), 0.5, 100).alias("x"))
+        .groupBy("count", "bucket")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "x")))["x"])
+    )
+    return [np.array(centre, float) for *_, centre in sorted(centres.collect(), reverse=True)]
+
+
+def _within_balls(hashed: DataFrame) -> DataFrame:
+    """What `_compared` would find among the members of each ball."""
+    members = hashed.where("ball >= 0")
+    balls = members.groupBy("ball").agg(F.min("node").alias("other"), F.sum("copies").alias("all"))
+    links = (F.col("all") - F.col("copies")).alias("links")
+    return members.join(F.broadcast(balls), "ball").select("node", "other", links)
 
 
 def _tiles(hashed: DataFrame, first_table: int, tile_rows: int) -> DataFrame:
     """Deal the vectors into the `block`s of one pass: a tile with itself, or two `crossed` ones.
 
-    Small blocks are pooled in `cell`s, so that one call into Python serves many of them.
+    A crowded bucket's largest ball fills its last tiles, which need to meet only the `open` ones
+    before them. Small blocks are pooled in `cell`s, so that one call into Python serves many.
     """
     in_pass = F.slice("buckets", first_table + 1, TABLES_PER_PASS)
     placed = hashed.select("*", F.posexplode(in_pass).alias("at", "bucket"))
-    tiles = F.ceil(F.col("count") / tile_rows)
-    sizes = materialize(placed.groupBy("bucket").count().withColumn("tiles", tiles))
-    dealt_rows = sizes.agg(F.sum(F.col("count") * F.col("tiles"))).first()[0] or 0
-    cells = dealt_rows // (2 * tile_rows) + 1
+    largest = F.max(F.when(F.col("ball") >= 0, F.struct("count", "ball")))
+    rows, inside = F.sum("count"), F.zeroifnull(largest["count"])
+    outside, is_crowded = rows - inside, rows > tile_rows
+    open_tiles = F.ceil(outside / tile_rows)
+    tiles = open_tiles + F.ceil(inside / tile_rows)
+    dealt = F.when(is_crowded, outside * tiles + inside * open_tiles).otherwise(rows)
+    sizes = materialize(
+        placed.groupBy("bucket", "ball")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            largest["ball"].alias("largest"),
+            open_tiles.alias("open"),
+            tiles.alias("tiles"),
+            is_crowded.alias("crowded"),
+            dealt.alias("dealt"),
+        )
+    )
+    cells = (sizes.agg(F.sum("dealt")).first()[0] or 0) // (2 * tile_rows) + 1
 
+    crowded = small_side(sizes.where("crowded").drop("crowded", "dealt"))
+    tile = "if(ball = largest, open + pmod(hash(node), tiles - open), pmod(hash(node), open))"
     block = F.xxhash64("bucket", F.least("tile", "partner"), F.greatest("tile", "partner"))
     return (
-        placed.join(small_side(sizes.where("tiles > 1").drop("count")), "bucket", "left")
-        .fillna({"tiles": 1})
-        .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        placed.join(crowded, "bucket", "left")
+        .fillna(1, ["open", "tiles"])
+        .withColumns({"tile": F.expr(tile), "partners": F.expr("if(ball = largest, open, tiles)")})
+        .where("partners > 0")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .select(
             F.pmod(block, F.lit(cells)).alias("cell"),
             F.size("embedding").alias("length"),
@@ -159,6 +231,7 @@ def _tiles(hashed: DataFrame, first_table: int, tile_rows: int) -> DataFrame:
             F.slice("buckets", 1, first_table + F.col("at")).alias("earlier"),
             "node",
             "copies",
+            "ball",
             "embedding",
         )
     )
@@ -180,16 +253,19 @@ def _compared(tiles: DataFrame, threshold: float) -> DataFrame:
 
 
 def _close_pairs(cell: pa.Table, threshold: float) -> Iterator[np.ndarray]:
-    """The row numbers of each block's close pairs, except those that met in an earlier table."""
+    """The rows of each block's close pairs, except those of one ball or an earlier table."""
     vectors, norms = _matrix(cell["embedding"].combine_chunks())
     earlier = cell["earlier"].combine_chunks()
-    block, crossed, second = (cell[name].to_numpy() for name in ("block", "crossed", "second"))
+    block, crossed, second, ball = (
+        cell[name].to_numpy() for name in ("block", "crossed", "second", "ball")
+    )
     for start, end in pairwise([0, *np.flatnonzero(block[1:] != block[:-1]) + 1, len(cell)]):
         middle = end - second[start:end].sum()
         rows, columns = slice(start, middle), slice(middle if crossed[start] else start, end)
         cosines = vectors[rows] @ vectors[columns].T / np.outer(norms[rows], norms[columns])
         pairs = np.stack(np.nonzero(cosines >= threshold)) + [[0], [columns.start - start]]
-        pairs = pairs[:, pairs[0] < pairs[1]]
+        one, other = ball[pairs + start]
+        pairs = pairs[:, (pairs[0] < pairs[1]) & ((one != other) | (one < 0))]
         if pairs.size:
             history = earlier[start:end].flatten().to_numpy()
             for buckets in history.reshape(end - start, len(history) // (end - start)).T:

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from fxstrata.llm import embedding_dedup
 from fxstrata.llm.embedding_dedup import Hashing, near_duplicate_vectors
 from tests.llm.corpus import by_id, with_clashes
 from tests.llm.test_jaccard import smallest_reachable
@@ -12,7 +13,8 @@ SCHEMA = "vec_id long, embedding array<double>"
 def test_crowded_buckets_give_the_links_of_brute_force(spark):
     random = np.random.default_rng(1)
     centres = np.repeat(random.normal(size=(62, 32)), [300, 40, *[3] * 20, *[1] * 40], axis=0)
-    vectors = (centres + random.normal(size=centres.shape) * 0.2) * random.uniform(1, 9, (440, 1))
+    noise = random.normal(size=centres.shape) * random.choice([0.03, 0.2], (440, 1))
+    vectors = (centres + noise) * random.uniform(1, 9, (440, 1))
     vectors = random.permutation(np.vstack([vectors, vectors[::9]]))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     close = units @ units.T >= 0.95
@@ -24,6 +26,21 @@ def test_crowded_buckets_give_the_links_of_brute_force(spark):
     assert by_id(result, "vec_id") == expected
 
 
+def test_a_large_group_of_close_copies_is_counted_without_comparisons(spark, monkeypatch):
+    vectors = 1 + np.random.default_rng(3).normal(size=(3000, 16)) * 0.02
+    dealt, compared = [], embedding_dedup._compared
+
+    def counting(tiles, threshold):
+        dealt.append(tiles.count())
+        return compared(tiles, threshold)
+
+    monkeypatch.setattr(embedding_dedup, "_compared", counting)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    result = near_duplicate_vectors(rows, tile_rows=100)
+    assert result.groupBy("n_links", "component_id").count().collect() == [(2999, 0, 3000)]
+    assert sum(dealt) == 0
+
+
 def test_pairs_at_the_threshold_collide_as_often_as_promised_at_any_size():
     random = np.random.default_rng(2)
     axes = np.linalg.qr(random.normal(size=(3000, 64, 2))).Q
