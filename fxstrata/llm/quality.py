@@ -1,7 +1,7 @@
 """A quality classifier learned by co-training (Blum and Mitchell, 1998).
 
 One logistic model reads a document's content and another its page metadata. In each exchange both
-score every unlabelled document, and each hands its most confident verdicts to the other as labels.
+score every unlabelled document, and each hands its confident verdicts to the other as labels.
 Held-out labels then calibrate both views and weigh them against each other.
 
 Texts are read once, into a table of features. Only a bounded sample of labelled rows and the
@@ -10,7 +10,6 @@ bounded lists of pseudo-labels are collected for fitting.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from fxstrata.llm.logistic import fit_logistic
 from fxstrata.llm.quality_features import VIEWS, features, unpacked
 from fxstrata.llm.rows import small_side, without
+from fxstrata.operators.ordering import latest_rows
 from fxstrata.sources.scratch import in_steps, materialize
 
 # One in so many labelled rows of each class is held out for calibration.
@@ -63,8 +63,9 @@ class CoTraining:
     """Scores documents (`doc_id`, `text`, `source`, `lang`) given `labels` (`doc_id`, `quality`).
 
     Up to `max_labelled` labelled rows, picked by a hash, are used for fitting. In exchange n of
-    `exchanges`, each view passes on its n x `pseudo_labels` surest verdicts of each class that
-    reach `confidence`; each weighs `pseudo_weight` of a real label.
+    `exchanges`, each view labels all other rows on which it reaches `confidence`. Up to n x
+    `pseudo_labels` of each class, picked likewise, join the other view's fit, each with
+    `pseudo_weight` of a real label.
 
     A null, empty or blank text scores 0. A null or absent source or language is a value of its
     own. Null labels are ignored, and an id with conflicting labels gets their majority or, on a
@@ -104,17 +105,17 @@ class CoTraining:
     ) -> tuple[dict[str, LinearModel] | None, LinearModel]:
         """The calibrated model of each view, and the one that combines their log odds."""
         joined = described.join(small_side(verdicts), F.expr("document.doc_id = doc_id"), "left")
-        labelled = joined.where(F.isnotnull("good")).orderBy("document.fingerprint")
-        sample = labelled.limit(self.max_labelled).select("good", *VIEWS).toArrow()
+        joined = joined.withColumn("labelled", F.isnotnull("good"))
+        sample = _sample(joined.where("labelled"), ["labelled"], self.max_labelled)
         good = sample["good"].to_numpy()
         if min(good.sum(), (~good).sum()) < HOLD_OUT_EVERY:
             return None, LinearModel(np.zeros(len(VIEWS)), 0.0)
 
         held = np.where(good, np.cumsum(good), np.cumsum(~good)) % HOLD_OUT_EVERY == 0
-        taught, unlabelled = sample.filter(~held), joined.where(F.isnull("good"))
+        taught, unlabelled = sample.filter(~held), joined.where("NOT labelled")
         models = {view: self._fit_view(view, taught, taught.slice(0, 0)) for view in VIEWS}
         for exchange in range(1, self.exchanges + 1):
-            passed = self._surest(unlabelled, models, exchange * self.pseudo_labels)
+            passed = self._confident(unlabelled, models, exchange * self.pseudo_labels)
             models = {
                 view: self._fit_view(view, taught, passed.filter(pc.field("teacher") != view))
                 for view in VIEWS
@@ -127,27 +128,28 @@ class CoTraining:
         weights = np.repeat([1.0, self.pseudo_weight], [len(labelled), len(passed)])
         return LinearModel.fit(unpacked(rows), good, weights)
 
-    def _surest(
-        self, unlabelled: DataFrame, models: dict[str, LinearModel], count: int
-    ) -> pa.Table:
-        """The `count` surest verdicts per `teacher` view and class, out of all unlabelled rows.
+    def _confident(self, rows: DataFrame, models: dict[str, LinearModel], count: int) -> pa.Table:
+        """Up to `count` confident verdicts on `rows` per `teacher` view and class.
 
         Where the views disagree only the surer one teaches, or they would just swap opinions.
         """
-        scored = _with_log_odds(unlabelled.select("document", *VIEWS), models)
-        on_balance = sum(F.col(f"{view}_odds") for view in VIEWS) > 0
-
-        def top(view: str, good: bool) -> DataFrame:
-            sureness = F.col(f"{view}_odds") * (1 if good else -1)
-            return (
-                scored.where((_probability(sureness) >= self.confidence) & (on_balance == good))
-                .orderBy(sureness.desc(), "document.fingerprint")
-                .limit(count)
-                .select(F.lit(view).alias("teacher"), F.lit(good).alias("good"), *VIEWS)
-            )
-
-        lists = (top(view, good) for view in VIEWS for good in (True, False))
-        return reduce(DataFrame.union, lists).toArrow()
+        odds = {view: F.col(f"{view}_odds") for view in VIEWS}
+        opinions = F.map_from_arrays(F.lit(list(odds)), F.array(*odds.values()))
+        verdicts = (
+            _with_log_odds(rows.select("document", *VIEWS), models)
+            .select("*", F.explode(opinions).alias("teacher", "odds"))
+            .withColumn("good", sum(odds.values()) > 0)
+            .where(_probability(F.expr("if(good, odds, -odds)")) >= self.confidence)
+        )
+        return _sample(verdicts, ["teacher", "good"], count)
+
+
+def _sample(rows: DataFrame, strata: list[str], size: int) -> pa.Table:
+    """Collect up to `size` rows of each of a few `strata`, thinned out before they are shuffled."""
+    counts = F.broadcast(rows.groupBy(strata).count())
+    keyed = rows.join(counts, strata).withColumn("key", F.col("document.fingerprint"))
+    picked = latest_rows(keyed.where(F.pmod("key", "count") < size), strata, ["key"], size)
+    return picked.drop("document").toArrow().sort_by("key")
 
 
 def _verdicts(labels: DataFrame) -> DataFrame:
