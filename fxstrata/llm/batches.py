@@ -1,21 +1,47 @@
 """Arrow batches as the tasks of this package take them: in small blocks, and without copying."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 BLOCK_SIZE = 2 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Whole rows with about `BLOCK_SIZE` bytes or list items in `column`, which bounds memory."""
+
+def map_blocks(
+    rows: DataFrame,
+    convert: Callable[[pa.RecordBatch], pa.Table],
+    schema: StructType | str,
+    column: str = "text",
+) -> DataFrame:
+    """`convert` blocks of whole rows that hold about `BLOCK_SIZE` bytes or items in `column`.
+
+    Both sides of the pipe to Python keep a batch in memory, by default 64 MB of it. Unless the
+    session has chosen that size itself, it is lowered to two blocks.
+    """
+    conf = rows.sparkSession.conf
+    conf.set(_BATCH_BYTES, conf.get(_BATCH_BYTES, str(2 * BLOCK_SIZE)))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, column):
+            yield from convert(block).to_batches()
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(task, schema)
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = batch[column]
         size_of = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-        cuts = np.flatnonzero(np.diff(np.cumsum(size_of(values).to_numpy()) // BLOCK_SIZE)) + 1
+        starts = offsets_of(size_of(values).to_numpy())[:-1]
+        cuts = np.flatnonzero(np.diff(starts // BLOCK_SIZE)) + 1
         for first, end in pairwise([0, *cuts, len(batch)]):
             if end > first:
                 yield batch.slice(first, end - first)

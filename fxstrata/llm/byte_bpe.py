@@ -5,7 +5,7 @@ ids with array operations. Nothing is shuffled, and only the vocabulary is broad
 """
 
 import base64
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxstrata.llm.batches import blocks, lists, offsets_of, raw_bytes, slices
+from fxstrata.llm.batches import lists, map_blocks, offsets_of, raw_bytes, slices
 from fxstrata.llm.merging import cached, merge_pairs
 from fxstrata.llm.pretokenize import codepoint_classes, piece_offsets
 from fxstrata.llm.rows import whole_text
@@ -68,12 +68,10 @@ def _apply(
     shared = rows.sparkSession.sparkContext.broadcast(_vocabulary(ranks_file))
     (_, id_type), (source, _) = rows.dtypes
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, source):
-            converted = convert(block[source], shared.value)
-            yield pa.record_batch({"doc_id": block["doc_id"]} | converted)
+    def converted(block: pa.RecordBatch) -> pa.Table:
+        return pa.table({"doc_id": block["doc_id"]} | convert(block[source], shared.value))
 
-    return rows.mapInArrow(task, f"doc_id {id_type}, {columns}")
+    return map_blocks(rows, converted, f"doc_id {id_type}, {columns}", source)
 
 
 def _vocabulary(ranks_file: str) -> SimpleNamespace:

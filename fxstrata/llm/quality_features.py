@@ -6,7 +6,6 @@ from and its outline: source, language, size, lines, and how well it compresses.
 
 import string
 import zlib
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -14,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxstrata.llm.batches import blocks, owners_of, raw_bytes, slices
+from fxstrata.llm.batches import map_blocks, owners_of, raw_bytes, slices
 from fxstrata.llm.rows import document_key, key_field, whole_text
 from fxstrata.llm.shingles import word_hashes
 
@@ -42,15 +41,14 @@ def features(docs: DataFrame) -> DataFrame:
         bucket("lang", LANGUAGE_BUCKETS).alias("lang"),
     )
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            words, word_offsets = word_hashes(block["text"])
-            views = _content(block, words, word_offsets), _metadata(block, np.diff(word_offsets))
-            columns = {"document": block["document"], "blank": np.diff(word_offsets) == 0}
-            yield pa.record_batch(columns | dict(zip(VIEWS, map(_packed, views))))
+    def describe(block: pa.RecordBatch) -> pa.Table:
+        words, word_offsets = word_hashes(block["text"])
+        views = _content(block, words, word_offsets), _metadata(block, np.diff(word_offsets))
+        columns = {"document": block["document"], "blank": np.diff(word_offsets) == 0}
+        return pa.table(columns | dict(zip(VIEWS, map(_packed, views))))
 
     schema = f"{key_field(rows)}, blank boolean, content binary, metadata binary"
-    return rows.mapInArrow(task, schema)
+    return map_blocks(rows, describe, schema)
 
 
 def unpacked(view: pa.Array) -> np.ndarray:

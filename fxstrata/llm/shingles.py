@@ -1,6 +1,5 @@
 """The word shingles of documents, as 64-bit hashes, and how many of them others have too."""
 
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxstrata.llm.batches import blocks, lists, offsets_of, owners_of
+from fxstrata.llm.batches import lists, map_blocks, offsets_of, owners_of
 from fxstrata.llm.rows import key_field, shuffle_partitions
 
 # The shingles of about this much text are counted together in one task's memory.
@@ -39,12 +38,11 @@ def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     A text of fewer words than a shingle is a single shingle, and one without words has none.
     """
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            shingles = lists(*_shingles(block["text"], shingle_words))
-            yield pa.record_batch({"document": block["document"], "shingles": shingles})
+    def shingled(block: pa.RecordBatch) -> pa.Table:
+        shingles = lists(*_shingles(block["text"], shingle_words))
+        return pa.table({"document": block["document"], "shingles": shingles})
 
-    return texts.mapInArrow(task, f"{key_field(texts)}, shingles array<long>")
+    return map_blocks(texts, shingled, f"{key_field(texts)}, shingles array<long>")
 
 
 def sharing_counts(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -57,14 +55,13 @@ def sharing_counts(texts: DataFrame, shingle_words: int) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(text_bytes // SHARD_TEXT_BYTES, 2 * shuffle_partitions(texts))
     tally = f"{key_field(texts)}, fingerprint long, n_shingles long, n_shared long"
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            yield from _tallies_and_parcels(block, shingle_words, shards).to_batches()
-
+    sent = map_blocks(
+        texts,
+        lambda block: _tallies_and_parcels(block, shingle_words, shards),
+        f"{tally}, shard long, keys array<int>, senders array<long>",
+    )
     return (
-        texts.mapInArrow(send, f"{tally}, shard long, keys array<int>, senders array<long>")
-        .groupBy("shard")
+        sent.groupBy("shard")
         .applyInArrow(_count_shard, tally)
         .groupBy("fingerprint")
         .agg(

@@ -8,7 +8,6 @@ Two facts are proved from the vocabulary before any text is read:
   pre-token equal to one that does is counted as 1 at once, and only the rest are merged.
 """
 
-from collections.abc import Iterator
 from types import SimpleNamespace
 
 import numpy as np
@@ -18,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxstrata.llm.batches import blocks, offsets_of, raw_bytes, slices
+from fxstrata.llm.batches import map_blocks, offsets_of, raw_bytes, slices
 from fxstrata.llm.merging import cached, merge_pairs
 from fxstrata.llm.rows import whole_text
 
@@ -47,12 +46,11 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
         F.when(whole_text() != "", spaced).otherwise("").alias("text"),
     )
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            counts = pa.array(_counts(block["text"], shared.value))
-            yield block.drop_columns("text").append_column("n_tokens", counts)
+    def count(block: pa.RecordBatch) -> pa.Table:
+        counts = pa.array(_counts(block["text"], shared.value))
+        return pa.table(block).drop_columns("text").append_column("n_tokens", counts)
 
-    counted = rows.mapInArrow(task, rows.drop("text").schema.add("n_tokens", "long"))
+    counted = map_blocks(rows, count, rows.drop("text").schema.add("n_tokens", "long"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
