@@ -53,15 +53,16 @@ def sharing_counts(texts: DataFrame, shingle_words: int) -> DataFrame:
     block of text sends it once, so the most frequent shingle weighs no more than the blocks do.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(text_bytes // SHARD_TEXT_BYTES, 2 * shuffle_partitions(texts))
+    shards = max(text_bytes // SHARD_TEXT_BYTES, shuffle_partitions(texts))
     tally = f"{key_field(texts)}, fingerprint long, n_shingles long, n_shared long"
     sent = map_blocks(
         texts,
         lambda block: _tallies_and_parcels(block, shingle_words, shards),
-        f"{tally}, shard long, keys array<int>, senders array<long>",
+        f"{tally}, shard int, keys array<int>, senders array<long>",
     )
     return (
-        sent.groupBy("shard")
+        sent.repartitionById(shards, F.col("shard"))
+        .groupBy("shard")
         .applyInArrow(_count_shard, tally)
         .groupBy("fingerprint")
         .agg(
@@ -119,7 +120,7 @@ def _tallies_and_parcels(block: pa.RecordBatch, shingle_words: int, shards: int)
         "fingerprint": fingerprints,
         "n_shingles": np.diff(offsets),
         "n_shared": np.bincount(owners[~alone], minlength=len(block)),
-        "shard": fingerprints % shards,
+        "shard": (fingerprints % shards).astype(np.int32),
     }
 
     shard = ((shingles[first] >> 32) % shards).astype(np.min_scalar_type(shards))
@@ -127,7 +128,7 @@ def _tallies_and_parcels(block: pa.RecordBatch, shingle_words: int, shards: int)
     sent, shard = np.flatnonzero(first)[by_shard], shard[by_shard]
     bounds = np.append(np.flatnonzero(_opens_run(shard)), len(sent))
     parcels = {
-        "shard": shard[bounds[:-1]].astype(np.int64),
+        "shard": shard[bounds[:-1]].astype(np.int32),
         "keys": lists(shingles[sent].astype(np.int32), bounds),
         "senders": lists(pa.array(fingerprints[owners[sent]], mask=~alone[sent]), bounds),
     }
