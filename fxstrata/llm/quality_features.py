@@ -87,8 +87,8 @@ def _metadata(block: pa.RecordBatch, n_words: np.ndarray) -> np.ndarray:
     pages = np.split(data, offsets[1:-1])
     size = np.log1p(np.diff(offsets))
     lines = np.log1p([np.count_nonzero(page == ord("\n")) for page in pages])
-    compressed = np.log1p([len(zlib.compress(page, 1)) for page in pages])
-    words = np.log1p(n_words)
+    compressed = np.log1p([len(zlib.compress(page, 1, -zlib.MAX_WBITS)) for page in pages])
+    words = np.log(np.maximum(n_words, 1))
     outline = np.column_stack([size / 8, (size - lines) / 4, size - words, size - compressed])
     first, second = np.triu_indices(outline.shape[1])
     origin = np.eye(SOURCE_BUCKETS)[block["source"]], np.eye(LANGUAGE_BUCKETS)[block["lang"]]
