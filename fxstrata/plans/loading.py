@@ -2,6 +2,8 @@
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +44,14 @@ def run_daily_load(
     outcomes = materialize(loads.daily_outcomes(responses, settings, current_marks(store)))
     snapshots = loads.loaded_snapshots(outcomes)
     tag = None if snapshots.isEmpty() else f"daily-{uuid.uuid4().hex}"
+    dated = outcomes.withColumnRenamed("api_date", "date")
     with store.loading():
-        upsert_currencies(store, metadata)
-        dated = outcomes.withColumnRenamed("api_date", "date")
-        Journal(store).record("daily", loaded_at, tag, dated)
+        _side_by_side(
+            lambda: upsert_currencies(store, metadata),
+            lambda: tag and extend_calendar(store, run_date or loaded_at.date()),
+            lambda: Journal(store).record("daily", loaded_at, tag, dated),
+        )
         if tag:
-            extend_calendar(store, run_date or loaded_at.date())
             append_pulls(store, snapshots, "arrival_seq", F.lit(loaded_at), tag)
     return outcomes.drop("error", "filtered_out", "snapshot")
 
@@ -74,15 +78,25 @@ def run_backfill(
     longest = spans.agg(F.greatest(F.max("days"), F.lit(0))).first()[0]
     outcomes = materialize(loads.backfill_outcomes(responses, spans, run_date))
     tag = f"backfill-{uuid.uuid4().hex}"
+    tally = loads.backfill_tally(outcomes, spans)
     with store.loading():
-        upsert_currencies(store, metadata)
-        extend_calendar(store, run_date, longest)
-        tally = loads.backfill_tally(outcomes, spans)
-        Journal(store).record("backfill", loaded_at, tag, outcomes, tally)
+        _side_by_side(
+            lambda: upsert_currencies(store, metadata),
+            lambda: extend_calendar(store, run_date, longest),
+            lambda: Journal(store).record("backfill", loaded_at, tag, outcomes, tally),
+        )
         append_pulls(store, loads.loaded_snapshots(outcomes), "arrival_seq", F.lit(loaded_at), tag)
     return outcomes.drop("filtered_out", "snapshot")
 
 
+def _side_by_side(*writes: Callable[[], object]) -> None:
+    """Run small writes to different tables at once. Any failure is raised when all have ended."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        started = [pool.submit(write) for write in writes]
+    for write in started:
+        write.result()
+
+
 def rejected_responses(store: RateStore) -> AppendTable:
     """The quarantine of responses that make no snapshot, each with its `reason`."""
     return store.log("rejected_responses", schema(FEED_RESPONSES, reason=STRING))

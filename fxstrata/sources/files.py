@@ -1,5 +1,7 @@
 """File streams, and the few folder operations that Spark lacks, on any Hadoop file system."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -20,7 +22,8 @@ class Location:
     """A file or folder, addressed as Spark would address it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._class = partial(getattr, spark._jvm)
+        self._as_path = self._class("org.apache.hadoop.fs.Path")
         self._path = self._as_path(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -42,7 +45,11 @@ class Location:
         """The names directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        # One joined string crosses from the JVM, instead of several calls per name.
+        statuses = self._system.listStatus(self._path)
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def rename(self, target: str) -> None:
         """Move to `target`, which must be free."""
