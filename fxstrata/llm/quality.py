@@ -2,7 +2,7 @@
 
 One logistic model reads a document's content and another its page metadata. In each exchange both
 score every unlabelled document, and each hands its confident verdicts to the other as labels.
-Held-out labels then calibrate both views and weigh them against each other.
+Held-out labels then calibrate both views and weigh them against each other, and join the last fit.
 
 Texts are read once, into a table of features. Only a bounded sample of labelled rows and the
 bounded lists of pseudo-labels are collected for fitting.
@@ -113,20 +113,25 @@ class CoTraining:
 
         held = np.where(good, np.cumsum(good), np.cumsum(~good)) % HOLD_OUT_EVERY == 0
         taught, unlabelled = sample.filter(~held), joined.where("NOT labelled")
-        models = {view: self._fit_view(view, taught, taught.slice(0, 0)) for view in VIEWS}
+        passed = None
         for exchange in range(1, self.exchanges + 1):
+            models = self._fit_views(taught, passed)
             passed = self._confident(unlabelled, models, exchange * self.pseudo_labels)
-            models = {
-                view: self._fit_view(view, taught, passed.filter(pc.field("teacher") != view))
-                for view in VIEWS
-            }
-        return _calibrated(models, sample.filter(held))
-
-    def _fit_view(self, view: str, labelled: pa.Table, passed: pa.Table) -> LinearModel:
-        rows = pa.concat_arrays(labelled[view].chunks + passed[view].chunks)
-        good = np.concatenate([labelled["good"].to_numpy(), passed["good"].to_numpy()])
-        weights = np.repeat([1.0, self.pseudo_weight], [len(labelled), len(passed)])
-        return LinearModel.fit(unpacked(rows), good, weights)
+        scalings, combiner = _calibration(self._fit_views(taught, passed), sample.filter(held))
+        final = self._fit_views(sample, passed)
+        return {view: final[view].then(scalings[view]) for view in VIEWS}, combiner
+
+    def _fit_views(self, labelled: pa.Table, passed: pa.Table | None) -> dict[str, LinearModel]:
+        """Fit each view to the `labelled` rows and to those that the other view has `passed`."""
+
+        def fit(view: str) -> LinearModel:
+            parts = [labelled, passed.filter(pc.field("teacher") != view)] if passed else [labelled]
+            rows = pa.concat_arrays([chunk for part in parts for chunk in part[view].chunks])
+            good = np.concatenate([part["good"].to_numpy() for part in parts])
+            weights = np.where(np.arange(len(good)) < len(labelled), 1.0, self.pseudo_weight)
+            return LinearModel.fit(unpacked(rows), good, weights)
+
+        return {view: fit(view) for view in VIEWS}
 
     def _confident(self, rows: DataFrame, models: dict[str, LinearModel], count: int) -> pa.Table:
         """Up to `count` confident verdicts on `rows` per `teacher` view and class.
@@ -157,17 +162,17 @@ def _verdicts(labels: DataFrame) -> DataFrame:
     return materialize(votes.where("share != 0.5").select("doc_id", F.expr("share > 0.5 AS good")))
 
 
-def _calibrated(
+def _calibration(
     models: dict[str, LinearModel], held_out: pa.Table
 ) -> tuple[dict[str, LinearModel], LinearModel]:
+    """Platt's scaling of each view, and the model that combines the scaled log odds."""
     good, weights = held_out["good"].to_numpy(), np.ones(len(held_out))
-    calibrated, log_odds = {}, []
+    scalings, log_odds = {}, []
     for view in VIEWS:
         rows = unpacked(held_out[view].combine_chunks())
-        scaling = LinearModel.fit(models[view].log_odds(rows)[:, None], good, weights)
-        calibrated[view] = models[view].then(scaling)
-        log_odds.append(calibrated[view].log_odds(rows))
-    return calibrated, LinearModel.fit(np.column_stack(log_odds), good, weights)
+        scalings[view] = LinearModel.fit(models[view].log_odds(rows)[:, None], good, weights)
+        log_odds.append(models[view].then(scalings[view]).log_odds(rows))
+    return scalings, LinearModel.fit(np.column_stack(log_odds), good, weights)
 
 
 def _with_log_odds(described: DataFrame, models: dict[str, LinearModel] | None) -> DataFrame:
