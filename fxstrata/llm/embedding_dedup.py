@@ -188,17 +188,17 @@ def _within_balls(hashed: DataFrame) -> DataFrame:
 def _tiles(hashed: DataFrame, first_table: int, tile_rows: int) -> DataFrame:
     """Deal the vectors into the `block`s of one pass: a tile with itself, or two `crossed` ones.
 
-    A crowded bucket's largest ball fills its last tiles, which need to meet only the `open` ones
+    A bucket's largest ball fills its last tiles, which need to meet only the `open` ones
     before them. Small blocks are pooled in `cell`s, so that one call into Python serves many.
     """
     in_pass = F.slice("buckets", first_table + 1, TABLES_PER_PASS)
     placed = hashed.select("*", F.posexplode(in_pass).alias("at", "bucket"))
     largest = F.max(F.when(F.col("ball") >= 0, F.struct("count", "ball")))
     rows, inside = F.sum("count"), F.zeroifnull(largest["count"])
-    outside, is_crowded = rows - inside, rows > tile_rows
+    outside, is_tiled = rows - inside, (rows > tile_rows) | (inside > 1)
     open_tiles = F.ceil(outside / tile_rows)
     tiles = open_tiles + F.ceil(inside / tile_rows)
-    dealt = F.when(is_crowded, outside * tiles + inside * open_tiles).otherwise(rows)
+    dealt = F.when(is_tiled, outside * tiles + inside * open_tiles).otherwise(rows)
     sizes = materialize(
         placed.groupBy("bucket", "ball")
         .count()
@@ -207,17 +207,17 @@ def _tiles(hashed: DataFrame, first_table: int, tile_rows: int) -> DataFrame:
             largest["ball"].alias("largest"),
             open_tiles.alias("open"),
             tiles.alias("tiles"),
-            is_crowded.alias("crowded"),
+            is_tiled.alias("tiled"),
             dealt.alias("dealt"),
         )
     )
     cells = (sizes.agg(F.sum("dealt")).first()[0] or 0) // (2 * tile_rows) + 1
 
-    crowded = small_side(sizes.where("crowded").drop("crowded", "dealt"))
+    tiled = small_side(sizes.where("tiled").drop("tiled", "dealt"))
     tile = "if(ball = largest, open + pmod(hash(node), tiles - open), pmod(hash(node), open))"
     block = F.xxhash64("bucket", F.least("tile", "partner"), F.greatest("tile", "partner"))
     return (
-        placed.join(crowded, "bucket", "left")
+        placed.join(tiled, "bucket", "left")
         .fillna(1, ["open", "tiles"])
         .withColumns({"tile": F.expr(tile), "partners": F.expr("if(ball = largest, open, tiles)")})
         .where("partners > 0")
