@@ -55,8 +55,9 @@ def sharing_counts(texts: DataFrame, shingle_words: int) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(text_bytes // SHARD_TEXT_BYTES, shuffle_partitions(texts))
     tally = f"{key_field(texts)}, fingerprint long, n_shingles long, n_shared long"
+    # A task that is run again must cut the same blocks, or its parcels would not fit its tallies.
     sent = map_blocks(
-        texts,
+        texts.sortWithinPartitions("document.fingerprint"),
         lambda block: _tallies_and_parcels(block, shingle_words, shards),
         f"{tally}, shard int, keys array<int>, senders array<long>",
     )
