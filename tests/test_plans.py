@@ -1,13 +1,14 @@
 """Properties of the physical plans that large inputs depend on."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxstrata import Dataset
-from fxstrata.operators import ordering, silver
+from fxstrata.operators import ordering, revisions, silver
 from fxstrata.operators.joins import as_of, lookup
 from fxstrata.queries import catalogue
 from fxstrata.session import HOT_KEY_ROWS
@@ -67,6 +68,14 @@ def test_triangle_legs_are_thinned_before_they_get_their_rate_maps(spark, awkwar
     assert "LeftSemi" in text
 
 
+def test_only_unsettled_requests_meet_all_months_of_their_pair(spark, awkward, plan):
+    with mock.patch.object(revisions, "split_hot_keys", wraps=ordering.split_hot_keys) as split:
+        catalogue()["restated_conversions"](spark, str(awkward))
+    (timeline,) = (call.args[0] for call in split.call_args_list if "month" in call.args[1])
+    text = plan(timeline)
+    assert text.count("Join ") == 1 and "NOT exists(recent" in text[text.index("Join ") :]
+
+
 def test_only_unquoted_requests_look_up_other_pairs(spark, awkward, plan):
     text = plan(catalogue()["convert_amounts_with_fallback"](spark, str(awkward)))
     scans_under_legs = re.findall(r"Generate inline.*?PushedFilters: (\[.*?\])", text, re.DOTALL)
