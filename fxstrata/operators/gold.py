@@ -163,7 +163,7 @@ def gold_changes(
         pairs = nearby.where(is_short).select(*PAIR)
         small = count <= BROADCAST_KEYS.get(nearby.sparkSession)
         wanted = _as_standing(rows).join(F.broadcast(pairs) if small else pairs, PAIR, "left_semi")
-        nearness = -F.abs(F.datediff("date", F.lit(first)))
+        nearness = -F.abs(F.datediff("date", F.lit(str(first))))
         return latest_rows(wanted.withColumn("nearness", nearness), PAIR, ["nearness"], _REACH)
 
     series, day = nearby.drop(*_SHORT), dt.timedelta(days=1)

@@ -72,7 +72,8 @@ class _Table:
         if not commits:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
             return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(columns).parquet(*(commit.path for commit in commits))
+        files = self.spark.read.schema(columns).parquet(*(commit.path for commit in commits))
+        return files if _MONTH in columns.names else files.drop(_MONTH)
 
     def _publish(self, rows: DataFrame, kind: str, tag: str | None, after: int) -> Commit:
         number = after + 1
@@ -135,13 +136,14 @@ class KeyedTable(_Table):
         date, month = F.col(self.key[0]), F.col(_MONTH)
         in_span = in_months = F.lit(True)
         if first:
-            in_span, in_months = date >= first, month >= first.replace(day=1)
+            in_span, in_months = date >= str(first), month >= str(first.replace(day=1))
         if last:
-            in_span, in_months = in_span & (date <= last), in_months & (month <= last)
+            in_span, in_months = in_span & (date <= str(last)), in_months & (month <= str(last))
 
         full, merges = self._live_commits()
         rows = self.scan(full, schema(self.schema, **{_MONTH: DATE}) if self.monthly else None)
         if self.monthly:
+            # The month is null in versions that were written without partitions.
             rows = rows.where(month.isNull() | in_months).drop(_MONTH)
         rows, touched = rows.where(in_span), self.scan(merges).where(in_span)
         if not merges or touched.isEmpty():

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from fxstrata.queries.sql import duckdb_sql
 from fxstrata.schemas import INPUT_TABLES
 
+# A gain is the difference of two large sums, so its error follows their size and not its own.
+MARGINS = {"month_end_revaluation": 1e-4}
+
 
 def rows_of(result: DataFrame | pa.Table | Iterable, *columns: str) -> list[tuple]:
     """Plain tuples in a canonical order."""
@@ -22,10 +25,10 @@ def rows_of(result: DataFrame | pa.Table | Iterable, *columns: str) -> list[tupl
     return sorted((tuple(map(_plain, row)) for row in result), key=_rank)
 
 
-def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual, expected, tolerance: float = 1e-9, margin: float = 0.0) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
-        assert _close(got, wanted, tolerance), f"got {got}, expected {wanted}"
+        assert _close(got, wanted, tolerance, margin), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected)
 
 
@@ -41,7 +44,7 @@ def assert_matches_sql(result: DataFrame, name: str, folder: Path) -> int:
     """Returns the number of rows that were compared."""
     expected = stated_result(name, folder)
     assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    assert_same_rows(result, expected, margin=MARGINS.get(name, 0.0))
     return expected.num_rows
 
 
@@ -56,9 +59,10 @@ def _rank(row: tuple) -> tuple:
     return exact, [value for value in row if isinstance(value, float)]
 
 
-def _close(got, wanted, tolerance: float) -> bool:
+def _close(got, wanted, tolerance: float, margin: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance / 100)
+        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance / 100 + margin)
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
-        return len(got) == len(wanted) and all(_close(*two, tolerance) for two in zip(got, wanted))
+        alike = (_close(*two, tolerance, margin) for two in zip(got, wanted))
+        return len(got) == len(wanted) and all(alike)
     return got == wanted
