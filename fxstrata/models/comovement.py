@@ -1,33 +1,40 @@
 """How the targets of one base move together.
 
-Each base's changes form one matrix, with a column per date and a row per target that has enough
-changes. It grows with the calendar and with the targets a base has ever had, but neither with the
-number of pulls nor with that of bases.
+Each base's changes form a matrix, with a column per date and a row per target that has enough
+changes. The calendar bounds a row, but nothing bounds the targets that a base has ever had, so
+they are dealt into blocks and no task sees more than two of them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxstrata.functions.series import whole_pair
 from fxstrata.models import kernels
 from fxstrata.models.features import MIN_OBSERVATIONS, clipped_changes
 from fxstrata.operators.gold import daily_changes
-from fxstrata.schemas import RATE_KEY
+from fxstrata.operators.joins import lookup
+from fxstrata.schemas import PAIR
+from fxstrata.sources.scratch import materialize
 
+_BASE = ["base_currency"]
 
-def change_correlations(silver: DataFrame, min_dates: int = MIN_OBSERVATIONS) -> DataFrame:
+
+def change_correlations(
+    silver: DataFrame, min_dates: int = MIN_OBSERVATIONS, block_targets: int = 256
+) -> DataFrame:
     """Correlation of daily changes for targets of a base that share at least `min_dates`.
 
-    It is null if either target is constant on those dates.
+    It is null if either target is constant on those dates. Each two blocks of about
+    `block_targets` are compared by a task of their own, which does not change the result.
     """
+    changes = daily_changes(silver).withColumnRenamed("rate_change_pct", "change")
+    ends = "block", "partner"
     return (
-        daily_changes(silver)
-        .withColumn("rows", F.count("*").over(whole_pair()))
-        .where(F.col("rows") >= min_dates)
-        .select(*RATE_KEY, F.col("rate_change_pct").alias("change"))
-        .groupBy("base_currency")
+        _in_blocks(materialize(_histories(changes, min_dates)), block_targets)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"first_block": F.least(*ends), "last_block": F.greatest(*ends)})
+        .groupBy(*_BASE, "first_block", "last_block")
         .applyInArrow(
-            lambda changes: kernels.correlations(changes, min_dates),
+            lambda histories: kernels.correlations(histories, min_dates),
             "base_currency string, target_a string, target_b string, "
             "observations bigint, correlation double",
         )
@@ -35,16 +42,59 @@ def change_correlations(silver: DataFrame, min_dates: int = MIN_OBSERVATIONS) ->
 
 
 def common_factor(silver: DataFrame, min_changes: int = MIN_OBSERVATIONS) -> DataFrame:
-    """Each moving target's `loading` on its base's main factor, and the variance that explains."""
-    varies = F.min("change").over(whole_pair()) < F.max("change").over(whole_pair())
-    return (
-        clipped_changes(silver)
-        .withColumn("informative", varies & (F.count("*").over(whole_pair()) >= min_changes))
-        .where("informative")
-        .select(*RATE_KEY, "change")
-        .groupBy("base_currency")
+    """Each moving target's `loading` on its base's main factor, and the variance that explains.
+
+    A base needs two such targets. Its loading of greatest magnitude is the positive one.
+    """
+    varies = F.array_min("moves.change") < F.array_max("moves.change")
+    histories = materialize(_histories(clipped_changes(silver), min_changes).where(varies))
+    factors = (
+        _condensed(histories)
+        .groupBy(*_BASE)
         .applyInArrow(
             kernels.leading_factor,
-            "base_currency string, target_currency string, loading double, explained_share double",
+            "base_currency string, first_day int, weights array<double>, explained_share double",
+        )
+    )
+
+    def add(total: Column, move: Column) -> Column:
+        return total + move["change"] * F.get("weights", move["day"] - F.col("first_day"))
+
+    loadings = materialize(
+        lookup(histories, factors, _BASE, "inner").select(
+            *PAIR, F.aggregate("moves", F.lit(0.0), add).alias("loading"), "explained_share"
         )
     )
+    strongest = F.min_by("loading", F.struct(-F.abs("loading"), "target_currency"))
+    signs = loadings.groupBy(*_BASE).agg(F.signum(strongest).alias("sign"))
+    signed = (F.col("loading") * F.col("sign")).alias("loading")
+    return lookup(loadings, signs, _BASE).select(*PAIR, signed, "explained_share")
+
+
+def _histories(changes: DataFrame, min_changes: int) -> DataFrame:
+    """One row for each pair with `min_changes` or more, which holds them as `moves`."""
+    moves = F.collect_list(F.struct(F.unix_date("date").alias("day"), "change"))
+    return changes.groupBy(*PAIR).agg(moves.alias("moves")).where(F.size("moves") >= min_changes)
+
+
+def _in_blocks(histories: DataFrame, size: int) -> DataFrame:
+    """Add each row's `block`, one of its base's `blocks` of about `size` rows."""
+    counts = histories.groupBy(*_BASE).agg(F.ceil(F.count("*") / size).alias("blocks"))
+    block = F.pmod(F.xxhash64("target_currency"), F.col("blocks"))
+    return lookup(histories, counts, _BASE).withColumn("block", block)
+
+
+def _condensed(histories: DataFrame) -> DataFrame:
+    """At most two rows per base and calendar day, with the same factors as `histories`.
+
+    This is a tall-and-skinny QR: each pass replaces every block by its triangular factor, which
+    has no more rows than there are days.
+    """
+    span = F.max(F.array_max("moves.day")) - F.min(F.array_min("moves.day")) + 1
+    while True:
+        shapes = histories.groupBy(*_BASE).agg(F.count("*").alias("rows"), span.alias("days"))
+        rows, days = shapes.agg(F.max("rows"), F.max("days")).first()
+        if rows is None or rows <= 2 * days:
+            return histories
+        blocks = _in_blocks(histories, 2 * days).groupBy(*_BASE, "block")
+        histories = materialize(blocks.applyInArrow(kernels.triangular_factor, histories.schema))

@@ -13,9 +13,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def correlations(changes: pa.Table, min_dates: int) -> pa.Table:
-    """Pearson correlation of each two targets of one base, over the dates that both have."""
-    targets, matrix = _change_matrix(changes)
+def correlations(histories: pa.Table, min_dates: int) -> pa.Table:
+    """Pearson correlations over common dates: within one block of targets, or across two."""
+    histories = histories.sort_by("target_currency")
+    targets, (_, matrix) = histories["target_currency"], _change_matrix(histories)
     observations = np.zeros((len(targets), len(targets)), dtype=np.int64)
     correlation = np.full(observations.shape, np.nan)
     for first in range(len(targets) - 1):
@@ -25,10 +26,13 @@ def correlations(changes: pa.Table, min_dates: int) -> pa.Table:
         spread = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
         observations[first, later] = common.sum(axis=1)
         np.divide((x * y).sum(axis=1), spread, out=correlation[first, later], where=spread > 0)
+    if histories["first_block"][0] != histories["last_block"][0]:
+        block = histories["block"].to_numpy()
+        observations[block[:, None] == block] = 0
     a, b = np.nonzero(observations >= max(min_dates, 1))
     return pa.table(
         {
-            "base_currency": pa.repeat(changes["base_currency"][0], len(a)),
+            "base_currency": pa.repeat(histories["base_currency"][0], len(a)),
             "target_a": targets.take(a),
             "target_b": targets.take(b),
             "observations": observations[a, b],
@@ -45,32 +49,46 @@ def _centered(values: np.ndarray, mask: np.ndarray) -> np.ndarray:
     return np.where(mask, shifted - mean, 0.0)
 
 
-def leading_factor(changes: pa.Table) -> pa.Table:
-    """The first principal component of one base's changes; no rows for a single target."""
-    targets, matrix = _change_matrix(changes)
-    moves = np.nan_to_num(matrix)
-    directions, strengths, _ = np.linalg.svd(
-        moves - moves.mean(axis=1, keepdims=True), full_matrices=False
-    )
-    loading = directions[:, 0]
+def leading_factor(histories: pa.Table) -> pa.Table:
+    """The first principal component of one base's changes; no row for a single target.
+
+    A target's loading is the sum of its changes times `weights`, which has one entry per day
+    from `first_day` on.
+    """
+    days, matrix = _change_matrix(histories, absent=0.0)
+    centered = matrix - matrix.mean(axis=1, keepdims=True)
+    _, strengths, directions = np.linalg.svd(centered, full_matrices=False)
+    weights = np.zeros(days[-1] - days[0] + 1)
+    weights[days - days[0]] = directions[0] / strengths[0]
     factor = pa.table(
         {
-            "base_currency": pa.repeat(changes["base_currency"][0], len(targets)),
-            "target_currency": targets,
-            "loading": loading * np.sign(loading[np.abs(loading).argmax()]),
-            "explained_share": np.full(len(targets), strengths[0] ** 2 / (strengths**2).sum()),
+            "base_currency": histories["base_currency"][:1],
+            "first_day": days[:1],
+            "weights": [weights],
+            "explained_share": [strengths[0] ** 2 / (strengths**2).sum()],
         }
     )
-    return factor if len(targets) > 1 else factor.slice(0, 0)
+    return factor if len(histories) > 1 else factor.slice(0, 0)
+
 
+def triangular_factor(histories: pa.Table) -> pa.Table:
+    """The R of a block's QR decomposition, as histories that borrow the block's first codes."""
+    days, matrix = _change_matrix(histories, absent=0.0)
+    rows = np.linalg.qr(matrix, mode="r")
+    moves = pa.StructArray.from_arrays([np.tile(days, len(rows)), rows.ravel()], ["day", "change"])
+    offsets = pa.array(np.arange(len(rows) + 1) * len(days), pa.int32())
+    names = histories.select(["base_currency", "target_currency"]).slice(0, len(rows))
+    return names.append_column("moves", pa.ListArray.from_arrays(offsets, moves))
 
-def _change_matrix(changes: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    """Targets by code point, and their changes as targets by dates with NaN for none."""
-    targets, (row,) = _number(changes["target_currency"])
-    dates, (column,) = _number(changes["date"])
-    matrix = np.full((len(targets), len(dates)), np.nan)
-    matrix[row, column] = changes["change"].to_numpy()
-    return targets, matrix
+
+def _change_matrix(histories: pa.Table, absent: float = np.nan) -> tuple[np.ndarray, np.ndarray]:
+    """The days on which any of `histories` moves, in order, and a row of changes for each."""
+    moves = histories["moves"].combine_chunks()
+    day, change = (field.to_numpy(zero_copy_only=False) for field in moves.flatten().flatten())
+    days, column = np.unique(day, return_inverse=True)
+    matrix = np.full((len(moves), len(days)), absent)
+    matrix[moves.value_parent_indices().to_numpy(), column] = change
+    return days, matrix
 
 
 def solve_block(unknowns: pa.Table, entries: pa.Table) -> pa.Table:
@@ -84,9 +102,3 @@ def solve_block(unknowns: pa.Table, entries: pa.Table) -> pa.Table:
     coupled = np.unique(places[0][places[0] != places[1]])
     probe[coupled] = np.linalg.solve(matrix[np.ix_(coupled, coupled)], residual[coupled])
     return unknowns.append_column("probe", pa.array(probe))
-
-
-def _number(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
-    """The sorted distinct values of `columns`, and each column as positions among them."""
-    values = pc.unique(pa.concat_arrays([column.combine_chunks() for column in columns])).sort()
-    return values, [pc.index_in(column, values).to_numpy().astype(np.intp) for column in columns]

@@ -4,7 +4,7 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -71,8 +71,31 @@ def test_smoothing_follows_the_recursion_over_whole_histories(spark):
             assert got == wanted or math.isclose(got, wanted, rel_tol=1e-11)
 
 
-def test_common_factor_is_the_leading_eigenvector(spark, awkward_rates):
-    rates = awkward_rates + series([3] * 30, "EUR", "FLAT") + series(walk(noise(2, 30)), "ALONE")
+def crowded_base(targets: int) -> list[tuple]:
+    """A base with far more targets than dates. They follow one factor, and each skips a day."""
+    rates = []
+    for number in range(targets):
+        moves = noise(0, 24) * math.sin(number) + noise(number + 1, 24)
+        history = series(walk(moves), "MANY", f"T{number}")
+        del history[number % len(history)]
+        rates += history
+    return rates
+
+
+@pytest.mark.parametrize("block_targets", [1, 7, 256])
+def test_correlations_do_not_depend_on_the_blocks(spark, block_targets):
+    rates = crowded_base(30)
+    expected = []
+    for ((base, a), first), ((_, b), second) in combinations(
+        sorted(changes_by_hand(rates, limit=math.inf).items()), 2
+    ):
+        both = np.array([(first[date], second[date]) for date in first if date in second])
+        expected.append((base, a, b, len(both), np.corrcoef(both.T)[0, 1]))
+    found = comovement.change_correlations(silver(spark, rates), block_targets=block_targets)
+    assert_same_rows(found, expected, tolerance=1e-7)
+
+
+def factors_by_hand(rates: list[tuple]) -> list[tuple]:
     moving = defaultdict(dict)
     for (base, target), changes in changes_by_hand(rates).items():
         if len(changes) >= 20 and len(set(changes.values())) > 1:
@@ -86,10 +109,27 @@ def test_common_factor_is_the_leading_eigenvector(spark, awkward_rates):
             loadings = vectors[:, -1] * np.sign(max(vectors[:, -1], key=abs))
             share = strengths[-1] / covariance.trace()
             expected += [(base, *loading, share) for loading in zip(targets, loadings)]
+    return expected
+
+
+def test_common_factor_is_the_leading_eigenvector(spark, awkward_rates):
+    rates = awkward_rates + series([3] * 30, "EUR", "FLAT") + series(walk(noise(2, 30)), "ALONE")
+    expected = factors_by_hand(rates)
     assert len(expected) > 15
     assert_same_rows(comovement.common_factor(silver(spark, rates)), expected, tolerance=1e-7)
 
 
+def test_common_factor_of_a_base_too_crowded_for_one_task(spark):
+    rates = crowded_base(300) + series(walk(noise(2, 24)), "ALONE")
+    found = comovement.common_factor(silver(spark, rates))
+    assert_same_rows(found, factors_by_hand(rates), tolerance=1e-7)
+
+
+def test_no_rates_have_no_comovement(spark):
+    assert comovement.common_factor(silver(spark, [])).collect() == []
+    assert comovement.change_correlations(silver(spark, [])).collect() == []
+
+
 def forecasts_by_hand(rates: list[tuple], cutoff) -> list[tuple]:
     rate_of = {row[:3]: row[3] for row in rates}
     examples = []
