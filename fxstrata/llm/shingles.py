@@ -15,6 +15,10 @@ from fxstrata.llm.rows import key_field, shuffle_partitions
 # The shingles of about this much text are counted together in one task's memory.
 SHARD_TEXT_BYTES = 8 * 2**20
 
+# Each shard has a task of its own up to this many tasks, or the session's shuffle partitions if
+# those are more. Beyond that a task counts several shards in turn.
+SHARD_TASKS = 20_000
+
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,6 +58,7 @@ def sharing_counts(texts: DataFrame, shingle_words: int) -> DataFrame:
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(text_bytes // SHARD_TEXT_BYTES, shuffle_partitions(texts))
+    tasks = min(shards, max(SHARD_TASKS, shuffle_partitions(texts)))
     tally = f"{key_field(texts)}, fingerprint long, n_shingles long, n_shared long"
     # A task that is run again must cut the same blocks, or its parcels would not fit its tallies.
     sent = map_blocks(
@@ -62,7 +67,7 @@ def sharing_counts(texts: DataFrame, shingle_words: int) -> DataFrame:
         f"{tally}, shard int, keys array<int>, senders array<long>",
     )
     return (
-        sent.repartitionById(shards, F.col("shard"))
+        sent.repartitionById(tasks, F.col("shard"))
         .groupBy("shard")
         .applyInArrow(_count_shard, tally)
         .groupBy("fingerprint")
