@@ -5,6 +5,7 @@ sorting orders spans by start and then by the rank of their kind. Offsets count
 0, and `end` is exclusive. Everything here works inside one row and needs no shuffle.
 """
 
+import codecs
 import operator
 from collections.abc import Callable
 
@@ -98,19 +99,32 @@ def redact(docs: DataFrame, spans: Column, marker: str) -> DataFrame:
 
 
 def _redacted(text: Column, spans: Column, marker: str) -> Column:
-    def rewritten(found: Column, reach: Column) -> Column:
+    def pieced(found: Column, reach: Column, wide: Column) -> Column:
         def lead_in(one: Column, at: Column) -> Column:
             done = _before(reach, at)
-            kept = F.substr(text, done + 1, one["start"] - done)
+            kept = _cut(wide, done, one["start"])
             return F.when(one["start"] >= done, F.concat(kept, F.lit(marker)))
 
-        rest = F.substr(text, _before(reach, F.size(reach)) + 1)
-        changed = F.concat(F.array_join(F.transform(found, lead_in), ""), rest)
+        rest = _cut(wide, _before(reach, F.size(reach)))
+        return F.concat(F.array_join(F.transform(found, lead_in), ""), rest)
+
+    def rewritten(found: Column, reach: Column) -> Column:
+        changed = bind(F.encode(text, "UTF-32"), lambda wide: pieced(found, reach, wide))
         return F.when(F.size(found) > 0, changed).otherwise(text)
 
     return _with_reach(spans, rewritten)
 
 
+def _cut(wide: Column, start: Column, end: Column | None = None) -> Column:
+    """The code points of a text in UTF-32 from `start` up to `end`, or to its own end.
+
+    Cutting a string walks it from its first character every time, whereas bytes of a fixed width
+    are reached at once. The decoder drops one leading byte order mark, so it is given a spare.
+    """
+    piece = F.substr(wide, 4 * start + 1, None if end is None else 4 * (end - start))
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+
+
 def as_text(spans: Column) -> Column:
     """The spans as `kind:start:end`, joined by commas."""
     parts = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))

@@ -1,11 +1,17 @@
 import hashlib
+import re
+from functools import partial
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from fxstrata.llm import queries, sql
 from tests.compare import assert_same_rows
-from tests.llm.corpus import documents
+from tests.llm.corpus import by_id, documents
+from tests.llm.plain_rules import PII_RULES, SECRET_RULES, rule_spans
+
+LICENSE_NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 
 def sha256(text: str) -> str:
@@ -32,6 +38,46 @@ def test_report_matches_its_sql(spark, data_root, query, statement):
     assert_same_rows(result, expected)
 
 
+def spans_by_hand(rules: dict, text: str) -> dict:
+    found = rule_spans(text, rules)
+    listed = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in found)
+    counts = {f"n_{name}": sum(kind == name for *_, kind in found) for name in rules}
+    return counts | {"base_sha256": sha256(listed)}
+
+
+def licenses_by_hand(text: str) -> dict:
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
+    places = {
+        at: label
+        for name, label in LICENSE_NAMES.items()
+        for at in range(len(words))
+        if words[at : at + name.count(" ") + 1] == name.split()
+    }
+    return {
+        "n_words": len(words),
+        "n_base": len(places),
+        "first_word": min(places, default=None),
+        "last_word": max(places, default=None),
+        "base_labels": ",".join(sorted(set(places.values()))),
+    }
+
+
+@pytest.mark.parametrize(
+    "query, by_hand",
+    [
+        pytest.param(queries.license_report, licenses_by_hand, id="licenses"),
+        pytest.param(queries.secret_report, partial(spans_by_hand, SECRET_RULES), id="secrets"),
+        pytest.param(queries.pii_report, partial(spans_by_hand, PII_RULES), id="pii"),
+    ],
+)
+def test_report_matches_plain_python_on_every_document(spark, data_root, query, by_hand):
+    folder = data_root / "sf0.01"
+    docs = pq.read_table(folder / "documents.parquet").sort_by("doc_id").to_pylist()
+    expected = [{"doc_id": doc["doc_id"]} | by_hand(doc["text"] or "") for doc in docs]
+    result = query(spark, str(folder)).select(*expected[0])
+    assert [row.asDict() for row in by_id(result)] == expected
+
+
 def test_reports_of_one_document(spark, tmp_path):
     # The address and the password are made up for the test.
     text = "é a@b.org MIT License, BSD license, Apache License passwd=hunter22"

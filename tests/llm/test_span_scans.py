@@ -11,44 +11,13 @@ from pyspark.sql import functions as F
 
 from fxstrata.llm import pii, secrets
 from tests.llm.corpus import by_id, documents, plan_of, prose, with_clashes
-
-
-def digits(match: re.Match) -> list[int]:
-    return [int(digit) for digit in re.findall("[0-9]", match[0])]
-
-
-def is_card(match: re.Match) -> bool:
-    backwards = digits(match)[::-1]
-    total = sum(backwards[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in backwards[1::2])
-    return 14 <= len(backwards) <= 19 and total % 10 == 0
-
-
-SECRET_RULES = {
-    "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
-        lambda match: len(match[2]) >= 6,
-    ),
-    "access": (r"AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),
-    "hex": (r"[0-9a-f]+", lambda match: len(match[0]) >= 24),
-}
-
-PII_RULES = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match[0].split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", is_card),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
-}
+from tests.llm.plain_rules import PII_RULES, SECRET_RULES, rule_spans
 
 
 def assert_rule_spans(result, texts: list, rules: dict) -> None:
     seen = set()
     for row, text in zip(by_id(result), texts, strict=True):
-        expected = sorted(
-            (match.start(), rank, match.end(), kind)
-            for rank, (kind, (pattern, passes)) in enumerate(rules.items())
-            for match in re.finditer(pattern, text or "")
-            if passes(match)
-        )
+        expected = rule_spans(text, rules)
         assert [span[:4] for span in row.spans if span.by_rule] == expected
         seen |= {kind for *_, kind in expected}
     assert seen == rules.keys()
@@ -125,6 +94,19 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     assert by_id(result.select("doc_id", "text", "n_chars"))[0] == (1, redacted, len(redacted))
 
 
+def test_redaction_keeps_every_character_between_secrets(spark):
+    gaps = ["\ufeff", "\ufeff\ufeff😀", "\ufffe\x00", " é\U0010ffff", "\n"]
+    texts = ["token=hunter22".join(gaps), "token=hunter22", ""]
+    result = secrets.redact_secrets(documents(spark, texts), marker="•")
+    assert [row.text for row in by_id(result)] == ["•".join(gaps), "•", ""]
+
+
+def test_a_long_list_of_secrets_is_redacted_whole(spark):
+    rest_of_line = f" é {prose(5, 20)}\n"
+    docs = documents(spark, [f"token=hunter22{rest_of_line}" * 40_000])
+    assert secrets.redact_secrets(docs).first().text == f"[SECRET]{rest_of_line}" * 40_000
+
+
 def test_pii_rules_equal_the_plain_patterns(spark):
     parts = ["a", "_", "@", ".", ".", "b.c", "-", " ", "+1", "(0)", "255", "256", "007", "😀"]
     texts = jumbles(parts + ["4111111111111111", "1.2.3", "555 0100"])
