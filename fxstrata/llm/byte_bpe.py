@@ -11,11 +11,12 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxstrata.llm.batches import lists, map_blocks, offsets_of, raw_bytes, slices
-from fxstrata.llm.merging import cached, merge_pairs
+from fxstrata.llm.merging import JOINED, PairTable, PieceCache, merge_pairs
 from fxstrata.llm.pretokenize import codepoint_classes, piece_offsets
 from fxstrata.llm.rows import whole_text
 
@@ -85,21 +86,33 @@ def _vocabulary(ranks_file: str) -> SimpleNamespace:
         tokens=pa.array(tokens, pa.large_binary()),
         lengths=np.array([len(token) for token in tokens], np.int32),
         classes=codepoint_classes(),
-        cache={},
+        pairs=PairTable(ranks),
+        cache=PieceCache(pa.list_(pa.int32())),
     )
 
 
 def _encoded(texts: pa.Array, vocabulary: SimpleNamespace) -> _Columns:
     ranks = vocabulary.ranks
 
-    def ids_of(piece: bytes) -> tuple[int, ...]:
+    def ids_of_short(pieces: pa.Array) -> pa.Array:
+        units, offsets = raw_bytes(pieces)
+        parts = vocabulary.pairs.merge(units, offsets)
+        # A piece that is a token stays whole, even if merging would not arrive at it.
+        own_ids = pc.index_in(pieces, vocabulary.tokens).fill_null(JOINED).to_numpy()
+        whole = own_ids != JOINED
+        parts[np.repeat(whole, np.diff(offsets))] = JOINED
+        parts[offsets[:-1][whole]] = own_ids[whole]
+        starts_token = parts != JOINED
+        return lists(parts[starts_token].astype(np.int32), offsets_of(starts_token)[offsets])
+
+    def ids_of_long(piece: bytes) -> list[int]:
         tokens = [piece] if piece in ranks else merge_pairs(piece, ranks)
-        return tuple([ranks[token] for token in tokens])
+        return [ranks[token] for token in tokens]
 
     data, text_offsets = raw_bytes(texts)
     cuts = piece_offsets(data, text_offsets, vocabulary.classes)
     pieces = slices(data, cuts).dictionary_encode()
-    merged = pa.array(cached(ids_of, pieces.dictionary, vocabulary.cache), pa.list_(pa.int32()))
+    merged = vocabulary.cache.results(pieces.dictionary, ids_of_short, ids_of_long)
     by_piece = merged.take(pieces.indices)
 
     ids = by_piece.flatten()

@@ -4,11 +4,22 @@ from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
 from typing import AnyStr
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from fxstrata.llm.batches import offsets_of
 
 # A worker remembers the results for this many pieces of up to this length.
 CACHED_PIECES, CACHED_LENGTH = 400_000, 48
 
+# A `PieceCache` takes no more pieces once it holds this many.
+REMEMBERED_PIECES = 100_000
+
+# Stands where a part has been joined to the one before it.
+JOINED = -1
+
 
 def merge_pairs(piece: AnyStr, ranks: Mapping[AnyStr, float]) -> list[AnyStr]:
     """Join the neighbours with the lowest rank, leftmost first, until no two have a rank.
@@ -38,6 +49,98 @@ def merge_pairs(piece: AnyStr, ranks: Mapping[AnyStr, float]) -> list[AnyStr]:
     return [piece[start:end] for start, end in enumerate(ends) if end]
 
 
+class PairTable:
+    """`merge_pairs` for many short pieces at once, with array operations.
+
+    Parts are numbered: the tokens in order of rank, then the bytes or characters that occur only
+    inside tokens. One more number stands for whatever the vocabulary does not know.
+    """
+
+    def __init__(self, ranks: Mapping[AnyStr, float]):
+        tokens = sorted(ranks, key=ranks.get)
+        units = sorted({token[at : at + 1] for token in tokens for at in range(len(token))})
+        numbers = {part: at for at, part in enumerate(dict.fromkeys(tokens + units))}
+        self._unknown = len(numbers)
+        self._of_unit = np.full(ord(units[-1]) + 2, self._unknown)
+        self._of_unit[list(map(ord, units))] = [numbers[unit] for unit in units]
+
+        splits = [
+            (numbers[token[:at]], numbers[token[at:]], numbers[token])
+            for token in tokens
+            for at in range(1, len(token))
+            if token[:at] in numbers and token[at:] in numbers
+        ]
+        left, right, whole = np.array(splits, np.int64).reshape(-1, 3).T
+        self._pairs, self._unions = pd.Index(self._key(left, right)), np.append(whole, len(numbers))
+        self._priority = np.full(self._unknown + 1, self._unknown)
+        in_order = [ranks[token] for token in tokens]
+        self._priority[: len(tokens)] = np.searchsorted(in_order, in_order)
+
+    def merge(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each of `units`, the number of the part that starts there, or else `JOINED`.
+
+        `units` are bytes or code points, which `offsets` cut into pieces that are not empty. Each
+        pass joins one pair in every unfinished piece, so a piece costs the square of its length.
+        """
+        parts = self._of_unit.take(units, mode="clip")
+        with_next = self._union(parts, np.roll(parts, -1))
+        with_next[offsets[1:] - 1] = self._unknown
+        places, lengths = np.arange(len(parts)), np.diff(offsets)
+        while len(places):
+            bounds = offsets_of(lengths)
+            bids = self._priority.take(with_next.take(places)) << 32 | np.arange(len(places))
+            best = np.minimum.reduceat(bids, bounds[:-1])
+            unfinished = best >> 32 < self._unknown
+            chosen = best[unfinished] & 0xFFFFFFFF
+            left, right = places[chosen], places[chosen + 1]
+            parts[left], parts[right], with_next[left] = with_next[left], JOINED, self._unknown
+
+            preceded = chosen[chosen > bounds[:-1][unfinished]]
+            followed = chosen[chosen + 2 < bounds[1:][unfinished]]
+            first = places[np.concatenate([preceded - 1, followed])]
+            second = places[np.concatenate([preceded, followed + 2])]
+            with_next[first] = self._union(parts[first], parts[second])
+
+            remains = np.repeat(unfinished, lengths)
+            remains[chosen + 1] = False
+            places, lengths = places[remains], lengths[unfinished] - 1
+        return parts
+
+    def _union(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each two parts spell. A missing pair has index -1: the unknown part."""
+        return self._unions.take(self._pairs.get_indexer(self._key(left, right)))
+
+    def _key(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return left * (self._unknown + 1) + right
+
+
+class PieceCache:
+    """Results for the short pieces that a worker meets first, which include the frequent ones."""
+
+    def __init__(self, result_type: pa.DataType):
+        self._pieces, self._results = pa.array([], pa.large_binary()), pa.array([], result_type)
+
+    def results(
+        self,
+        pieces: pa.Array,
+        of_short: Callable[[pa.Array], pa.Array],
+        of_long: Callable[[bytes], object],
+    ) -> pa.Array:
+        """The result for each piece. New short ones are computed together, long ones alone."""
+        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
+        long = pc.binary_length(pieces).to_numpy() > CACHED_LENGTH
+        new = (places < 0) & ~long
+        new_pieces = pieces.filter(new)
+        short_results = pa.concat_arrays([self._results, of_short(new_pieces)])
+        long_results = pa.array(map(of_long, pieces.filter(long).to_pylist()), self._results.type)
+        places[new] = len(self._results) + np.arange(len(new_pieces))
+        places[long] = len(short_results) + np.arange(len(long_results))
+        if len(self._pieces) < REMEMBERED_PIECES:
+            self._pieces = pa.concat_arrays([self._pieces, new_pieces])
+            self._results = short_results
+        return pa.concat_arrays([short_results, long_results]).take(places)
+
+
 def cached(compute: Callable[[bytes], object], pieces: pa.Array, cache: dict) -> list:
     """`compute` of each of `pieces`, through a `cache` that starts afresh when it is full."""
     if len(cache) > CACHED_PIECES:

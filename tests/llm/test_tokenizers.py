@@ -12,9 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fxstrata.llm import byte_bpe
+from fxstrata.llm import byte_bpe, merging
 from fxstrata.llm.batches import raw_bytes, slices
-from fxstrata.llm.merging import merge_pairs
+from fxstrata.llm.merging import JOINED, PairTable, PieceCache, merge_pairs
 from fxstrata.llm.pretokenize import codepoint_classes, piece_offsets
 from fxstrata.llm.queries import BYTE_RANKS, PIECE_MODEL, vocabulary_file
 from fxstrata.llm.token_counts import count_tokens, prove_vocabulary
@@ -55,6 +55,48 @@ def test_equal_ranks_merge_leftmost_first():
     assert merge_pairs("", {}) == []
 
 
+@settings(max_examples=300, deadline=None)
+@given(
+    st.dictionaries(st.text("abc", min_size=1, max_size=4), st.integers(0, 5), min_size=1),
+    st.lists(st.text("aabbcz!", min_size=1, max_size=14), max_size=8),
+)
+def test_merging_pieces_together_equals_merging_each_alone(ranks, pieces):
+    data, offsets = raw_bytes(pa.array(pieces, pa.string()))
+    starts = np.flatnonzero(PairTable(ranks).merge(data, offsets) != JOINED)
+    parts = slices(data, np.append(starts, len(data))).to_pylist()
+    assert parts == [part.encode() for piece in pieces for part in merge_pairs(piece, ranks)]
+
+
+def test_the_cache_spares_known_pieces_and_stays_right_when_full(monkeypatch):
+    monkeypatch.setattr(merging, "REMEMBERED_PIECES", 2)
+    cache, computed = PieceCache(pa.int64()), []
+
+    def lengths(pieces: pa.Array) -> pa.Array:
+        computed.extend(pieces.to_pylist())
+        return pa.array(map(len, pieces.to_pylist()), pa.int64())
+
+    for block in ([b"a", b"x" * 99, b"bb"], [], [b"ccc", b"y" * 70, b"bb"], [b"a", b"ccc"]):
+        results = cache.results(pa.array(block, pa.large_binary()), lengths, len)
+        assert results.to_pylist() == [len(piece) for piece in block]
+    assert computed == [b"a", b"bb", b"ccc", b"ccc"]
+
+
+def test_a_token_that_no_merges_lead_to_encodes_only_its_whole_piece(spark, tmp_path):
+    tokens = [*(bytes([byte]) for byte in range(256)), b"abc"]
+    lines = (b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    (tmp_path / "ranks").write_bytes(b"\n".join(lines))
+    encoded = byte_bpe.encode(documents(spark, ["abc", "abcd"]), str(tmp_path / "ranks"))
+    assert [row.token_ids for row in by_id(encoded)] == [[256], list(b"abcd")]
+
+
+def test_a_block_of_only_empty_texts_has_no_tokens(spark):
+    docs = documents(spark, [None, ""])
+    encoded = byte_bpe.round_trip(docs, vocabulary_file(BYTE_RANKS))
+    assert by_id(encoded) == [(0, [], [], b""), (1, [], [], b"")]
+    counted = count_tokens(docs, vocabulary_file(PIECE_MODEL))
+    assert by_id(counted) == [(0, 0, 0, False), (1, 0, 0, False)]
+
+
 @pytest.mark.parametrize("name", [BYTE_RANKS, "byte_bpe_50k.tiktoken"])
 def test_ids_equal_tiktoken_and_decode_to_the_text(spark, name):
     with open(vocabulary_file(name), "rb") as lines:
