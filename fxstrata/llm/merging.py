@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 
 from fxstrata.llm.batches import offsets_of
 
-# A worker remembers the results for this many pieces of up to this length.
-CACHED_PIECES, CACHED_LENGTH = 400_000, 48
+# Pieces of up to this many bytes are short: they are merged together, and remembered.
+SHORT_PIECE = 48
 
 # A `PieceCache` takes no more pieces once it holds this many.
 REMEMBERED_PIECES = 100_000
@@ -128,7 +128,7 @@ class PieceCache:
     ) -> pa.Array:
         """The result for each piece. New short ones are computed together, long ones alone."""
         places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
-        long = pc.binary_length(pieces).to_numpy() > CACHED_LENGTH
+        long = pc.binary_length(pieces).to_numpy() > SHORT_PIECE
         new = (places < 0) & ~long
         new_pieces = pieces.filter(new)
         short_results = pa.concat_arrays([self._results, of_short(new_pieces)])
@@ -139,17 +139,3 @@ class PieceCache:
             self._pieces = pa.concat_arrays([self._pieces, new_pieces])
             self._results = short_results
         return pa.concat_arrays([short_results, long_results]).take(places)
-
-
-def cached(compute: Callable[[bytes], object], pieces: pa.Array, cache: dict) -> list:
-    """`compute` of each of `pieces`, through a `cache` that starts afresh when it is full."""
-    if len(cache) > CACHED_PIECES:
-        cache.clear()
-    results = []
-    for piece in pieces.to_numpy(zero_copy_only=False):
-        if (result := cache.get(piece)) is None:
-            result = compute(piece)
-            if len(piece) <= CACHED_LENGTH:
-                cache[piece] = result
-        results.append(result)
-    return results

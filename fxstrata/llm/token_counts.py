@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxstrata.llm.batches import map_blocks, offsets_of, raw_bytes, slices
-from fxstrata.llm.merging import cached, merge_pairs
+from fxstrata.llm.merging import JOINED, PairTable, PieceCache, merge_pairs
 from fxstrata.llm.rows import whole_text
 
 _SPACE_MARK = "▁"
@@ -76,7 +76,11 @@ def prove_vocabulary(model_file: str) -> SimpleNamespace:
         joinable[list(piece[:-1]), list(piece[1:])] = True
     whole = [piece.encode() for piece in ranks if alone[piece] == 1]
     return SimpleNamespace(
-        ranks=ranks, whole=pa.array(whole, pa.large_binary()), joinable=joinable, cache={}
+        ranks=ranks,
+        whole=pa.array(whole, pa.large_binary()),
+        joinable=joinable,
+        pairs=PairTable(ranks),
+        cache=PieceCache(pa.int64()),
     )
 
 
@@ -84,6 +88,18 @@ def _merged_count(piece: str, ranks: dict[str, float]) -> int:
     return sum(1 if part in ranks else len(part.encode()) for part in merge_pairs(piece, ranks))
 
 
+def _merged_counts(pieces: pa.Array, vocabulary: SimpleNamespace) -> pa.Array:
+    """`_merged_count` of many short pieces. A character that is no token counts as its bytes."""
+    data, offsets = raw_bytes(pieces)
+    starts = np.flatnonzero(data & 0xC0 != 0x80)
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    bounds = np.searchsorted(starts, offsets)
+    parts = vocabulary.pairs.merge(points, bounds)
+    widths = np.diff(starts, append=len(data))
+    tokens = np.where(parts < len(vocabulary.ranks), parts != JOINED, widths)
+    return pa.array(np.diff(offsets_of(tokens)[bounds]))
+
+
 def _counts(texts: pa.Array, vocabulary: SimpleNamespace) -> np.ndarray:
     data, text_offsets = raw_bytes(texts)
     is_cut = np.ones(len(data) + 1, bool)
@@ -94,10 +110,10 @@ def _counts(texts: pa.Array, vocabulary: SimpleNamespace) -> np.ndarray:
 
     rest = pc.indices_nonzero(pc.invert(pc.is_in(pieces.dictionary, vocabulary.whole)))
     counts = np.ones(len(pieces.dictionary), np.int64)
-    counts[rest.to_numpy()] = cached(
-        lambda piece: _merged_count(piece.decode(), vocabulary.ranks),
+    counts[rest.to_numpy()] = vocabulary.cache.results(
         pieces.dictionary.take(rest),
-        vocabulary.cache,
-    )
+        lambda short: _merged_counts(short, vocabulary),
+        lambda long: _merged_count(long.decode(), vocabulary.ranks),
+    ).to_numpy()
     so_far = offsets_of(counts.take(pieces.indices.to_numpy()))
     return np.diff(so_far[np.searchsorted(cuts, text_offsets)])
