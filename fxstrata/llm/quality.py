@@ -4,12 +4,14 @@ One logistic model reads a document's content and another its page metadata. In
 score every unlabelled document, and each hands its confident verdicts to the other as labels.
 Held-out labels then calibrate both views and weigh them against each other, and join the last fit.
 
-Texts are read once, into a table of features. Only a bounded sample of labelled rows and the
-bounded lists of pseudo-labels are collected for fitting.
+Texts are read once, into a table of features that also holds their labels. Only a bounded sample
+of labelled rows and the bounded lists of pseudo-labels are collected for fitting.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -86,8 +88,9 @@ class CoTraining:
         """
 
         def job() -> DataFrame:
-            described = materialize(features(docs))
-            scored = _scores(described, *self._fit(described.where("NOT blank"), _verdicts(labels)))
+            verdicts, same_id = small_side(_verdicts(labels)), F.expr("document.doc_id = doc_id")
+            described = materialize(features(docs).join(verdicts, same_id, "left").drop("doc_id"))
+            scored = _scores(described, *self._fit(described.where("NOT blank")))
             kept = (F.col("score") >= threshold).alias("kept")
             by_view = (f"{view}_score" for view in VIEWS)
             return scored.select("document.doc_id", "score", kept, *by_view, "document")
@@ -100,19 +103,16 @@ class CoTraining:
         """The rows of `docs` that `score` keeps, with all their columns."""
         return without(docs, self.score(docs, labels, threshold).where("NOT kept"))
 
-    def _fit(
-        self, described: DataFrame, verdicts: DataFrame
-    ) -> tuple[dict[str, LinearModel] | None, LinearModel]:
+    def _fit(self, described: DataFrame) -> tuple[dict[str, LinearModel] | None, LinearModel]:
         """The calibrated model of each view, and the one that combines their log odds."""
-        joined = described.join(small_side(verdicts), F.expr("document.doc_id = doc_id"), "left")
-        joined = joined.withColumn("labelled", F.isnotnull("good"))
-        sample = _sample(joined.where("labelled"), ["labelled"], self.max_labelled)
+        labelled = described.withColumn("labelled", F.isnotnull("good")).where("labelled")
+        sample = _sample(labelled, labelled.groupBy("labelled").count(), self.max_labelled)
         good = sample["good"].to_numpy()
         if min(good.sum(), (~good).sum()) < HOLD_OUT_EVERY:
             return None, LinearModel(np.zeros(len(VIEWS)), 0.0)
 
         held = np.where(good, np.cumsum(good), np.cumsum(~good)) % HOLD_OUT_EVERY == 0
-        taught, unlabelled = sample.filter(~held), joined.where("NOT labelled")
+        taught, unlabelled = sample.filter(~held), described.where("good IS NULL")
         passed = None
         for exchange in range(1, self.exchanges + 1):
             models = self._fit_views(taught, passed)
@@ -140,21 +140,36 @@ class CoTraining:
         """
         odds = {view: F.col(f"{view}_odds") for view in VIEWS}
         opinions = F.map_from_arrays(F.lit(list(odds)), F.array(*odds.values()))
-        verdicts = (
-            _with_log_odds(rows.select("document", *VIEWS), models)
-            .select("*", F.explode(opinions).alias("teacher", "odds"))
-            .withColumn("good", sum(odds.values()) > 0)
-            .where(_probability(F.expr("if(good, odds, -odds)")) >= self.confidence)
-        )
-        return _sample(verdicts, ["teacher", "good"], count)
 
+        def verdicts(some: DataFrame, keep_views: bool = True) -> DataFrame:
+            return (
+                _with_log_odds(some.select("document", *VIEWS), models, keep_views)
+                .select("*", F.explode(opinions).alias("teacher", "odds"))
+                .withColumn("good", sum(odds.values()) > 0)
+                .where(_probability(F.expr("if(good, odds, -odds)")) >= self.confidence)
+            )
 
-def _sample(rows: DataFrame, strata: list[str], size: int) -> pa.Table:
-    """Collect up to `size` rows of each of a few `strata`, thinned out before they are shuffled."""
-    counts = F.broadcast(rows.groupBy(strata).count())
-    keyed = rows.join(counts, strata).withColumn("key", F.col("document.fingerprint"))
-    picked = latest_rows(keyed.where(F.pmod("key", "count") < size), strata, ["key"], size)
-    return picked.drop("document").toArrow().sort_by("key")
+        counts = verdicts(rows, keep_views=False).groupBy("teacher", "good").count()
+        return _sample(rows, counts, count, verdicts)
+
+
+def _sample(
+    rows: DataFrame,
+    counts: DataFrame,
+    size: int,
+    stratify: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> pa.Table:
+    """Collect up to `size` rows of each of the few strata that `counts` gives a `count` for.
+
+    Rows are thinned out first, so that `stratify` and the shuffle see only those with a chance.
+    """
+    strata, counted = counts.drop("count").columns, counts.toArrow()
+    key = F.col("document.fingerprint")
+    chances = (F.pmod(key, F.lit(count)) < size for count in counted["count"].to_pylist())
+    candidates = stratify(rows.where(reduce(or_, chances, F.lit(False)))).withColumn("key", key)
+    known = rows.sparkSession.createDataFrame(counted, counts.schema)
+    thinned = candidates.join(F.broadcast(known), strata).where(F.pmod("key", "count") < size)
+    return latest_rows(thinned, strata, ["key"], size).drop("document").toArrow().sort_by("key")
 
 
 def _verdicts(labels: DataFrame) -> DataFrame:
@@ -175,16 +190,19 @@ def _calibration(
     return scalings, LinearModel.fit(np.column_stack(log_odds), good, weights)
 
 
-def _with_log_odds(described: DataFrame, models: dict[str, LinearModel] | None) -> DataFrame:
+def _with_log_odds(
+    described: DataFrame, models: dict[str, LinearModel] | None, keep_views: bool = False
+) -> DataFrame:
     """`described` with each view's log odds as `<view>_odds`: even, if there are no `models`."""
-    undecided = described.withColumns({f"{view}_odds": F.lit(0.0) for view in VIEWS})
+    spent = [] if keep_views else list(VIEWS)
+    undecided = described.withColumns({f"{view}_odds": F.lit(0.0) for view in VIEWS}).drop(*spent)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             for view in VIEWS:
                 log_odds = models[view].log_odds(unpacked(batch[view]))
                 batch = batch.append_column(f"{view}_odds", pa.array(log_odds))
-            yield batch
+            yield batch.drop_columns(spent)
 
     return described.mapInArrow(task, undecided.schema) if models else undecided
 

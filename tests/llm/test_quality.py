@@ -1,9 +1,13 @@
 import random
+from unittest import mock
 
 import numpy as np
 
+from fxstrata.llm import quality
 from fxstrata.llm.quality import CoTraining
 from fxstrata.llm.queries import table
+from fxstrata.session import BROADCAST_KEYS
+from tests.compare import assert_same_rows
 from tests.llm.corpus import DOCUMENTS, by_id, documents, prose, with_clashes, words
 
 LABELS = "doc_id long, quality int"
@@ -57,3 +61,21 @@ def test_without_labels_or_rows(spark):
     scored = CoTraining().score(documents(spark, ["text", None]).drop("lang", "source"), no_labels)
     assert [row[:3] for row in by_id(scored)] == [(0, 0.5, True), (1, 0.0, False)]
     assert CoTraining().score(documents(spark, []), no_labels).collect() == []
+
+
+def test_labels_too_many_to_broadcast_are_not_joined_again_in_exchanges(spark, configure, capsys):
+    # The symbols between the words are junk made up for the test.
+    texts = [prose(key, 30 + key).replace(" ", "$$$ " if key % 2 else " ") for key in range(120)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(key, 1 - key % 2) for key in range(60)], LABELS)
+    classifier = CoTraining(exchanges=1, pseudo_labels=5)
+    expected = classifier.score(docs, labels).drop("document")
+
+    configure(BROADCAST_KEYS.key, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    with mock.patch.object(quality, "_with_log_odds", wraps=quality._with_log_odds) as scoring:
+        assert_same_rows(classifier.score(docs, labels).drop("document"), expected)
+    for call in scoring.call_args_list:
+        call.args[0].explain()
+    plans = capsys.readouterr().out
+    assert "FileScan" in plans and "Join" not in plans and "Exchange" not in plans
