@@ -1,11 +1,12 @@
 """One consistent USD value per currency and date, from quotes that slightly conflict.
 
 In logarithms each quote says value(target) - value(base) = rate. With USD fixed at zero, the
-least-squares values solve a linear system in the Laplacian of the date's quote graph. Conjugate
-gradients solve it for all dates together, with one join and one written table per step.
+least-squares values solve a linear system in the Laplacian of the date's quote graph.
 
-The codes of a date are dealt into blocks of bounded size, and each step is preconditioned by
-solving every block on its own. The fewer quotes run between blocks, the fewer steps it takes.
+The codes of a date are dealt into blocks with a bounded number of quotes, and a task solves a block
+by sparse conjugate gradients. That settles every date of a single block in one shuffle. For larger
+dates it preconditions conjugate gradients across the blocks, with one join and one written table
+per step. The fewer quotes run between blocks, the fewer steps it takes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,7 @@ RESIDUAL_SHRINK = 1e-26
 # Without rounding, n unknowns take n steps at most. Beyond so many times that, the solver stalled.
 STEPS_PER_UNKNOWN = 10
 
+_STALLED = "the values of some date did not converge"
 _NODE = ["date", "code"]
 _CARRIED = "block log_value residual direction response initial_size last_size last_step".split()
 
@@ -34,22 +36,48 @@ def consistent_usd_values(silver: DataFrame) -> DataFrame:
 
     Raises ArithmeticError rather than return values that have not converged.
     """
+    limit = SOLVER_BLOCK_CODES.get(silver.sparkSession)
 
     def job() -> DataFrame:
         quotes = silver.where("base_currency != target_currency").select(*RATE_KEY, "exchange_rate")
-        links = materialize(two_way_links(quotes))
-        unknowns = materialize(_linked_to_usd(links))
-        sizes = materialize(unknowns.groupBy("date").agg(F.count("*").alias("codes")))
-        most_codes = sizes.agg(F.max("codes")).first()[0] or 0
-        system = materialize(_system(links, unknowns, sizes))
-        values = _solve(system, most_codes * STEPS_PER_UNKNOWN).select(
+        quotes = materialize(quotes)
+        sizes = quotes.groupBy("date").agg(F.ceil(F.count("*") / limit).alias("blocks"))
+        split = materialize(sizes.where("blocks > 1"))
+        solved = _within_blocks(quotes.join(_per_date(split), "date", "left_anti"))
+        if not split.isEmpty():
+            crowded = quotes.join(_per_date(split), "date", "left_semi")
+            solved = solved.union(_across_blocks(crowded, split))
+        values = solved.select(
             "date", F.col("code").alias("currency_code"), F.exp("log_value").alias("units_per_usd")
         )
-        return values.union(sizes.select("date", F.lit(DEFAULT_BASE), F.lit(1.0)))
+        return values.union(solved.select("date", F.lit(DEFAULT_BASE), F.lit(1.0)).distinct())
 
     return in_steps(silver.sparkSession, job)
 
 
+def _within_blocks(quotes: DataFrame) -> DataFrame:
+    """The `log_value` of the codes linked to USD, for dates that are one block each."""
+    steps = STEPS_PER_UNKNOWN
+    solved = materialize(
+        quotes.groupBy("date").applyInArrow(
+            lambda block: kernels.solve_date(block, DEFAULT_BASE, steps),
+            "date date, code string, log_value double",
+        )
+    )
+    if solved.where(F.isnan("log_value")).count():
+        raise ArithmeticError(_STALLED)
+    return solved
+
+
+def _across_blocks(quotes: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The same for dates that `sizes` gives several `blocks`."""
+    links = materialize(two_way_links(quotes))
+    unknowns = materialize(_linked_to_usd(links))
+    most_codes = unknowns.groupBy("date").count().agg(F.max("count")).first()[0] or 0
+    system = materialize(_system(links, unknowns, sizes))
+    return _solve(system, most_codes * STEPS_PER_UNKNOWN).select(*_NODE, "log_value")
+
+
 def _per_date(rows: DataFrame) -> DataFrame:
     """Broadcast a table that has one short row per date, which the calendar bounds."""
     return F.broadcast(rows)
@@ -65,8 +93,7 @@ def _system(links: DataFrame, unknowns: DataFrame, sizes: DataFrame) -> DataFram
     """The Laplacian as the `weight` of each `code` on an `other`. Its diagonal has the `inflow`."""
 
     def block(code: str) -> Column:
-        blocks = F.ceil(F.col("codes") / SOLVER_BLOCK_CODES.get(links.sparkSession))
-        return F.pmod(F.xxhash64(code), blocks)
+        return F.pmod(F.xxhash64(code), F.col("blocks"))
 
     rise = F.when(F.col("inverted"), -F.log("exchange_rate")).otherwise(F.log("exchange_rate"))
     arriving = links.withColumnsRenamed({"target": "code", "source": "other"})
@@ -81,7 +108,7 @@ def _system(links: DataFrame, unknowns: DataFrame, sizes: DataFrame) -> DataFram
         diagonal.unionByName(between, allowMissingColumns=True)
         .join(_per_date(sizes), "date")
         .withColumns({"block": block("code"), "within_block": block("code") == block("other")})
-        .drop("codes")
+        .drop("blocks")
     )
 
 
@@ -109,19 +136,22 @@ def _solve(system: DataFrame, max_steps: int) -> DataFrame:
             break
         if not remaining:
             return state.rows
-    raise ArithmeticError("the values of some date did not converge")
+    raise ArithmeticError(_STALLED)
 
 
 def _with_probe(state: DataFrame, system: DataFrame) -> DataFrame:
     """Add the preconditioned residual as `probe`, and the Laplacian of that as `echo`."""
-    state = state.select(*_NODE, *_CARRIED)
+    state, steps = state.select(*_NODE, *_CARRIED), STEPS_PER_UNKNOWN
     blocks = system.where("within_block").select(
         *(F.col(name).alias(name) for name in ("date", "block", "code", "other", "weight"))
     )
     probed = (
         state.groupBy("date", "block")
         .cogroup(blocks.groupBy("date", "block"))
-        .applyInArrow(kernels.solve_block, schema(state.schema, probe=DOUBLE))
+        .applyInArrow(
+            lambda unknowns, entries: kernels.solve_block(unknowns, entries, steps),
+            schema(state.schema, probe=DOUBLE),
+        )
     )
     # A code's own columns pass through the sum on its diagonal entry, which spares a second join.
     is_own = F.col("code") == F.col("other")

@@ -12,6 +12,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A block is solved when its squared residual has shrunk by this factor.
+_BLOCK_SHRINK = 1e-30
+
 
 def correlations(histories: pa.Table, min_dates: int) -> pa.Table:
     """Pearson correlations over common dates: within one block of targets, or across two."""
@@ -91,14 +94,64 @@ def _change_matrix(histories: pa.Table, absent: float = np.nan) -> tuple[np.ndar
     return days, matrix
 
 
-def solve_block(unknowns: pa.Table, entries: pa.Table) -> pa.Table:
-    """Add as `probe` the solution of one block's matrix `entries` for the `residual` column."""
+def solve_block(unknowns: pa.Table, entries: pa.Table, steps_per_unknown: int) -> pa.Table:
+    """Add as `probe` the solution of one block's Laplacian `entries` for the `residual` column."""
     codes = unknowns["code"].combine_chunks()
-    places = tuple(pc.index_in(entries[end], codes).to_numpy() for end in ("code", "other"))
-    matrix = np.zeros((len(codes), len(codes)))
-    np.add.at(matrix, places, entries["weight"].to_numpy())
-    residual = unknowns["residual"].to_numpy()
-    probe = residual / matrix.diagonal()
-    coupled = np.unique(places[0][places[0] != places[1]])
-    probe[coupled] = np.linalg.solve(matrix[np.ix_(coupled, coupled)], residual[coupled])
+    code, other = (pc.index_in(entries[end], codes).to_numpy() for end in ("code", "other"))
+    degree = np.bincount(code, entries["weight"].to_numpy() * (code == other), len(codes))
+    links = code[code < other], other[code < other]
+    probe = _solve_laplacian(degree, links, unknowns["residual"].to_numpy(), steps_per_unknown)
     return unknowns.append_column("probe", pa.array(probe))
+
+
+def solve_date(quotes: pa.Table, anchor: str, steps_per_unknown: int) -> pa.Table:
+    """The least-squares `log_value` of each other code that one date's `quotes` tie to `anchor`."""
+    ends = pa.concat_arrays([*quotes["base_currency"].chunks, *quotes["target_currency"].chunks])
+    ends = ends.dictionary_encode()
+    codes, places = ends.dictionary, ends.indices.to_numpy().astype(np.intp)
+    base, target = places.reshape(2, -1)
+    is_anchor = pc.equal(codes, anchor).to_numpy(zero_copy_only=False)
+    component = _components(len(codes), base, target)
+    free = np.isin(component, component[is_anchor]) & ~is_anchor
+
+    rise, between = np.log(quotes["exchange_rate"].to_numpy()), free[base] & free[target]
+    inflow = np.bincount(target, rise, len(codes)) - np.bincount(base, rise, len(codes))
+    links = base[between], target[between]
+    values = _solve_laplacian(np.bincount(places), links, inflow * free, steps_per_unknown)[free]
+    dates = pa.repeat(quotes["date"][0], len(values))
+    return pa.table({"date": dates, "code": codes.filter(free), "log_value": values})
+
+
+def _components(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each of `count` nodes, the smallest one that the links connect it to."""
+    root = np.arange(count)
+    while (apart := root[first] != root[second]).any():
+        first, second = root[first[apart]], root[second[apart]]
+        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _solve_laplacian(
+    degree: np.ndarray,
+    links: tuple[np.ndarray, np.ndarray],
+    residual: np.ndarray,
+    steps_per_unknown: int,
+) -> np.ndarray:
+    """Conjugate gradients, in memory linear in the `links`. All values are NaN if they stall."""
+    (first, second), count = links, len(degree)
+    values, direction = np.zeros(count), residual / degree
+    size = residual @ direction
+    goal = size * _BLOCK_SHRINK
+    for _ in range(count * steps_per_unknown):
+        if not size > goal:
+            break
+        response = degree * direction - np.bincount(first, direction[second], count)
+        response -= np.bincount(second, direction[first], count)
+        step = size / (direction @ response)
+        values, residual = values + step * direction, residual - step * response
+        probe, last_size = residual / degree, size
+        size = residual @ probe
+        direction = probe + size / last_size * direction
+    return values if size <= goal else np.full(count, np.nan)

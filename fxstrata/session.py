@@ -46,8 +46,8 @@ HOT_KEY_ROWS = Threshold("spark.fxstrata.hotKeyRows", 200_000)
 # A list of keys up to this long may be broadcast to filter a large table without a shuffle.
 BROADCAST_KEYS = Threshold("spark.fxstrata.broadcastKeys", 1_000_000)
 
-# The codes of a date are dealt into blocks of about this many when its quotes are reconciled.
-SOLVER_BLOCK_CODES = Threshold("spark.fxstrata.solverBlockCodes", 1_000)
+# A date is reconciled in blocks of up to about this many quotes, and so of no more codes than that.
+SOLVER_BLOCK_CODES = Threshold("spark.fxstrata.solverBlockCodes", 2_000_000)
 
 # A keyed table is rewritten whole once this many merges lie on top of its last full version.
 COMPACT_AFTER_MERGES = Threshold("spark.fxstrata.compactAfterMerges", 16)

@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -112,6 +113,20 @@ def test_consistent_values_stay_exact_along_a_long_chain(spark):
     assert_same_rows(consistent_usd_values(silver(spark, quotes)), expected)
 
 
+def test_a_date_of_thousands_of_codes_takes_no_steps_across_blocks(spark):
+    ring = ["USD", *(f"C{number}" for number in range(2999))]
+    rises = np.random.default_rng(7).normal(0, 0.1, len(ring))
+    links = pairwise([*ring, "USD"])
+    quotes = [(day(1), *pair, math.exp(rise)) for pair, rise in zip(links, rises)]
+    quotes += [(day(1), f"ISLE{number}", f"ISLE{number + 1}", 2.0) for number in range(500)]
+    random.Random(7).shuffle(quotes)
+    # Least squares share the misfit of a ring equally among its quotes.
+    logs = [0.0, *np.cumsum(rises - rises.mean())]
+    with mock.patch.object(consistency, "_solve", side_effect=AssertionError("several blocks")):
+        values = consistent_usd_values(silver(spark, quotes))
+    assert_same_rows(values, [(day(1), code, math.exp(x)) for code, x in zip(ring, logs)])
+
+
 def test_a_solver_that_does_not_converge_raises(spark, monkeypatch):
     monkeypatch.setattr(consistency, "STEPS_PER_UNKNOWN", 0)
     with pytest.raises(ArithmeticError, match="converge"):
