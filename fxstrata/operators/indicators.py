@@ -14,6 +14,7 @@ from fxstrata.functions.series import (
     whole_pair,
 )
 from fxstrata.operators.gold import daily_changes, target_attributes, with_metrics
+from fxstrata.operators.ordering import spread
 from fxstrata.schemas import PAIR, RATE_KEY
 
 # Smoothing weights grow exponentially with the row number and restart after this many rows.
@@ -25,7 +26,8 @@ def rolling_volatility(silver: DataFrame, returns: int = 20) -> DataFrame:
     recent = pair_history().rowsBetween(1 - returns, 0)
     volatility = F.stddev_samp("log_return").over(recent) * math.sqrt(TRADING_DAYS_PER_YEAR)
     return (
-        silver.withColumns({"log_return": log_return(), "row": F.row_number().over(pair_history())})
+        spread(silver, PAIR)
+        .withColumns({"log_return": log_return(), "row": F.row_number().over(pair_history())})
         .withColumn("volatility", volatility)
         .where(F.col("row") > returns)
         .select(*RATE_KEY, "log_return", "volatility")
@@ -36,15 +38,16 @@ def smoothed_rate_and_risk(
     silver: DataFrame, rate_weight: float = 0.25, variance_weight: float = 0.06
 ) -> DataFrame:
     """Exponentially smoothed rate and volatility, each weighing the pair's whole history."""
-    numbered = silver.withColumns(
+    numbered = spread(silver, PAIR).withColumns(
         {
             "row": F.row_number().over(pair_history()) - 1,
             "unit": F.first("exchange_rate").over(pair_so_far()),
             "squared": F.pow(log_return(), 2),
         }
     )
+    blocks = numbered.withColumn("block", F.col("row") - F.col("row") % _SMOOTHING_BLOCK)
     # In units of the first rate, the scaled sums stay in range for rates of any magnitude.
-    relative = numbered.withColumn("relative", F.col("exchange_rate") / F.col("unit"))
+    relative = blocks.withColumn("relative", F.col("exchange_rate") / F.col("unit"))
     levels = _smooth(relative, "relative", "level", rate_weight, first_row=0)
     return _smooth(levels, "squared", "variance", variance_weight, first_row=1).select(
         *RATE_KEY,
@@ -58,17 +61,18 @@ def _smooth(rows: DataFrame, value: str, result: str, weight: float, first_row:
     """Solve s = weight * value + (1 - weight) * previous s, starting from the first value.
 
     Within a block of rows the recursion is a running sum of values scaled by the inverse decay.
-    The closing values of earlier blocks are then folded in, so nothing is cut off.
+    The closing values of earlier blocks are then folded in, so nothing is cut off. Both windows
+    take the rows in the same order, which lets any number of smoothings share one sort.
     """
     if not 0 < weight <= 0.9:
         raise ValueError("a smoothing weight must be above 0 and at most 0.9")
     decay = 1 - weight
     step = F.col("row") % _SMOOTHING_BLOCK
-    block = Window.partitionBy(*PAIR, F.col("row") - step).orderBy("date")
+    block = Window.partitionBy(*PAIR, "block").orderBy("date")
     term = F.col(value) * F.when(F.col("row") == first_row, 1.0).otherwise(weight)
     running = F.sum(term / F.pow(decay, step)).over(block.rowsBetween(Window.unboundedPreceding, 0))
     closes = F.collect_list(F.when(step == _SMOOTHING_BLOCK - 1, F.col("local"))).over(
-        pair_history().rowsBetween(Window.unboundedPreceding, -1)
+        whole_pair().orderBy("block", "date").rowsBetween(Window.unboundedPreceding, -1)
     )
     opening = F.aggregate(
         "closes", F.lit(0.0), lambda total, close: total * decay**_SMOOTHING_BLOCK + close
@@ -121,7 +125,8 @@ def max_drawdown(silver: DataFrame) -> DataFrame:
     fell = F.col("worst.fall") > 0
     recovered = fell & (date > F.col("worst.date")) & (rate >= F.col("worst.peak.rate"))
     return (
-        silver.withColumn("peak", peak)
+        spread(silver, PAIR)
+        .withColumn("peak", peak)
         .withColumn("worst", worst)
         .groupBy(*PAIR)
         .agg(

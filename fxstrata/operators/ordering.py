@@ -12,7 +12,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fxstrata.session import HOT_KEY_ROWS
+from fxstrata.session import HOT_KEY_ROWS, TASK_INPUT_BYTES
+from fxstrata.sources.files import input_bytes
 from fxstrata.sources.scratch import materialize
 
 CHUNK = "chunk"
@@ -36,6 +37,17 @@ def sorted_by(rows: DataFrame, *order: str) -> DataFrame:
     return rows.hint("rebalance").orderBy(*order)
 
 
+def spread(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Shuffle `rows` for windows over `keys`, into tasks whose number grows with the input.
+
+    Spark would size the tasks by their compressed bytes and make no more than the session's
+    shuffle partitions, while a task holds all its rows unpacked, once for every sort.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(input_bytes(rows) / TASK_INPUT_BYTES.get(spark))
+    return rows.repartition(tasks, *keys) if tasks > spark.sparkContext.defaultParallelism else rows
+
+
 def split_hot_keys(
     rows: DataFrame,
     keys: list[str],

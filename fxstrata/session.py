@@ -43,6 +43,9 @@ class Threshold:
 # A key with more rows than this is spread over several tasks before it is put in order.
 HOT_KEY_ROWS = Threshold("spark.fxstrata.hotKeyRows", 200_000)
 
+# Rows that are put in order get one task for so many bytes of the files they come from.
+TASK_INPUT_BYTES = Threshold("spark.fxstrata.taskInputBytes", 2 * 2**20)
+
 # A list of keys up to this long may be broadcast to filter a large table without a shuffle.
 BROADCAST_KEYS = Threshold("spark.fxstrata.broadcastKeys", 1_000_000)
 

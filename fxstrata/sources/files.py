@@ -1,11 +1,14 @@
 """File streams, and the few folder operations that Spark lacks, on any Hadoop file system."""
 
 from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+_FILES_MEASURED = 64
+
 
 def file_stream(spark: SparkSession, schema: StructType, **options: str | int) -> DataStreamReader:
     """A stream reader that takes files of any age. By default Spark skips those a week late."""
@@ -18,6 +21,14 @@ def as_pattern(path: str) -> str:
     return f"{parent}/{{{name}}}"
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are read from, estimated if there are many."""
+    files = sorted(rows.inputFiles())
+    measured = files[:: len(files) // _FILES_MEASURED + 1]
+    total = sum(Location(rows.sparkSession, unquote(file)).size() for file in measured)
+    return total * len(files) // max(len(measured), 1)
+
+
 class Location:
     """A file or folder, addressed as Spark would address it."""
 

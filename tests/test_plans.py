@@ -1,5 +1,6 @@
 """Properties of the physical plans that large inputs depend on."""
 
+import math
 import re
 from unittest import mock
 
@@ -11,9 +12,10 @@ from fxstrata import Dataset
 from fxstrata.operators import ordering, revisions, silver
 from fxstrata.operators.joins import as_of, lookup
 from fxstrata.queries import catalogue
-from fxstrata.session import HOT_KEY_ROWS
+from fxstrata.session import HOT_KEY_ROWS, TASK_INPUT_BYTES
+from fxstrata.sources.files import input_bytes
 from tests.builders import day
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -43,6 +45,24 @@ def skewed(spark):
     return spark.range(30_000, numPartitions=8).select("id", key.alias("key"))
 
 
+@pytest.fixture
+def spread_plan(spark, awkward, plan, configure):
+    """A query's plan when its input calls for many tasks, which must not change its rows."""
+
+    def explained(name: str) -> str:
+        expected = rows_of(catalogue()[name](spark, str(awkward)))
+        size = (awkward / "raw_rates.parquet").stat().st_size
+        share = size // (spark.sparkContext.defaultParallelism + 9)
+        configure(TASK_INPUT_BYTES.key, share)
+        result = catalogue()[name](spark, str(awkward))
+        text = plan(result)
+        assert f", {math.ceil(size / share)}), REPARTITION_BY_NUM" in text
+        assert_same_rows(result, expected)
+        return text
+
+    return explained
+
+
 def test_date_lookup_reaches_the_bronze_scan(spark, awkward, plan):
     rates = silver.cleaned_rates(Dataset(spark, str(awkward)).read("raw_rates"))
     text = plan(silver.find_rates(rates, "2024-01-26"))
@@ -158,3 +178,22 @@ def test_split_scan_equals_a_plain_window_and_bounds_its_chunks(skewed, configur
         }
     )
     assert_same_rows(scanned.select(*expected.columns), expected)
+
+
+def test_input_is_measured_under_any_folder_name(spark, tmp_path):
+    folder = tmp_path / "two words 100%"
+    spark.range(100, numPartitions=3).write.parquet(str(folder))
+    size = sum(file.stat().st_size for file in folder.glob("*.parquet"))
+    assert input_bytes(spark.read.parquet(str(folder))) == size
+    assert input_bytes(spark.range(100)) == 0
+
+
+def test_smoothings_share_a_sort_in_tasks_that_follow_the_input(spread_plan):
+    text = spread_plan("smoothed_rate_and_risk")
+    assert text[: text.index("Exchange")].count("Sort [") == 2
+    assert text.count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("name", ["rolling_volatility", "max_drawdown"])
+def test_tasks_of_indicators_follow_the_input(spread_plan, name):
+    assert spread_plan(name).count("Exchange hashpartitioning") == 2
