@@ -41,9 +41,10 @@ def spread(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Shuffle `rows` for windows over `keys`, into tasks whose number grows with the input.
 
     Spark would size the tasks by their compressed bytes and make no more than the session's
-    shuffle partitions, while a task holds all its rows unpacked, once for every sort.
+    shuffle partitions, while a task holds all its rows unpacked, once for every sort. The
+    chunks that `split_hot_keys` has cut stay apart.
     """
-    spark = rows.sparkSession
+    spark, keys = rows.sparkSession, keys + _chunk_of(rows)
     tasks = math.ceil(input_bytes(rows) / TASK_INPUT_BYTES.get(spark))
     return rows.repartition(tasks, *keys) if tasks > spark.sparkContext.defaultParallelism else rows
 
@@ -137,7 +138,7 @@ def scan(rows: DataFrame, keys: list[str], order: list[str], **columns: Carried)
 
     `rows` come from `split_hot_keys` with the same order and the same keys or fewer.
     """
-    chunk = [CHUNK] if CHUNK in rows.columns else []
+    chunk = _chunk_of(rows)
     scanned = rows.withColumns(
         {
             name: carried.fold(carried.value).over(_passed(keys + chunk, order, carried))
@@ -153,6 +154,10 @@ def scan(rows: DataFrame, keys: list[str], order: list[str], **columns: Carried)
     return scanned.withColumns(combined).drop("carry")
 
 
+def _chunk_of(rows: DataFrame) -> list[str]:
+    return [CHUNK] if CHUNK in rows.columns else []
+
+
 def _carries(
     rows: DataFrame, keys: list[str], order: list[str], columns: dict[str, Carried]
 ) -> DataFrame:

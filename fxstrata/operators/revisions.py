@@ -14,6 +14,7 @@ from fxstrata.operators.ordering import (
     latest_rows,
     scan,
     split_hot_keys,
+    spread,
     sum_before,
 )
 from fxstrata.schemas import PAIR, PULL_ORDER, RATE_KEY, SNAPSHOT_KEY
@@ -35,12 +36,9 @@ def rate_changes(bronze: DataFrame) -> DataFrame:
         rates = snapshot_rates(F.col("raw_json")).alias("rates")
         return pulls.select(F.col("fetch_date").alias("date"), "base_currency", *PULL_ORDER, rates)
 
-    ordered = scan(
-        split_hot_keys(bronze, SNAPSHOT_KEY, PULL_ORDER, parsed),
-        ["date", "base_currency"],
-        PULL_ORDER,
-        before=last_before(F.col("rates")),
-    )
+    keys = ["date", "base_currency"]
+    pulls = spread(split_hot_keys(bronze, SNAPSHOT_KEY, PULL_ORDER, parsed), keys)
+    ordered = scan(pulls, keys, PULL_ORDER, before=last_before(F.col("rates")))
     differences = rate_differences(or_no_rates(F.col("before")), F.col("rates"))
     return ordered.select("*", F.inline(differences)).drop("before", "rates")
 

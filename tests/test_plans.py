@@ -197,3 +197,7 @@ def test_smoothings_share_a_sort_in_tasks_that_follow_the_input(spread_plan):
 @pytest.mark.parametrize("name", ["rolling_volatility", "max_drawdown"])
 def test_tasks_of_indicators_follow_the_input(spread_plan, name):
     assert spread_plan(name).count("Exchange hashpartitioning") == 2
+
+
+def test_versions_are_made_and_summed_in_tasks_that_follow_the_input(spread_plan):
+    assert spread_plan("rate_revision_impact").count("Exchange hashpartitioning") == 2
