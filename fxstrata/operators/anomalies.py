@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from fxstrata.functions.dates import weekdays_between
 from fxstrata.functions.series import pair_history, pair_so_far, previous
+from fxstrata.operators.ordering import spread
 from fxstrata.schemas import PAIR, RATE_KEY
 
 
 def publication_gaps(silver: DataFrame) -> DataFrame:
     """Consecutive rows of a pair with weekdays between them, where a daily change spans more."""
-    steps = silver.select(
+    steps = spread(silver, PAIR).select(
         *PAIR,
         previous("date").alias("previous_date"),
         F.col("date").alias("next_date"),
@@ -30,21 +31,31 @@ def publication_gaps(silver: DataFrame) -> DataFrame:
 
 def frozen_runs(silver: DataFrame, min_rows: int = 5) -> DataFrame:
     """Stretches of at least `min_rows` rows with one rate; `ongoing` if nothing has followed."""
-    moved = F.col("exchange_rate") != previous("exchange_rate")
-    is_last = F.lead("date").over(pair_history()).isNull()
+    rate, row = F.col("exchange_rate"), F.col("row")
+    places = {
+        "row": F.row_number().over(pair_history()),
+        "opens": ~rate.eqNullSafe(previous(rate)),
+        "next_rate": F.lead(rate).over(pair_history()),
+    }
+    starts = {
+        f"start_{name}": F.max(F.when(F.col("opens"), F.col(name))).over(pair_so_far())
+        for name in ("row", "date")
+    }
+    # The last row of a run knows where it began, so no table of all runs has to be held.
     return (
-        silver.withColumns({"moved": moved, "is_last": is_last})
-        .withColumn("run", F.count_if("moved").over(pair_so_far()))
-        .groupBy(*PAIR, "run")
-        .agg(
-            F.min("date").alias("start_date"),
-            F.max("date").alias("end_date"),
-            F.count("*").alias("observations"),
-            F.min("exchange_rate").alias("exchange_rate"),
-            F.bool_or("is_last").alias("ongoing"),
+        spread(silver, PAIR)
+        .withColumns(places)
+        .withColumns(starts)
+        .where(~rate.eqNullSafe(F.col("next_rate")))
+        .select(
+            *PAIR,
+            "start_date",
+            F.col("date").alias("end_date"),
+            (row - F.col("start_row") + 1).cast("long").alias("observations"),
+            rate,
+            F.isnull("next_rate").alias("ongoing"),
         )
         .where(F.col("observations") >= min_rows)
-        .drop("run")
     )
 
 
@@ -54,7 +65,7 @@ def with_local_median(silver: DataFrame, reach: int) -> DataFrame:
     nearby = [F.lag("exchange_rate", offset).over(pair_history()) for offset in offsets]
     rows = F.count("*").over(pair_history().rowsBetween(-reach, reach))
     # Sorting downwards leaves the nulls from beyond the pair's ends at the back.
-    ranked = silver.withColumns(
+    ranked = spread(silver, PAIR).withColumns(
         {"ranked": F.sort_array(F.array(*nearby), asc=False), "local_rows": rows}
     )
     upper = F.get("ranked", F.shiftright(F.col("local_rows") - 1, 1).cast("int"))

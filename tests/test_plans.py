@@ -201,3 +201,13 @@ def test_tasks_of_indicators_follow_the_input(spread_plan, name):
 
 def test_versions_are_made_and_summed_in_tasks_that_follow_the_input(spread_plan):
     assert spread_plan("rate_revision_impact").count("Exchange hashpartitioning") == 2
+
+
+def test_frozen_runs_are_not_grouped_and_their_tasks_follow_the_input(spread_plan):
+    text = spread_plan("frozen_rate_runs")
+    assert "Aggregate" not in text and text[: text.index("Exchange")].count("Sort [") == 1
+
+
+@pytest.mark.parametrize("name", ["pair_publication_gaps", "rate_spike_outliers"])
+def test_tasks_of_anomaly_reports_follow_the_input(spread_plan, name):
+    assert spread_plan(name).count("Exchange hashpartitioning") == 2
