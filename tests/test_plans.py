@@ -211,3 +211,20 @@ def test_frozen_runs_are_not_grouped_and_their_tasks_follow_the_input(spread_pla
 @pytest.mark.parametrize("name", ["pair_publication_gaps", "rate_spike_outliers"])
 def test_tasks_of_anomaly_reports_follow_the_input(spread_plan, name):
     assert spread_plan(name).count("Exchange hashpartitioning") == 2
+
+
+def test_version_history_takes_one_shuffle_whose_tasks_follow_the_input(spread_plan):
+    assert spread_plan("rate_revision_history").count("Exchange hashpartitioning") == 1
+
+
+def test_version_history_keeps_the_chunks_of_a_hot_key_apart(spark, awkward, plan, configure):
+    expected = rows_of(catalogue()["rate_revision_history"](spark, str(awkward)))
+    size = (awkward / "raw_rates.parquet").stat().st_size
+    share = size // (spark.sparkContext.defaultParallelism + 1)
+    configure(TASK_INPUT_BYTES.key, share)
+    configure(HOT_KEY_ROWS.key, 1)
+    history = catalogue()["rate_revision_history"](spark, str(awkward))
+    # The written chunks count as input too.
+    tasks = math.ceil(input_bytes(history) / share)
+    assert re.search(rf"chunk#\d+, {tasks}\), REPARTITION_BY_NUM", plan(history))
+    assert_same_rows(history, expected)
