@@ -3,7 +3,8 @@
 The search is Bellman and Ford's, on log rates, with one join per conversion and all dates at once.
 Every code keeps the most gainful chain that has reached it, never visiting a code twice, until no
 chain can be bettered. A quote that would still better its target then must lead back into its own
-chain, and so closes a gainful cycle.
+chain, and so closes a gainful cycle. A code that no quote leads to can only begin a chain, so its
+quotes take part in the first conversion alone.
 
 One wrong quote can lie on exponentially many cycles, so they cannot all be listed. The result is
 complete in this sense: every gainful chain, of any length, shares a quote with a reported one.
@@ -36,7 +37,10 @@ def arbitrage_cycles(silver: DataFrame, min_gain: float = 0.0, invert: bool = Fa
 
     def job() -> DataFrame:
         links = materialize(_links(silver, invert))
-        return _cycles(links, _best_chains(links)).where(F.col("gain_factor") > 1 + min_gain)
+        entered = materialize(links.select("date", F.col("target").alias("source")).distinct())
+        onward = materialize(lookup(links, entered, ["date", "source"], "left_semi"))
+        chains = _best_chains(links, onward, entered)
+        return _cycles(onward, chains).where(F.col("gain_factor") > 1 + min_gain)
 
     return in_steps(silver.sparkSession, job)
 
@@ -51,37 +55,41 @@ def _links(silver: DataFrame, invert: bool) -> DataFrame:
     return lookup(links, exits, ["date", "target"], "left_semi")
 
 
-def _best_chains(links: DataFrame) -> DataFrame:
-    """Per date and `source`, the `legs` of the best chain that ends there, and its log `gain`."""
-    start = links.select("date", "source").distinct()
-    chains = ScratchTable(
-        start.withColumns({"gain": F.lit(0.0), "legs": F.array().cast(_LEGS), "new": F.lit(True)})
-    )
+def _best_chains(links: DataFrame, onward: DataFrame, entered: DataFrame) -> DataFrame:
+    """Per date and `source`, the `legs` of the best chain that ends there, and its log `gain`.
+
+    Chains begin with any of `links` and go on by the `onward` ones, which leave `entered` codes.
+    A code that no chain reaches with a gain has no row.
+    """
+    unmoved = {"gain": F.lit(0.0), "legs": F.array().cast(_LEGS), "new": F.lit(True)}
+    chains = ScratchTable(_extended(links.withColumns(unmoved)))
     # A link from each code to itself, without a rate, lets a chain stand until it is bettered.
-    moves = materialize(
-        links.unionByName(start.withColumn("target", F.col("source")), allowMissingColumns=True)
-    )
+    stays = entered.withColumn("target", F.col("source"))
+    moves = materialize(onward.unionByName(stays, allowMissingColumns=True))
     while not chains.rows.where("new").isEmpty():
         longer = chains.rows
         for _ in range(_STEPS_PER_WRITE):
-            longer = _extended(longer, moves)
+            longer = _extended(moves.join(longer.hint("shuffle_hash"), ["date", "source"]))
         previous, chains = chains, ScratchTable(longer)
         previous.discard()
     return chains.rows
 
 
-def _extended(chains: DataFrame, moves: DataFrame) -> DataFrame:
+def _extended(options: DataFrame) -> DataFrame:
+    """The best chain into each target, from rows that hold a chain and a move from its end."""
     goes_on = F.isnotnull("rate")
     gain = F.col("gain") + F.zeroifnull(F.log("rate"))
+    merit = gain - F.when(goes_on, ROUNDING).otherwise(0.0)
     offer = F.struct(
-        (gain - F.when(goes_on, ROUNDING).otherwise(0.0)).alias("merit"),
+        merit.alias("merit"),
         gain.alias("gain"),
         F.when(goes_on, _with_last_leg()).otherwise(F.col("legs")).alias("legs"),
         goes_on.alias("new"),
     )
+    allowed = ~goes_on | (F.col("new") & ~F.array_contains("legs.source", F.col("target")))
+    # Starting afresh at the target is better than arriving there with a loss.
     return (
-        moves.join(chains.hint("shuffle_hash"), ["date", "source"])
-        .where(~goes_on | (F.col("new") & ~F.array_contains("legs.source", F.col("target"))))
+        options.where(allowed & (merit >= 0))
         .groupBy("date", F.col("target").alias("source"))
         .agg(F.max(offer).alias("best"))
         .select("date", "source", "best.gain", "best.legs", "best.new")

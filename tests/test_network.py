@@ -9,7 +9,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from fxstrata.models import consistency
+from fxstrata.models import arbitrage, consistency
 from fxstrata.models.arbitrage import arbitrage_cycles
 from fxstrata.models.consistency import consistent_usd_values
 from fxstrata.operators.network import conversion_routes, pegged_blocs
@@ -169,3 +169,18 @@ def test_a_long_cycle_away_from_usd_is_found(spark):
     (cycle,) = arbitrage_cycles(silver(spark, quotes)).collect()
     assert set(cycle.currencies) == set(ring) and not any(cycle.inverted)
     assert cycle.gain_factor == pytest.approx(1.01**11)
+
+
+def test_codes_that_no_quote_leads_to_are_not_carried_through_the_search(spark, monkeypatch):
+    quotes = [(day(1), *pair, 1.01) for pair in pairwise("ABCA")]
+    quotes += [(day(1), f"SPOKE{number}", "A", 2.0 + number) for number in range(200)]
+    sizes = []
+
+    class CountedTable(arbitrage.ScratchTable):
+        def __init__(self, rows):
+            super().__init__(rows)
+            sizes.append(self.rows.count())
+
+    monkeypatch.setattr(arbitrage, "ScratchTable", CountedTable)
+    (cycle,) = arbitrage_cycles(silver(spark, quotes)).collect()
+    assert cycle.currencies == list("ABCA") and max(sizes) == 3
