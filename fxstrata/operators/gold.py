@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fxstrata.functions.series import pair_history, percent_change, previous, rounded, whole_pair
 from fxstrata.operators.joins import fits_broadcast
-from fxstrata.operators.ordering import latest_rows, sorted_by
+from fxstrata.operators.ordering import latest_rows, sorted_by, spread
 from fxstrata.operators.silver import (
     RELOAD,
     answer_lookups,
@@ -41,6 +41,11 @@ StoredSpan = Callable[[dt.date | None, dt.date | None], DataFrame]
 
 def with_metrics(silver: DataFrame) -> DataFrame:
     """Add `rate_change_pct` and `seven_day_avg`. Both count rows, not days: gaps stay open."""
+    return _with_metrics_in_place(spread(silver, PAIR))
+
+
+def _with_metrics_in_place(silver: DataFrame) -> DataFrame:
+    """`with_metrics` for rows that an earlier window has already shuffled by pair."""
     rate = F.col("exchange_rate")
     trailing = pair_history().rowsBetween(1 - AVERAGE_ROWS, 0)
     framed = silver.withColumns({"before": previous(rate), "mean": F.avg(rate).over(trailing)})
@@ -136,7 +141,7 @@ def _rates_behind_newest_date(bronze: DataFrame) -> tuple[DataFrame, dt.date | N
 
 def latest_with_age(silver: DataFrame, run_date: dt.date) -> DataFrame:
     """Each pair's newest rate and its age; `stale` if another pair has a newer one."""
-    recent = with_metrics(latest_rows(silver, PAIR, ["date"], AVERAGE_ROWS))
+    recent = _with_metrics_in_place(latest_rows(silver, PAIR, ["date"], AVERAGE_ROWS))
     newest = materialize(latest_rows(recent, PAIR, ["date"]).select(*RATE_KEY, *VALUES))
     return newest.withColumns(
         {
@@ -180,7 +185,7 @@ def gold_changes(
     ).when(F.col("load_timestamp") != F.col("old.load_timestamp"), RELOAD)
     reached = F.bool_or("replaced").over(pair_history().rowsBetween(-_REACH, 0))
     changed = (
-        with_metrics(series.withColumn("reached", reached).where(rate.isNotNull()))
+        _with_metrics_in_place(series.withColumn("reached", reached).where(rate.isNotNull()))
         .where("reached")
         .unionByName(nearby.where(rate.isNull()), allowMissingColumns=True)
         .withColumn("change_type", kind)

@@ -228,3 +228,14 @@ def test_version_history_keeps_the_chunks_of_a_hot_key_apart(spark, awkward, pla
     tasks = math.ceil(input_bytes(history) / share)
     assert re.search(rf"chunk#\d+, {tasks}\), REPARTITION_BY_NUM", plan(history))
     assert_same_rows(history, expected)
+
+
+def test_movers_are_thinned_in_tasks_that_follow_the_input(spread_plan):
+    text = spread_plan("daily_top_movers")
+    by_date, by_pair = text.index("Exchange hashpartitioning(date"), text.index("REPARTITION_BY")
+    assert "WindowGroupLimit" in text[by_date:by_pair]
+
+
+@pytest.mark.parametrize("name", ["gold_as_known_at", "average_crossovers"])
+def test_tasks_of_gold_metrics_follow_the_input(spread_plan, name):
+    assert spread_plan(name).count("Exchange hashpartitioning") == 2
