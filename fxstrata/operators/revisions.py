@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fxstrata.functions.dates import utc_date
 from fxstrata.functions.payloads import or_no_rates, rate_differences, snapshot_rates
 from fxstrata.functions.series import percent_change
-from fxstrata.operators.joins import as_of, lookup
+from fxstrata.operators.joins import as_of, fits_broadcast, lookup
 from fxstrata.operators.ordering import (
     first_after,
     greatest_after,
@@ -99,7 +99,12 @@ def restated_conversions(requests: DataFrame, bronze: DataFrame) -> DataFrame:
     changes = materialize(
         outlook.select(*RATE_KEY, *PULL_ORDER, "old_rate", "new_rate", "valid_to", current_rate)
     )
-    return _served_since_restated(materialize(_served_dates(requests, changes)), changes).select(
+    changes = changes.withColumn("month", F.trunc("date", "month"))
+    searched, keys = _months_to_search(requests, changes), [*PAIR, "month"]
+    months = materialize(searched.select(keys).distinct())
+    months = F.broadcast(months) if fits_broadcast(months) else months.hint("shuffle_hash")
+    changes = materialize(changes.join(months, keys, "left_semi"))
+    return _served_since_restated(materialize(_served_dates(searched, changes)), changes).select(
         F.col("id").alias("request_id"),
         F.col("date").alias("rate_date"),
         "served_rate",
@@ -109,7 +114,7 @@ def restated_conversions(requests: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
-def _served_dates(requests: DataFrame, changes: DataFrame) -> DataFrame:
+def _served_dates(searched: DataFrame, changes: DataFrame) -> DataFrame:
     """The `date` whose rate each request got: the newest one allowed that had a rate just then.
 
     The days of a month that have a rate form a bit mask. A rate that appears adds its bit and
@@ -118,12 +123,10 @@ def _served_dates(requests: DataFrame, changes: DataFrame) -> DataFrame:
     keys = [*PAIR, "month"]
     bit = _two_to_the(F.dayofmonth("date") - 1)
     toggles = changes.where(F.col("old_rate").isNull() | F.col("new_rate").isNull()).select(
-        *PAIR,
-        F.trunc("date", "month").alias("month"),
+        *keys,
         *_as_pull(),
         F.when(F.col("old_rate").isNull(), bit).otherwise(-bit).alias("step"),
     )
-    searched = _months_to_search(requests, changes)
     probes = searched.select(*keys, *_as_request(), "amount", "days_allowed")
     timeline = toggles.unionByName(probes, allowMissingColumns=True)
     masks = scan(
@@ -142,7 +145,8 @@ def _months_to_search(requests: DataFrame, changes: DataFrame) -> DataFrame:
     """Pair each request with the months that can hold its rate, usually just one.
 
     An as-of join finds the two newest. Older ones are searched only for the requests to which
-    neither offers a rate that was already final.
+    neither offers a rate that was already final. A request is left out if no rate of those or
+    earlier months was replaced after it, since it cannot have been restated.
     """
     limit, moment = F.col("limit"), F.col("requested_at")
 
@@ -155,7 +159,8 @@ def _months_to_search(requests: DataFrame, changes: DataFrame) -> DataFrame:
     asked = requests.withColumn("limit", F.col("requested_date")).withColumn(
         "requested_date", F.least(limit, utc_date(moment))
     )
-    placed = materialize(as_of(asked, entry, PAIR, "opens").where(moment >= F.col("since")))
+    at_risk = (moment >= F.col("since")) & (moment < F.col("until"))
+    placed = materialize(as_of(asked, entry, PAIR, "opens").where(at_risk))
 
     near = placed.select("*", F.inline("recent"))
     unsettled = placed.where(~F.exists("recent.final", settles))
@@ -172,19 +177,29 @@ def _quoted_months(changes: DataFrame) -> DataFrame:
     """Each pair's months, with their first `final` rate and that of the next one as `newer`.
 
     No request for an earlier day, or made on one, than `opens` can get a rate of this month or a
-    later one. None made before `since` can get a rate of this month or an earlier one.
+    later one. None made before `since` can get a rate of this month or an earlier one, and none of
+    these rates was replaced after `until`.
     """
     is_final = F.col("new_rate").isNotNull() & F.col("valid_to").isNull()
-    final = F.when(is_final, F.struct("date", "inserted_at"))
+    final_date = F.when(is_final, F.col("date"))
+    # The minimum of a struct would make Spark sort all changes to group them.
+    final = F.struct(
+        F.min(final_date).alias("date"), F.min_by("inserted_at", final_date).alias("inserted_at")
+    )
     onward, backward = (Window.partitionBy(*PAIR).orderBy(way("month")) for way in (F.asc, F.desc))
     return (
-        changes.groupBy(*PAIR, F.trunc("date", "month").alias("month"))
-        .agg(F.min("inserted_at").alias("first_seen"), F.min(final).alias("final"))
+        changes.groupBy(*PAIR, "month")
+        .agg(
+            F.min("inserted_at").alias("first_seen"),
+            F.when(F.min(final_date).isNotNull(), final).alias("final"),
+            F.max(F.when(_is_outdated(), F.col("valid_to"))).alias("until"),
+        )
         .withColumn("newer", F.lead("final").over(onward))
         .withColumns(
             {
                 "recent": F.collect_list(F.struct(*_MONTH)).over(onward.rowsBetween(-1, 0)),
                 "since": F.min("first_seen").over(onward),
+                "until": F.max("until").over(onward),
                 "opens": F.min(F.least("month", utc_date(F.col("first_seen")))).over(backward),
             }
         )
@@ -193,10 +208,9 @@ def _quoted_months(changes: DataFrame) -> DataFrame:
 
 def _served_since_restated(served: DataFrame, changes: DataFrame) -> DataFrame:
     """The requests made while their date had a `served_rate` other than its `current_rate`."""
-    outdated = F.col("new_rate").isNotNull() & F.col("valid_to").isNotNull()
     version = F.struct(F.col("new_rate").alias("served_rate"), "current_rate", "valid_to")
     timeline = (
-        changes.where(outdated & ~F.col("new_rate").eqNullSafe(F.col("current_rate")))
+        changes.where(_is_outdated())
         .select(*RATE_KEY, *_as_pull(), version.alias("version"))
         .unionByName(served, allowMissingColumns=True)
     )
@@ -210,6 +224,11 @@ def _served_since_restated(served: DataFrame, changes: DataFrame) -> DataFrame:
     return met.where(in_force).select("*", "version.*")
 
 
+def _is_outdated() -> Column:
+    rate = F.col("new_rate")
+    return rate.isNotNull() & F.isnotnull("valid_to") & ~rate.eqNullSafe(F.col("current_rate"))
+
+
 def _as_pull() -> list[Column]:
     return [F.col("inserted_at").alias("moment"), F.lit(False).alias("is_request"), F.col("id")]
 

@@ -14,7 +14,7 @@ from fxstrata.operators.joins import as_of, lookup
 from fxstrata.queries import catalogue
 from fxstrata.session import HOT_KEY_ROWS, TASK_INPUT_BYTES
 from fxstrata.sources.files import input_bytes
-from tests.builders import day
+from tests.builders import bronze, day, later, pull
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -239,3 +239,21 @@ def test_movers_are_thinned_in_tasks_that_follow_the_input(spread_plan):
 @pytest.mark.parametrize("name", ["gold_as_known_at", "average_crossovers"])
 def test_tasks_of_gold_metrics_follow_the_input(spread_plan, name):
     assert spread_plan(name).count("Exchange hashpartitioning") == 2
+
+
+def test_months_that_were_settled_when_asked_for_stay_off_the_timeline(spark):
+    pulls = [pull(number, {"EUR": 1.0, "GBP": 2.0}, at=later(0)) for number in (-70, -40, -10, 1)]
+    log = bronze(spark, *pulls, pull(1, {"EUR": 1.5, "GBP": 2.0}, at=later(10)))
+    asked = [(1, "EUR", 1, 5), (2, "EUR", 1, 10), (3, "EUR", -40, 5), (4, "GBP", 1, 5)]
+    requests = spark.createDataFrame(
+        [(key, "USD", code, day(number), 2.0, later(at)) for key, code, number, at in asked],
+        "request_id long, base_currency string, target_currency string, requested_date date, "
+        "amount double, requested_at timestamp",
+    )
+    with mock.patch.object(revisions, "split_hot_keys", wraps=ordering.split_hot_keys) as split:
+        restated = revisions.restated_conversions(requests, log)
+    assert rows_of(restated) == [(1, day(1), 1.0, 1.5, 2.0, 3.0)]
+    (timeline,) = (call.args[0] for call in split.call_args_list if "month" in call.args[1])
+    met = rows_of(timeline, "target_currency", "month", "is_request")
+    # June had no final rate yet for the first request, which may therefore fall back on May.
+    assert met == [("EUR", month, asks) for month in (day(-30), day(1)) for asks in (False, True)]
