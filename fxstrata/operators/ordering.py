@@ -18,6 +18,9 @@ from fxstrata.sources.scratch import materialize
 
 CHUNK = "chunk"
 
+# A task that sorts this many shares of input holds about as much as one that buffers a file split.
+_MOST_SHARES = 16
+
 
 def latest_rows(rows: DataFrame, keys: list[str], order: list[str], count: int = 1) -> DataFrame:
     """The `count` rows of each key that come last by `order`.
@@ -43,10 +46,17 @@ def spread(rows: DataFrame, keys: list[str]) -> DataFrame:
     Spark would size the tasks by their compressed bytes and make no more than the session's
     shuffle partitions, while a task holds all its rows unpacked, once for every sort. The
     chunks that `split_hot_keys` has cut stay apart.
+
+    Spark streams rows to a limited number of tasks; for more, each sender buffers all its rows.
+    The number therefore rests at that limit for as long as larger tasks need less memory.
     """
     spark, keys = rows.sparkSession, keys + _chunk_of(rows)
     tasks = math.ceil(input_bytes(rows) / TASK_INPUT_BYTES.get(spark))
-    return rows.repartition(tasks, *keys) if tasks > spark.sparkContext.defaultParallelism else rows
+    streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    cores = spark.sparkContext.defaultParallelism
+    if cores < streamed < tasks <= streamed * _MOST_SHARES:
+        tasks = streamed
+    return rows.repartition(tasks, *keys) if tasks > cores else rows
 
 
 def split_hot_keys(
@@ -84,7 +94,7 @@ def split_hot_keys(
 class Carried:
     """A value folded over the rows on one side of the current row, that row excluded.
 
-    `fold` runs in a window. `summarize_chunk` gives the same for a whole chunk from its values
+    `fold` runs over `frame`. `summarize_chunk` gives the same for a whole chunk from its values
     and their positions. `combine` joins the fold within a chunk with that of the other chunks.
     """
 
@@ -93,6 +103,7 @@ class Carried:
     summarize_chunk: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
     direction: Callable[[str], Column] = F.asc
+    frame: tuple[int, int] = (Window.unboundedPreceding, -1)
 
 
 def last_before(value: Column) -> Carried:
@@ -105,6 +116,11 @@ def first_after(value: Column) -> Carried:
     return Carried(value, _last_known, _known_at(F.min_by), F.coalesce, F.desc)
 
 
+def next_known(value: Column) -> Carried:
+    """`first_after` by looking ahead, which shares a sort with the folds over earlier rows."""
+    return replace(first_after(value), fold=_lead_past_nulls, direction=F.asc, frame=(1, 1))
+
+
 def greatest_before(value: Column) -> Carried:
     """The greatest `value` on earlier rows."""
     return Carried(value, F.max, lambda values, _: F.max(values), F.greatest)
@@ -129,6 +145,11 @@ def _last_known(values: Column) -> Column:
     return F.last(values, ignorenulls=True)
 
 
+def _lead_past_nulls(values: Column) -> Column:
+    # `F.lead` lacks the last argument, which skips nulls.
+    return F.call_function("lead", values, F.lit(1), F.lit(None), F.lit(True))
+
+
 def _known_at(extreme: Callable[[Column, Column], Column]) -> Callable[[Column, Column], Column]:
     return lambda values, position: extreme(values, F.when(values.isNotNull(), position))
 
@@ -176,4 +197,4 @@ def _carries(
 
 def _passed(keys: list[str], order: list[str], carried: Carried) -> WindowSpec:
     ordered = Window.partitionBy(*keys).orderBy(*map(carried.direction, order))
-    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+    return ordered.rowsBetween(*carried.frame)

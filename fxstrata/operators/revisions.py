@@ -12,6 +12,7 @@ from fxstrata.operators.ordering import (
     greatest_after,
     last_before,
     latest_rows,
+    next_known,
     scan,
     split_hot_keys,
     spread,
@@ -51,7 +52,7 @@ def rate_versions(bronze: DataFrame) -> DataFrame:
         RATE_KEY,
         PULL_ORDER,
         earlier_versions=sum_before(starts_version.cast("long")),
-        valid_to=first_after(F.col("inserted_at")),
+        valid_to=next_known(F.col("inserted_at")),
     )
     return changes.where(starts_version).select(
         *RATE_KEY,

@@ -230,6 +230,33 @@ def test_version_history_keeps_the_chunks_of_a_hot_key_apart(spark, awkward, pla
     assert_same_rows(history, expected)
 
 
+@pytest.mark.parametrize("name", ["rate_revision_history", "rate_revision_impact"])
+def test_versions_are_numbered_and_ended_in_one_sort(spark, awkward, plan, name):
+    text = plan(catalogue()[name](spark, str(awkward)))
+    assert len(re.findall(r"Sort \[.*target_currency", text)) == 1
+
+
+@pytest.mark.parametrize("hot_key_rows", [2_000, 30_000])
+def test_looking_ahead_skips_nulls_within_and_across_chunks(skewed, configure, hot_key_rows):
+    configure(HOT_KEY_ROWS.key, hot_key_rows)
+    rows = skewed.withColumn("value", F.when(F.col("id") % 7001 < 3, F.col("id") * 37 % 101))
+    split = ordering.split_hot_keys(rows, ["key"], ["id"])
+    scanned = ordering.scan(split, ["key"], ["id"], next=ordering.next_known(F.col("value")))
+    ahead = Window.partitionBy("key").orderBy(F.desc("id"))
+    nearest = F.last("value", True).over(ahead.rowsBetween(Window.unboundedPreceding, -1))
+    expected = rows.withColumn("next", nearest)
+    assert_same_rows(scanned.select(*expected.columns), expected)
+
+
+@pytest.mark.parametrize("shares, tasks", [(199, 199), (201, 200), (3200, 200), (3201, 3201)])
+def test_pulls_are_streamed_to_their_tasks_until_these_grow_large(
+    spark, awkward, plan, shares, tasks
+):
+    with mock.patch.object(ordering, "input_bytes", return_value=shares * TASK_INPUT_BYTES.default):
+        history = catalogue()["rate_revision_history"](spark, str(awkward))
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan(history)
+
+
 def test_movers_are_thinned_in_tasks_that_follow_the_input(spread_plan):
     text = spread_plan("daily_top_movers")
     by_date, by_pair = text.index("Exchange hashpartitioning(date"), text.index("REPARTITION_BY")
