@@ -64,15 +64,18 @@ def split_hot_keys(
     keys: list[str],
     order: list[str],
     digest: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Prepare rows with non-null `keys` for `scan`. This counts the keys, and so runs a job.
 
     If any key is oversized, `chunk` is added: rising along `order` within such keys, and null
     for the others. Costly row-by-row work belongs in `digest`, which sees each row only once.
+    Given `counts`, the keys with their `count`, `rows` are not read to count them.
     """
     spark = rows.sparkSession
     limit = HOT_KEY_ROWS.get(spark)
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > limit).persist()
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    oversized = counts.where(F.col("count") > limit).persist()
     try:
         hot_rows = oversized.agg(F.sum("count")).first()[0]
         if not hot_rows:

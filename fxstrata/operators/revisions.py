@@ -24,7 +24,7 @@ from fxstrata.sources.scratch import materialize
 # Requests are sorted among the pulls, after those of the same moment.
 _TIMELINE = ["moment", "is_request", "id"]
 
-_MONTH = ["month", "first_seen", "final", "newer"]
+_MONTH = ["month", "first_seen", "final", "newer", "toggles"]
 
 
 def rate_changes(bronze: DataFrame) -> DataFrame:
@@ -102,10 +102,14 @@ def restated_conversions(requests: DataFrame, bronze: DataFrame) -> DataFrame:
     )
     changes = changes.withColumn("month", F.trunc("date", "month"))
     searched, keys = _months_to_search(requests, changes), [*PAIR, "month"]
-    months = materialize(searched.select(keys).distinct())
+    timeline_rows = (F.count("*") + F.max("toggles")).alias("count")
+    counts = materialize(searched.groupBy(*keys).agg(timeline_rows))
+    months = counts.select(keys)
     months = F.broadcast(months) if fits_broadcast(months) else months.hint("shuffle_hash")
-    changes = materialize(changes.join(months, keys, "left_semi"))
-    return _served_since_restated(materialize(_served_dates(searched, changes)), changes).select(
+    needed = changes.where(_is_toggle() | _is_outdated()).join(months, keys, "left_semi")
+    changes = materialize(needed.withColumn("is_outdated", _is_outdated()), apart="is_outdated")
+    served = materialize(_served_dates(searched, changes, counts))
+    return _served_since_restated(served, changes.where("is_outdated")).select(
         F.col("id").alias("request_id"),
         F.col("date").alias("rate_date"),
         "served_rate",
@@ -115,24 +119,24 @@ def restated_conversions(requests: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
-def _served_dates(searched: DataFrame, changes: DataFrame) -> DataFrame:
+def _served_dates(searched: DataFrame, changes: DataFrame, counts: DataFrame) -> DataFrame:
     """The `date` whose rate each request got: the newest one allowed that had a rate just then.
 
     The days of a month that have a rate form a bit mask. A rate that appears adds its bit and
     a withdrawal takes it away, so a running sum gives the mask at the moment of any request.
+    `counts` tells how many such toggles and requests each month has together.
     """
     keys = [*PAIR, "month"]
     bit = _two_to_the(F.dayofmonth("date") - 1)
-    toggles = changes.where(F.col("old_rate").isNull() | F.col("new_rate").isNull()).select(
+    toggles = changes.where(_is_toggle()).select(
         *keys,
         *_as_pull(),
         F.when(F.col("old_rate").isNull(), bit).otherwise(-bit).alias("step"),
     )
     probes = searched.select(*keys, *_as_request(), "amount", "days_allowed")
     timeline = toggles.unionByName(probes, allowMissingColumns=True)
-    masks = scan(
-        split_hot_keys(timeline, keys, _TIMELINE), keys, _TIMELINE, mask=sum_before(F.col("step"))
-    )
+    split = split_hot_keys(timeline, keys, _TIMELINE, counts=counts)
+    masks = scan(split, keys, _TIMELINE, mask=sum_before(F.col("step")))
     allowed = F.col("mask").bitwiseAND(_two_to_the(F.col("days_allowed")) - 1)
     newest = F.date_add("month", F.length(F.bin(allowed)) - 1)
     return (
@@ -155,7 +159,8 @@ def _months_to_search(requests: DataFrame, changes: DataFrame) -> DataFrame:
         allowed = limit.isNull() | (limit >= final["date"])
         return F.coalesce(allowed & (moment >= final["inserted_at"]), F.lit(False))
 
-    months = materialize(_quoted_months(changes))
+    # A pair's months before its first outdated rate can restate nothing.
+    months = materialize(_quoted_months(changes).where(F.isnotnull("until")))
     entry = latest_rows(months, [*PAIR, "opens"], ["month"]).drop(*_MONTH)
     asked = requests.withColumn("limit", F.col("requested_date")).withColumn(
         "requested_date", F.least(limit, utc_date(moment))
@@ -194,6 +199,7 @@ def _quoted_months(changes: DataFrame) -> DataFrame:
             F.min("inserted_at").alias("first_seen"),
             F.when(F.min(final_date).isNotNull(), final).alias("final"),
             F.max(F.when(_is_outdated(), F.col("valid_to"))).alias("until"),
+            F.count_if(_is_toggle()).alias("toggles"),
         )
         .withColumn("newer", F.lead("final").over(onward))
         .withColumns(
@@ -207,14 +213,11 @@ def _quoted_months(changes: DataFrame) -> DataFrame:
     )
 
 
-def _served_since_restated(served: DataFrame, changes: DataFrame) -> DataFrame:
+def _served_since_restated(served: DataFrame, outdated: DataFrame) -> DataFrame:
     """The requests made while their date had a `served_rate` other than its `current_rate`."""
     version = F.struct(F.col("new_rate").alias("served_rate"), "current_rate", "valid_to")
-    timeline = (
-        changes.where(_is_outdated())
-        .select(*RATE_KEY, *_as_pull(), version.alias("version"))
-        .unionByName(served, allowMissingColumns=True)
-    )
+    versions = outdated.select(*RATE_KEY, *_as_pull(), version.alias("version"))
+    timeline = versions.unionByName(served, allowMissingColumns=True)
     met = scan(
         split_hot_keys(timeline, RATE_KEY, _TIMELINE),
         RATE_KEY,
@@ -225,6 +228,10 @@ def _served_since_restated(served: DataFrame, changes: DataFrame) -> DataFrame:
     return met.where(in_force).select("*", "version.*")
 
 
+def _is_toggle() -> Column:
+    return F.col("old_rate").isNull() | F.col("new_rate").isNull()
+
+
 def _is_outdated() -> Column:
     rate = F.col("new_rate")
     return rate.isNotNull() & F.isnotnull("valid_to") & ~rate.eqNullSafe(F.col("current_rate"))

@@ -16,6 +16,8 @@ from fxstrata.sources.files import Location
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SORT_AT_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_HALF_A_ROW_GROUP = {"parquet.block.size": 64 * 2**20}
 
 _run_folders: dict[tuple[str, str | None], str] = {}
 _open_scope: ContextVar[list["ScratchTable"] | None] = ContextVar("scratch_scope", default=None)
@@ -44,10 +46,15 @@ def _run_folder(spark: SparkSession) -> str:
 class ScratchTable:
     """Rows computed once and written out. `rows` reads them back without their lineage."""
 
-    def __init__(self, rows: DataFrame, reader: SparkSession | None = None):
+    def __init__(
+        self, rows: DataFrame, reader: SparkSession | None = None, apart: str | None = None
+    ):
         self._spark = reader or rows.sparkSession
         self._path = scratch_folder(self._spark, "rows")
-        rows.write.parquet(self._path)
+        if apart:
+            _write_apart(rows, apart, self._path)
+        else:
+            rows.write.parquet(self._path)
         self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
         if (scope := _open_scope.get()) is not None:
             scope.append(self)
@@ -57,9 +64,23 @@ class ScratchTable:
         Location(self._spark, self._path).remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now. Later joins also learn their true size from the files."""
-    return ScratchTable(rows).rows
+def materialize(rows: DataFrame, apart: str | None = None) -> DataFrame:
+    """Compute `rows` now. Later joins also learn their true size from the files.
+
+    The files are partitioned by the boolean column `apart`, so a filter on it reads no other rows.
+    """
+    return ScratchTable(rows, apart=apart).rows
+
+
+def _write_apart(rows: DataFrame, flag: str, path: str) -> None:
+    """A task keeps both of its files open instead of sorting, and each gets half the buffer."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_SORT_AT_OPEN_FILES)
+    conf.set(_SORT_AT_OPEN_FILES, "3")
+    try:
+        rows.write.options(**_HALF_A_ROW_GROUP).parquet(path, partitionBy=flag)
+    finally:
+        conf.set(_SORT_AT_OPEN_FILES, before)
 
 
 @contextmanager

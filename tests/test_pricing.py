@@ -1,9 +1,14 @@
 from decimal import Decimal
+from unittest import mock
+
+import pytest
 
 from fxstrata import schemas
-from fxstrata.operators import conversions, revaluation, revisions
+from fxstrata.operators import conversions, ordering, revaluation, revisions
+from fxstrata.session import HOT_KEY_ROWS
 from tests.builders import NOON, bronze, day, frame, later, numbered, pull, silver
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
+from tests.reads import rows_read
 
 
 def request(base, target, date=None, at=NOON) -> tuple:
@@ -107,3 +112,50 @@ def test_a_withdrawal_sends_requests_back_to_an_older_month_that_is_later_revise
     asked = [request("USD", "EUR", at=later(minutes)) for minutes in (-1, 9, 10, 20)]
     restated = revisions.restated_conversions(requests(spark, *asked), log)
     assert rows_of(restated) == [(3, day(-70), 1.0, 2.0, 10.0, 20.0)]
+
+
+def test_searched_months_are_not_read_again_to_count_them_or_to_find_revisions(spark):
+    rates = {f"C{code}": 1 for code in range(20)}
+    month = [pull(number, rates, at=later(0)) for number in range(1, 31)]
+    log = bronze(spark, *month, pull(30, dict.fromkeys(rates, 2), at=later(10)))
+    asked = requests(spark, *(request("USD", code, at=later(5)) for code in rates))
+
+    def restate() -> None:
+        assert revisions.restated_conversions(asked, log).count() == len(rates)
+
+    # The changes are read to summarize the months, to pick the searched ones and to replay them.
+    assert rows_read(spark, restate) // (len(month) * len(rates)) == 3
+
+
+def test_months_are_split_by_the_true_size_of_their_timelines(spark):
+    history = {0: {"EUR": 1, "GBP": 1}, 10: {"EUR": 2}, 20: {"EUR": 3, "GBP": 2}}
+    pulls = [pull(n, rates, at=later(at)) for n in (-70, 1) for at, rates in history.items()]
+    asked = [request("USD", code, at=later(at)) for code in ("EUR", "GBP") for at in (5, 6, 15)]
+    with mock.patch.object(revisions, "split_hot_keys", wraps=ordering.split_hot_keys) as split:
+        revisions.restated_conversions(requests(spark, *asked), bronze(spark, *pulls))
+    (call,) = (call for call in split.call_args_list if "month" in call.args[1])
+    timeline, keys, _ = call.args
+    assert_same_rows(call.kwargs["counts"], timeline.groupBy(keys).count())
+
+
+@pytest.mark.parametrize("hot_key_rows", [HOT_KEY_ROWS.default, 1])
+def test_restating_copes_with_nulls_repeats_and_broken_pulls(spark, configure, hot_key_rows):
+    configure(HOT_KEY_ROWS.key, hot_key_rows)
+    # The torn payload is made up for the test.
+    pulls = [
+        pull(1, {"EUR": 1, "GBP": None}, at=later(0)),
+        pull(1, {"EUR": 2}, at=later(10)),
+        pull(2, {"EUR": 3}, at=later(0)),
+        pull(2, '{"rates": {"EU', at=later(10)),
+    ]
+    asked = [
+        request(None, "eur", day(1), later(5)),
+        ("", "EUR", None, None, later(5)),
+        request("USD", None, at=later(5)),
+        request("USD", "GBP", at=later(5)),
+    ]
+    twice = conversions.clean_requests(frame(spark, schemas.RATE_REQUESTS, numbered(asked) * 2))
+    assert rows_of(revisions.restated_conversions(twice, bronze(spark, *pulls))) == [
+        (1, day(1), 1.0, 2.0, 10.0, 20.0),
+        (2, day(2), 3.0, None, None, None),
+    ]

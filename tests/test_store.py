@@ -15,6 +15,7 @@ from fxstrata.store import TABLES, VIEWS
 from tests.builders import day, frame, payload, pending
 from tests.compare import assert_same_rows, rows_of
 from tests.faults import Stopped, stop_before_commit
+from tests.reads import rows_read, task_memory
 
 ITEMS = schema(key=BIGINT, value=STRING)
 CHANGES = schema(ITEMS, change_type=STRING)
@@ -160,6 +161,20 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
     assert kept.exists() and not scoped.exists()
 
 
+def test_rows_stored_apart_are_read_without_the_others(spark):
+    rows = spark.range(100).selectExpr("id", "nullif(id, 99) % 10 = 0 AS is_round")
+    stored = materialize(rows, apart="is_round")
+    assert_same_rows(stored, rows)
+    assert rows_read(spark, stored.where("is_round").collect) == 10
+    assert materialize(rows.limit(0), apart="is_round").where("is_round").isEmpty()
+
+
+def test_storing_rows_apart_sorts_nothing_and_leaves_the_session_as_it_was(spark):
+    rows = spark.range(100).selectExpr("id", "id % 2 = 0 AS is_even")
+    assert task_memory(spark, lambda: materialize(rows, apart="is_even")) == 0
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
