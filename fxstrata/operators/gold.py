@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fxstrata.functions.series import pair_history, percent_change, previous, rounded, whole_pair
@@ -161,17 +161,25 @@ def gold_changes(
     for the pairs that have too few rows in those weeks.
     """
     first, last = replaced_span(winners, margin_days=_NEARBY_DAYS)
-    nearby = materialize(_around_changes(stored(first, last), winners))
-    short_before, short_after = nearby.agg(*map(F.count_if, _SHORT)).first()
+    rate, tally = F.col("exchange_rate"), Observation()
+    # The few rows that are withdrawn or short of neighbours are needed again, without the rest.
+    nearby = materialize(
+        _around_changes(stored(first, last), winners)
+        .withColumn("is_flagged", rate.isNull() | F.col("short_before") | F.col("short_after"))
+        .observe(tally, *(F.count_if(name).alias(name) for name in _SHORT)),
+        apart="is_flagged",
+    )
+    flagged = nearby.where("is_flagged")
+    short_before, short_after = (tally.get[name] for name in _SHORT)
 
     def beyond(rows: DataFrame, is_short: str, count: int) -> DataFrame:
-        pairs = nearby.where(is_short).select(*PAIR)
+        pairs = flagged.where(is_short).select(*PAIR)
         small = count <= BROADCAST_KEYS.get(nearby.sparkSession)
         wanted = _as_standing(rows).join(F.broadcast(pairs) if small else pairs, PAIR, "left_semi")
         nearness = -F.abs(F.datediff("date", F.lit(str(first))))
         return latest_rows(wanted.withColumn("nearness", nearness), PAIR, ["nearness"], _REACH)
 
-    series, day = nearby.drop(*_SHORT), dt.timedelta(days=1)
+    series, day = nearby.drop("is_flagged", *_SHORT), dt.timedelta(days=1)
     if short_before and first > dt.date.min:
         older = beyond(stored(None, first - day), "short_before", short_before)
         series = series.unionByName(older.drop("nearness"))
@@ -179,7 +187,6 @@ def gold_changes(
         newer = beyond(stored(last + day, None), "short_after", short_after)
         series = series.unionByName(newer.drop("nearness"))
 
-    rate = F.col("exchange_rate")
     kind = F.when(
         ~F.struct(*VALUES).eqNullSafe(F.col("old.values")), change_type(F.col("old"), rate)
     ).when(F.col("load_timestamp") != F.col("old.load_timestamp"), RELOAD)
@@ -187,7 +194,7 @@ def gold_changes(
     changed = (
         _with_metrics_in_place(series.withColumn("reached", reached).where(rate.isNotNull()))
         .where("reached")
-        .unionByName(nearby.where(rate.isNull()), allowMissingColumns=True)
+        .unionByName(flagged.where(rate.isNull()), allowMissingColumns=True)
         .withColumn("change_type", kind)
         .where(F.col("change_type").isNotNull())
     )
