feed_files_to_gold: read each parsed response back once

Symptom: Building a store scanned all parsed responses three times: for the quarantine, for the lowest arrival number and for Bronze.
Evidence: On 538,643 landed lines the query read 3,716,536 rows in 16 stages; 1.6 million of them were three passes over one scratch table of 532,256 rows.
Fix: Rejected and loadable responses are written to separate partitions and the lowest arrival number is taken during that write, so the quarantine and Bronze each read only their own rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 862 -> 774 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 8.63 -> 8.49 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3862 -> 2743 s, shuffle 9.16 -> 9.14 GB, spill 0.00 -> 0.00 GB, read 52.07 -> 51.09 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 933 -> 715 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 8.62 -> 8.49 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -23,15 +23,21 @@ def rejected_snapshots(store: RateStore) -> AppendTable:
 
 
 def append_pulls(
-    store: RateStore, snapshots: DataFrame, order: str, inserted_at: Column, tag: str | None = None
+    store: RateStore,
+    snapshots: DataFrame,
+    order: str,
+    inserted_at: Column,
+    tag: str | None = None,
+    lowest: int | None = None,
 ) -> DataFrame:
     """Append valid snapshots as new pulls, and return them as stored.
 
     Ids lie above all stored ids and rise with the unique integer column `order`. Shifting that
-    column needs no global sort, and gives a retried task the same ids.
+    column needs no global sort, and gives a retried task the same ids. Given its `lowest` value,
+    `snapshots` are read only once.
     """
     version = store.bronze.version()
-    place = F.col(order) - snapshots.select(F.min(order)).scalar()
+    place = F.col(order) - (snapshots.select(F.min(order)).scalar() if lowest is None else lowest)
     pulls = snapshots.withColumns({"id": place + _last_id(store) + 1, "inserted_at": inserted_at})
     return store.bronze.append(_as_stored(pulls), tag, after=version)
 

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fxstrata.functions.dates import utc_moment
@@ -118,23 +118,29 @@ def build_from_landing(
     run_time = utc_moment(run_time)
     landing = Landing(store.spark, landing_folder)
     parsed = feed.with_entries(feed.parse_responses(feed.distinct_responses(landing.read())))
+    usable, tally = feed.is_usable(), Observation()
+    # The quarantine and Bronze each read only their own part.
     checked = materialize(
-        parsed.withColumns(
-            {"raw_json": feed.as_snapshot(), "body": F.when(~feed.is_usable(), F.col("body"))}
-        ).drop("entries")
+        parsed.where(~usable | loads.answers_its_request())
+        .withColumns({"raw_json": feed.as_snapshot(), "body": F.when(~usable, F.col("body"))})
+        .withColumn("is_rejected", ~usable)
+        .drop("entries")
+        .observe(tally, F.min(F.when(usable, F.col("arrival_seq"))).alias("lowest")),
+        apart="is_rejected",
     )
+    lowest = tally.get["lowest"]
 
-    unusable = checked.where(~feed.is_usable()).withColumnRenamed("status", "reason")
+    unusable = checked.where("is_rejected").withColumnRenamed("status", "reason")
     torn = landing.unreadable_lines().select(
         F.col("line").alias("body"), F.lit("unreadable_line").alias("reason")
     )
     rejected = unusable.unionByName(torn, allowMissingColumns=True)
-    snapshots = checked.where(feed.is_usable() & loads.answers_its_request()).select(
+    snapshots = checked.where(~F.col("is_rejected")).select(
         *SNAPSHOT_KEY, "raw_json", *feed.REQUEST_KEY, "arrival_seq"
     )
     with store.loading():
         rejected_responses(store).append(rejected, _BUILD_TAG)
         upsert_currencies(store, metadata)
         extend_calendar(store, run_time.date())
-        append_pulls(store, snapshots, "arrival_seq", F.lit(run_time), _BUILD_TAG)
+        append_pulls(store, snapshots, "arrival_seq", F.lit(run_time), _BUILD_TAG, lowest)
     return store.aggregated_rates()

@@ -9,6 +9,7 @@ from fxstrata.sources.landing import Landing
 from tests.builders import NOON, body, day, later, response, responses, settings
 from tests.compare import rows_of
 from tests.faults import Stopped, stop_before_commit
+from tests.reads import rows_read
 
 
 def poll(number: int, rates: dict, answered_for: str = "USD") -> tuple:
@@ -144,6 +145,34 @@ def test_build_quarantines_what_it_cannot_use_and_runs_once(spark, store, tmp_pa
         assert store.raw_rates().count() == 2
 
 
+def test_build_reads_each_checked_response_back_once(spark, store, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"))
+    landed = [answer(1), response("[]")] * 1000
+    landing.land(responses(spark, *landed))
+    read = rows_read(spark, lambda: loading.build_from_landing(landing.folder, store, NOON))
+    # The landed files are read for their records and for their unreadable lines.
+    assert read // len(landed) == 3
+
+
+def test_build_numbers_pulls_from_the_first_response_that_loads(spark, store, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"))
+    landed = responses(spark, response(None), answer(3, 2), answer(1), response(""), answer(2))
+    landing.land(landed.union(landed))
+    loading.build_from_landing(landing.folder, store, NOON)
+    assert rows_of(store.bronze.read(), "id", "arrival_seq") == [(1, 3), (3, 5)]
+    assert rows_of(loading.rejected_responses(store).read(), "arrival_seq", "body", "reason") == [
+        (1, None, "malformed"),
+        (4, "", "malformed"),
+    ]
+
+
+def test_build_with_nothing_to_load_or_reject_gives_an_empty_store(spark, store, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"))
+    landing.land(responses(spark, answer(3, 2), answer(6)))
+    assert loading.build_from_landing(landing.folder, store, NOON).isEmpty()
+    assert loading.rejected_responses(store).read().isEmpty()
+
+
 def test_build_refuses_a_store_that_has_pulls(spark, store, tmp_path):
     daily(spark, store, poll(2, {"EUR": 0.9}))
     with pytest.raises(ValueError, match="already holds pulls"):
